@@ -87,15 +87,16 @@ def _waves(large: DataFrame, size: int) -> Iterator[list[int]]:
 def _fit_across_tasks(
     rows: DataFrame, settings: Settings, start: Network, features: Sequence[str]
 ) -> DataFrame:
-    with training_set(rows, features) as data:
+    # Sorted, so that blocks stay full even if many groups are interleaved.
+    with training_set(rows.sortWithinPartitions("part"), features) as data:
         runs = {
             part: Run.begin(
                 str(part), settings, data.scaler([part]), start, start.sizes[-1], (part,)
             )
-            for part in data.part_rows
+            for part in data.parts
         }
         train_runs(data, list(runs.values()))
-    records = [_record(part, data.part_rows[part], run) for part, run in runs.items()]
+    records = [_record(part, data.n_rows([part]), run) for part, run in runs.items()]
     return staged(rows.sparkSession.createDataFrame(pa.Table.from_pylist(records)), "large-groups")
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 # Results of more partitions than this are added on the executors before they are collected.
 MAX_COLLECTED_PARTITIONS = 64
@@ -20,7 +20,7 @@ MAX_COLLECTED_PARTITIONS = 64
 _VECTORS = StructType(
     [
         StructField("origin", IntegerType()),
-        StructField("key", IntegerType()),
+        StructField("key", LongType()),
         StructField("vector", BinaryType()),
     ]
 )
@@ -59,34 +59,36 @@ def total_per_cell(
     )
 
 
-def collect_sums(
-    rows: DataFrame, n_partitions: int, measure: Callable[[Iterable[pa.RecordBatch]], KeyedVectors]
+def collect_vectors(
+    rows: DataFrame,
+    n_partitions: int,
+    measure: Callable[[Iterable[pa.RecordBatch]], KeyedVectors],
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> dict[int, np.ndarray]:
-    """Run ``measure`` on every partition and add up the vectors that it yields for each key."""
-    sums = rows.mapInArrow(lambda batches: _encoded(_added(measure(batches))), _VECTORS)
+    """Run ``measure`` on every partition and combine the vectors that it yields for each key."""
+
+    def combined(vectors: KeyedVectors) -> dict[int, np.ndarray]:
+        totals: dict[int, np.ndarray] = {}
+        for key, vector in vectors:
+            totals[key] = combine(totals[key], vector) if key in totals else vector
+        return totals
+
+    partial = rows.mapInArrow(lambda batches: _encoded(combined(measure(batches))), _VECTORS)
     if n_partitions > MAX_COLLECTED_PARTITIONS:
-        adders = min(math.isqrt(n_partitions), MAX_COLLECTED_PARTITIONS)
-        sums = (
-            sums.repartition(adders, "origin")
+        partial = (
+            partial.repartition(min(math.isqrt(n_partitions), MAX_COLLECTED_PARTITIONS), "origin")
             .sortWithinPartitions("origin")
-            .mapInArrow(lambda batches: _encoded(_added(_decoded(batches))), _VECTORS)
+            .mapInArrow(lambda batches: _encoded(combined(_decoded(batches))), _VECTORS)
         )
-    return _added(_decoded(sums.toArrow().to_batches()))
-
-
-def _added(vectors: KeyedVectors) -> dict[int, np.ndarray]:
-    sums: dict[int, np.ndarray] = {}
-    for key, vector in vectors:
-        sums[key] = sums[key] + vector if key in sums else vector
-    return sums
+    return combined(_decoded(partial.toArrow().to_batches()))
 
 
-def _encoded(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _encoded(vectors: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(
         {
-            "origin": pa.array([TaskContext.get().partitionId()] * len(sums), pa.int32()),
-            "key": pa.array(list(sums), pa.int32()),
-            "vector": pa.array([vector.tobytes() for vector in sums.values()], pa.binary()),
+            "origin": pa.array([TaskContext.get().partitionId()] * len(vectors), pa.int32()),
+            "key": pa.array(list(vectors), pa.int64()),
+            "vector": pa.array([vector.tobytes() for vector in vectors.values()], pa.binary()),
         }
     )
 

@@ -20,7 +20,7 @@ from neuraltable.errors import UnusableDataError
 from neuraltable.functions.arrow import to_matrix
 from neuraltable.functions.losses import loss_and_hits
 from neuraltable.model import Model, Network, check_shippable, row_blocks
-from neuraltable.operators.reduction import KeyedVectors, collect_sums, total_per_cell
+from neuraltable.operators.reduction import KeyedVectors, collect_vectors, total_per_cell
 from neuraltable.operators.training_set import TrainingSet, as_parts, training_set, unpack
 from neuraltable.run import VAL, Metrics, Run
 from neuraltable.schema import CLASSES, FEATURES
@@ -162,7 +162,7 @@ def _one_pass(
                     sums = np.append(sums, model.network.gradient_sum(activations, labels))
                 yield key, sums
 
-    totals = collect_sums(data.blocks, data.n_partitions, measure)
+    totals = collect_vectors(data.blocks, data.n_partitions, measure)
     return [
         {name: totals[keys[request]] / data.n_rows(request.parts) for name, request in wish.items()}
         for wish in wishes

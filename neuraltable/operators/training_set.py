@@ -1,9 +1,15 @@
-"""Labelled rows, cached across the cluster in the form that an epoch reads fastest."""
+"""Labelled rows, laid out across the cluster in the form that an epoch reads fastest.
+
+The input is read and parsed once. Its rows are packed into blocks of raw bytes, which NumPy can
+use without converting them. The blocks are written to shared storage and cached from there, so a
+lost executor costs a re-read of its own blocks, and the plan of an epoch is a plain scan.
+"""
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +19,26 @@ from pyspark.sql import functions as F
 from neuraltable.errors import UnusableDataError
 from neuraltable.functions.arrow import to_matrix
 from neuraltable.model import BLOCK_ROWS, Scaler, row_blocks
-from neuraltable.operators.scaling import feature_moments
+from neuraltable.operators.reduction import KeyedVectors, collect_vectors
 from neuraltable.run import TRAIN, VAL
-from neuraltable.sources.scratch import cached
-
-PARTITION_BYTES = 128 * 2**20
+from neuraltable.sources.scratch import cached, temporary_folder
 
 # The statistics of every part are collected.
 MAX_PARTS = 1024
 
-# With more parts than this, rows are sorted by part first, so that blocks stay full.
-_MAX_MIXED_PARTS = 8
+PARTITION_BYTES = 128 * 2**20
 
-_STATISTICS = ("mean", "variance", "low", "high")
+# With more tasks per core than this, uneven partitions even out by themselves.
+_MAX_BALANCED_WAVES = 4
+
+_BLOCKS = "part bigint, n int, y binary, x binary"
+_UNENCODED = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.page.size.row.check.min": "4",
+    "parquet.block.size": str(4 * 2**20),
+}
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,29 +46,31 @@ class TrainingSet:
     """Blocks of unscaled rows, each from one *part*: a split, a fold or a data file.
 
     Every model names the parts it trains and validates on and brings its own scaler, so that one
-    copy of the data serves a whole sweep or cross-validation.
+    copy of the data serves a whole sweep or cross-validation. A part's ``moments`` are five rows
+    with a column per feature: count, mean, sum of squared deviations, minimum and maximum.
     """
 
     blocks: DataFrame
     n_partitions: int
     features: tuple[str, ...]
-    part_rows: dict[int, int]
-    part_statistics: dict[int, np.ndarray]
+    moments: dict[int, np.ndarray]
+
+    @property
+    def parts(self) -> list[int]:
+        """The parts that have rows."""
+        return sorted(self.moments)
 
     def n_rows(self, parts: Iterable[int]) -> int:
         """The number of rows in these parts."""
-        return sum(self.part_rows.get(part, 0) for part in parts)
+        return sum(int(self.moments[part][0, 0]) for part in parts if part in self.moments)
 
     def scaler(self, parts: Iterable[int] = (TRAIN,)) -> Scaler:
-        """The scaler of these parts together, pooled from the statistics of each."""
-        filled = [part for part in parts if part in self.part_rows]
+        """The scaler of these parts together."""
+        filled = [self.moments[part] for part in parts if part in self.moments]
         if not filled:
             raise UnusableDataError("There are no usable training rows")
-        sizes = [self.part_rows[part] for part in filled]
-        means, variances, lows, highs = np.stack([self.part_statistics[p] for p in filled], axis=1)
-        mean = np.average(means, axis=0, weights=sizes)
-        std = np.sqrt(np.average(variances + (means - mean) ** 2, axis=0, weights=sizes))
-        return Scaler.fitted(self.features, mean, std, lows.min(axis=0), highs.max(axis=0))
+        n, mean, squares, low, high = reduce(_pooled, filled)
+        return Scaler.fitted(self.features, mean, np.sqrt(squares / n), low, high)
 
 
 def as_parts(train: DataFrame, val: DataFrame | None = None) -> DataFrame:
@@ -66,20 +81,24 @@ def as_parts(train: DataFrame, val: DataFrame | None = None) -> DataFrame:
 
 @contextmanager
 def training_set(rows: DataFrame, features: Sequence[str]) -> Iterator[TrainingSet]:
-    """Measure, pack and cache rows of ``part``, ``label`` and ``features`` while the block runs.
-
-    The blocks are dealt out evenly once, whatever the sizes of files and parts, because every
-    epoch waits for its slowest task. A lost partition is rebuilt from its lineage.
-    """
-    width = len(features)
-    rows = rows.select(F.col("part").cast("bigint"), "label", "features")
-    part_rows, part_statistics = _measure_parts(rows, width)
-    n_partitions = _partitions_for(rows, sum(part_rows.values()), width)
-    if len(part_rows) > _MAX_MIXED_PARTS:
-        rows = rows.sortWithinPartitions("part")
-    packed = rows.mapInArrow(lambda batches: _pack(batches, width), "part bigint, y binary, x binary")
-    with cached(packed.repartition(n_partitions)) as blocks:
-        yield TrainingSet(blocks, n_partitions, tuple(features), part_rows, part_statistics)
+    """Lay out rows of ``part``, ``label`` and ``features`` for as long as the block runs."""
+    spark, width = rows.sparkSession, len(features)
+    packed = rows.selectExpr("bigint(part)", "int(label)", "features").mapInArrow(
+        lambda batches: _pack(batches, width), _BLOCKS
+    )
+    with temporary_folder(spark, "training-set") as folder:
+        blocks = _stored(packed, f"{folder}/packed")
+        n_rows, n_parts = blocks.selectExpr("coalesce(sum(n), 0)", "count(DISTINCT part)").first()
+        if n_parts > MAX_PARTS:
+            raise ValueError(f"A training set can have at most {MAX_PARTS} parts, got {n_parts}")
+        cores = spark.sparkContext.defaultParallelism
+        waves = math.ceil(n_rows * width * 8 / (cores * PARTITION_BYTES))
+        n_partitions = max(2, min(waves * cores, n_rows // BLOCK_ROWS))
+        if waves <= _MAX_BALANCED_WAVES:
+            # Every epoch waits for its slowest task, so all cores should get the same work.
+            blocks = _stored(blocks.repartition(n_partitions), f"{folder}/balanced")
+        with cached(blocks):
+            yield TrainingSet(blocks, n_partitions, tuple(features), _moments(blocks, n_partitions))
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -92,7 +111,7 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray,
 
 def _pack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts, labels = batch["part"].to_numpy(), batch["label"].to_numpy().astype(np.int32)
+        parts, labels = batch["part"].to_numpy(), batch["label"].to_numpy()
         rows = to_matrix(batch["features"], width)
         for part in np.unique(parts):
             members = np.flatnonzero(parts == part)
@@ -100,27 +119,34 @@ def _pack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             yield pa.record_batch(
                 {
                     "part": np.full(len(blocks), part),
+                    "n": pa.array(map(len, blocks), pa.int32()),
                     "y": [labels[block].tobytes() for block in blocks],
                     "x": [rows[block].tobytes() for block in blocks],
                 }
             )
 
 
-def _measure_parts(rows: DataFrame, width: int) -> tuple[dict[int, int], dict[int, np.ndarray]]:
-    moments = feature_moments(rows, ["part"]).limit(MAX_PARTS * width + 1).collect()
-    if len(moments) > MAX_PARTS * width:
-        raise ValueError(f"A training set can have at most {MAX_PARTS} parts")
-    part_rows = {row.part: row.n for row in moments}
-    ragged = len(moments) != len(part_rows) * width
-    if ragged or any(row.n_skipped or row.n != part_rows[row.part] for row in moments):
-        raise UnusableDataError(f"Every training row needs {width} finite features")
-    statistics = {part: np.empty((len(_STATISTICS), width)) for part in part_rows}
-    for row in moments:
-        statistics[row.part][:, row.pos] = [row[name] for name in _STATISTICS]
-    return part_rows, statistics
-
-
-def _partitions_for(rows: DataFrame, n_rows: int, width: int) -> int:
-    """One partition per core if each gets a block, and more once they would grow too large."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, n_rows // BLOCK_ROWS), math.ceil(n_rows * width * 8 / PARTITION_BYTES))
+def _stored(blocks: DataFrame, path: str) -> DataFrame:
+    blocks.write.options(**_UNENCODED).parquet(path)
+    return blocks.sparkSession.read.schema(_BLOCKS).parquet(path)
+
+
+def _moments(blocks: DataFrame, n_partitions: int) -> dict[int, np.ndarray]:
+    def measure(batches: Iterable[pa.RecordBatch]) -> KeyedVectors:
+        for part, _, rows in unpack(batches):
+            n = np.full(rows.shape[1], len(rows))
+            yield part, np.stack([n, rows.mean(0), n * rows.var(0), rows.min(0), rows.max(0)])
+
+    collected = collect_vectors(blocks, n_partitions, measure, _pooled)
+    moments = {part: vector.reshape(5, -1) for part, vector in collected.items()}
+    if not all(np.isfinite(part[3:]).all() for part in moments.values()):
+        raise UnusableDataError("Every training row needs a finite value for every feature")
+    return moments
+
+
+def _pooled(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
+    n, mean, squares, low, high = np.stack([one.reshape(5, -1), other.reshape(5, -1)], axis=1)
+    gap, share = mean[1] - mean[0], n[1] / n.sum(0)
+    squares = squares.sum(0) + gap * gap * n[0] * share
+    return np.stack([n.sum(0), mean[0] + gap * share, squares, low.min(0), high.max(0)])

@@ -89,11 +89,11 @@ def cross_validate(
     """
     dealt = stratified_folds(rows, key, n_folds, seed)
     with training_set(dealt.withColumn("part", F.col("fold")), features) as data:
-        if len(data.part_rows) < 2:
+        if len(data.parts) < 2:
             raise UnusableDataError("There are too few labelled rows to fill two folds")
         runs = {}
-        for fold in sorted(data.part_rows):
-            others = tuple(sorted(set(data.part_rows) - {fold}))
+        for fold in data.parts:
+            others = tuple(part for part in data.parts if part != fold)
             scaler = data.scaler(others)
             runs[fold] = Run.begin(
                 f"fold_{fold}", settings, scaler, start, n_classes, others, val_parts=(fold,)
@@ -101,7 +101,7 @@ def cross_validate(
         train_runs(data, list(runs.values()), history=False)
     models = {fold: run.model for fold, run in runs.items()}
     results = [
-        (fold, data.part_rows[fold], run.metrics.val_loss, run.metrics.val_acc)
+        (fold, data.n_rows([fold]), run.metrics.val_loss, run.metrics.val_acc)
         for fold, run in runs.items()
     ]
     return CrossValidation(

@@ -8,7 +8,7 @@ from neuraltable.errors import MissingInputError
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path or glob names at least one file or folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return bool(file_system.globStatus(location))
 
 
@@ -21,7 +21,7 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -29,10 +29,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is an error if one is there already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as it expects it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from neuraltable.sources.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,6 +27,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A folder in shared storage that is created here and removed again when the block ends."""
+    folder = new_folder(spark, purpose)
+    file_system, created = locate(spark, folder)
+    file_system.mkdirs(created)
+    try:
+        yield folder
+    finally:
+        file_system.delete(created, True)
+
+
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """The same rows, computed once and read back from shared storage.
 

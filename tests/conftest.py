@@ -14,6 +14,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        # Queries on a few rows end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", **config)
     session.sparkContext.setLogLevel("ERROR")
