@@ -22,7 +22,8 @@ from neuraltable.operators.tuning import ranking
 from neuraltable.session import build_session
 from neuraltable.settings import DEFAULT_MODEL, MOMENTUM, Settings
 from neuraltable.sources.model_store import ModelStore
-from neuraltable.sources.tables import read_table
+from neuraltable.sources.tables import read_table, table_path, write_tables
+from neuraltable.sources.versions import Versions
 
 SHOWN_ROWS = 40
 
@@ -42,6 +43,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (MissingInputError, ValueError) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
+    if args.save:
+        tables = _saved(tables, args.save)
     rows = max(SHOWN_ROWS, getattr(args, "preview", None) or 0)
     for title, table in tables.items():
         print(title)
@@ -120,6 +123,15 @@ def _tables(result: object, *names: str) -> _Tables:
     return {name: getattr(result, name) for name in names}
 
 
+def _saved(tables: _Tables, folder: str) -> _Tables:
+    """Publish the whole tables as Parquet, and give them as read from there."""
+    spark = next(iter(tables.values())).sparkSession
+    with Versions(spark, folder).publish() as version:
+        write_tables(tables, version)
+    print(f"Saved in {version}")
+    return {name: spark.read.parquet(table_path(version, name)) for name in tables}
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     layers = tuple(args.layers)
     return Settings(layers, args.learning_rate, args.epochs, args.optimizer, args.patience)
@@ -135,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     splitting.add_argument("--train-size", type=float, default=0.8, help="share for training")
     splitting.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the split")
     usual = Settings()
-    training.add_argument("--layers", type=int, nargs="*", default=usual.layers, help="hidden sizes")
+    training.add_argument("--layers", type=int, nargs="*", default=usual.layers, metavar="SIZE")
     training.add_argument("--learning-rate", type=float, default=usual.learning_rate)
     training.add_argument("--epochs", type=int, default=usual.epochs)
     training.add_argument("--optimizer", choices=list(MOMENTUM), default=usual.optimizer)
@@ -144,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, job: Callable, *paths: str, shared=()) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=shared)
         own.set_defaults(job=job)
+        own.add_argument("--save", metavar="FOLDER", help="also keep the whole tables, as Parquet")
         for path in paths:
             own.add_argument(path)
         return own

@@ -1,5 +1,8 @@
 """Small general-purpose column expressions."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
@@ -24,3 +27,8 @@ def place_in_report(*order: Column | str) -> Column:
 def report_total(value: Column | str) -> Column:
     """The sum of a column over all rows of such a report."""
     return F.sum(value).over(Window.partitionBy())
+
+
+def name_at(names: Sequence[str], index: Column | str) -> Column:
+    """The name at an index counted from 0; null if there is none."""
+    return F.get(F.from_json(F.lit(json.dumps(list(names))), "array<string>"), index)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from neuraltable.functions.columns import name_at
 from neuraltable.schema import CLASS_NAMES, CLASSES
 
 
@@ -15,12 +16,12 @@ def class_index(code: Column, classes: Sequence[str] = CLASSES) -> Column:
 
 def class_code(index: Column | str, classes: Sequence[str] = CLASSES) -> Column:
     """The code of a class index."""
-    return F.get(F.lit(list(classes)), index)
+    return name_at(classes, index)
 
 
 def class_name(index: Column | str, names: Sequence[str] = CLASS_NAMES) -> Column:
     """The display name of a class index."""
-    return class_code(index, names)
+    return name_at(names, index)
 
 
 def one_hot(index: Column, n_classes: int = len(CLASSES)) -> Column:

@@ -63,5 +63,5 @@ def quoted(name: str) -> str:
 
 
 def double_literal(value: float) -> str:
-    """A SQL double with exactly this value. A bare ``0.1`` would be a decimal."""
-    return f"double('{float(value)!r}')"
+    """A SQL double with exactly this value, or null for NaN. A bare ``0.1`` is a decimal."""
+    return "double(NULL)" if math.isnan(value) else f"double('{float(value)!r}')"

@@ -1,7 +1,6 @@
 """The comparison job: which of two saved runs did better, and how did each get there?"""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -14,29 +13,29 @@ from neuraltable.sources.tables import local_table
 
 @dataclass(frozen=True)
 class Comparison:
-    """The comparison of some pairs of runs. Each table is planned when it is first asked for."""
+    """The comparison of some pairs of runs. Each table is planned when it is asked for."""
 
     pairs: DataFrame
     runs: DataFrame
     history: DataFrame
 
-    @cached_property
+    @property
     def results(self) -> DataFrame:
         """Per pair, the differences in final validation results and their winners."""
         return compare_finals(self.pairs, self.runs, self.history)
 
-    @cached_property
+    @property
     def summaries(self) -> DataFrame:
         """The settings and final metrics of every compared run."""
         compared = self.runs.join(requested_runs(self.pairs).distinct(), "run_id", "semi")
         return model_summary(compared, self.history)
 
-    @cached_property
+    @property
     def curves(self) -> DataFrame:
         """Per pair, both runs' four curves aligned by epoch."""
         return compare_curves(self.pairs, self.history)
 
-    @cached_property
+    @property
     def problems(self) -> DataFrame:
         """The requested runs that aren't saved or have no history."""
         return unusable_runs(requested_runs(self.pairs), self.runs, self.history)

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from neuraltable.operators.diagnostics import recommendations, training_report
 from neuraltable.operators.history import learning_curves
@@ -15,13 +15,48 @@ from neuraltable.sources.tables import local_table
 
 @dataclass(frozen=True)
 class Diagnosis:
-    """All metrics per run, their main points, the advice, the curves, and runs with a problem."""
+    """The diagnosis of the ``wanted`` runs. Each table is planned when it is asked for."""
 
-    report: DataFrame
-    verdicts: DataFrame
-    recommendations: DataFrame
-    curves: DataFrame
-    problems: DataFrame
+    wanted: DataFrame
+    runs: DataFrame
+    history: DataFrame
+
+    @cached_property
+    def report(self) -> DataFrame:
+        """Per run: settings, final, peak, convergence, overfitting, dynamics and consistency."""
+        return training_report(self.history, self.runs)
+
+    @property
+    def verdicts(self) -> DataFrame:
+        """The report's main points."""
+        return self.report.selectExpr(
+            "run_id",
+            "architecture",
+            "learning_rate",
+            "n_epochs",
+            "final_val_acc",
+            "final_val_loss",
+            "best_val_acc",
+            "best_val_acc_epoch AS best_epoch",
+            "loss_plateau_epochs AS plateau_epochs",
+            "overfitting_grade",
+            "progress_grade",
+        )
+
+    @property
+    def recommendations(self) -> DataFrame:
+        """Each run's advice, in order."""
+        return recommendations(self.report)
+
+    @property
+    def curves(self) -> DataFrame:
+        """Each run's loss and accuracy series."""
+        return learning_curves(self.history)
+
+    @property
+    def problems(self) -> DataFrame:
+        """The runs that aren't saved or have no history."""
+        return unusable_runs(self.wanted, self.runs, self.history)
 
 
 def diagnose_runs(store: ModelStore, names: str | Sequence[str] | None = None) -> Diagnosis:
@@ -32,24 +67,4 @@ def diagnose_runs(store: ModelStore, names: str | Sequence[str] | None = None) -
         wanted = runs.select("run_id").union(history.select("run_id"))
     else:
         wanted = local_table(store.spark, [(name,) for name in names], "run_id string")
-    report = training_report(history, runs)
-    verdicts = report.select(
-        "run_id",
-        "architecture",
-        "learning_rate",
-        "n_epochs",
-        "final_val_acc",
-        "final_val_loss",
-        "best_val_acc",
-        F.col("best_val_acc_epoch").alias("best_epoch"),
-        F.col("loss_plateau_epochs").alias("plateau_epochs"),
-        "overfitting_grade",
-        "progress_grade",
-    )
-    return Diagnosis(
-        report,
-        verdicts,
-        recommendations(report),
-        learning_curves(history),
-        unusable_runs(wanted, runs, history),
-    )
+    return Diagnosis(wanted, runs, history)

@@ -1,6 +1,7 @@
 """The exploration job: a first look at a sample file."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,26 +14,41 @@ from neuraltable.sources.tables import local_copy
 
 @dataclass(frozen=True)
 class Exploration:
-    """The tables behind the exploration charts."""
+    """The tables behind the exploration charts. Each is planned when it is asked for."""
 
-    preview: DataFrame
-    classes: DataFrame
-    profile: DataFrame
-    correlations: DataFrame
-    family_means: DataFrame
-    summary: DataFrame
+    raw: DataFrame
+
+    @property
+    def preview(self) -> DataFrame:
+        """The first five rows."""
+        return typed_samples(head(self.raw, "line_id"))
+
+    @property
+    def classes(self) -> DataFrame:
+        """Rows per class, largest first."""
+        return class_distribution(encode_labels(self.raw)).orderBy("place")
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        """Each feature's correlation and class means, computed once for the next two tables."""
+        return local_copy(feature_profile(coerce_numeric(encode_labels(self.raw))))
+
+    @property
+    def correlations(self) -> DataFrame:
+        """The features by ascending correlation with the diagnosis."""
+        return label_correlation(self.profile).orderBy("place")
+
+    @property
+    def family_means(self) -> DataFrame:
+        """Both classes' mean z-scores by base measurement and family."""
+        return family_means(self.profile.orderBy("pos"))
+
+    @property
+    def summary(self) -> DataFrame:
+        """Rows per class, and the number of base measurements present."""
+        return dataset_summary(coerce_numeric(encode_labels(self.raw)))
 
 
 def explore(spark: SparkSession, data_path: str) -> Exploration:
-    """Preview the file, count its classes and relate every feature to the diagnosis."""
-    raw = read_raw_samples(spark, data_path)
-    rows = coerce_numeric(encode_labels(raw))
-    profile = local_copy(feature_profile(rows))
-    return Exploration(
-        preview=typed_samples(head(raw, "line_id")),
-        classes=class_distribution(rows).orderBy("place"),
-        profile=profile.orderBy("pos"),
-        correlations=label_correlation(profile).orderBy("place"),
-        family_means=family_means(profile.orderBy("pos")),
-        summary=dataset_summary(rows),
-    )
+    """Read a headerless sample file under its 32 column names, ready to be looked at."""
+    return Exploration(read_raw_samples(spark, data_path))

@@ -35,7 +35,7 @@ from neuraltable.operators.scoring import (
 from neuraltable.schema import MALIGNANT
 from neuraltable.sources.model_store import ModelStore
 from neuraltable.sources.sample_files import read_raw_samples, write_csv
-from neuraltable.sources.scratch import staged
+from neuraltable.sources.scratch import cached, staged
 from neuraltable.sources.tables import table_path
 from neuraltable.sources.versions import Versions
 
@@ -62,9 +62,21 @@ class Prediction:
 
     report: DataFrame
     preview: DataFrame
-    counts: DataFrame
-    metrics: DataFrame
-    confusion: DataFrame
+
+    @property
+    def counts(self) -> DataFrame:
+        """Lines per predicted class, and those that could not be scored."""
+        return prediction_counts(_as_scored(self.report))
+
+    @property
+    def metrics(self) -> DataFrame:
+        """Accuracy and cross-entropy over the scored lines."""
+        return evaluate(_as_scored(self.report.dropna(subset=["Predicted"])))
+
+    @property
+    def confusion(self) -> DataFrame:
+        """The four cells of actual against predicted class."""
+        return confusion_counts(_as_scored(self.report))
 
 
 @dataclass(frozen=True)
@@ -92,17 +104,16 @@ def predict_dataset(
         raise ValueError(f"Unknown scaling {scaling!r}; choose from {SCALINGS}")
     rows = coerce_numeric(encode_labels(with_integer_id(read_raw_samples(store.spark, data_path))))
     if scaling == "own":
-        scored = score_self_scaled(rows, store.network(name))
+        network = store.network(name)
+        with cached(rows.select("line_id", "id", "diagnosis", "label", "features")) as parsed:
+            report = _stored_report(score_self_scaled(parsed, network))
     else:
         model = store.model(name)
-        scored = score(keep_features(rows, model.scaler.features), model)
-    report = staged(prediction_report(scored, "line_id"), "report")
+        report = _stored_report(score(keep_features(rows, model.scaler.features), model))
     preview = head(report, "line_id", preview_size, PREVIEW_ROWS)
     if output_folder:
         write_predictions(report.orderBy("line_id"), output_folder)
-    scored = _as_scored(report)
-    metrics = evaluate(scored.dropna(subset=["Predicted"]))
-    return Prediction(report, preview, prediction_counts(scored), metrics, confusion_counts(scored))
+    return Prediction(report, preview)
 
 
 def write_predictions(report: DataFrame, folder: str) -> str:
@@ -143,6 +154,11 @@ def predict_batches(
     )
 
 
+def _stored_report(scored: DataFrame) -> DataFrame:
+    """The report, stored so that the file, the preview and the metrics don't each score again."""
+    return staged(prediction_report(scored, "line_id"), "report")
+
+
 def _as_scored(report: DataFrame) -> DataFrame:
     """Report lines with the columns that the evaluation operators expect."""
     labelled = report.withColumn("label", class_index(F.col("Actual")))

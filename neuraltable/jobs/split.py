@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neuraltable.operators.counts import split_class_distribution, split_summary
+from neuraltable.operators.counts import SPLITS, split_class_distribution, split_summary
 from neuraltable.operators.prepare import encode_labels, filter_labels
 from neuraltable.operators.sampling import (
     DEFAULT_SEED,
@@ -13,16 +13,26 @@ from neuraltable.operators.sampling import (
     in_random_order,
     stratified_split,
 )
-from neuraltable.sources.sample_files import read_raw_samples, read_splits, write_splits
+from neuraltable.sources.sample_files import read_lines, read_splits, split_fields, write_splits
+from neuraltable.sources.scratch import cached
 
 
 @dataclass(frozen=True)
 class Split:
-    """Every kept line with its ``split``, and two summaries of what the written files hold."""
+    """The kept ``lines``, each with its ``split``, and the rows that the ``written`` files hold."""
 
     lines: DataFrame
-    summary: DataFrame
-    classes: DataFrame
+    written: DataFrame
+
+    @property
+    def summary(self) -> DataFrame:
+        """Rows, percent and classes of each written file and of both."""
+        return split_summary(self.written)
+
+    @property
+    def classes(self) -> DataFrame:
+        """Rows and overall share of each class in each written file."""
+        return split_class_distribution(self.written)
 
 
 def split_dataset(
@@ -40,12 +50,12 @@ def split_dataset(
     """
     val_size = round(1 - train_size, 12) if val_size is None else val_size
     check_split_sizes(train_size, val_size)
-    raw = encode_labels(read_raw_samples(spark, data_path))
-    lines = stratified_split(raw, "line_id", train_size, val_size, seed)
-    train, val = (
-        in_random_order(lines.where(F.col("split") == name), "line_id", seed)
-        for name in ("train", "val")
-    )
-    write_splits(train, val, output_folder)
-    written = encode_labels(filter_labels(read_splits(spark, output_folder)))
-    return Split(lines, split_summary(written), split_class_distribution(written))
+    parsed = encode_labels(split_fields(read_lines(spark, data_path)))
+    with cached(parsed.select("line_id", "label", "line_text")) as labelled:
+        lines = stratified_split(labelled, "line_id", train_size, val_size, seed)
+        train, val = (
+            split_fields(in_random_order(lines.where(F.col("split") == name), "line_id", seed))
+            for name in SPLITS
+        )
+        write_splits(train, val, output_folder)
+    return Split(lines, encode_labels(filter_labels(read_splits(spark, output_folder))))

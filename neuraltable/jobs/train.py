@@ -44,8 +44,9 @@ def train_model(
 
     Every epoch's four metrics are logged. A missing or empty split is refused before training.
     """
-    splits = (keep_features(rows, features) for rows in read_training_splits(store.spark, data_folder))
-    run = fit(*splits, settings, name=name, features=features, start=start, watcher=watcher)
+    splits = read_training_splits(store.spark, data_folder)
+    train, val = (keep_features(rows, features) for rows in splits)
+    run = fit(train, val, settings, name=name, features=features, start=start, watcher=watcher)
     store.save([run])
     log.info("Saved %s; final validation accuracy %.3f", name, run.metrics.val_acc)
     return run

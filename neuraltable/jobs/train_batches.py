@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from neuraltable.functions.columns import name_at
 from neuraltable.model import Network
 from neuraltable.operators.group_training import fit_per_group
 from neuraltable.operators.prepare import labelled_rows
@@ -50,7 +51,7 @@ def train_per_batch(
     scalers = models.select("run_id", "std", F.posexplode("mean").alias("pos", "mean")).select(
         "run_id",
         "pos",
-        F.get(F.lit(list(FEATURES)), "pos").alias("feature"),
+        name_at(FEATURES, "pos").alias("feature"),
         "mean",
         F.get("std", "pos").alias("std"),
     )

@@ -16,6 +16,7 @@ from neuraltable.operators.sampling import DEFAULT_SEED
 from neuraltable.schema import CLASS_NAMES
 from neuraltable.settings import DEFAULT_MODEL, Settings
 from neuraltable.sources.model_store import ModelStore
+from neuraltable.sources.sample_files import split_fields
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,8 @@ class Workflow:
 
     def outcomes(self) -> DataFrame:
         """Every split line with its prediction; null if it was too incomplete to train on."""
-        lines = self.split.lines.select("line_id", "diagnosis", "split", has_id().alias("has_id"))
+        fields = split_fields(self.split.lines)
+        lines = fields.select("line_id", "diagnosis", "split", has_id().alias("has_id"))
         predicted = class_code(class_index(F.col("Predicted"), CLASS_NAMES))
         return lines.join(self.prediction.report, "line_id").select(
             "line_id",

@@ -26,7 +26,8 @@ class Network:
     """A dense network with sigmoid hidden layers and a softmax output.
 
     ``parameters`` is flat and ordered like the weights table, by ``(layer, dst, src)`` with each
-    neuron's bias first. Inputs and activations have one column per sample.
+    neuron's bias first. Inputs and activations have one column per sample. With a further
+    leading axis on all three, many small networks of equal sizes are computed at once.
     """
 
     sizes: tuple[int, ...]
@@ -41,10 +42,10 @@ class Network:
 
     def layers(self) -> list[np.ndarray]:
         """One matrix per layer: a row per neuron, holding its bias and then its weights."""
-        matrices, start = [], 0
+        matrices, start, stack = [], 0, self.parameters.shape[:-1]
         for n_in, n_out in pairwise(self.sizes):
             end = start + n_out * (n_in + 1)
-            matrices.append(self.parameters[start:end].reshape(n_out, n_in + 1))
+            matrices.append(self.parameters[..., start:end].reshape(*stack, n_out, n_in + 1))
             start = end
         return matrices
 
@@ -61,24 +62,28 @@ class Network:
         sums, activations = [], [inputs]
         with np.errstate(over="ignore", invalid="ignore"):
             for layer in self.layers():
-                z = layer[:, 1:] @ activations[-1]
-                z += layer[:, :1]
+                z = layer[..., 1:] @ activations[-1]
+                z += layer[..., :1]
                 sums.append(z)
                 activations.append(_sigmoid(z) if len(sums) < len(self.sizes) - 1 else _softmax(z))
         return sums, activations
 
     def gradient_sum(self, activations: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-        """The cross-entropy gradient, summed over the samples so that blocks can be added up."""
-        error = activations[-1] - (labels == np.arange(self.sizes[-1])[:, None])
-        pieces = []
-        for depth, layer in reversed(list(enumerate(self.layers()))):
-            below = activations[depth]
-            pieces.append(np.column_stack([error.sum(axis=1), error @ below.T]))
-            if depth:
-                error = layer[:, 1:].T @ error
+        """The cross-entropy gradient, summed over the samples so that blocks can be added up.
+
+        A sample with a negative label is padding and adds nothing.
+        """
+        labels = labels[..., None, :]
+        error = (activations[-1] - (labels == np.arange(self.sizes[-1])[:, None])) * (labels >= 0)
+        total = Network(self.sizes, np.empty((*error.shape[:-2], self.parameters.shape[-1])))
+        for layer, slopes, below in reversed(list(zip(self.layers(), total.layers(), activations))):
+            slopes[..., 0] = error.sum(axis=-1)
+            slopes[..., 1:] = error @ below.mT
+            if below is not activations[0]:
+                error = layer[..., 1:].mT @ error
                 error *= below
                 error *= 1 - below
-        return np.concatenate(pieces[::-1], axis=None)
+        return total.parameters
 
 
 @dataclass(frozen=True, eq=False)
@@ -164,6 +169,6 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
-    values = np.exp(z - z.max(axis=0))
-    values /= values.sum(axis=0)
+    values = np.exp(z - z.max(axis=-2, keepdims=True))
+    values /= values.sum(axis=-2, keepdims=True)
     return values

@@ -89,7 +89,7 @@ def compare_optimizers(runs: DataFrame, history: DataFrame) -> DataFrame:
     per_side = {
         f"{side}_{name}": F.sum(F.when(F.col("optimizer") == optimizer, value).otherwise(0))
         for side, optimizer in (("descent", GRADIENT_DESCENT), ("nesterov", NESTEROV))
-        for name, value in (("runs", F.lit(1)), ("acc", accuracy), ("loss", F.col("final_val_loss")))
+        for name, value in {"runs": 1, "acc": accuracy, "loss": F.col("final_val_loss")}.items()
     }
     descent, nesterov = F.col("descent_runs"), F.col("nesterov_runs")
 
@@ -97,7 +97,8 @@ def compare_optimizers(runs: DataFrame, history: DataFrame) -> DataFrame:
         """Add up a level's rows, counting the wins of each over the lower ones."""
         below = F.sum(descent).over(Window.partitionBy(*into).orderBy(order)) - descent
         totals = (F.sum(name).alias(name) for name in (*per_side, "wins", "ties"))
-        return level.withColumn("wins", F.col("wins") + nesterov * below).groupBy(*into).agg(*totals)
+        counted = level.withColumn("wins", F.col("wins") + nesterov * below)
+        return counted.groupBy(*into).agg(*totals)
 
     def mean_difference(name: str) -> Column:
         total = descent * F.col(f"nesterov_{name}") - nesterov * F.col(f"descent_{name}")
@@ -136,7 +137,8 @@ def _join_both_sides(pairs: DataFrame, per_run: DataFrame, popular: HotKeys, how
     for side in (1, 2):
         names = {name: f"{name}_{side}" for name in per_run.columns if name not in STRETCH_KEY}
         one_side = per_run.withColumnsRenamed({"run_id": f"run_{side}", **names})
-        pairs = salted_join(pairs, one_side, [f"run_{side}", *further_keys], popular, "pair_id", how)
+        on = [f"run_{side}", *further_keys]
+        pairs = salted_join(pairs, one_side, on, popular, spread_by="pair_id", how=how)
     return pairs
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neuraltable.functions.arrow import to_matrix
+from neuraltable.functions.columns import name_at
 from neuraltable.model import row_blocks
 from neuraltable.schema import FEATURES
 
@@ -48,13 +49,12 @@ def feature_correlations(rows: DataFrame, features: Sequence[str] = FEATURES) ->
     spread_y = F.sqrt(F.sum(F.col("yy") + n * dy * dy))
     both_vary = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
     correlation = F.try_divide(F.sum(F.col("xy") + n * dx * dy), spread_x * spread_y)
-    names = F.lit(list(features))
     return (
         partials.withColumns({"dx": offset("mean_x"), "dy": offset("mean_y")})
         .groupBy("x", "y")
         .agg(
-            F.get(names, "x").alias("feature_1"),
-            F.get(names, "y").alias("feature_2"),
+            name_at(features, "x").alias("feature_1"),
+            name_at(features, "y").alias("feature_2"),
             F.sum(n).cast("bigint").alias("n"),
             F.when(both_vary, correlation).alias("correlation"),
         )

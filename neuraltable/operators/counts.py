@@ -31,7 +31,7 @@ def class_distribution(rows: DataFrame, names: Sequence[str] = CLASS_NAMES) -> D
 def dataset_summary(
     rows: DataFrame, by: Sequence[str] = (), features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Rows per class, and how many base measurements have a finite value in any of their columns."""
+    """Rows per class, and how many base measurements have a finite value in some column."""
     tests: dict[str, list[str]] = {}
     for at, name in enumerate(features):
         base = name.rsplit("_", 1)[0]

@@ -71,16 +71,17 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 def confusion_counts(scored: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Rows per actual and predicted class, empty cells included. Unknown labels enter none."""
-    counts = scored.groupBy(
-        class_code("label", classes).alias("actual"),
-        class_code("predicted_label", classes).alias("predicted"),
-    ).agg(F.count("*").alias("n_rows"))
-    cells = local_table(scored.sparkSession, product(classes, classes), "truth string, guess string")
-    # Null-safe keys keep Catalyst from adding a not-null filter, which would score the rows twice.
-    same = cells.truth.eqNullSafe(counts.actual) & cells.guess.eqNullSafe(counts.predicted)
-    return cells.join(counts, same, "left").selectExpr(
-        "truth AS actual", "guess AS predicted", "coalesce(n_rows, 0) AS n_rows"
+    counts = (
+        _scored_once(scored)
+        .groupBy(
+            class_code("label", classes).alias("actual"),
+            class_code("predicted_label", classes).alias("predicted"),
+        )
+        .agg(F.count("*").alias("n_rows"))
     )
+    every_cell = product(classes, repeat=2)
+    cells = local_table(scored.sparkSession, every_cell, "actual string, predicted string")
+    return cells.join(counts, cells.columns, "left").fillna(0, ["n_rows"])
 
 
 def prediction_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -98,9 +99,7 @@ def worst_predictions(scored: DataFrame, key: str, per_class: int = 50) -> DataF
 
     Spark applies the rank limit in every task before the shuffle, so no class is gathered whole.
     """
-    wrong = with_prediction(scored, computed_once(F.col("probabilities"))).where(
-        F.col("predicted_label") != F.col("label")
-    )
+    wrong = _scored_once(scored).where(F.col("predicted_label") != F.col("label"))
     place = F.row_number().over(Window.partitionBy("label").orderBy("true_probability", key))
     return (
         wrong.withColumn("true_probability", F.get("probabilities", "label"))
@@ -235,6 +234,11 @@ def scaling_mode_gap(rows: DataFrame, model: Model, group: str, key: str) -> Dat
     )
 
 
+def _scored_once(scored: DataFrame) -> DataFrame:
+    """The same rows, on which a filter by prediction doesn't run the model a second time."""
+    return with_prediction(scored, computed_once(F.col("probabilities")))
+
+
 def _for_every_model(results: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     names = local_table(results.sparkSession, [(name,) for name in models], "run_id string")
     return names.join(results, "run_id", "left")

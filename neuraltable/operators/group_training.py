@@ -7,7 +7,8 @@ cluster with one job per epoch.
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import islice
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 
 from neuraltable.functions.arrow import to_matrix
 from neuraltable.functions.losses import loss_and_hits
-from neuraltable.model import MAX_PARAMETERS, Network, Scaler, check_shippable, row_blocks
+from neuraltable.model import MAX_PARAMETERS, Model, Network, Scaler, check_shippable, row_blocks
 from neuraltable.operators.skew import join_group_table
 from neuraltable.operators.training import train_runs
 from neuraltable.operators.training_set import MAX_PARTS, training_set
-from neuraltable.run import Metrics, Run
+from neuraltable.run import Run
 from neuraltable.schema import FEATURES
 from neuraltable.settings import Settings
 from neuraltable.sources.scratch import staged
@@ -29,12 +30,25 @@ from neuraltable.sources.scratch import staged
 MIN_LARGE_ROWS = 50_000
 MAX_TASK_BYTES = 128 * 2**20
 
+# Small groups are hashed into buckets, and a task works on one bucket at a time.
+ROWS_PER_TASK = 1_000_000
+BUCKETS_PER_TASK = 4
+
+# Groups are trained as one stack while that has at most this many rows, padding included.
+STACK_ROWS = 2048
+
 _RESULT = (
     "part bigint, n_rows bigint, start_loss double, final_loss double, final_acc double, "
     "parameters array<double>, mean array<double>, std array<double>"
 )
 
 
+class _Group(NamedTuple):
+    part: int
+    rows: np.ndarray
+    labels: np.ndarray
+
+
 def fit_per_group(
     rows: DataFrame,
     group: str,
@@ -52,31 +66,34 @@ def fit_per_group(
     check_shippable(start.parameters.size)
     rows = rows.select(F.col(group).cast("bigint").alias("part"), "label", "features")
     sizes = staged(rows.groupBy("part").agg(F.count("*").alias("n")), "group-sizes")
-    total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
-    limit = max_task_rows or _task_row_limit(rows, total or 0, len(features))
+    total, largest = sizes.agg(F.sum("n"), F.max("n")).fillna(0).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    fits_in_memory = MAX_TASK_BYTES // (8 * len(features))
+    limit = max_task_rows or min(max(total // cores, MIN_LARGE_ROWS), fits_in_memory)
     results, small = [], rows
-    if (largest or 0) > limit:
+    if largest > limit:
         large = sizes.where(F.col("n") > limit)
         wave_size = min(MAX_PARTS, MAX_PARAMETERS // start.parameters.size)
         for wave in _waves(large, wave_size):
-            in_wave = rows.where(F.col("part").between(wave[0], wave[-1]) & F.col("part").isin(wave))
+            in_wave = rows.where(F.col("part").isin(wave))
             results.append(_fit_across_tasks(in_wave, settings, start, features))
         marks = large.withColumn("large", F.lit(True))
         marked = join_group_table(rows, marks, "part", "features", bytes_per_group=32, how="left")
         small = marked.where(F.col("large").isNull()).drop("large")
 
-    def fit_group(table: pa.Table) -> pa.Table:
-        return _fit_in_task(table, settings, start, features)
+    def fit_bucket(table: pa.Table) -> pa.Table:
+        stacks = _stacks_of_similar_size(table, len(features))
+        records = (_fit_in_task(stack, settings, start, features) for stack in stacks)
+        return pa.Table.from_pylist(list(chain.from_iterable(records)))
 
-    results.append(small.groupBy("part").applyInArrow(fit_group, _RESULT))
+    # Training takes far longer than reading, so tasks are sized here and not by their bytes.
+    n_tasks = max(2 * cores, total // ROWS_PER_TASK)
+    bucketed = small.withColumn("bucket", F.pmod(F.xxhash64("part"), n_tasks * BUCKETS_PER_TASK))
+    buckets = bucketed.repartition(n_tasks, "bucket").groupBy("bucket")
+    results.append(buckets.applyInArrow(fit_bucket, _RESULT))
     return reduce(DataFrame.unionByName, results).withColumnRenamed("part", group)
 
 
-def _task_row_limit(rows: DataFrame, total_rows: int, width: int) -> int:
-    fair_share = total_rows // rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(fair_share, MIN_LARGE_ROWS), MAX_TASK_BYTES // (8 * width))
-
-
 def _waves(large: DataFrame, size: int) -> Iterator[list[int]]:
     """The large groups in ascending order, ``size`` at a time."""
     parts = (row.part for row in large.select("part").orderBy("part").toLocalIterator())
@@ -96,42 +113,68 @@ def _fit_across_tasks(
             for part in data.parts
         }
         train_runs(data, list(runs.values()))
-    records = [_record(part, data.n_rows([part]), run) for part, run in runs.items()]
+    records = [
+        _record(part, data.n_rows([part]), run.model, run.measured[0].train_loss, *run.metrics[:2])
+        for part, run in runs.items()
+    ]
     return staged(rows.sparkSession.createDataFrame(pa.Table.from_pylist(records)), "large-groups")
 
 
+def _stacks_of_similar_size(table: pa.Table, width: int) -> Iterator[list[_Group]]:
+    """A table's groups, gathered so that padding them to equal length at most doubles any."""
+    table = table.sort_by("part")
+    parts, starts = np.unique(table["part"].to_numpy(), return_index=True)
+    rows, labels = to_matrix(table["features"], width), table["label"].to_numpy()
+    groups = map(_Group, parts.tolist(), np.split(rows, starts[1:]), np.split(labels, starts[1:]))
+    stack: list[_Group] = []
+    for group in sorted(groups, key=lambda group: len(group.rows)):
+        size = len(group.rows)
+        if stack and (size > 2 * len(stack[0].rows) or size * (len(stack) + 1) > STACK_ROWS):
+            yield stack
+            stack = []
+        stack.append(group)
+    yield stack
+
+
 def _fit_in_task(
-    table: pa.Table, settings: Settings, start: Network, features: Sequence[str]
-) -> pa.Table:
-    part, labels = table["part"][0].as_py(), table["label"].to_numpy()
-    rows = to_matrix(table["features"], len(features))
-    scaler = Scaler.fitted(features, rows.mean(0), rows.std(0), rows.min(0), rows.max(0))
-    blocks = [(scaler.inputs(rows[block]), labels[block]) for block in row_blocks(len(rows))]
-    run = Run.begin(str(part), settings, scaler, start, start.sizes[-1])
-
-    def passes(network: Network) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-        return ((network.forward(inputs)[1], targets) for inputs, targets in blocks)
-
-    def measure() -> None:
-        sums = sum(loss_and_hits(layers[-1], y) for layers, y in passes(run.model.network))
-        run.record(Metrics(*sums / len(rows)))
-
-    measure()
+    stack: list[_Group], settings: Settings, start: Network, features: Sequence[str]
+) -> Iterator[dict]:
+    """Train a stack's groups in the same NumPy calls, which cost more than a tiny group's rows."""
+    sizes = np.array([[len(group.rows)] for group in stack])
+    scalers = [
+        Scaler.fitted(features, x.mean(0), x.std(0), x.min(0), x.max(0)) for _, x, _ in stack
+    ]
+    inputs = np.zeros((len(stack), sizes.max(), len(features))).mT
+    labels = np.full((len(stack), sizes.max()), -1)
+    for at, ((_, x, y), scaler) in enumerate(zip(stack, scalers)):
+        inputs[at, :, : len(x)], labels[at, : len(y)] = scaler.inputs(x), y
+
+    run = Run.begin("stack", settings, Scaler.identity(features), start, start.sizes[-1])
     for _ in range(settings.epochs):
         ahead = run.look_ahead()
-        run.step(sum(ahead.gradient_sum(layers, y) for layers, y in passes(ahead)) / len(rows))
-    measure()
-    return pa.Table.from_pylist([_record(part, len(rows), run)])
-
-
-def _record(part: int, n_rows: int, run: Run) -> dict:
+        sums = (
+            ahead.gradient_sum(ahead.forward(inputs[..., block])[1], labels[:, block])
+            for block in row_blocks(labels.shape[1])
+        )
+        run.step(sum(sums) / sizes)
+
+    for (part, x, y), scaler, parameters in zip(stack, scalers, run.model.network.parameters):
+        trained = Model(Network(start.sizes, parameters), scaler)
+        before = loss_and_hits(Model(start, scaler).probabilities(x).T, y) / len(y)
+        after = loss_and_hits(trained.probabilities(x).T, y) / len(y)
+        yield _record(part, len(y), trained, before[0], *after)
+
+
+def _record(
+    part: int, n_rows: int, model: Model, start_loss: float, final_loss: float, final_acc: float
+) -> dict:
     return {
         "part": part,
         "n_rows": n_rows,
-        "start_loss": run.measured[0].train_loss,
-        "final_loss": run.metrics.train_loss,
-        "final_acc": run.metrics.train_acc,
-        "parameters": run.model.network.parameters,
-        "mean": run.model.scaler.mean,
-        "std": run.model.scaler.std,
+        "start_loss": start_loss,
+        "final_loss": final_loss,
+        "final_acc": final_acc,
+        "parameters": model.network.parameters,
+        "mean": model.scaler.mean,
+        "std": model.scaler.std,
     }

@@ -1,14 +1,14 @@
 """Clean and order the epochs that training runs have logged.
 
 A log repeats rows, loses some and holds broken metrics, and one run may be far longer than the
-rest. Repeats are dropped inside each task first. No window ever spans a whole run: a run is cut
-into *stretches* of ``STRETCH_EPOCHS`` epoch numbers, which are ordered in parallel, and only one
-summary row per stretch is needed to carry counts and neighbours across the cuts.
+rest. Repeats are dropped inside each task first. No window ever holds more than ``STRETCH_EPOCHS``
+epochs: if some run is longer, runs are cut into *stretches* of that many epoch numbers. Stretches
+are ordered in parallel, and one summary row each carries counts and neighbours across the cuts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neuraltable.functions.numbers import all_finite, finite_or_null, is_finite
@@ -18,10 +18,15 @@ STRETCH_EPOCHS = 4096
 
 STRETCH_KEY = ["run_id", "stretch"]
 
+_RUN = "PARTITION BY run_id"
+_STRETCH = "PARTITION BY run_id, stretch"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def stretch_of_epoch() -> Column:
     """The number of the stretch that a row's epoch falls into."""
-    return F.expr(f"int(epoch div {STRETCH_EPOCHS})").alias("stretch")
+    # Never null, or a join on it would filter one side only and the two could not share a shuffle.
+    return F.expr(f"coalesce(int(epoch div {STRETCH_EPOCHS}), 0)").alias("stretch")
 
 
 def sound_rows(history: DataFrame) -> DataFrame:
@@ -34,33 +39,40 @@ def ordered_epochs(history: DataFrame) -> DataFrame:
 
     Adds ``pos`` (from 1), the run's length ``n``, and ``prev_val_acc`` and ``prev_val_loss``.
     """
-    rows = sound_rows(history).distinct().select("*", stretch_of_epoch())
-    lagged = ("val_acc", "val_loss")
-    in_stretch = Window.partitionBy(*STRETCH_KEY).orderBy("epoch")
-    in_run = Window.partitionBy("run_id").orderBy("stretch")
-    carried = (
-        rows.groupBy(*STRETCH_KEY)
-        .agg(F.count("*").alias("size"), *(F.max_by(name, "epoch").alias(name) for name in lagged))
-        .select(
-            *STRETCH_KEY,
-            F.sum("size").over(Window.partitionBy("run_id")).alias("n"),
-            (F.sum("size").over(in_run) - F.col("size")).alias("before"),
-            *(F.lag(name).over(in_run).alias(f"carried_{name}") for name in lagged),
+
+    def ordered(rows: DataFrame, within: str) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"bigint(row_number() OVER ({within} ORDER BY epoch)) AS pos",
+            f"count(*) OVER ({within} ORDER BY epoch {_ALL_ROWS}) AS n",
+            f"lag(val_acc) OVER ({within} ORDER BY epoch) AS prev_val_acc",
+            f"lag(val_loss) OVER ({within} ORDER BY epoch) AS prev_val_loss",
         )
+
+    rows = sound_rows(history).distinct()
+    if not _has_long_runs(history):
+        return ordered(rows, _RUN)
+    rows = rows.select("*", stretch_of_epoch())
+    stretches = rows.groupBy(*STRETCH_KEY).agg(
+        F.count("*").alias("size"),
+        F.max_by("val_acc", "epoch").alias("last_acc"),
+        F.max_by("val_loss", "epoch").alias("last_loss"),
     )
-    local = rows.select(
-        "*",
-        F.row_number().over(in_stretch).alias("rank"),
-        *(F.lag(name).over(in_stretch).alias(f"prev_{name}") for name in lagged),
-    )
-    return local.join(carried, STRETCH_KEY).select(
-        "run_id",
-        "epoch",
-        *METRICS,
-        (F.col("before") + F.col("rank")).alias("pos"),
-        "n",
-        *(F.coalesce(f"prev_{name}", f"carried_{name}").alias(f"prev_{name}") for name in lagged),
+    carried = stretches.selectExpr(
+        *STRETCH_KEY,
+        f"sum(size) OVER ({_RUN} ORDER BY stretch) - size AS rows_before",
+        f"sum(size) OVER ({_RUN} ORDER BY stretch {_ALL_ROWS}) AS run_rows",
+        f"lag(last_acc) OVER ({_RUN} ORDER BY stretch) AS acc_before",
+        f"lag(last_loss) OVER ({_RUN} ORDER BY stretch) AS loss_before",
     )
+    local = ordered(rows, _STRETCH)
+    across_cuts = {
+        "pos": F.col("rows_before") + F.col("pos"),
+        "n": F.col("run_rows"),
+        "prev_val_acc": F.coalesce("prev_val_acc", "acc_before"),
+        "prev_val_loss": F.coalesce("prev_val_loss", "loss_before"),
+    }
+    return local.join(carried, STRETCH_KEY).withColumns(across_cuts).drop(*carried.columns[1:])
 
 
 def with_best_so_far(accuracies: DataFrame) -> DataFrame:
@@ -69,38 +81,31 @@ def with_best_so_far(accuracies: DataFrame) -> DataFrame:
     ``best`` is the first row with the highest accuracy so far: its ``pos``, ``epoch`` and
     ``val_acc``.
     """
-    in_stretch = Window.partitionBy(*STRETCH_KEY).orderBy("epoch")
-    earlier = (
-        Window.partitionBy("run_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    )
-
-    def record(pos: Column, epoch: str, accuracy: str) -> Column:
-        """A struct that sorts the better row first."""
-        fields = {"deficit": -F.col(accuracy), "pos": pos, "epoch": F.col(epoch)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), accuracy)
 
-    local = (
-        accuracies.select("run_id", "epoch", "val_acc")
-        .distinct()
-        .select("*", stretch_of_epoch())
-        .withColumn("rank", F.row_number().over(in_stretch))
-    )
-    leader = record(F.col("before") + F.col("leader.pos"), "leader.epoch", "leader.val_acc")
+    def ordered(rows: DataFrame, within: str) -> DataFrame:
+        pos = f"bigint(row_number() OVER ({within} ORDER BY epoch)) AS pos"
+        # The negated accuracy comes first, so that the better of two rows is the smaller struct.
+        best = f"min(struct(-val_acc, pos, epoch, val_acc)) OVER ({within} ORDER BY epoch) AS best"
+        return rows.selectExpr("*", pos).selectExpr("*", best)
+
+    rows = accuracies.select("run_id", "epoch", "val_acc").distinct()
+    if not _has_long_runs(accuracies):
+        return ordered(rows, _RUN)
+    local = ordered(rows.select("*", stretch_of_epoch()), _STRETCH)
+    earlier = f"{_RUN} ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    best_in_run = F.col("best").withField("pos", F.col("rows_before") + F.col("best.pos"))
     carried = (
         local.groupBy(*STRETCH_KEY)
-        .agg(
-            F.count("*").alias("size"),
-            F.min(record(F.col("rank"), "epoch", "val_acc")).alias("leader"),
-        )
-        .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-        .select(*STRETCH_KEY, "before", F.min(leader).over(earlier).alias("carried"))
-    )
-    best = F.least("carried", F.min(record(F.col("pos"), "epoch", "val_acc")).over(in_stretch))
-    return (
-        local.join(carried, STRETCH_KEY)
-        .withColumn("pos", F.col("before") + F.col("rank"))
-        .select("run_id", "epoch", "val_acc", "pos", best.alias("best"))
+        .agg(F.count("*").alias("size"), F.min("best").alias("best"))
+        .selectExpr("*", f"coalesce(sum(size) OVER ({earlier}), 0) AS rows_before")
+        .withColumn("best", best_in_run)
+        .selectExpr(*STRETCH_KEY, "rows_before", f"min(best) OVER ({earlier}) AS best_before")
     )
+    across_cuts = {
+        "pos": F.col("rows_before") + F.col("pos"),
+        "best": F.least("best_before", best_in_run),
+    }
+    return local.join(carried, STRETCH_KEY).withColumns(across_cuts).drop(*carried.columns[1:])
 
 
 def early_stops(accuracies: DataFrame, patiences: Sequence[int]) -> DataFrame:
@@ -183,3 +188,8 @@ def learning_curves(history: DataFrame) -> DataFrame:
 def validation_accuracies(history: DataFrame) -> DataFrame:
     """Each logged epoch's finite ``val_acc`` once, whatever its other metrics are."""
     return history.where(is_finite("val_acc")).select("run_id", "epoch", "val_acc").distinct()
+
+
+def _has_long_runs(history: DataFrame) -> bool:
+    """Whether any run goes beyond its first stretch. Parquet can tell from its statistics."""
+    return not history.where(f"epoch >= {STRETCH_EPOCHS}").isEmpty()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from neuraltable.functions.columns import computed_once
+from neuraltable.functions.columns import computed_once, name_at
 from neuraltable.functions.labels import class_index, class_name, one_hot
 from neuraltable.functions.numbers import (
     all_finite,
@@ -122,7 +122,7 @@ def model_inputs(samples: DataFrame, features: Sequence[str] = FEATURES) -> Data
 def cleaning_losses(raw: DataFrame) -> DataFrame:
     """Count each split's rows by the first reason that training can't use them, or ``kept``."""
     finite = F.transform("features", lambda value: is_finite(value).eqNullSafe(True))
-    first_bad = F.get(F.lit(list(FEATURES)), F.array_position(finite, False).cast("int") - 1)
+    first_bad = name_at(FEATURES, F.array_position(finite, False).cast("int") - 1)
     outcome = (
         F.when(is_header(), "header")
         .when(F.col("label").isNull(), "label")
@@ -149,3 +149,12 @@ def head(rows: DataFrame, key: str, size: int | None = None, default: int = 5) -
         if not 1 <= size <= n_rows:
             raise ValueError(f"The preview size must be between 1 and {n_rows}, got {size}")
     return rows.orderBy(key).limit(size or default)
+
+
+def first_by_key(rows: DataFrame, key: str, size: int | None, default: int) -> DataFrame:
+    """The rows of ``head`` for a wide stored table with a unique key, in no particular order.
+
+    Only the key column is read in full. The rows are then fetched by a filter that skips files.
+    """
+    (last,) = head(rows.select(key), key, size, default).agg(F.max(key)).first()
+    return rows.where(F.col(key) <= last)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from neuraltable.functions.columns import place_in_report
+from neuraltable.functions.columns import name_at, place_in_report
 from neuraltable.functions.labels import class_code
 from neuraltable.model import Scaler
 from neuraltable.operators.scaling import feature_moments, feature_names, feature_values
@@ -147,7 +147,7 @@ def approx_class_quartiles(
         .groupBy("label", "pos")
         .agg(
             class_code("label", classes).alias("diagnosis"),
-            _feature_name(features).alias("feature"),
+            name_at(features, "pos").alias("feature"),
             F.count("*").alias("n"),
             F.min("value").alias("min_value"),
             *(sketch[at].alias(f"q{at + 1}") for at in range(len(QUARTILES))),
@@ -189,16 +189,12 @@ def group_drift(rows: DataFrame, group: str, scaler: Scaler) -> DataFrame:
     return shifts.groupBy(group).agg(
         F.count("*").cast("int").alias("n_features"),
         F.avg(F.abs("shift")).alias("mean_abs_shift"),
-        _feature_name(scaler.features, top["pos"]).alias("top_feature"),
+        name_at(scaler.features, top["pos"]).alias("top_feature"),
         top["shift"].alias("top_shift"),
         top["n"].alias("top_n"),
     )
 
 
-def _feature_name(features: Sequence[str], pos: Column | str = "pos") -> Column:
-    return F.get(F.lit(list(features)), pos)
-
-
 def _class_moments(rows: DataFrame) -> DataFrame:
     """Moments per feature and label, null included, next to the whole table's scaler."""
     feature = Window.partitionBy("pos")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neuraltable.operators.selection import ValueRange, values_at_ranks
+from neuraltable.sources.scratch import cached
 
 DEFAULT_SEED = 42
 
@@ -124,13 +125,13 @@ def _deal(
     labelled = rows.where(F.col("label").isNotNull())
     # On one 64-bit integer this hash is one-to-one, so no two rows tie at a cut.
     draw = random_draw("deal", seed, F.col(key).cast("bigint"))
-    draws = labelled.select(F.col("label").alias("group"), draw.alias("value"))
-    extents = draws.groupBy("group").agg(F.min("value"), F.max("value"), F.count("*"))
-    classes = [ValueRange(*row) for row in extents.collect()]
-    last_before_cut = values_at_ranks(
-        draws,
-        {(span.group, cut): (span, cut) for span in classes for cut in cuts(span.size) if cut},
-    )
+    with cached(labelled.select(F.col("label").alias("group"), draw.alias("value"))) as draws:
+        extents = draws.groupBy("group").agg(F.min("value"), F.max("value"), F.count("*"))
+        classes = [ValueRange(*row) for row in extents.collect()]
+        last_before_cut = values_at_ranks(
+            draws,
+            {(span.group, cut): (span, cut) for span in classes for cut in cuts(span.size) if cut},
+        )
     pile, class_rows = F.lit(0), F.lit(0).cast("bigint")
     for span in classes:
         passed = (

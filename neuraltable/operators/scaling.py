@@ -13,6 +13,16 @@ from neuraltable.schema import FEATURES
 from neuraltable.sources.scratch import staged
 from neuraltable.sources.tables import local_table
 
+_MOMENTS = {
+    "n": "count(value)",
+    "n_skipped": "count(*) - count(value)",
+    "mean": "if(min(value) = max(value), min(value), avg(value))",
+    "variance": "if(min(value) = max(value), 0, var_pop(value))",
+    "std": "if(min(value) = max(value) OR var_pop(value) = 0, 1, sqrt(var_pop(value)))",
+    "low": "min(value)",
+    "high": "max(value)",
+}
+
 
 def feature_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One ``(pos, value)`` row per feature of each row; null where the value isn't finite."""
@@ -27,21 +37,8 @@ def feature_moments(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     maximum are equal, since a computed mean or variance is rarely exact. Each task reduces its
     rows to one per group and feature before anything is shuffled. Works on streams too.
     """
-    constant = F.min("value") == F.max("value")
-    variance = F.var_pop("value")
-    return (
-        feature_values(rows, by)
-        .groupBy(*by, "pos")
-        .agg(
-            F.count("value").alias("n"),
-            (F.count("*") - F.count("value")).alias("n_skipped"),
-            F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
-            F.when(constant, 0.0).otherwise(variance).alias("variance"),
-            F.when(constant | (variance == 0), 1.0).otherwise(F.sqrt(variance)).alias("std"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-    )
+    moments = (F.expr(f"{sql} AS {name}") for name, sql in _MOMENTS.items())
+    return feature_values(rows, by).groupBy(*by, "pos").agg(*moments)
 
 
 def feature_names(spark: SparkSession, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -76,18 +73,12 @@ def standardize(table: DataFrame, scaler: Scaler) -> DataFrame:
 
     The statistics become literals, so this is a plain projection.
     """
-    scores = {
-        name: f"nanvl(({quoted(name)} - {double_literal(mean)}) / {double_literal(std)}, NULL)"
-        for name, mean, std in zip(scaler.features, scaler.mean, scaler.std)
-    }
-    return table.selectExpr(
-        *(
-            f"if(abs({quoted(name)}) < double('inf'), {scores[name]}, NULL) AS {quoted(name)}"
-            if name in scores
-            else quoted(name)
-            for name in table.columns
-        )
-    )
+    columns = {name: quoted(name) for name in table.columns}
+    for name, mean, std in zip(scaler.features, scaler.mean, scaler.std):
+        value = quoted(name)
+        score = f"({value} - {double_literal(mean)}) / {double_literal(std)}"
+        columns[name] = f"if(abs({value}) < double('inf'), {score}, NULL) AS {value}"
+    return table.selectExpr(*columns.values())
 
 
 def group_scalers(rows: DataFrame, group: str) -> DataFrame:

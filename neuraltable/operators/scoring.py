@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from neuraltable.functions.columns import name_at
 from neuraltable.functions.labels import class_name, likeliest_class
 from neuraltable.functions.network import class_probabilities, probabilities_of_each
 from neuraltable.functions.numbers import is_finite_vector
@@ -69,7 +70,7 @@ def score_with_each(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """One prediction per scorable row and model, named in ``run_id``, from a single pass."""
     each = F.posexplode(probabilities_of_each(list(models.values())))
     exploded = rows.select("*", each.alias("model", "probabilities"))
-    named = exploded.withColumn("run_id", F.get(F.lit(list(models)), "model")).drop("model")
+    named = exploded.withColumn("run_id", name_at(list(models), "model")).drop("model")
     return with_prediction(named, F.col("probabilities"))
 
 

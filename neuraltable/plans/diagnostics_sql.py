@@ -148,7 +148,8 @@ WITH marked AS (
 stops AS (
     SELECT run_id, patience, min(pos) AS stop
     FROM (
-        SELECT *, pos - max(if(improves, pos, 0)) OVER (PARTITION BY run_id ORDER BY pos) AS patience
+        SELECT *,
+            pos - max(if(improves, pos, 0)) OVER (PARTITION BY run_id ORDER BY pos) AS patience
         FROM marked
     )
     GROUP BY ALL

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from neuraltable.jobs.explore import explore
 from neuraltable.operators import correlation, counts, profiling
 from neuraltable.operators.prepare import all_rows
+from neuraltable.schema import FEATURES
 from neuraltable.sources.model_store import ModelStore
 from neuraltable.sources.tables import read_table, table_path
 
@@ -30,9 +31,11 @@ def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     return counts.dataset_summary(_samples(spark, folder), by=["batch_id"])
 
 
-def label_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """The features placed by their correlation with the diagnosis."""
-    return profiling.label_correlation(profiling.feature_profile(_samples(spark, folder)))
+def label_correlation(spark: SparkSession, folder: str, include_id: bool = False) -> DataFrame:
+    """The features placed by their correlation with the diagnosis; with the id, to spot a leak."""
+    columns = ("id", *FEATURES) if include_id else FEATURES
+    rows = all_rows(read_table(spark, folder, "samples"), columns)
+    return profiling.label_correlation(profiling.feature_profile(rows, columns))
 
 
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from neuraltable.jobs import predict as jobs
 from neuraltable.model import Model
 from neuraltable.operators import evaluation, scoring
-from neuraltable.operators.prepare import all_rows, head, labelled_rows, scorable_rows
+from neuraltable.operators.prepare import all_rows, first_by_key, labelled_rows, scorable_rows
 from neuraltable.operators.sampling import stratified_sample
 from neuraltable.settings import DEFAULT_MODEL
 from neuraltable.sources.model_store import ModelStore
@@ -76,7 +76,7 @@ def write_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def first_predictions(spark: SparkSession, folder: str, size: int | None = None) -> DataFrame:
     """The predictions and verdicts of the first ten samples, or ``size``. Only they are scored."""
     model = ModelStore(spark, folder).model()
-    first = head(read_table(spark, folder, "samples"), "row_id", size, jobs.PREVIEW_ROWS)
+    first = first_by_key(read_table(spark, folder, "samples"), "row_id", size, jobs.PREVIEW_ROWS)
     scored = scoring.score(all_rows(first, model.scaler.features), model)
     return scoring.with_named_outputs(scored).select(
         "row_id",

@@ -20,7 +20,13 @@ from neuraltable.run import Run
 from neuraltable.schema import TABLES
 from neuraltable.settings import DEFAULT_MODEL
 from neuraltable.sources.files import exists, require
-from neuraltable.sources.tables import local_table, read_table, table_path, write_tables
+from neuraltable.sources.tables import (
+    local_table,
+    read_table,
+    side_by_side,
+    table_path,
+    write_tables,
+)
 from neuraltable.sources.versions import Versions
 
 STORE_TABLES = ("runs", "run_history", "weights", "scalers")
@@ -36,11 +42,10 @@ class ModelStore:
 
     def table(self, name: str, run_ids: Sequence[str] | None = None) -> DataFrame:
         """The current rows of one of ``STORE_TABLES``, for all runs or the named ones."""
-        require(self.spark, self.folder, "Model store")
-        rows = self._stored(name, run_ids)
-        if len(self._versions.current()) + self._has_plain(name) <= 1:
+        rows, n_versions = self._stored(name, run_ids)
+        if n_versions <= 1:
             return rows.drop("version")
-        saves = self._stored("runs", run_ids).groupBy("run_id")
+        saves = self._stored("runs", run_ids)[0].groupBy("run_id")
         newest = saves.agg(F.max("version").alias("newest"))
         if name == "run_history":
             rows = salted_join(rows, newest, ["run_id"], hot_keys(rows, "run_id"), "epoch", "left")
@@ -58,7 +63,8 @@ class ModelStore:
 
     def model(self, name: str = DEFAULT_MODEL) -> Model:
         """A run's weights and scaler."""
-        return Model(self.network(name), self.scaler(name))
+        readers = [self.network, self.scaler]
+        return Model(*side_by_side(self.spark, lambda read: read(name), readers))
 
     def models(self, names: Sequence[str] | None = None) -> dict[str, Model]:
         """The named models, or all that have weights."""
@@ -67,8 +73,10 @@ class ModelStore:
             for table in ("weights", "scalers")
         )
         lacking = [name for name in names or weights if name not in weights or name not in scalers]
-        if lacking or not weights:
-            raise MissingInputError(f"{self.folder} lacks weights or scalers for {lacking or 'all'}")
+        if lacking:
+            raise MissingInputError(f"{self.folder} lacks the weights or the scaler of {lacking}")
+        if not weights:
+            raise MissingInputError(f"{self.folder} holds no model")
         return {
             name: Model(_network(rows, name), _scaler(scalers[name], name))
             for name, rows in weights.items()
@@ -107,17 +115,20 @@ class ModelStore:
         """Rewrite the current runs as one version, which is faster to read than many."""
         self.save_tables({name: self.table(name) for name in STORE_TABLES}, replace_all=True)
 
-    def _has_plain(self, name: str) -> bool:
-        return not self._versions.has_full() and exists(self.spark, table_path(self.folder, name))
-
-    def _stored(self, name: str, run_ids: Sequence[str] | None) -> DataFrame:
-        if not self._has_plain(name):
-            rows = self._versions.read(name, TABLES[name])
-        else:
-            rows = read_table(self.spark, self.folder, name).withColumn("version", F.lit(""))
-            if self._versions.current():
+    def _stored(self, name: str, run_ids: Sequence[str] | None) -> tuple[DataFrame, int]:
+        """A table's rows in all versions that count, and how many those are."""
+        n_versions, plain = len(self._versions.current()), table_path(self.folder, name)
+        if exists(self.spark, plain) and not (n_versions and self._versions.has_full()):
+            rows = self.spark.read.schema(TABLES[name]).parquet(plain).selectExpr("*", "'' version")
+            if n_versions:
                 rows = rows.union(self._versions.read(name, TABLES[name]))
-        return rows if run_ids is None else rows.where(F.col("run_id").isin(list(run_ids)))
+            n_versions += 1
+        else:
+            require(self.spark, self.folder, "Model store")
+            rows = self._versions.read(name, TABLES[name])
+        if run_ids is not None:
+            rows = rows.where(F.col("run_id").isin(list(run_ids)))
+        return rows, n_versions
 
     def _fetched(self, table: str, name: str) -> pd.DataFrame:
         rows = _collected(self.table(table, [name]))

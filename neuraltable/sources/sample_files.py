@@ -12,7 +12,7 @@ from neuraltable.functions.columns import computed_once
 from neuraltable.schema import SAMPLE_COLUMNS, TABLES
 from neuraltable.sources.files import exists, require
 from neuraltable.sources.scratch import staged
-from neuraltable.sources.tables import read_table, table_path
+from neuraltable.sources.tables import read_table, side_by_side, table_path
 from neuraltable.sources.versions import Versions
 
 # The file that holds each split, without its extension.
@@ -85,9 +85,13 @@ def read_splits(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_splits(train: DataFrame, val: DataFrame, folder: str) -> None:
     """Write both splits as CSV with a header. Together they replace any earlier pair."""
-    with Versions(train.sparkSession, folder).publish() as version:
-        for name, rows in zip(SPLIT_FILES.values(), (train, val)):
-            write_csv(rows.select(*SAMPLE_COLUMNS), f"{version}/{name}.csv")
+    spark, files = train.sparkSession, dict(zip(SPLIT_FILES.values(), (train, val)))
+    with Versions(spark, folder).publish() as version:
+
+        def write(name: str) -> None:
+            write_csv(files[name].selectExpr(*SAMPLE_COLUMNS), f"{version}/{name}.csv")
+
+        side_by_side(spark, write, files)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -1,6 +1,6 @@
 """Parquet tables with declared schemas, and small tables built from local values."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -24,17 +24,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write new tables into a folder. The writes are independent, so they run side by side."""
-    spark = next(iter(tables.values())).sparkSession
+def side_by_side(spark: SparkSession, action: Callable, items: Collection) -> list:
+    """Apply a Spark action to a few independent items at once, so that their jobs overlap."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [result.result() for result in results]
 
-    def write(name: str) -> None:
-        tables[name].write.parquet(table_path(folder, name))
 
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]
-    for finished in writes:
-        finished.result()
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write new tables into a folder."""
+    spark = next(iter(tables.values())).sparkSession
+    side_by_side(spark, lambda name: tables[name].write.parquet(table_path(folder, name)), tables)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -16,7 +16,7 @@ from neuraltable.sources.sample_files import is_blank, split_fields
 from neuraltable.sources.scratch import cached
 from neuraltable.sources.tables import table_path
 from neuraltable.sources.versions import Versions
-from neuraltable.streaming.runner import Running, once_per_batch, start
+from neuraltable.streaming.runner import Running, drop_repeats, once_per_batch, start
 
 ACCEPTED = "accepted"
 
@@ -57,7 +57,8 @@ def ingest_samples(lines: DataFrame, folder: str, every: str | None = None) -> R
             quarantine = batch.where(~accepted).drop("id", "diagnosis", "features")
             quarantine.write.parquet(table_path(version, "quarantine"))
 
-    classified = classify_lines(lines.dropDuplicates(["line_id"])).select(
+    new_lines = drop_repeats(lines.select("line_id", "file_name", "line_text"), ["line_id"])
+    classified = classify_lines(new_lines).select(
         "line_id", "file_name", "line_text", "outcome", "id", "diagnosis", "features"
     )
     writer = classified.writeStream.foreachBatch(once_per_batch(output, write))

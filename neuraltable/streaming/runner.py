@@ -1,8 +1,10 @@
 """Read tables as streams and start streaming jobs."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,8 +16,14 @@ from neuraltable.sources.versions import Versions
 # A backlog is worked off in micro-batches of at most this many bytes of input files.
 BYTES_PER_BATCH = 64 * 2**30
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,20 @@ def stream_table(
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
+def drop_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's first row, however late it is repeated.
+
+    On a stream Spark shuffles every copy of a row to the one task that remembers its key. Copies
+    that arrive together are therefore dropped first, where they are read.
+    """
+
+    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates(key)
+
+
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -51,17 +73,24 @@ def start(
     """Start a job with its checkpoint in ``folder``.
 
     With an interval such as ``"1 minute"`` it keeps running; without, it ends once it has caught
-    up. State that grows with the data goes to RocksDB, unless the session names a state store.
+    up. Unless the session says otherwise, state is split once per core, and state that grows with
+    the data is kept in RocksDB instead of the heap.
     """
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if not large_state or spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if large_state:
+        defaults.update(_LARGE_STATE)
+    # A query copies the session's settings when it starts, so they are needed only that long.
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def once_per_batch(

@@ -9,7 +9,7 @@ from neuraltable.operators.history import STRETCH_KEY, early_stops, sound_rows,
 from neuraltable.schema import METRICS
 from neuraltable.settings import DEFAULT_OPTIMIZER
 from neuraltable.sources.scratch import cached
-from neuraltable.streaming.runner import Running, once_per_batch, start
+from neuraltable.streaming.runner import Running, drop_repeats, once_per_batch, start
 from neuraltable.streaming.upserts import UpsertTable, keep_current
 
 _STRETCHES = "run_id string, stretch int, epochs array<struct<epoch: int, val_acc: double>>"
@@ -19,8 +19,7 @@ _SIGNALS = "run_id string, stopped_epoch int, best_epoch int, best_val_acc doubl
 def monitor_training(history: DataFrame, folder: str, every: str | None = None) -> Running:
     """Keep each run's latest metrics, its best validation accuracy and the onset of overfitting."""
     status = (
-        sound_rows(history)
-        .dropDuplicates(["run_id", "epoch"])
+        drop_repeats(sound_rows(history), ["run_id", "epoch"])
         .groupBy("run_id")
         .agg(
             F.count("*").alias("n_epochs"),

@@ -20,15 +20,13 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table, tolerance: float = 1e-10) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, tolerance=1e-10) -> None:
     """The same column names, types and rows, in any order; doubles within a tolerance."""
-    types = {
-        field.name: from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
-        for field in expected.schema
-    }
-    assert dict(actual.dtypes) == types
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    types = _spark_types(expected)
+    assert _spark_types(actual) == types
     exact_first = sorted(types, key=lambda name: "double" in types[name])
-    found, wanted = (_sorted_rows(table, exact_first) for table in (actual.toArrow(), expected))
+    found, wanted = (_sorted_rows(table, exact_first) for table in (actual, expected))
     assert len(found) == len(wanted)
     for found_row, wanted_row in zip(found, wanted):
         for name, one, two in zip(exact_first, found_row, wanted_row):
@@ -39,6 +37,13 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def _spark_types(table: pa.Table) -> dict[str, str]:
+    return {
+        field.name: from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
+        for field in table.schema
+    }
+
+
 def _sorted_rows(table: pa.Table, columns: list[str]) -> list[tuple]:
     def key(row: tuple) -> list[str]:
         return [f"{value:.6e}" if isinstance(value, float) else repr(value) for value in row]

@@ -1,7 +1,9 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,23 @@ def odd_tables(small_tables, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(small_tables, tmp_path_factory) -> str:
     return write_empty_tables(small_tables, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, odd_tables) -> Iterator[dict[Callable, Future]]:
+    """The queries of a module's selected tests, run a few at a time since each mostly waits."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, odd_tables).toArrow()
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    queries = [mark.kwargs["run"] for item in tests for mark in item.iter_markers("query")]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries) -> pa.Table:
+    """What the query in the test's ``query`` mark returns for the odd tables."""
+    return running_queries[request.node.get_closest_marker("query").kwargs["run"]].result()

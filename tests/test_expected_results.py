@@ -17,11 +17,12 @@ def stated_queries():
         for name, query in vars(queries).items():
             own = getattr(query, "__module__", None) == queries.__name__
             if own and not name.startswith("_") and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+                statement = getattr(statements, name.upper())
+                yield pytest.param(statement, id=name, marks=pytest.mark.query(run=query))
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, odd_tables, query, statement):
+@pytest.mark.parametrize("statement", list(stated_queries()))
+def test_query_matches_its_statement(result, odd_tables, statement):
     expected = run_sql(odd_tables, statement)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, odd_tables), expected)
+    assert_same_rows(result, expected)

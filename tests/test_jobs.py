@@ -91,7 +91,7 @@ def test_a_split_keeps_every_value_and_a_rerun_replaces_it(spark, data_path, tmp
     assert written_lines(spark, tmp_path, "val_data.csv") == (HEADER, [])
     summary = split_dataset(spark, data_path, str(tmp_path)).summary
     assert rows_of(summary)[1:] == [("train", 48, 80, 32, 16), ("val", 12, 20, 8, 4)]
-    (_, kept), (_, held) = (written_lines(spark, tmp_path, f"{s}_data.csv") for s in ("train", "val"))
+    kept, held = (written_lines(spark, tmp_path, f"{s}_data.csv")[1] for s in ("train", "val"))
     assert sorted(line.replace('"', "").rstrip(",") for line in kept + held) == sorted(KEPT_LINES)
     labels = [line.split(",")[1] for line in kept]
     assert labels != sorted(labels)
@@ -183,7 +183,7 @@ def test_prediction_refuses_bad_requests_before_writing(spark, small_tables, dat
     assert not list(tmp_path.iterdir())
 
 
-def test_batch_prediction_restarts_where_it_stopped(spark, odd_tables, tmp_path, stop_at_publication):
+def test_batches_restart_where_they_stopped(spark, odd_tables, tmp_path, stop_at_publication):
     samples = read_table(spark, odd_tables, "samples")
     job = (ModelStore(spark, odd_tables), DEFAULT_MODEL, samples, str(tmp_path))
     stop_at_publication(2)

@@ -4,7 +4,14 @@ import re
 
 import pytest
 
-from neuraltable.plans import diagnostics, exploration, prediction, preparation, run_store, splitting
+from neuraltable.plans import (
+    diagnostics,
+    exploration,
+    prediction,
+    preparation,
+    run_store,
+    splitting,
+)
 from tests.comparing import physical_plan
 
 
@@ -73,4 +80,4 @@ def test_histories_are_loaded_without_the_weights(spark, small_tables):
 
 def test_a_preview_scores_only_its_own_rows(spark, small_tables):
     plan = physical_plan(prediction.first_predictions(spark, small_tables))
-    assert plan.index("ArrowEvalPython") < plan.index("TakeOrderedAndProject")
+    assert "LessThanOrEqual(row_id," in plan and "Exchange" not in plan

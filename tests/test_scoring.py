@@ -56,8 +56,9 @@ def test_an_estimate_weights_each_class_by_its_size(spark):
 
 
 def test_the_estimate_of_a_small_table_is_exact(spark, odd_tables):
-    exact = f"SELECT run_id, n_rows, n_rows AS n_sampled, accuracy FROM ({prediction_sql.MODEL_LEADERBOARD})"
-    assert_same_rows(prediction.approx_model_accuracy(spark, odd_tables), run_sql(odd_tables, exact))
+    columns = "run_id, n_rows, n_rows AS n_sampled, accuracy"
+    exact = run_sql(odd_tables, f"SELECT {columns} FROM ({prediction_sql.MODEL_LEADERBOARD})")
+    assert_same_rows(prediction.approx_model_accuracy(spark, odd_tables), exact)
 
 
 def test_models_of_other_features_cannot_be_compared(spark):
@@ -75,7 +76,7 @@ def test_one_model_has_nothing_to_disagree_with(spark):
 )
 def test_an_edge_needs_both_ends_active(spark, threshold, lit):
     edges = inspection.edge_strength(labelled(spark, [(0, [0.0, 1.0, 2.0])]), FAN_IN, threshold)
-    found = {(e.src, e.polarity): e.mean_strength for e in edges.collect() if e.n_lit and e.dst == 1}
+    found = {(e.src, e.polarity): e.mean_strength for e in edges.collect() if e.n_lit}
     assert found == pytest.approx(lit)
 
 

@@ -16,7 +16,7 @@ from neuraltable.sources.scratch import new_folder
 from neuraltable.sources.tables import write_tables
 from neuraltable.sources.training_state import load_state, save_state
 from neuraltable.sources.versions import Versions
-from tests.building import rows_of, sample_lines, write_lines
+from tests.building import sample_lines, write_lines
 
 
 def invented_run(name: str, layers: tuple[int, ...], epochs: int) -> Run:
@@ -50,7 +50,7 @@ def test_lines_are_numbered_in_file_order_however_files_are_cut(spark, tmp_path)
 
 def test_quotes_a_byte_order_mark_and_windows_line_ends_are_understood(spark, tmp_path):
     path = tmp_path / "exported.csv"
-    path.write_bytes(('﻿"7","M",""' + ",1.5" * 28 + ',"2"\r\n\r\n').encode())
+    path.write_bytes(('\ufeff"7","M",""' + ",1.5" * 28 + ',"2"\r\n\r\n').encode())
     (row,) = typed_samples(read_raw_samples(spark, str(path))).collect()
     assert (row.id, row.diagnosis, row.radius_mean, row[-1]) == (7, "M", None, 2)
 
@@ -69,8 +69,8 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         new_folder(SimpleNamespace(conf={}, sparkContext=cluster), "work")
-    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=cluster)
-    assert new_folder(session, "work").startswith("hdfs:///shared/work-")
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=cluster)
+    assert new_folder(named, "work").startswith("hdfs:///shared/work-")
 
 
 def test_only_finished_versions_are_visible(spark, tmp_path):

@@ -79,7 +79,7 @@ def test_approximate_quartiles_keep_their_rank_error(spark, medium_tables):
     found = exploration.approx_class_quartiles(spark, medium_tables).collect()
     assert len(found) == 60
     for diagnosis, feature, n, low, *quartiles, high in found:
-        values = samples[feature][(samples["diagnosis"] == diagnosis) & np.isfinite(samples[feature])]
+        values = samples.loc[samples["diagnosis"] == diagnosis, feature].loc[np.isfinite]
         assert (n, low, high) == (len(values), values.min(), values.max())
         assert_within_rank_error(quartiles, values, profiling.QUARTILES, 0.001)
 

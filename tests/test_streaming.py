@@ -41,7 +41,8 @@ def test_a_replayed_batch_and_late_files_end_in_the_batch_result(spark, odd_tabl
     inbox.mkdir()
 
     def catch_up():
-        return job(stream_table(spark, str(tmp_path), table), *model, f"{tmp_path}/job").final_result()
+        stream = stream_table(spark, str(tmp_path), table)
+        return job(stream, *model, f"{tmp_path}/job").final_result()
 
     pq.write_table(shuffled[: len(shuffled) // 2], inbox / "early.parquet")
     catch_up()

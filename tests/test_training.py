@@ -11,7 +11,6 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from neuraltable.errors import UnusableDataError
-from neuraltable.model import Network
 from neuraltable.operators import group_training, reduction
 from neuraltable.operators.inspection import EpochProbe
 from neuraltable.operators.training import fit

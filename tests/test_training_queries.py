@@ -25,8 +25,16 @@ def samples(odd_tables):
     return plain.usable(plain.table(odd_tables, "samples").sort_values("row_id"))
 
 
+def ordered(result, *by):
+    return result.to_pandas().sort_values(list(by), ignore_index=True)
+
+
+def records(result, *by):
+    return list(ordered(result, *by).itertuples(index=False))
+
+
 def assert_history(result, expected):
-    found = result.orderBy("epoch").toPandas()
+    found = ordered(result, "epoch")
     assert list(found["epoch"]) == list(range(1, len(expected) + 1))
     assert_allclose(found[list(METRICS)], expected, rtol=1e-9)
 
@@ -41,76 +49,87 @@ def assert_calls(found, probabilities):
     assert list(found["predicted"]) == ["M" if p > 0.5 else "B" for p in probabilities]
 
 
-def test_train_model(spark, odd_tables, splits, start):
+@pytest.mark.query(run=training.train_model)
+def test_train_model(result, splits, start):
     expected = plain.history(plain.descend(start, splits[0]), *splits, lagging_loss=True)
-    assert_history(training.train_model(spark, odd_tables), expected)
+    assert_history(result, expected)
 
 
-def test_fit_nesterov(spark, odd_tables, splits, start):
+@pytest.mark.query(run=training.fit_nesterov)
+def test_fit_nesterov(result, splits, start):
     path = plain.descend(start, splits[0], momentum=0.9)
-    assert_history(training.fit_nesterov(spark, odd_tables), plain.history(path, *splits, False))
+    assert_history(result, plain.history(path, *splits, False))
 
 
-def test_training_history_from_the_seed(spark, odd_tables, splits):
+@pytest.mark.query(run=training.training_history)
+def test_training_history_from_the_seed(result, odd_tables, splits):
     path = plain.descend(plain.start(odd_tables, "30-8-2"), splits[0], rate=0.1)
-    assert_history(training.training_history(spark, odd_tables), plain.history(path, *splits, True))
+    assert_history(result, plain.history(path, *splits, True))
 
 
-def test_early_stopping_leaves_out_the_stopping_epoch(spark, odd_tables, splits, start):
+@pytest.mark.query(run=training.early_stopping)
+def test_early_stopping_leaves_out_the_stopping_epoch(result, splits, start):
     expected = plain.history(plain.descend(start, splits[0], rate=1), *splits, lagging_loss=True)
     stop, _ = plain.stop_and_best(expected[:, 3], patience=5)
-    assert_history(training.early_stopping(spark, odd_tables), expected[: stop - 1])
+    assert_history(result, expected[: stop - 1])
 
 
-def test_fit_early_stopping(spark, odd_tables, splits, start):
+@pytest.mark.query(run=training.fit_early_stopping)
+def test_fit_early_stopping(result, splits, start):
     logged = plain.history(plain.descend(start, splits[0], rate=1, momentum=0.9), *splits, False)
     stop, best = plain.stop_and_best(logged[:, 3], patience=3)
-    found = training.fit_early_stopping(spark, odd_tables).first()
+    found = records(result)[0]
     assert tuple(found) == pytest.approx((stop, best, stop - 1, *logged[best - 1, 2:]), rel=1e-9)
 
 
-def test_save_model(spark, odd_tables, splits, start):
-    found = training.save_model(spark, odd_tables).toPandas()
+@pytest.mark.query(run=training.save_model)
+def test_save_model(result, splits, start):
+    found = result.to_pandas()
     assert_network(plain.matrices(found), plain.descend(start, splits[0])[-1])
 
 
-def test_fit_gradient_descent(spark, odd_tables, splits):
+@pytest.mark.query(run=training.fit_gradient_descent)
+def test_fit_gradient_descent(result, odd_tables, splits):
     path = plain.descend(plain.start(odd_tables, "30-16-16-16-2"), splits[0])
-    found = training.fit_gradient_descent(spark, odd_tables).toPandas()
+    found = result.to_pandas()
     assert_network(plain.matrices(found), path[-1])
     assert_network(plain.matrices(found, "moved"), map(np.subtract, path[-1], path[0]))
 
 
-def test_resume_training_ends_like_an_uninterrupted_run(spark, odd_tables, splits, start):
+@pytest.mark.query(run=training.resume_training)
+def test_resume_training_ends_like_an_uninterrupted_run(result, splits, start):
     path = plain.descend(start, splits[0], momentum=0.9)
-    found = training.resume_training(spark, odd_tables).toPandas()
+    found = result.to_pandas()
     assert_network(plain.matrices(found), path[-1])
     assert_network(plain.matrices(found, "velocity"), map(np.subtract, path[-2], path[-1]))
 
 
-def test_epoch_probe(spark, odd_tables, splits, start):
+@pytest.mark.query(run=training.epoch_probe)
+def test_epoch_probe(result, splits, start):
     train = splits[0]
     path = plain.descend(start, train)
-    found = training.epoch_probe(spark, odd_tables).orderBy("epoch", "layer").toPandas()
+    found = ordered(result, "epoch", "layer")
     assert len(found) == 400 and found["row_id"].nunique() > 60
     for (epoch, row_id), layers in found.groupby(["epoch", "row_id"]):
         expected = plain.activations(path[epoch], train.where(train.table["row_id"] == row_id).x)
         assert_network(layers["activations"], [values[0] for values in expected])
 
 
-def test_fit_top_features(spark, odd_tables, splits):
+@pytest.mark.query(run=training.fit_top_features)
+def test_fit_top_features(result, odd_tables, splits):
     strength = [abs(np.corrcoef(column, splits[0].y)[0, 1]) for column in splits[0].x.T]
     chosen = sorted(np.argsort(strength)[-10:])
     train, val = (plain.Rows(rows.table, rows.x[:, chosen], rows.y) for rows in splits)
     network = plain.descend(plain.start(odd_tables, "10-24-24-2"), train)[-1]
-    names, *metrics = training.fit_top_features(spark, odd_tables).first()
-    assert names == [FEATURES[at] for at in chosen]
+    names, *metrics = records(result)[0]
+    assert list(names) == [FEATURES[at] for at in chosen]
     expected = plain.loss_and_accuracy(network, train) + plain.loss_and_accuracy(network, val)
     assert_allclose(metrics, expected, rtol=1e-9)
 
 
-def test_sweep_equals_training_each_model_alone(spark, odd_tables, splits):
-    found = training.sweep_hyperparameters(spark, odd_tables).orderBy("place").collect()
+@pytest.mark.query(run=training.sweep_hyperparameters)
+def test_sweep_equals_training_each_model_alone(result, odd_tables, splits):
+    found = records(result, "place")
     assert len({row[:3] for row in found}) == 12
     assert found == sorted(found, key=lambda row: (-row.val_acc, row.val_loss))
     for shape, rate, optimizer, *metrics, _ in found:
@@ -119,21 +138,24 @@ def test_sweep_equals_training_each_model_alone(spark, odd_tables, splits):
         assert_allclose(metrics, plain.loss_and_accuracy(network, splits[1]), rtol=1e-9)
 
 
-def test_fit_multiclass(spark, odd_tables):
+@pytest.mark.query(run=training.fit_multiclass)
+def test_fit_multiclass(result, odd_tables):
     table = plain.table(odd_tables, "embeddings").dropna().sort_values("vec_id")
     fits = [len(vector) == 64 and np.isfinite(vector).all() for vector in table["embedding"]]
     table = table[np.array(fits) & table["label"].between(0, 9)]
-    rows = plain.Rows(table, np.stack(table["embedding"]).astype(float), table["label"].to_numpy(int))
+    vectors = np.stack(table["embedding"]).astype(float)
+    rows = plain.Rows(table, vectors, table["label"].to_numpy(int))
     rows = rows.scaled_by(rows)
     network = plain.descend(plain.start(odd_tables, "64-24-24-10"), rows)[-1]
     p = plain.activations(network, rows.x)[-1]
-    found = training.fit_multiclass(spark, odd_tables).orderBy("vec_id").toPandas()
+    found = ordered(result, "vec_id")
     assert list(found["predicted"]) == list(p.argmax(axis=1))
     assert_allclose(found["predicted_probability"], p.max(axis=1), rtol=1e-9)
     assert_allclose(found["loss"], -np.log(p[np.arange(len(p)), rows.y]), rtol=1e-9)
 
 
-def test_continue_training_keeps_the_saved_scaler(spark, odd_tables, samples):
+@pytest.mark.query(run=training.continue_training)
+def test_continue_training_keeps_the_saved_scaler(result, odd_tables, samples):
     weights, scaler = (
         plain.table(odd_tables, name).query("run_id == 'gradient_descent'")
         for name in ("weights", "scalers")
@@ -142,23 +164,26 @@ def test_continue_training_keeps_the_saved_scaler(spark, odd_tables, samples):
     rows = plain.Rows(samples.table, (samples.x - mean) / std, samples.y)
     path = plain.descend(plain.matrices(weights), rows)
     expected = [(epoch, *plain.loss_and_accuracy(at, rows)) for epoch, at in enumerate(path)]
-    found = training.continue_training(spark, odd_tables).orderBy("epoch").collect()
+    found = records(result, "epoch")
     assert_allclose(found, expected, rtol=1e-9)
 
 
-def test_fit_per_batch(spark, odd_tables, samples):
+@pytest.mark.query(run=training.fit_per_batch)
+def test_fit_per_batch(result, odd_tables, samples):
     first, expected = plain.start(odd_tables, "30-8-2"), {}
     for batch in set(samples.table["batch_id"]):
         rows = samples.where(samples.table["batch_id"] == batch)
         rows = rows.scaled_by(rows)
         final = plain.loss_and_accuracy(plain.descend(first, rows)[-1], rows)
-        expected[batch] = pytest.approx((len(rows.y), plain.loss_and_accuracy(first, rows)[0], *final))
-    found = training.fit_per_batch(spark, odd_tables).collect()
+        start_loss, _ = plain.loss_and_accuracy(first, rows)
+        expected[batch] = pytest.approx((len(rows.y), start_loss, *final), rel=1e-9)
+    found = records(result)
     assert {row.batch_id: row[1:] for row in found} == expected
 
 
-def test_cross_validate_predicts_each_fold_from_the_others(spark, odd_tables, samples, start):
-    found = training.cross_validate(spark, odd_tables).orderBy("row_id").toPandas()
+@pytest.mark.query(run=training.cross_validate)
+def test_cross_validate_predicts_each_fold_from_the_others(result, samples, start):
+    found = ordered(result, "row_id")
     assert list(found["row_id"]) == list(samples.table["row_id"])
     sizes = pd.crosstab(found["diagnosis"], found["fold"])
     assert list(sizes) == [1, 2, 3, 4, 5] and np.ptp(sizes.to_numpy(), axis=1).max() <= 1
@@ -177,8 +202,9 @@ def test_selected_model_is_accurate_on_unseen_samples(spark, medium_tables):
     assert (labelled["predicted"] == labelled["diagnosis"]).mean() >= 0.93
 
 
-def test_workflow_trains_on_its_own_training_lines(spark, odd_tables, start):
-    found = training.split_train_predict(spark, odd_tables).toPandas().set_index("line_id")
+@pytest.mark.query(run=training.split_train_predict)
+def test_workflow_trains_on_its_own_training_lines(result, odd_tables, start):
+    found = result.to_pandas().set_index("line_id")
     texts = plain.table(odd_tables, "sample_lines").groupby("line_id")["line_text"].first()
     fields = texts[texts.str.count(",") < 32].str.split(",", expand=True)
     lines = fields.set_axis(SAMPLE_COLUMNS, axis=1).query("diagnosis in ('B', 'M')")
