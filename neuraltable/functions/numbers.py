@@ -65,3 +65,8 @@ def quoted(name: str) -> str:
 def double_literal(value: float) -> str:
     """A SQL double with exactly this value, or null for NaN. A bare ``0.1`` is a decimal."""
     return "double(NULL)" if math.isnan(value) else f"double('{float(value)!r}')"
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of ``double_literal``s."""
+    return F.expr(f"array({', '.join(map(double_literal, values))})")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from neuraltable.functions.columns import name_at, place_in_report
 from neuraltable.functions.labels import class_code
+from neuraltable.functions.numbers import double_array
 from neuraltable.model import Scaler
+from neuraltable.operators.quantiles import quantile, quantile_summaries
 from neuraltable.operators.scaling import feature_moments, feature_names, feature_values
 from neuraltable.operators.selection import ValueRange, values_at_ranks
 from neuraltable.schema import BENIGN, CLASSES, FEATURES, MALIGNANT
@@ -106,14 +108,14 @@ def describe_by_class(
         },
     )
 
-    def quantile(span: ValueRange, share: float) -> float:
+    def interpolated(span: ValueRange, share: float) -> float:
         at = share * (span.size - 1)
         below, above = value_at[span, math.floor(at)], value_at[span, math.ceil(at)]
         return below + (above - below) * (at % 1)
 
     described = []
     for group, span in zip(groups, spans):
-        five = [span.low, *(quantile(span, share) for share in QUARTILES), span.high]
+        five = [span.low, *(interpolated(span, share) for share in QUARTILES), span.high]
         deviation = math.sqrt(group.variance * group.n / max(group.n - 1, 1)) / group.table_std
         described.append(
             (
@@ -134,26 +136,16 @@ def describe_by_class(
 
 
 def approx_class_quartiles(
-    rows: DataFrame,
-    features: Sequence[str] = FEATURES,
-    classes: Sequence[str] = CLASSES,
-    rank_error: float = 0.0005,
+    rows: DataFrame, features: Sequence[str] = FEATURES, classes: Sequence[str] = CLASSES
 ) -> DataFrame:
-    """Each class's unscaled quartiles from mergeable sketches, with exact counts and ranges."""
-    sketch = F.percentile_approx("value", QUARTILES, math.ceil(1 / rank_error))
-    return (
-        feature_values(rows.where(F.col("label").isNotNull()), ["label"])
-        .where(F.col("value").isNotNull())
-        .groupBy("label", "pos")
-        .agg(
-            class_code("label", classes).alias("diagnosis"),
-            name_at(features, "pos").alias("feature"),
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            *(sketch[at].alias(f"q{at + 1}") for at in range(len(QUARTILES))),
-            F.max("value").alias("max_value"),
-        )
-        .drop("label", "pos")
+    """Each class's unscaled quartiles, at most 0.05% of its values off, and its exact range."""
+    return quantile_summaries(rows, len(features)).select(
+        class_code("label", classes).alias("diagnosis"),
+        name_at(features, "pos").alias("feature"),
+        "n",
+        F.col("low").alias("min_value"),
+        *(quantile(share).alias(f"q{at}") for at, share in enumerate(QUARTILES, start=1)),
+        quantile(1).alias("max_value"),
     )
 
 
@@ -179,7 +171,7 @@ def split_balance(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 
 def group_drift(rows: DataFrame, group: str, scaler: Scaler) -> DataFrame:
     """Per group: how far its features' means lie from a scaler's, and which lies farthest."""
-    mean, std = (F.get(F.lit(values), "pos") for values in (scaler.mean, scaler.std))
+    mean, std = (F.get(double_array(values), "pos") for values in (scaler.mean, scaler.std))
     shifts = (
         feature_moments(rows, [group])
         .where(F.col("n") > 0)

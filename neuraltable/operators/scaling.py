@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from neuraltable.functions.numbers import double_literal, finite_or_null, quoted
+from neuraltable.functions.numbers import double_array, finite_or_null
 from neuraltable.model import Scaler
 from neuraltable.operators.skew import join_group_table
 from neuraltable.schema import FEATURES
@@ -68,17 +68,13 @@ def fit_scaler(rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
     return scaler_from(moments.collect(), features)
 
 
-def standardize(table: DataFrame, scaler: Scaler) -> DataFrame:
-    """Replace the scaler's feature columns by z-scores. A value that isn't finite becomes null.
+def standardize(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    """Replace ``features`` by z-scores. A value that isn't finite becomes null.
 
-    The statistics become literals, so this is a plain projection.
+    The statistics become constants, so this is a plain projection.
     """
-    columns = {name: quoted(name) for name in table.columns}
-    for name, mean, std in zip(scaler.features, scaler.mean, scaler.std):
-        value = quoted(name)
-        score = f"({value} - {double_literal(mean)}) / {double_literal(std)}"
-        columns[name] = f"if(abs({value}) < double('inf'), {score}, NULL) AS {value}"
-    return table.selectExpr(*columns.values())
+    scores = _z_scores(double_array(scaler.mean), double_array(scaler.std))
+    return rows.withColumn("features", scores)
 
 
 def group_scalers(rows: DataFrame, group: str) -> DataFrame:
@@ -101,5 +97,9 @@ def standardize_by_group(
     over many tasks.
     """
     joined = join_group_table(rows, scalers, group, key, bytes_per_group=16 * width + 64)
-    scores = ", ".join(f"(features[{at}] - mean[{at}]) / std[{at}]" for at in range(width))
-    return joined.withColumn("scaled", F.expr(f"array({scores})")).drop("mean", "std")
+    return joined.withColumn("scaled", _z_scores(F.col("mean"), F.col("std"))).drop("mean", "std")
+
+
+def _z_scores(mean: Column, std: Column) -> Column:
+    # A loop, because 30 separate formulas make a generated method that the JVM won't compile.
+    return F.transform("features", lambda value, at: (finite_or_null(value) - mean[at]) / std[at])

@@ -125,18 +125,26 @@ FROM ({sql.WITH_DEFAULT_MODEL} FROM scored) saved JOIN {_BATCH_SCALED} own USING
 GROUP BY batch_id
 """
 
+_MODELS = "(SELECT DISTINCT run_id FROM weights)"
+
 MODEL_LEADERBOARD = f"""
 {sql.WITH_ALL_MODELS}
 SELECT *, (row_number() OVER (ORDER BY accuracy DESC, loss, run_id))::INT AS place
-FROM (SELECT run_id, {sql.QUALITY_MEASURES} FROM scored WHERE {sql.KNOWN_LABEL} GROUP BY run_id)
+FROM (
+    SELECT run_id, {sql.QUALITY_MEASURES}
+    FROM {_MODELS} LEFT JOIN (FROM scored WHERE {sql.KNOWN_LABEL}) USING (run_id) GROUP BY run_id
+)
 """
 
 MODEL_DISAGREEMENT = f"""
 {sql.WITH_ALL_MODELS}
-SELECT a.run_id AS run_1, b.run_id AS run_2, count(*) AS n_rows,
+SELECT one.run_id AS run_1, two.run_id AS run_2, count(a.row_id) AS n_rows,
     count(*) FILTER (a.guess <> b.guess) AS n_disagree,
     count(*) FILTER (a.guess <> b.guess AND diagnosis = a.guess) AS only_1_correct,
     count(*) FILTER (a.guess <> b.guess AND diagnosis = b.guess) AS only_2_correct,
     avg(abs(a.p_m - b.p_m)) AS mean_gap, max(abs(a.p_m - b.p_m)) AS max_gap
-FROM scored a JOIN outputs b ON a.row_id = b.row_id AND a.run_id < b.run_id GROUP BY ALL
+FROM {_MODELS} one JOIN {_MODELS} two ON one.run_id < two.run_id
+LEFT JOIN scored a ON a.run_id = one.run_id
+LEFT JOIN outputs b ON b.run_id = two.run_id AND b.row_id = a.row_id
+GROUP BY ALL
 """

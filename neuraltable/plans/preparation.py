@@ -90,18 +90,19 @@ def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's z-scores under the scaler that was saved with the default model."""
-    samples = read_table(spark, folder, "samples").select("row_id", *FEATURES)
-    return scaling.standardize(samples, ModelStore(spark, folder).scaler())
+    scaler = ModelStore(spark, folder).scaler()
+    rows = prepare.keep_features(assemble_features(spark, folder), scaler.features)
+    return prepare.expand_features(scaling.standardize(rows, scaler), scaler.features)
 
 
 def standardize_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The usable rows of both splits as z-scores, by the training rows' statistics alone."""
-    rows = prepare.training_rows(read_splits(spark, folder))
+    rows = prepare.training_rows(read_splits(spark, folder)).drop("id", "label")
     scaler = scaling.fit_scaler(rows.where(F.col("split") == "train"))
-    return scaling.standardize(prepare.expand_features(rows.drop("id", "label")), scaler)
+    return prepare.expand_features(scaling.standardize(rows, scaler))
 
 
 def standardize_self(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's z-scores by the statistics of the whole sample table."""
-    samples = read_table(spark, folder, "samples").select("row_id", *FEATURES)
-    return scaling.standardize(samples, scaling.fit_scaler(prepare.assemble_features(samples)))
+    rows = assemble_features(spark, folder)
+    return prepare.expand_features(scaling.standardize(rows, scaling.fit_scaler(rows)))

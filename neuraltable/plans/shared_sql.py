@@ -177,6 +177,6 @@ MEAN_BINARY_LOSS = (
     f"avg(-ln(if(diagnosis = 'M', {clipped('p_m')}, 1 - {clipped('p_m')}))) FILTER ({KNOWN_LABEL})"
 )
 QUALITY_MEASURES = f"""
-    count(*) AS n_rows, {MEAN_CATEGORICAL_LOSS} AS loss, {MEAN_ACCURACY} AS accuracy,
+    count(row_id) AS n_rows, {MEAN_CATEGORICAL_LOSS} AS loss, {MEAN_ACCURACY} AS accuracy,
     count(*) FILTER (diagnosis = 'M' AND guess = 'B') AS missed_malignant,
     count(*) FILTER (diagnosis = 'B' AND guess = 'M') AS false_malignant"""

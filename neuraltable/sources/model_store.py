@@ -97,7 +97,9 @@ class ModelStore:
             }
             for name, part in parts.items():
                 rows[name].extend((run.name, *row) for row in part)
-        self.save_tables({name: local_table(self.spark, rows[name], TABLES[name]) for name in rows})
+        self.save_tables(
+            {name: local_table(self.spark, rows[name], TABLES[name]).coalesce(1) for name in rows}
+        )
 
     def save_tables(self, tables: Mapping[str, DataFrame], replace_all: bool = False) -> str:
         """Publish runs that are given as tables, and return the new version's folder.

@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neuraltable.sources.files import names_in, touch
+from neuraltable.sources.files import exists, names_in, touch
 from neuraltable.sources.tables import local_table, table_path
 
 _NAME_IN_PATH = r".*/(v\d{10}-(?:full|part)-[0-9a-f]{8})/"
@@ -30,10 +30,9 @@ class Versions:
         self.spark = spark
         self.root = root
 
-    def last_number(self) -> int:
-        """The number of the newest version, or 0 before the first."""
-        names = self._names()
-        return int(names[-1][1:11]) if names else 0
+    def has(self, number: int) -> bool:
+        """Whether a version with this number has been published."""
+        return exists(self.spark, f"{self.root}/_published/v{number:010d}-*")
 
     def has_full(self) -> bool:
         """Whether some version has replaced what the folder held before."""
@@ -48,7 +47,7 @@ class Versions:
     @contextmanager
     def publish(self, full: bool = True, number: int | None = None) -> Iterator[str]:
         """A new folder to write to, which becomes visible if the block ends without an error."""
-        number = number or self.last_number() + 1
+        number = number or 1 + max((int(name[1:11]) for name in self._names()), default=0)
         name = f"v{number:010d}-{'full' if full else 'part'}-{uuid4().hex[:8]}"
         yield f"{self.root}/{name}"
         touch(self.spark, f"{self.root}/_published/{name}")

@@ -103,7 +103,7 @@ def once_per_batch(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < output.last_number():
+        if output.has(batch_id + 1):
             batch.write.format("noop").mode("append").save()
         else:
             write(batch, batch_id + 1)

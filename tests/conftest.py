@@ -47,20 +47,24 @@ def empty_tables(small_tables, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def running_queries(request, spark, odd_tables) -> Iterator[dict[Callable, Future]]:
+def running_queries(request, spark) -> Iterator[dict[str, Future]]:
     """The queries of a module's selected tests, run a few at a time since each mostly waits."""
+    pool = ThreadPoolExecutor(5)
 
-    def run(query: Callable) -> pa.Table:
-        return query(spark, odd_tables).toArrow()
+    def submit(run: Callable, tables: str = "odd_tables") -> Future:
+        folder = request.getfixturevalue(tables)
+        return pool.submit(lambda: run(spark, folder).toArrow())
 
-    tests = (item for item in request.session.items if item.module is request.module)
-    queries = [mark.kwargs["run"] for item in tests for mark in item.iter_markers("query")]
-    pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(run, query) for query in queries}
+    yield {
+        test.nodeid: submit(**mark.kwargs)
+        for test in request.session.items
+        if test.module is request.module
+        for mark in test.iter_markers("query")
+    }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
 def result(request, running_queries) -> pa.Table:
-    """What the query in the test's ``query`` mark returns for the odd tables."""
-    return running_queries[request.node.get_closest_marker("query").kwargs["run"]].result()
+    """What the query in the test's ``query`` mark returns."""
+    return running_queries[request.node.nodeid].result()

@@ -9,7 +9,7 @@ from neuraltable import plans
 from tests.comparing import assert_same_rows, run_sql
 
 
-def stated_queries():
+def stated_queries(tables: str):
     modules = {module.name for module in pkgutil.iter_modules(plans.__path__)}
     for area in sorted(name for name in modules if f"{name}_sql" in modules):
         queries = importlib.import_module(f"{plans.__name__}.{area}")
@@ -17,12 +17,17 @@ def stated_queries():
         for name, query in vars(queries).items():
             own = getattr(query, "__module__", None) == queries.__name__
             if own and not name.startswith("_") and hasattr(statements, name.upper()):
-                statement = getattr(statements, name.upper())
-                yield pytest.param(statement, id=name, marks=pytest.mark.query(run=query))
+                mark = pytest.mark.query(run=query, tables=tables)
+                yield pytest.param(getattr(statements, name.upper()), id=name, marks=mark)
 
 
-@pytest.mark.parametrize("statement", list(stated_queries()))
+@pytest.mark.parametrize("statement", list(stated_queries("odd_tables")))
 def test_query_matches_its_statement(result, odd_tables, statement):
     expected = run_sql(odd_tables, statement)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("statement", list(stated_queries("empty_tables")))
+def test_query_copes_with_empty_tables(result, empty_tables, statement):
+    assert_same_rows(result, run_sql(empty_tables, statement))

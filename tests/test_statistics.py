@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from neuraltable.operators import profiling, selection
+from neuraltable.operators import profiling, quantiles, selection
 from neuraltable.operators.correlation import feature_correlations
+from neuraltable.operators.prepare import assemble_features, expand_features
 from neuraltable.operators.scaling import fit_scaler, standardize
 from neuraltable.plans import exploration, run_store
 from neuraltable.sources.tables import local_table
@@ -28,10 +29,11 @@ def assert_within_rank_error(estimates, values, shares, error):
 def test_a_scaler_treats_constant_and_absent_features(spark):
     names = ["spread out", "con.stant", "absent"]
     values = [[x, 0.1, None] for x in (1.0, 2.0, 3.0, 10.0, math.inf, math.nan)]
-    scaler = fit_scaler(labelled(spark, [(0, row) for row in values]), names)
-    assert_allclose([scaler.mean, scaler.std], [[4, 0.1, np.nan], [12.5**0.5, 1, np.nan]])
     table = local_table(spark, values, ", ".join(f"`{name}` double" for name in names))
-    scores = standardize(table, scaler).collect()
+    rows = assemble_features(table, names)
+    scaler = fit_scaler(rows, names)
+    assert_allclose([scaler.mean, scaler.std], [[4, 0.1, np.nan], [12.5**0.5, 1, np.nan]])
+    scores = expand_features(standardize(rows, scaler), names).collect()
     assert scores[3] == (pytest.approx(6 / 12.5**0.5), 0.0, None)
     assert scores[4] == scores[5] == (None, 0.0, None)
 
@@ -84,6 +86,21 @@ def test_approximate_quartiles_keep_their_rank_error(spark, medium_tables):
         assert_within_rank_error(quartiles, values, profiling.QUARTILES, 0.001)
 
 
+def test_approximate_quartiles_survive_many_uneven_merges(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "PARTITIONS_PER_SHARD", 2)
+    monkeypatch.setattr(quantiles, "SORTED_VALUES", 30_000)
+    rows = spark.range(150_001, numPartitions=7).selectExpr(
+        "0 AS label", "array(double(id), tan(id), if(id % 3 = 0, 0.1D, sin(id))) AS features"
+    )
+    ids = np.arange(150_001)
+    series = {"sorted": ids, "wild": np.tan(ids), "stuck": np.where(ids % 3, np.sin(ids), 0.1)}
+    found = profiling.approx_class_quartiles(rows, list(series)).collect()
+    assert len(found) == 3
+    for _, name, n, low, *quartiles, high in found:
+        assert (n, low, high) == pytest.approx((len(ids), series[name].min(), series[name].max()))
+        assert_within_rank_error(quartiles, series[name], profiling.QUARTILES, 0.0005)
+
+
 def test_curve_bands_keep_their_rank_error(spark, odd_tables):
     runs = plain.table(odd_tables, "runs").fillna({"optimizer": "gradient_descent"})
     logged = plain.table(odd_tables, "run_history").drop_duplicates().merge(runs)
