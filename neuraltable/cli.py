@@ -38,8 +38,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("neuraltable").setLevel(logging.INFO)
+    if spark is None:
+        spark = build_session(args.master)
+        spark.sparkContext.setLogLevel(args.spark_log_level)
     try:
-        tables = args.job(spark or build_session(args.master), args)
+        tables = args.job(spark, args)
     except (MissingInputError, ValueError) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
@@ -140,6 +143,7 @@ def _settings(args: argparse.Namespace) -> Settings:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="neuraltable", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
+    parser.add_argument("--spark-log-level", default="ERROR", metavar="LEVEL")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     model, splitting, training = (argparse.ArgumentParser(add_help=False) for _ in range(3))

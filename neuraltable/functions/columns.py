@@ -3,17 +3,17 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def computed_once(value: Column) -> Column:
-    """The same value, for a costly expression that later filters refer to.
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, for a costly column that later filters refer to.
 
     Catalyst copies a projected expression into every filter it pushes down, but leaves the output
     of a generator alone.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, F.explode(F.array(name)))
 
 
 def place_in_report(*order: Column | str) -> Column:

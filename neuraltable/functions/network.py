@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from neuraltable.functions.arrow import to_lists, to_matrix
-from neuraltable.model import Model, check_shippable
+from neuraltable.model import Model, Network, check_shippable
 
 
 def class_probabilities(model: Model, features: Column | str = "features") -> Column:
@@ -27,6 +27,22 @@ def class_probabilities(model: Model, features: Column | str = "features") -> Co
     return probabilities(features)
 
 
+def probabilities_scaled_by(
+    network: Network, mean: Column | str, std: Column | str, features: Column | str = "features"
+) -> Column:
+    """The class probabilities when every row brings the statistics that standardize it."""
+    model = Model.unscaled(network)
+    width = shared_width([model])
+
+    @F.arrow_udf("array<double>")
+    def probabilities(means: pa.Array, stds: pa.Array, vectors: pa.Array) -> pa.Array:
+        rows = to_matrix(vectors, width)
+        scores = (rows - to_matrix(means, width)) / to_matrix(stds, width)
+        return to_lists(model.probabilities(scores), _unscorable(rows))
+
+    return probabilities(mean, std, features)
+
+
 def probabilities_of_each(models: Sequence[Model], features: Column | str = "features") -> Column:
     """The class probabilities under every model, in the order given."""
     width = shared_width(models)

@@ -11,7 +11,7 @@ _NUMBER = (
     r"\A *+[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(?:inity)?)) *+\z"
 )
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_BEYOND_PLAIN_DECIMALS = r"[^0-9.eE+\- ]"
+_PLAIN_CHARACTERS = r"\A[0123456789.eE+ -]*\z"
 
 
 def parse_number(text: Column) -> Column:
@@ -25,9 +25,9 @@ def parse_numbers(texts: Column) -> Column:
     Most rows hold only characters on which Spark's cast is strict enough. They get one check for
     the whole row instead of one per value.
     """
-    unusual = F.concat_ws("", texts).rlike(_BEYOND_PLAIN_DECIMALS)
-    return F.when(unusual, F.transform(texts, parse_number)).otherwise(
-        texts.try_cast("array<double>")
+    plain = F.concat_ws("", texts).rlike(_PLAIN_CHARACTERS)
+    return F.when(plain, texts.try_cast("array<double>")).otherwise(
+        F.transform(texts, parse_number)
     )
 
 
@@ -52,9 +52,16 @@ def all_finite(columns: Iterable[str]) -> Column:
     return F.expr(f"({tests}) IS TRUE")
 
 
+def is_complete_vector(values: Column | str) -> Column:
+    """Whether the array exists and holds neither null nor NaN; never null."""
+    # A search that finds nothing gives null if it met a null. It is far cheaper than forall().
+    return F.array_contains(values, math.nan).eqNullSafe(False)
+
+
 def is_finite_vector(values: Column | str) -> Column:
-    """Whether the array exists and every element is finite; never null."""
-    return F.forall(values, is_finite).eqNullSafe(True)
+    """Whether the array has elements and all are finite; never null."""
+    bounded = is_finite(F.array_min(values)) & is_finite(F.array_max(values))
+    return is_complete_vector(values) & bounded.eqNullSafe(True)
 
 
 def quoted(name: str) -> str:

@@ -27,7 +27,7 @@ class Split:
     @property
     def summary(self) -> DataFrame:
         """Rows, percent and classes of each written file and of both."""
-        return split_summary(self.written)
+        return split_summary(self.written).orderBy(F.col("split") == "total", "split")
 
     @property
     def classes(self) -> DataFrame:

@@ -9,8 +9,8 @@ import numpy as np
 # Rows per matrix product. Few enough that a block's activations stay in the CPU cache.
 BLOCK_ROWS = 1024
 
-# Most parameters that one job ships to its tasks, over all its models: 32 MB.
-MAX_PARAMETERS = 4_000_000
+# Most parameters that one job ships to its tasks, over all its models: 8 MB.
+MAX_PARAMETERS = 1_000_000
 
 # Z-scores are held below this, so that weighted sums of extreme outliers stay finite.
 _LARGEST_INPUT = 1e300
@@ -108,11 +108,6 @@ class Scaler:
         divisor = np.where(constant | (std == 0), 1.0, std)
         return cls(tuple(features), np.where(constant, low, mean), divisor)
 
-    @classmethod
-    def identity(cls, features: Sequence[str]) -> "Scaler":
-        """A scaler for rows that are standardized already."""
-        return cls(tuple(features), np.zeros(len(features)), np.ones(len(features)))
-
     def inputs(self, rows: np.ndarray) -> np.ndarray:
         """Raw rows as network inputs: standardized, one column per sample."""
         with np.errstate(over="ignore", invalid="ignore"):
@@ -135,6 +130,12 @@ class Model:
                 f"but the scaler has {len(self.scaler.features)} features"
             )
 
+    @classmethod
+    def unscaled(cls, network: Network) -> "Model":
+        """A model for rows that are standardized already. Its features are named by position."""
+        names = tuple(f"x{at}" for at in range(network.sizes[0]))
+        return cls(network, Scaler(names, np.zeros(len(names)), np.ones(len(names))))
+
     @property
     def width(self) -> int:
         """The number of input features."""

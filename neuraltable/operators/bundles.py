@@ -5,34 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from neuraltable.functions.numbers import is_finite_vector
 from neuraltable.schema import CLASSES, FEATURES, METRICS
 
 # The layer sizes that a bundle claims, from its inputs to its outputs.
 _SIZES = f"concat(array({len(FEATURES)}), architecture, array({len(CLASSES)}))"
 
-# What must hold for a bundle to be usable, under the reason given when it doesn't.
-_REQUIREMENTS = {
-    "no_architecture": "architecture IS NOT NULL",
-    "no_layers": "layers IS NOT NULL",
-    "wrong_depth": "size(layers) = size(architecture) + 1",
-    "wrong_shape": f"""forall(
-        transform(layers, (layer, at) ->
-            size(layer.b) = get({_SIZES}, at + 1)
-            AND size(layer.w) = size(layer.b)
-            AND array_distinct(transform(layer.w, w -> size(w))) = array(get({_SIZES}, at))
-        ),
-        fits -> fits
-    )""",
-    "bad_value": """forall(layers, layer ->
-        forall(concat(flatten(layer.w), layer.b), value -> abs(value) < double('inf'))
-    )""",
-}
+_SHAPES_FIT = f"""forall(
+    transform(layers, (layer, at) ->
+        size(layer.b) = get({_SIZES}, at + 1)
+        AND size(layer.w) = size(layer.b)
+        AND array_distinct(transform(layer.w, w -> size(w))) = array(get({_SIZES}, at))
+    ),
+    fits -> fits
+)"""
 
 
 def fault() -> Column:
     """The first reason why a bundle can't be used, or null if it can."""
-    cases = (f"WHEN ({test}) IS NOT TRUE THEN '{name}'" for name, test in _REQUIREMENTS.items())
-    return F.expr(f"CASE {' '.join(cases)} END")
+
+    def has_bad_value(layer: Column) -> Column:
+        return ~is_finite_vector(layer["b"]) | ~F.forall(layer["w"], is_finite_vector)
+
+    return (
+        F.when(F.isnull("architecture"), "no_architecture")
+        .when(F.isnull("layers"), "no_layers")
+        .when(F.size("layers") != F.size("architecture") + 1, "wrong_depth")
+        .when(F.expr(f"{_SHAPES_FIT} IS NOT TRUE"), "wrong_shape")
+        .when(F.exists("layers", has_bad_value), "bad_value")
+    )
 
 
 def valid_bundles(files: DataFrame) -> DataFrame:

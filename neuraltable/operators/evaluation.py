@@ -212,8 +212,8 @@ def disagreement(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
 
 def scaling_mode_gap(rows: DataFrame, model: Model, group: str, key: str) -> DataFrame:
     """Per group, how predictions change when the scaler is refitted on the group's own rows."""
-    scalers, features = group_scalers(rows, group), model.scaler.features
-    refitted = score_group_scaled(rows, model.network, scalers, group, key, features).select(
+    scalers = group_scalers(rows, group)
+    refitted = score_group_scaled(rows, model.network, scalers, group, key).select(
         group,
         "label",
         "features",
@@ -236,7 +236,7 @@ def scaling_mode_gap(rows: DataFrame, model: Model, group: str, key: str) -> Dat
 
 def _scored_once(scored: DataFrame) -> DataFrame:
     """The same rows, on which a filter by prediction doesn't run the model a second time."""
-    return with_prediction(scored, computed_once(F.col("probabilities")))
+    return with_prediction(computed_once(scored, "probabilities"), F.col("probabilities"))
 
 
 def _for_every_model(results: DataFrame, models: Mapping[str, Model]) -> DataFrame:

@@ -149,7 +149,7 @@ def _fit_in_task(
     for at, ((_, x, y), scaler) in enumerate(zip(stack, scalers)):
         inputs[at, :, : len(x)], labels[at, : len(y)] = scaler.inputs(x), y
 
-    run = Run.begin("stack", settings, Scaler.identity(features), start, start.sizes[-1])
+    run = Run.begin("stack", settings, Model.unscaled(start).scaler, start, start.sizes[-1])
     for _ in range(settings.epochs):
         ahead = run.look_ahead()
         sums = (

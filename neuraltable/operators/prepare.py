@@ -1,6 +1,6 @@
 """Clean sample rows and turn them into model inputs. Nothing here shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from neuraltable.functions.columns import computed_once, name_at
 from neuraltable.functions.labels import class_index, class_name, one_hot
 from neuraltable.functions.numbers import (
     all_finite,
+    is_complete_vector,
     is_finite,
     is_finite_vector,
     parse_integer,
@@ -51,8 +52,8 @@ def assemble_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> Da
 
 def coerce_numeric(raw: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Replace the text feature columns by one ``features`` array; bad tokens become null."""
-    vector = computed_once(parse_numbers(feature_vector(features)))
-    return raw.withColumn("features", vector).drop(*features)
+    parsed = raw.withColumn("features", parse_numbers(feature_vector(features)))
+    return computed_once(parsed.drop(*features), "features")
 
 
 def expand_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -61,6 +62,18 @@ def expand_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> Data
     return rows.selectExpr("*", *columns).drop("features")
 
 
+def replace_columns(table: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Replace many columns by SQL formulas in one projection, keeping their order."""
+    names = {name: quoted(name) for name in table.columns}
+    return table.selectExpr(*(f"{formulas.get(name, old)} AS {old}" for name, old in names.items()))
+
+
+def null_unless_finite(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Turn NaN and infinities in the named columns into null."""
+    formula = "if(abs({0}) < double('inf'), {0}, NULL)"
+    return replace_columns(table, {name: formula.format(quoted(name)) for name in features})
+
+
 def keep_features(
     rows: DataFrame, chosen: Sequence[str], features: Sequence[str] = FEATURES
 ) -> DataFrame:
@@ -83,7 +96,7 @@ def typed_samples(raw: DataFrame) -> DataFrame:
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """Keep the rows with an id, a diagnosis and every feature. An infinity counts as present."""
-    return rows.where(has_id() & (F.col("diagnosis") != "") & ~F.exists("features", F.isnull))
+    return rows.where(has_id() & (F.col("diagnosis") != "") & is_complete_vector("features"))
 
 
 def training_rows(raw: DataFrame) -> DataFrame:
@@ -127,7 +140,8 @@ def cleaning_losses(raw: DataFrame) -> DataFrame:
         F.when(is_header(), "header")
         .when(F.col("label").isNull(), "label")
         .when(~has_id(), "id")
-        .otherwise(F.coalesce(first_bad, F.lit("kept")))
+        .when(is_finite_vector("features"), "kept")
+        .otherwise(first_bad)
     )
     counts = (
         coerce_numeric(encode_labels(raw))

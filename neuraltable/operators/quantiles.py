@@ -8,6 +8,7 @@ summaries of all others. Each merge moves a rank by less than ``1 / POINTS`` of
 that costs more than finding the exact quartiles does.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,13 +34,12 @@ def quantile_summaries(rows: DataFrame, width: int) -> DataFrame:
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() // PARTITIONS_PER_SHARD % SHARDS
-        for table in _gathered(batches, SORTED_VALUES // width):
-            matrix, labels = to_matrix(table["features"], width), table["label"].to_numpy()
-            for label in np.unique(labels):
-                for pos, column in enumerate(matrix[labels == label].T):
-                    values = np.sort(column[np.isfinite(column)])
-                    if n := len(values):
-                        yield _summary(label, pos, shard, n, values[0], values[_ranks(n) - 1])
+        for label, pieces in _by_label(batches, width):
+            for pos in range(width):
+                column = np.concatenate([piece[pos] for piece in pieces])
+                values = np.sort(column[np.isfinite(column)])
+                if n := len(values):
+                    yield _summary(label, pos, shard, n, values[0], values[_ranks(n) - 1])
 
     labelled = rows.where(F.col("label").isNotNull()).select("label", "features")
     return (
@@ -57,15 +57,18 @@ def quantile(share: float) -> Column:
     return F.element_at("points", F.ceil(F.size("points") * share).cast("int"))
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    waiting = []
+def _by_label(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int, list]]:
+    """Each label's values in pieces with a row per feature, about ``SORTED_VALUES`` at a time."""
+    waiting, n_values = defaultdict(list), 0
     for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= n_rows:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
+        matrix, labels = to_matrix(batch["features"], width), batch["label"].to_numpy()
+        for label in np.unique(labels):
+            waiting[label].append(matrix[labels == label].T.copy())
+        n_values += matrix.size
+        if n_values >= SORTED_VALUES:
+            yield from waiting.items()
+            waiting, n_values = defaultdict(list), 0
+    yield from waiting.items()
 
 
 def _merged(summaries: pa.Table) -> pa.Table:

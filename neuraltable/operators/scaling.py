@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from neuraltable.functions.numbers import double_array, finite_or_null
+from neuraltable.functions.numbers import double_literal, finite_or_null, quoted
 from neuraltable.model import Scaler
-from neuraltable.operators.skew import join_group_table
+from neuraltable.operators.prepare import replace_columns
 from neuraltable.schema import FEATURES
 from neuraltable.sources.scratch import staged
 from neuraltable.sources.tables import local_table
@@ -68,13 +68,17 @@ def fit_scaler(rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
     return scaler_from(moments.collect(), features)
 
 
-def standardize(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    """Replace ``features`` by z-scores. A value that isn't finite becomes null.
+def standardize(table: DataFrame, scaler: Scaler) -> DataFrame:
+    """Replace the scaler's named feature columns by z-scores.
 
-    The statistics become constants, so this is a plain projection.
+    The statistics become constants, so this is a plain projection. It multiplies, because thirty
+    checked divisions would make the generated method too long for the JVM to compile.
     """
-    scores = _z_scores(double_array(scaler.mean), double_array(scaler.std))
-    return rows.withColumn("features", scores)
+    scores = {
+        name: f"({quoted(name)} - {double_literal(mean)}) * {double_literal(1 / std)}"
+        for name, mean, std in zip(scaler.features, scaler.mean, scaler.std)
+    }
+    return replace_columns(table, scores)
 
 
 def group_scalers(rows: DataFrame, group: str) -> DataFrame:
@@ -86,20 +90,3 @@ def group_scalers(rows: DataFrame, group: str) -> DataFrame:
         .agg(F.max("n").alias("n"), in_order["mean"].alias("mean"), in_order["std"].alias("std"))
     )
     return staged(scalers, "group-scalers")
-
-
-def standardize_by_group(
-    rows: DataFrame, scalers: DataFrame, group: str, key: str, width: int
-) -> DataFrame:
-    """Add ``scaled``: the features standardized by the row's own group in ``group_scalers``.
-
-    Rows of other groups are dropped. ``key`` tells rows apart, so that a huge group can be spread
-    over many tasks.
-    """
-    joined = join_group_table(rows, scalers, group, key, bytes_per_group=16 * width + 64)
-    return joined.withColumn("scaled", _z_scores(F.col("mean"), F.col("std"))).drop("mean", "std")
-
-
-def _z_scores(mean: Column, std: Column) -> Column:
-    # A loop, because 30 separate formulas make a generated method that the JVM won't compile.
-    return F.transform("features", lambda value, at: (finite_or_null(value) - mean[at]) / std[at])

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from neuraltable.functions.columns import name_at
 from neuraltable.functions.labels import class_name, likeliest_class
-from neuraltable.functions.network import class_probabilities, probabilities_of_each
+from neuraltable.functions.network import (
+    class_probabilities,
+    probabilities_of_each,
+    probabilities_scaled_by,
+)
 from neuraltable.functions.numbers import is_finite_vector
-from neuraltable.model import Model, Network, Scaler
-from neuraltable.operators.scaling import fit_scaler, standardize_by_group
+from neuraltable.model import Model, Network
+from neuraltable.operators.scaling import fit_scaler
+from neuraltable.operators.skew import join_group_table
 from neuraltable.schema import BENIGN, FEATURES, MALIGNANT
 
 # The columns of a prediction report file.
@@ -53,17 +58,16 @@ def score_self_scaled(
 
 
 def score_group_scaled(
-    rows: DataFrame,
-    network: Network,
-    scalers: DataFrame,
-    group: str,
-    key: str,
-    features: Sequence[str] = FEATURES,
+    rows: DataFrame, network: Network, scalers: DataFrame, group: str, key: str
 ) -> DataFrame:
-    """Predict scorable rows, each standardized by its own group's entry in ``scalers``."""
-    scaled = standardize_by_group(rows, scalers, group, key, len(features))
-    probabilities = class_probabilities(Model(network, Scaler.identity(features)), "scaled")
-    return with_prediction(scaled, probabilities).drop("scaled")
+    """Predict each row with its own group's entry in ``scaling.group_scalers``.
+
+    Rows of other groups are dropped. ``key`` tells rows apart, so that a huge group can be spread
+    over many tasks.
+    """
+    joined = join_group_table(rows, scalers, group, key, bytes_per_group=16 * network.sizes[0] + 64)
+    scored = with_prediction(joined, probabilities_scaled_by(network, "mean", "std"))
+    return scored.drop("mean", "std")
 
 
 def score_with_each(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:

@@ -55,8 +55,7 @@ def cleaning_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's 30 features as one array, unchanged."""
-    samples = read_table(spark, folder, "samples")
-    return prepare.assemble_features(samples.select("row_id", *FEATURES))
+    return prepare.assemble_features(_measurements(spark, folder))
 
 
 def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,19 +89,22 @@ def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's z-scores under the scaler that was saved with the default model."""
-    scaler = ModelStore(spark, folder).scaler()
-    rows = prepare.keep_features(assemble_features(spark, folder), scaler.features)
-    return prepare.expand_features(scaling.standardize(rows, scaler), scaler.features)
+    finite = prepare.null_unless_finite(_measurements(spark, folder))
+    return scaling.standardize(finite, ModelStore(spark, folder).scaler())
 
 
 def standardize_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The usable rows of both splits as z-scores, by the training rows' statistics alone."""
     rows = prepare.training_rows(read_splits(spark, folder)).drop("id", "label")
     scaler = scaling.fit_scaler(rows.where(F.col("split") == "train"))
-    return prepare.expand_features(scaling.standardize(rows, scaler))
+    return scaling.standardize(prepare.expand_features(rows), scaler)
 
 
 def standardize_self(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's z-scores by the statistics of the whole sample table."""
-    rows = assemble_features(spark, folder)
-    return prepare.expand_features(scaling.standardize(rows, scaling.fit_scaler(rows)))
+    finite = prepare.null_unless_finite(_measurements(spark, folder))
+    return scaling.standardize(finite, scaling.fit_scaler(assemble_features(spark, folder)))
+
+
+def _measurements(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "samples").selectExpr("row_id", *FEATURES)

@@ -21,6 +21,10 @@ class Metrics(NamedTuple):
     val_loss: float | None = None
     val_acc: float | None = None
 
+    def __str__(self) -> str:
+        known = (pair for pair in zip(self._fields, self) if pair[1] is not None)
+        return ", ".join(f"{name} {value:.4f}" for name, value in known)
+
 
 @dataclass(eq=False)
 class Run:

@@ -46,7 +46,8 @@ def split_fields(lines: DataFrame) -> DataFrame:
     which, so all 32 are null.
     """
     width = len(SAMPLE_COLUMNS)
-    counted = lines.withColumn("fields", computed_once(F.split("line_text", ","))).withColumns(
+    cut = computed_once(lines.withColumn("fields", F.split("line_text", ",")), "fields")
+    counted = cut.withColumns(
         {"n_fields": F.size("fields"), "fields": F.when(F.size("fields") <= width, F.col("fields"))}
     )
     columns = (f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(SAMPLE_COLUMNS))
@@ -120,6 +121,6 @@ def _numbered(lines: DataFrame) -> DataFrame:
     )
     last_line = F.sum("n_lines").over(Window.orderBy("file_name", "block"))
     shifts = blocks.select("file_name", "block", (last_line - F.col("last_counter")).alias("shift"))
-    return counted.join(shifts, ["file_name", "block"]).select(
+    return counted.join(staged(shifts, "line-shifts"), ["file_name", "block"]).select(
         (F.col("counter") + F.col("shift")).alias("line_id"), "file_name", "line_text"
     )

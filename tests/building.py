@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from neuraltable.model import Model, Network, Scaler
+from neuraltable.model import Network
 from neuraltable.schema import FEATURES, METRICS
 from neuraltable.sources.tables import local_table
 
@@ -19,16 +20,23 @@ def network(*layers: tuple[list, list]) -> Network:
     return Network(sizes, np.concatenate(matrices, axis=None).astype(float))
 
 
-def unscaled(weights: Network) -> Model:
-    return Model(weights, Scaler.identity([f"x{at}" for at in range(weights.sizes[0])]))
-
-
 def labelled(spark: SparkSession, rows) -> DataFrame:
     """Numbered rows from ``(label, features)`` pairs."""
     numbered = [(at, *row) for at, row in enumerate(rows)]
     return local_table(spark, numbered, "row_id bigint, label int, features array<double>")
 
 
+def flaky(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has delivered them."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a made-up executor loss")
+
+    return rows.mapInArrow(deliver, rows.schema)
+
+
 def sample_lines(n_benign: int, n_malignant: int, seed: int = 0) -> list[str]:
     """Good CSV lines whose malignant samples are clearly larger."""
     rng = np.random.default_rng(seed)

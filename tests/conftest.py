@@ -20,7 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Queries on a few rows end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", **config)
+    session = build_session("local[*,2]", **config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -11,7 +11,6 @@ from neuraltable.model import Model, Network, Scaler
 from neuraltable.run import VAL, Metrics, Run
 from neuraltable.settings import Settings
 from tests import brute_force as plain
-from tests.building import unscaled
 
 
 def test_seeded_weights_are_the_published_start_weights(small_tables):
@@ -61,7 +60,7 @@ def test_bad_settings_are_refused(bad):
 @settings(deadline=None, database=None)
 @given(accuracies=st.lists(st.integers(0, 4), min_size=1, max_size=12), patience=st.integers(0, 4))
 def test_best_weights_return_only_when_the_stop_fires(accuracies, patience):
-    model = unscaled(Network((1, 2), np.zeros(4)))
+    model = Model.unscaled(Network((1, 2), np.zeros(4)))
     wish = Settings((), learning_rate=1, epochs=len(accuracies), patience=patience)
     run = Run.begin("run", wish, model.scaler, model.network, val_parts=(VAL,))
     run.record(Metrics(0, 0, 0, 99))

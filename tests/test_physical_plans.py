@@ -65,6 +65,22 @@ def test_the_epochs_of_a_long_run_are_ordered_by_stretch(spark, odd_tables, quer
     assert by_epoch and all("stretch" in keys for keys in by_epoch)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        preparation.read_samples,
+        preparation.clean_splits,
+        preparation.standardize_splits,
+        preparation.standardize_self,
+        prediction.predict_proba,
+    ],
+    ids=by_name,
+)
+def test_wide_projections_stay_short_enough_to_be_compiled(spark, small_tables, query, capsys):
+    query(spark, small_tables).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_text_is_parsed_once_although_it_is_filtered(spark, small_tables):
     assert physical_plan(preparation.clean_splits(spark, small_tables)).count("concat_ws") == 1
 

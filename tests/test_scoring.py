@@ -5,16 +5,17 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from neuraltable.model import Model
 from neuraltable.operators import evaluation, inspection
 from neuraltable.operators.sampling import stratified_sample
 from neuraltable.operators.scoring import score, with_prediction
 from neuraltable.plans import prediction, prediction_sql
 from neuraltable.sources.tables import local_table
-from tests.building import labelled, network, rows_of, unscaled
+from tests.building import labelled, network, rows_of
 from tests.comparing import assert_same_rows, run_sql
 
-SIGN = unscaled(network(([[0], [1]], [0, 0])))
-FAN_IN = unscaled(network(([[1, 2, 4], [3, -1, 2]], [0, 20])))
+SIGN = Model.unscaled(network(([[0], [1]], [0, 0])))
+FAN_IN = Model.unscaled(network(([[1, 2, 4], [3, -1, 2]], [0, 20])))
 
 
 def scored(spark, outcomes):
@@ -82,7 +83,7 @@ def test_an_edge_needs_both_ends_active(spark, threshold, lit):
 
 def test_a_flat_layer_is_silent_and_ties_take_the_lowest_neuron(spark):
     rows = labelled(spark, [(0, [3.0, 3.0, 3.0]), (0, [0.0, 1.0, 1.0])])
-    dead = unscaled(network(([[0, 0, 0], [0, 0, 0], [0, 0, 0]], [0, 1, 1])))
+    dead = Model.unscaled(network(([[0, 0, 0], [0, 0, 0], [0, 0, 0]], [0, 1, 1])))
     active = inspection.active_neurons(rows, dead, ["row_id"]).where("layer = 0")
     assert rows_of(active) == [(0, 0, [], 0), (1, 0, [1, 2], 2)]
     strongest = inspection.strongest_edges(rows, dead, ["row_id"])

@@ -9,7 +9,7 @@ from numpy.testing import assert_allclose
 
 from neuraltable.operators import profiling, quantiles, selection
 from neuraltable.operators.correlation import feature_correlations
-from neuraltable.operators.prepare import assemble_features, expand_features
+from neuraltable.operators.prepare import assemble_features, null_unless_finite
 from neuraltable.operators.scaling import fit_scaler, standardize
 from neuraltable.plans import exploration, run_store
 from neuraltable.sources.tables import local_table
@@ -30,10 +30,9 @@ def test_a_scaler_treats_constant_and_absent_features(spark):
     names = ["spread out", "con.stant", "absent"]
     values = [[x, 0.1, None] for x in (1.0, 2.0, 3.0, 10.0, math.inf, math.nan)]
     table = local_table(spark, values, ", ".join(f"`{name}` double" for name in names))
-    rows = assemble_features(table, names)
-    scaler = fit_scaler(rows, names)
+    scaler = fit_scaler(assemble_features(table, names), names)
     assert_allclose([scaler.mean, scaler.std], [[4, 0.1, np.nan], [12.5**0.5, 1, np.nan]])
-    scores = expand_features(standardize(rows, scaler), names).collect()
+    scores = standardize(null_unless_finite(table, names), scaler).collect()
     assert scores[3] == (pytest.approx(6 / 12.5**0.5), 0.0, None)
     assert scores[4] == scores[5] == (None, 0.0, None)
 

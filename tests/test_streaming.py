@@ -26,6 +26,14 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session with two state partitions, since each of them writes files in every batch."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 def forget_first_commit(folder: Path) -> None:
     """Leave the checkpoint as a stop between a batch's output and its commit does."""
     for name in ("0", ".0.crc"):

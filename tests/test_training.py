@@ -11,16 +11,18 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from neuraltable.errors import UnusableDataError
+from neuraltable.model import Model
 from neuraltable.operators import group_training, reduction
 from neuraltable.operators.inspection import EpochProbe
 from neuraltable.operators.training import fit
 from neuraltable.operators.training_set import training_set
 from neuraltable.operators.tuning import cross_validate
 from neuraltable.settings import GRADIENT_DESCENT, NESTEROV, Settings
-from tests.building import labelled, network, rows_of, unscaled
+from tests.building import flaky, labelled, network, rows_of
 
 FEATURES = ("x0", "x1")
 START = network(([[0.1, -0.2], [0.3, 0.4]], [0, 0.1]), ([[0.5, -0.5], [-0.3, 0.2]], [0.1, -0.1]))
+UNSCALED = Model.unscaled(START)
 TRAIN = [(0, [1.0, 2.0]), (1, [-1.0, 0.5]), (1, [0.5, -2.0]), (0, [-0.5, -1.0])]
 VAL = [(0, [2.0, 1.0]), (1, [0.0, -1.0])]
 BRIEF = Settings((2,), learning_rate=0.5, epochs=3, optimizer=NESTEROV)
@@ -49,7 +51,7 @@ def cloud(spark):
 def test_three_epochs_worked_out_numerically(spark, optimizer):
     settings = Settings((2,), learning_rate=0.5, epochs=3, optimizer=optimizer)
     splits = labelled(spark, TRAIN), labelled(spark, VAL)
-    run = fit(*splits, settings, features=FEATURES, start=unscaled(START))
+    run = fit(*splits, settings, features=FEATURES, start=UNSCALED)
     assert_allclose(list(run.history().values()), HISTORIES[optimizer], atol=1e-6)
 
 
@@ -66,15 +68,15 @@ def test_descent_agrees_with_mllib(spark):
         tol=1e-30,
         initialWeights=Vectors.dense(flat(START)),
     ).fit(rows.withColumn("features", array_to_vector("features")).coalesce(1))
-    ours = fit(rows, None, Settings((2,), 0.5, 3), features=FEATURES, start=unscaled(START))
+    ours = fit(rows, None, Settings((2,), 0.5, 3), features=FEATURES, start=UNSCALED)
     assert_allclose(flat(ours.model.network), theirs.weights, atol=1e-14)
 
 
-def test_partitioning_lost_caches_and_tree_reduction_change_nothing(spark, cloud, monkeypatch):
+def test_failed_tasks_lost_caches_and_tree_reduction_change_nothing(spark, cloud, monkeypatch):
     plain = fit(cloud.coalesce(1), None, BRIEF, features=FEATURES)
     monkeypatch.setattr(reduction, "MAX_COLLECTED_PARTITIONS", 1)
     shaken = fit(
-        cloud.repartition(5),
+        flaky(cloud.repartition(2)),
         settings=BRIEF,
         features=FEATURES,
         watcher=lambda run: spark.catalog.clearCache(),
@@ -82,6 +84,13 @@ def test_partitioning_lost_caches_and_tree_reduction_change_nothing(spark, cloud
     assert_allclose(shaken.model.network.parameters, plain.model.network.parameters, atol=1e-12)
 
 
+def test_a_set_too_large_to_balance_trains_the_same(cloud, monkeypatch):
+    balanced = fit(cloud, None, BRIEF, features=FEATURES)
+    monkeypatch.setattr("neuraltable.operators.training_set.PARTITION_BYTES", 100)
+    as_read = fit(cloud, None, BRIEF, features=FEATURES)
+    assert_allclose(as_read.model.network.parameters, balanced.model.network.parameters, atol=1e-12)
+
+
 def test_a_watcher_stops_the_run_and_nothing_is_left_behind(spark, cloud):
     stopped = fit(cloud, None, BRIEF, features=FEATURES, watcher=lambda run: run.epoch == 2)
     shorter = fit(cloud, None, Settings((2,), 0.5, 2, NESTEROV), features=FEATURES)
