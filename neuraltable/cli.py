@@ -136,8 +136,7 @@ def _saved(tables: _Tables, folder: str) -> _Tables:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    layers = tuple(args.layers)
-    return Settings(layers, args.learning_rate, args.epochs, args.optimizer, args.patience)
+    return Settings(args.layers, args.learning_rate, args.epochs, args.optimizer, args.patience)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -133,7 +133,8 @@ def predict_batches(
     """Score every batch that ``output_folder`` doesn't hold yet, each by its own statistics.
 
     A range of batches is published at a time, report lines and summaries together. A restart finds
-    the finished batches among the summaries and goes on with the rest.
+    the finished batches among the summaries and goes on with the rest. Lines are stored in batch
+    order, so one batch's report is a cheap filter and millions of batches need no folder each.
     """
     spark, network = store.spark, store.network(name)
     output, rows = Versions(spark, output_folder), scorable_rows(samples)
@@ -145,7 +146,8 @@ def predict_batches(
         )
         with output.publish(full=False) as folder:
             path = table_path(folder, "report")
-            prediction_report(scored, "batch_id", "row_id").write.parquet(path)
+            report = prediction_report(scored, "batch_id", "row_id")
+            report.sortWithinPartitions("batch_id", "row_id").write.parquet(path)
             written = _as_scored(spark.read.schema(_BATCH_REPORT).parquet(path))
             _batch_summary(written).write.parquet(table_path(folder, "batches"))
     return BatchPredictions(

@@ -7,7 +7,7 @@ cluster with one job per epoch.
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import chain, islice
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -96,20 +96,20 @@ def fit_per_group(
 
 def _waves(large: DataFrame, size: int) -> Iterator[list[int]]:
     """The large groups in ascending order, ``size`` at a time."""
-    parts = (row.part for row in large.select("part").orderBy("part").toLocalIterator())
-    while wave := list(islice(parts, size)):
+    left = large.select("part")
+    while wave := [row.part for row in left.orderBy("part").limit(size).collect()]:
         yield wave
+        left = large.select("part").where(F.col("part") > wave[-1])
 
 
 def _fit_across_tasks(
     rows: DataFrame, settings: Settings, start: Network, features: Sequence[str]
 ) -> DataFrame:
+    n_classes = start.sizes[-1]
     # Sorted, so that blocks stay full even if many groups are interleaved.
-    with training_set(rows.sortWithinPartitions("part"), features) as data:
+    with training_set(rows.sortWithinPartitions("part"), features, n_classes) as data:
         runs = {
-            part: Run.begin(
-                str(part), settings, data.scaler([part]), start, start.sizes[-1], (part,)
-            )
+            part: Run.begin(str(part), settings, data.scaler([part]), start, n_classes, (part,))
             for part in data.parts
         }
         train_runs(data, list(runs.values()))

@@ -55,7 +55,7 @@ def fit(
 
     The scaler is fitted on ``train`` alone. If ``start`` is a whole model, its scaler is kept.
     """
-    with training_set(as_parts(train, val), features) as data:
+    with training_set(as_parts(train, val), features, n_classes) as data:
         scaler, network = data.scaler(), start
         if isinstance(start, Model):
             scaler, network = start.scaler, start.network
@@ -78,7 +78,7 @@ def fit_many(
     A candidate starts from the network in ``starts`` that has its sizes, if there is one.
     """
     by_layers = {network.sizes[1:-1]: network for network in starts}
-    with training_set(as_parts(train, val), features) as data:
+    with training_set(as_parts(train, val), features, n_classes) as data:
         scaler = data.scaler()
         runs = [
             Run.begin(name, wish, scaler, by_layers.get(wish.layers), n_classes, val_parts=(VAL,))

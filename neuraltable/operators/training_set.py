@@ -21,6 +21,7 @@ from neuraltable.functions.arrow import to_matrix
 from neuraltable.model import BLOCK_ROWS, Scaler, row_blocks
 from neuraltable.operators.reduction import KeyedVectors, collect_vectors
 from neuraltable.run import TRAIN, VAL
+from neuraltable.schema import CLASSES
 from neuraltable.sources.scratch import cached, temporary_folder
 
 # The statistics of every part are collected.
@@ -31,7 +32,7 @@ PARTITION_BYTES = 128 * 2**20
 # With more tasks per core than this, uneven partitions even out by themselves.
 _MAX_BALANCED_WAVES = 4
 
-_BLOCKS = "part bigint, n int, y binary, x binary"
+_BLOCKS = "part bigint, n int, low_label int, high_label int, y binary, x binary"
 _UNENCODED = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
@@ -80,24 +81,23 @@ def as_parts(train: DataFrame, val: DataFrame | None = None) -> DataFrame:
 
 
 @contextmanager
-def training_set(rows: DataFrame, features: Sequence[str]) -> Iterator[TrainingSet]:
+def training_set(
+    rows: DataFrame, features: Sequence[str], n_classes: int = len(CLASSES)
+) -> Iterator[TrainingSet]:
     """Lay out rows of ``part``, ``label`` and ``features`` for as long as the block runs."""
     spark, width = rows.sparkSession, len(features)
-    packed = rows.selectExpr("bigint(part)", "int(label)", "features").mapInArrow(
-        lambda batches: _pack(batches, width), _BLOCKS
-    )
+    typed = rows.selectExpr("bigint(part)", "coalesce(int(label), -1) AS label", "features")
+    packed = typed.mapInArrow(lambda batches: _pack(batches, width), _BLOCKS)
     with temporary_folder(spark, "training-set") as folder:
         blocks = _stored(packed, f"{folder}/packed")
-        n_rows, n_parts = blocks.selectExpr("coalesce(sum(n), 0)", "count(DISTINCT part)").first()
-        if n_parts > MAX_PARTS:
-            raise ValueError(f"A training set can have at most {MAX_PARTS} parts, got {n_parts}")
+        n_rows = _checked_row_count(blocks, n_classes)
         cores = spark.sparkContext.defaultParallelism
         waves = math.ceil(n_rows * width * 8 / (cores * PARTITION_BYTES))
         n_partitions = max(2, min(waves * cores, n_rows // BLOCK_ROWS))
         if waves <= _MAX_BALANCED_WAVES:
             # Every epoch waits for its slowest task, so all cores should get the same work.
             blocks = _stored(blocks.repartition(n_partitions), f"{folder}/balanced")
-        with cached(blocks):
+        with cached(blocks.select("part", "y", "x")) as blocks:
             yield TrainingSet(blocks, n_partitions, tuple(features), _moments(blocks, n_partitions))
 
 
@@ -120,6 +120,8 @@ def _pack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
                 {
                     "part": np.full(len(blocks), part),
                     "n": pa.array(map(len, blocks), pa.int32()),
+                    "low_label": [labels[block].min() for block in blocks],
+                    "high_label": [labels[block].max() for block in blocks],
                     "y": [labels[block].tobytes() for block in blocks],
                     "x": [rows[block].tobytes() for block in blocks],
                 }
@@ -131,6 +133,16 @@ def _stored(blocks: DataFrame, path: str) -> DataFrame:
     return blocks.sparkSession.read.schema(_BLOCKS).parquet(path)
 
 
+def _checked_row_count(blocks: DataFrame, n_classes: int) -> int:
+    facts = blocks.selectExpr("sum(n)", "count(DISTINCT part)", "min(low_label)", "max(high_label)")
+    n_rows, n_parts, low, high = (fact or 0 for fact in facts.first())
+    if n_parts > MAX_PARTS:
+        raise ValueError(f"A training set can have at most {MAX_PARTS} parts, got {n_parts}")
+    if low < 0 or high >= n_classes:
+        raise UnusableDataError(f"Every training row needs a label from 0 to {n_classes - 1}")
+    return n_rows
+
+
 def _moments(blocks: DataFrame, n_partitions: int) -> dict[int, np.ndarray]:
     def measure(batches: Iterable[pa.RecordBatch]) -> KeyedVectors:
         for part, _, rows in unpack(batches):

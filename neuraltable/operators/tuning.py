@@ -88,7 +88,7 @@ def cross_validate(
     All folds' models train in the same jobs, over one cached copy of the rows.
     """
     dealt = stratified_folds(rows, key, n_folds, seed)
-    with training_set(dealt.withColumn("part", F.col("fold")), features) as data:
+    with training_set(dealt.withColumn("part", F.col("fold")), features, n_classes) as data:
         if len(data.parts) < 2:
             raise UnusableDataError("There are too few labelled rows to fill two folds")
         runs = {}

@@ -31,6 +31,7 @@ class Settings:
     seed: int = 1
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "layers", tuple(self.layers))
         if any(size < 1 for size in self.layers):
             raise ValueError(f"Every hidden layer needs a neuron, got sizes {self.layers}")
         if not (math.isfinite(self.learning_rate) and self.learning_rate > 0):

@@ -49,10 +49,9 @@ def load_state(spark: SparkSession, folder: str) -> Run | None:
     row = Versions(spark, folder).read("state", _STATE).first()
     if row is None:
         return None
-    settings = json.loads(row.settings)
     return Run(
         name=row.name,
-        settings=Settings(**{**settings, "layers": tuple(settings["layers"])}),
+        settings=Settings(**json.loads(row.settings)),
         model=Model(
             Network(tuple(row.sizes), np.array(row.parameters)),
             Scaler(tuple(row.features), np.array(row.mean), np.array(row.std)),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from neuraltable.schema import TABLES
-from neuraltable.sources.files import require
+from neuraltable.sources.files import locate, require
 from neuraltable.sources.tables import table_path
 from neuraltable.sources.versions import Versions
 
@@ -23,6 +23,13 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk, Spark's default way to commit a file starts a shell process for every rename.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 _STARTING = threading.Lock()
 
 
@@ -81,6 +88,8 @@ def start(
     defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     if large_state:
         defaults.update(_LARGE_STATE)
+    if locate(spark, folder)[0].getScheme() == "file":
+        defaults.update(_LOCAL_DISK)
     # A query copies the session's settings when it starts, so they are needed only that long.
     with _STARTING:
         unset = [key for key in defaults if spark.conf.get(key, None) is None]

@@ -106,6 +106,8 @@ def test_a_watcher_stops_the_run_and_nothing_is_left_behind(spark, cloud):
         (TRAIN, [], "no usable validation rows"),
         ([*TRAIN, (0, [1.0, None])], VAL, "finite value"),
         ([*TRAIN, (0, [1.0])], VAL, "finite value"),
+        ([*TRAIN, (None, [1.0, 1.0])], VAL, "label from 0 to 1"),
+        (TRAIN, [(2, [1.0, 1.0])], "label from 0 to 1"),
     ],
 )
 def test_unusable_rows_are_refused(spark, train, val, message):
