@@ -16,6 +16,8 @@ from neuraltable.jobs.predict import SCALINGS, predict_batches, predict_dataset
 from neuraltable.jobs.split import split_dataset
 from neuraltable.jobs.train import read_training_splits, train_model, train_resumably
 from neuraltable.jobs.workflow import split_train_predict
+from neuraltable.operators.diagnostics import peak_metrics
+from neuraltable.operators.inspection import EpochProbe
 from neuraltable.operators.run_catalog import model_summary
 from neuraltable.operators.sampling import DEFAULT_SEED
 from neuraltable.operators.tuning import ranking
@@ -70,19 +72,23 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> _Tables:
 def _train(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     """Train a model on a folder with both splits, and save it."""
     store, settings = ModelStore(spark, args.store), _settings(args)
+    train, val = read_training_splits(spark, args.splits)
+    probe = EpochProbe(train, "row_id", settings.epochs) if args.probe else None
     if args.state:
-        splits = read_training_splits(spark, args.splits)
-        run = train_resumably(store, args.state, *splits, settings, args.model)
+        run = train_resumably(store, args.state, train, val, settings, args.model, watcher=probe)
     else:
-        run = train_model(store, args.splits, settings, args.model)
-    return {"saved": ranking(spark, [run]).drop("place")}
+        run = train_model(store, args.splits, settings, args.model, watcher=probe)
+    tables = {"activations": probe.table()} if probe else {}
+    return {**tables, "saved": ranking(spark, [run]).drop("place")}
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     """Score a sample file with a saved model."""
     store, names = ModelStore(spark, args.store), [args.model]
     found = predict_dataset(store, args.model, args.data, args.output, args.preview, args.scaling)
-    model = model_summary(store.table("runs", names), store.table("run_history", names))
+    history = store.table("run_history", names)
+    best = peak_metrics(history).select("run_id", "best_val_acc")
+    model = model_summary(store.table("runs", names), history).join(best, "run_id", "left")
     return {"model": model, **_tables(found, "counts", "preview", "metrics", "confusion")}
 
 
@@ -95,7 +101,8 @@ def _predict_batches(spark: SparkSession, args: argparse.Namespace) -> _Tables:
 def _diagnose(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     """Report how saved runs trained, with advice."""
     found = diagnose_runs(ModelStore(spark, args.store), args.runs or None)
-    return _tables(found, "report" if args.runs else "verdicts", "recommendations", "problems")
+    main_tables = ["report", "curves"] if args.runs or args.save else ["verdicts"]
+    return _tables(found, *main_tables, "recommendations", "problems")
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> _Tables:
@@ -169,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     split.add_argument("--val-size", type=float, help="share for validation; by default the rest")
     train = command("train", _train, "splits", "store", shared=[model, training])
     train.add_argument("--state", help="folder in which to save progress, and to resume from")
+    train.add_argument("--probe", action="store_true", help="note a row's activations per epoch")
     predict = command("predict", _predict, "store", "data", shared=[model])
     predict.add_argument("--output", help="folder for the CSV report")
     predict.add_argument("--preview", type=int, help="predictions to print; by default 10")

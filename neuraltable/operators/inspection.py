@@ -130,7 +130,7 @@ class EpochProbe:
     """A training watcher that notes the activations of one random training row after each epoch.
 
     The rows of all epochs are drawn before training: each epoch takes the key with its lowest
-    hash. ``key`` must be unique.
+    hash. Rows with the same key must be equal.
     """
 
     def __init__(self, rows: DataFrame, key: str, epochs: int, seed: int = DEFAULT_SEED) -> None:
@@ -141,7 +141,7 @@ class EpochProbe:
         )
         self._drawn = dict(winners.collect())
         drawn_rows = rows.where(F.col(key).isin(*self._drawn.values())).select(key, "features")
-        self._features = dict(drawn_rows.limit(epochs).collect())
+        self._features = dict(drawn_rows.dropDuplicates([key]).collect())
         self._spark = rows.sparkSession
         self._schema = f"epoch int, layer int, {key} bigint, activations array<double>"
         self._seen: list[tuple] = []

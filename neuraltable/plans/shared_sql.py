@@ -170,7 +170,7 @@ WITH_DEFAULT_MODEL = saved_scaling(IS_DEFAULT_MODEL)
 WITH_ALL_MODELS = saved_scaling("true")
 
 GUESS_NAME = "CASE guess WHEN 'B' THEN 'Benign' WHEN 'M' THEN 'Malignant' END"
-MEAN_ACCURACY = "avg(coalesce(diagnosis = guess, false)::INT)"
+MEAN_ACCURACY = "avg(coalesce(diagnosis = guess, false)::INT) FILTER (guess IS NOT NULL)"
 TRUE_PROBABILITY = "if(diagnosis = 'M', p_m, p_b)"
 MEAN_CATEGORICAL_LOSS = f"avg(-ln({clipped(TRUE_PROBABILITY)})) FILTER ({KNOWN_LABEL})"
 MEAN_BINARY_LOSS = (

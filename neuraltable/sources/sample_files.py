@@ -63,13 +63,14 @@ def read_split(spark: SparkSession, folder: str, split: str) -> DataFrame:
     """One split as ``split``, ``row_id`` and 32 text columns.
 
     ``folder`` is the output of the split job, or holds the split as CSV or Parquet. A header line
-    is read as a row; cleaning drops it by its label. Rows of a CSV file have no ``row_id``.
+    is read as a row; cleaning drops it by its label. In a CSV file, ``row_id`` is a hash of the
+    line, which equal lines share.
     """
     name = SPLIT_FILES[split]
     folder = (Versions(spark, folder).current() or [folder])[-1]
     if exists(spark, f"{folder}/{name}.csv"):
         lines = _read_text(spark, f"{folder}/{name}.csv").where(~is_blank())
-        rows = split_fields(lines).withColumn("row_id", F.lit(None).cast("bigint"))
+        rows = split_fields(lines).withColumn("row_id", F.xxhash64("line_text"))
     elif exists(spark, table_path(folder, name)):
         rows = read_table(spark, folder, name)
     else:

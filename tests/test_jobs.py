@@ -234,8 +234,12 @@ def test_merging_again_or_after_a_stop_changes_nothing(store, odd_tables, stop_a
 def test_the_command_line_runs_the_workflow_and_reports_errors(spark, data_path, tmp_path, capsys):
     models, quick = f"{tmp_path}/models", ["--layers", "3", "--epochs", "2"]
     assert main(["workflow", data_path, str(tmp_path), "--model", "one", *quick], spark) == 0
-    assert main(["train", f"{tmp_path}/splits", models, "--model", "two", *quick], spark) == 0
     assert "overfitting_grade" in capsys.readouterr().out
+    probed = ["--model", "two", "--probe", "--save", f"{tmp_path}/kept"]
+    assert main(["train", f"{tmp_path}/splits", models, *probed, *quick], spark) == 0
+    assert Versions(spark, f"{tmp_path}/kept").read("activations", "epoch int").count() == 6
+    assert main(["predict", models, data_path, "--model", "two"], spark) == 0
+    assert "best_val_acc" in capsys.readouterr().out
     assert main(["compare", models, "one", "two"], spark) == 0
     assert "tie" in capsys.readouterr().out
     assert main(["predict", models, data_path, "--model", "three"], spark) == 1

@@ -77,12 +77,15 @@ def test_the_epochs_of_a_long_run_are_ordered_by_stretch(spark, odd_tables, quer
     ids=by_name,
 )
 def test_wide_projections_stay_short_enough_to_be_compiled(spark, small_tables, query, capsys):
-    query(spark, small_tables).explain("codegen")
+    frame = query(spark, small_tables)
+    frame.collect()
+    frame.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
-def test_text_is_parsed_once_although_it_is_filtered(spark, small_tables):
-    assert physical_plan(preparation.clean_splits(spark, small_tables)).count("concat_ws") == 1
+def test_each_file_is_parsed_once_although_it_is_filtered(spark, small_tables):
+    plan = physical_plan(preparation.clean_splits(spark, small_tables))
+    assert plan.count("concat_ws") == plan.count("FileScan") == 2
 
 
 def test_counting_classes_reads_one_column(spark, small_tables):
