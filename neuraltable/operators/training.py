@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 # Called with the run after each of its logged epochs. Returning True stops that run as it is.
 Watcher = Callable[[Run], bool | None]
 
+# Far more objects than a task creates, and far fewer than importing NumPy and pandas does.
+_OBJECTS_OF_IMPORTS = 20_000
+
 
 class _Request(NamedTuple):
     """Sums that a pass is to return for one model over some parts."""
@@ -188,5 +191,5 @@ def _advance(run: Run, means: dict[str, np.ndarray], watcher: Watcher | None) ->
 def _spare_imports_from_collection() -> None:
     # A reused worker collects garbage after every task. Walking NumPy's and pandas' own objects
     # each time would delay the next epoch by longer than a small epoch takes.
-    if not gc.get_freeze_count():
+    if len(gc.get_objects()) > _OBJECTS_OF_IMPORTS:
         gc.freeze()
