@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neuraltable.functions.labels import class_index
+from neuraltable.model import Network
 from neuraltable.operators.evaluation import (
     accuracy,
     confusion_counts,
@@ -32,7 +33,7 @@ from neuraltable.operators.scoring import (
     score_self_scaled,
     with_prediction,
 )
-from neuraltable.schema import MALIGNANT
+from neuraltable.schema import FEATURES, MALIGNANT
 from neuraltable.sources.model_store import ModelStore
 from neuraltable.sources.sample_files import read_raw_samples, write_csv
 from neuraltable.sources.scratch import cached, staged
@@ -104,9 +105,10 @@ def predict_dataset(
         raise ValueError(f"Unknown scaling {scaling!r}; choose from {SCALINGS}")
     rows = coerce_numeric(encode_labels(with_integer_id(read_raw_samples(store.spark, data_path))))
     if scaling == "own":
-        network = store.network(name)
-        with cached(rows.select("line_id", "id", "diagnosis", "label", "features")) as parsed:
-            report = _stored_report(score_self_scaled(parsed, network))
+        network, features = _network_and_features(store, name)
+        parsed = keep_features(rows, features).drop("file_name", "n_fields")
+        with cached(parsed):
+            report = _stored_report(score_self_scaled(parsed, network, features))
     else:
         model = store.model(name)
         report = _stored_report(score(keep_features(rows, model.scaler.features), model))
@@ -136,8 +138,8 @@ def predict_batches(
     the finished batches among the summaries and goes on with the rest. Lines are stored in batch
     order, so one batch's report is a cheap filter and millions of batches need no folder each.
     """
-    spark, network = store.spark, store.network(name)
-    output, rows = Versions(spark, output_folder), scorable_rows(samples)
+    spark, (network, features) = store.spark, _network_and_features(store, name)
+    output, rows = Versions(spark, output_folder), scorable_rows(samples, features)
     finished = output.read("batches", _BATCH_SUMMARY)
     pending = group_scalers(rows, "batch_id").join(finished, "batch_id", "anti")
     for in_range in _batch_ranges(pending, rows_per_commit):
@@ -156,6 +158,12 @@ def predict_batches(
     )
 
 
+def _network_and_features(store: ModelStore, name: str) -> tuple[Network, tuple[str, ...]]:
+    """Only a network that takes some of the features needs its scaler, which says which."""
+    network = store.network(name)
+    return network, FEATURES if network.sizes[0] == len(FEATURES) else store.scaler(name).features
+
+
 def _stored_report(scored: DataFrame) -> DataFrame:
     """The report, stored so that the file, the preview and the metrics don't each score again."""
     return staged(prediction_report(scored, "line_id"), "report")

@@ -105,7 +105,9 @@ def test_training_logs_every_epoch_and_its_model_predicts(store, splits, data_pa
     assert sum("val_acc" in message for message in caplog.messages) == QUICK.epochs
     assert "final validation accuracy" in caplog.messages[-1]
     assert store.scaler("small").features == run.model.scaler.features
-    assert predict.predict_dataset(store, "small", data_path).metrics.first().accuracy > 0.9
+    for scaling in predict.SCALINGS:
+        prediction = predict.predict_dataset(store, "small", data_path, scaling=scaling)
+        assert prediction.metrics.first().accuracy > 0.9
 
 
 def test_training_refuses_a_split_without_usable_rows(store, tmp_path):
