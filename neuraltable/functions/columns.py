@@ -1,7 +1,7 @@
 """Small general-purpose column expressions."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def report_total(value: Column | str) -> Column:
     return F.sum(value).over(Window.partitionBy())
 
 
+def constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """Nested local values as one literal, however many they are."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def name_at(names: Sequence[str], index: Column | str) -> Column:
     """The name at an index counted from 0; null if there is none."""
-    return F.get(F.from_json(F.lit(json.dumps(list(names))), "array<string>"), index)
+    return F.get(constant(list(names), "array<string>"), index)

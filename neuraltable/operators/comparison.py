@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from neuraltable.operators.history import STRETCH_KEY, final_rows, plottable_rows, stretch_of_epoch
 from neuraltable.operators.run_catalog import with_default_settings
-from neuraltable.operators.skew import ROWS_PER_SALT, HotKeys, hot_keys, salted_join
+from neuraltable.operators.skew import ROWS_PER_SALT, hot_keys, salted_join
 from neuraltable.schema import METRICS
 from neuraltable.settings import GRADIENT_DESCENT, NESTEROV
 
@@ -127,11 +127,13 @@ def compare_optimizers(runs: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _popular_runs(pairs: DataFrame, pairs_per_salt: int) -> HotKeys:
+def _popular_runs(pairs: DataFrame, pairs_per_salt: int) -> DataFrame | None:
     return hot_keys(requested_runs(pairs), "run_id", rows_per_salt=pairs_per_salt)
 
 
-def _join_both_sides(pairs: DataFrame, per_run: DataFrame, popular: HotKeys, how: str) -> DataFrame:
+def _join_both_sides(
+    pairs: DataFrame, per_run: DataFrame, popular: DataFrame | None, how: str
+) -> DataFrame:
     """Attach a table's columns for both runs of each pair, suffixed ``_1`` and ``_2``."""
     further_keys = [name for name in STRETCH_KEY[1:] if name in per_run.columns]
     for side in (1, 2):

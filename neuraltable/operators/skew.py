@@ -1,71 +1,74 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from neuraltable.sources.scratch import checkpointed
+
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 100_000
 
-# Only the heaviest keys are salted. Any other holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-MAX_SALTS = 16_384
+# Where that would make over this many parts in all, the parts grow instead. This bounds the table
+# of hot keys, and no task gets more than a millionth of the rows from one key.
+MAX_PARTS = 1_000_000
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of a table's heaviest keys, and into how many parts each is split."""
-
-    hashes: tuple[int, ...]
-    salts: int
-
-    def salts_of(self, key: str) -> Column:
-        """The number of parts for each row's key."""
-        return F.when(F.xxhash64(key).isin(*self.hashes), self.salts).otherwise(1)
-
-
 def hot_keys(
     rows: DataFrame, key: str, count: str | None = None, rows_per_salt: int = ROWS_PER_SALT
-) -> HotKeys:
-    """Find the keys with over ``rows_per_salt`` rows. ``count`` names counts made earlier."""
-    heaviest = (
-        rows.groupBy(F.xxhash64(key).alias("hash"))
+) -> DataFrame | None:
+    """The ``key_hash`` of each key with over ``rows_per_salt`` rows, and its number of ``salts``.
+
+    None if no key is hot. ``count`` names counts made earlier.
+    """
+    heavy = (
+        rows.groupBy(F.xxhash64(key).alias("key_hash"))
         .agg(F.sum(count or F.lit(1)).alias("n"))
         .where(F.col("n") > rows_per_salt)
-        .orderBy(F.desc("n"), "hash")
-        .limit(MAX_HOT_KEYS)
-        .collect()
     )
-    salts = math.ceil(heaviest[0].n / rows_per_salt) if heaviest else 1
-    return HotKeys(tuple(row.hash for row in heaviest), min(salts, MAX_SALTS))
+    total = heavy.agg(F.sum("n")).first()[0]
+    if not total:
+        return None
+    salts = F.ceil(F.col("n") / max(rows_per_salt, total / MAX_PARTS)).cast("int")
+    return checkpointed(heavy.select("key_hash", salts.alias("salts")).where("salts > 1"))
 
 
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
     on: Sequence[str],
-    hot: HotKeys,
+    hot: DataFrame | None,
     spread_by: str,
     how: str = "inner",
 ) -> DataFrame:
     """An inner or left join in which the hot values of ``on[0]`` are shared by many tasks.
 
     Fact rows of a hot key pick a part by the hash of ``spread_by``, which a retried task repeats,
-    and the key's dimension rows are copied to every part. The result is that of a plain join.
+    and the key's dimension rows are copied to its parts. The result is that of a plain join.
     """
-    if not hot.hashes:
+    if hot is None:
         return facts.join(dimension, list(on), how)
-    salts = hot.salts_of(on[0])
-    spread = facts.withColumn("salt", F.pmod(F.hash(spread_by), salts))
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = F.coalesce("salts", F.lit(1))
+    spread, copies = (
+        side.join(F.broadcast(hot), F.xxhash64(on[0]) == F.col("key_hash"), "left")
+        .withColumn("salt", salt)
+        .drop("key_hash", "salts")
+        for side, salt in (
+            (facts, F.pmod(F.hash(spread_by), salts)),
+            (dimension, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
+    )
     return spread.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def broadcast_if_small(table: DataFrame, bytes_per_row: int) -> DataFrame:
+    """A stored table, marked for broadcast only if counting it shows that it is small."""
+    return F.broadcast(table) if _is_small(table, bytes_per_row) else table
+
+
 def join_group_table(
     rows: DataFrame,
     groups: DataFrame,
@@ -74,11 +77,17 @@ def join_group_table(
     bytes_per_group: int,
     how: str = "inner",
 ) -> DataFrame:
-    """Join rows to a stored table that has one row per key, with the key's row count in ``n``.
+    """Join rows to a stored table that has one row per key.
 
     That table grows with the data, so it is broadcast only after its size has been checked.
-    Beyond that the join is salted.
+    Beyond that the join is salted. If the table has each key's row count in ``n``, the rows
+    needn't be counted for that.
     """
-    if groups.count() * bytes_per_group <= MAX_BROADCAST_BYTES:
+    if _is_small(groups, bytes_per_group):
         return rows.join(F.broadcast(groups.drop("n")), key, how)
-    return salted_join(rows, groups.drop("n"), [key], hot_keys(groups, key, "n"), spread_by, how)
+    hot = hot_keys(groups, key, "n") if "n" in groups.columns else hot_keys(rows, key)
+    return salted_join(rows, groups.drop("n"), [key], hot, spread_by, how)
+
+
+def _is_small(table: DataFrame, bytes_per_row: int) -> bool:
+    return table.count() * bytes_per_row <= MAX_BROADCAST_BYTES

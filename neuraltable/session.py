@@ -10,6 +10,7 @@ def build_session(master: str | None = None, **config: str) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every column expression slows down wide plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=config)

@@ -1,7 +1,8 @@
-"""Intermediate results: folders in the storage that all executors share, and short-lived caches."""
+"""Intermediate results: tables in the storage that all executors share, and short-lived caches."""
 
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -11,20 +12,27 @@ from neuraltable.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+type Stage = Callable[[DataFrame], DataFrame]
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``.
 
-    Only a session on one machine may leave that unset; it then gets a temporary folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only a session in a single process may leave that unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="neuraltable-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -39,11 +47,37 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(created, True)
 
 
-def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """The same rows, computed once and read back from shared storage.
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """A function that computes a DataFrame once and reads it back from shared storage.
+
+    Unlike a cache, such a copy outlives lost executors and tells the optimizer its true size.
+    All copies go when the block ends, so a result that needs them must be ``checkpointed``.
+    """
+
+    def stage(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid4().hex}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    with temporary_folder(spark, purpose) as folder:
+        yield stage
+
 
-    Unlike a cache, the copy outlives lost executors and tells the optimizer its true size.
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in shared storage for as long as they are in use.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints`` on, Spark removes the copy once no
+    DataFrame refers to it.
     """
+    shared, context = shared_folder(frame.sparkSession), frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared)
+    return frame.checkpoint()
+
+
+def staged(frame: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, computed once and read back from shared storage."""
     path = new_folder(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -84,11 +84,12 @@ def test_cutting_and_salting_every_run_changes_nothing(
     assert_same_rows(query(spark, medium_tables), run_sql(medium_tables, statement))
 
 
-def test_a_salted_join_spreads_the_hot_key(spark):
-    facts = spark.range(900).selectExpr("id", "if(id < 600, 7, nullif(id % 50, 3)) AS key")
+def test_a_salted_join_spreads_each_hot_key_by_its_own_size(spark):
+    key = "CASE WHEN id < 600 THEN 7 WHEN id < 720 THEN 8 ELSE nullif(id % 50, 3) END AS key"
+    facts = spark.range(1000).selectExpr("id", key)
     names = spark.range(40).selectExpr("id AS key", "-id AS name")
     hot = skew.hot_keys(facts, "key", rows_per_salt=100)
-    assert (len(hot.hashes), hot.salts) == (1, 7)
+    assert rows_of(hot.select("salts")) == [(2,), (7,)]
     for how in ("inner", "left"):
         salted = skew.salted_join(facts, names.hint("merge"), ["key"], hot, "id", how)
         assert "salt" in physical_plan(salted)
