@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-# Results of more partitions than this are added on the executors before they are collected.
+# Results of more partitions than this are added on the executors before they are collected,
+# in as many levels as it takes for no task to add up more than about ``MAX_FAN_IN`` of them.
 MAX_COLLECTED_PARTITIONS = 64
+MAX_FAN_IN = 64
 
 _VECTORS = StructType(
     [
@@ -74,15 +76,30 @@ def collect_vectors(
         return totals
 
     partial = rows.mapInArrow(lambda batches: _encoded(combined(measure(batches))), _VECTORS)
-    if n_partitions > MAX_COLLECTED_PARTITIONS:
+    while n_partitions > MAX_COLLECTED_PARTITIONS:
+        n_partitions = max(math.isqrt(n_partitions), n_partitions // MAX_FAN_IN)
         partial = (
-            partial.repartition(min(math.isqrt(n_partitions), MAX_COLLECTED_PARTITIONS), "origin")
+            partial.repartition(n_partitions, "origin")
             .sortWithinPartitions("origin")
             .mapInArrow(lambda batches: _encoded(combined(_decoded(batches))), _VECTORS)
         )
     return combined(_decoded(partial.toArrow().to_batches()))
 
 
+def moments_of(rows: np.ndarray) -> np.ndarray:
+    """Five rows: each column's count, mean, sum of squared deviations, minimum and maximum."""
+    n = np.full(rows.shape[1], len(rows))
+    return np.stack([n, rows.mean(0), n * rows.var(0), rows.min(0), rows.max(0)])
+
+
+def pooled(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
+    n, mean, squares, low, high = np.stack([one.reshape(5, -1), other.reshape(5, -1)], axis=1)
+    gap, share = mean[1] - mean[0], n[1] / n.sum(0)
+    squares = squares.sum(0) + gap * gap * n[0] * share
+    return np.stack([n.sum(0), mean[0] + gap * share, squares, low.min(0), high.max(0)])
+
+
 def _encoded(vectors: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(
         {

@@ -4,6 +4,9 @@ Every wanted rank starts with its group's whole value range. A pass counts the v
 cells of each range and keeps the cell that holds the rank. Once a range has few values, each
 distinct value is its own cell, which settles it. Only cell counts are shuffled, and a trillion
 evenly spread values take four passes.
+
+A range of doubles that spans several magnitudes is cut by their logarithm, so outliers cost no
+pass of their own. That leaves fewer than 2 ** 46 doubles, and no values take over seven passes.
 """
 
 import math
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from neuraltable.sources.tables import local_table
 
 CELLS = 1024
+CELLS_PER_DOUBLING = 128
 
 # A range with at most this many values is sorted outright.
 SORT_LIMIT = 50_000
@@ -72,6 +76,11 @@ def _narrowed(
     value = F.col("value")
     # Halves, because the distance between two finite doubles need not be finite.
     cell = F.floor((value / 2 - F.col("low") / 2) / F.col("width"))
+    if value_type in ("float", "double"):
+        # The logarithm of the smallest double is -1074.
+        by_magnitude = F.signum(value) * F.floor((F.log2(F.abs(value)) + 1075) * CELLS_PER_DOUBLING)
+        is_wide = F.col("width") * CELLS >= F.least(F.abs("low"), F.abs("high"))
+        cell = F.when(is_wide, F.coalesce(by_magnitude, F.lit(0.0))).otherwise(cell)
     cells = (
         values.join(F.broadcast(spans), "group")
         .where(value.between(F.col("low"), F.col("high")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from neuraltable.errors import UnusableDataError
 from neuraltable.functions.arrow import to_matrix
 from neuraltable.model import BLOCK_ROWS, Scaler, row_blocks
-from neuraltable.operators.reduction import KeyedVectors, collect_vectors
+from neuraltable.operators.reduction import KeyedVectors, collect_vectors, moments_of, pooled
 from neuraltable.run import TRAIN, VAL
 from neuraltable.schema import CLASSES
 from neuraltable.sources.scratch import cached, temporary_folder
@@ -70,7 +70,7 @@ class TrainingSet:
         filled = [self.moments[part] for part in parts if part in self.moments]
         if not filled:
             raise UnusableDataError("There are no usable training rows")
-        n, mean, squares, low, high = reduce(_pooled, filled)
+        n, mean, squares, low, high = reduce(pooled, filled)
         return Scaler.fitted(self.features, mean, np.sqrt(squares / n), low, high)
 
 
@@ -146,19 +146,10 @@ def _checked_row_count(blocks: DataFrame, n_classes: int) -> int:
 def _moments(blocks: DataFrame, n_partitions: int) -> dict[int, np.ndarray]:
     def measure(batches: Iterable[pa.RecordBatch]) -> KeyedVectors:
         for part, _, rows in unpack(batches):
-            n = np.full(rows.shape[1], len(rows))
-            yield part, np.stack([n, rows.mean(0), n * rows.var(0), rows.min(0), rows.max(0)])
+            yield part, moments_of(rows)
 
-    collected = collect_vectors(blocks, n_partitions, measure, _pooled)
+    collected = collect_vectors(blocks, n_partitions, measure, pooled)
     moments = {part: vector.reshape(5, -1) for part, vector in collected.items()}
     if not all(np.isfinite(part[3:]).all() for part in moments.values()):
         raise UnusableDataError("Every training row needs a finite value for every feature")
     return moments
-
-
-def _pooled(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The moments of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
-    n, mean, squares, low, high = np.stack([one.reshape(5, -1), other.reshape(5, -1)], axis=1)
-    gap, share = mean[1] - mean[0], n[1] / n.sum(0)
-    squares = squares.sum(0) + gap * gap * n[0] * share
-    return np.stack([n.sum(0), mean[0] + gap * share, squares, low.min(0), high.max(0)])

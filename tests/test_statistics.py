@@ -59,6 +59,21 @@ def test_quartiles_are_interpolated_after_narrowing(spark, monkeypatch):
     assert malignant == ("M", "x", 1, 0, None, 0, 0, 0, 0, 0)
 
 
+def test_outliers_cost_the_quartiles_no_passes(spark, monkeypatch):
+    passes, narrowed = [], selection._narrowed
+    monkeypatch.setattr(selection, "_narrowed", lambda *x: passes.append(x) or narrowed(*x))
+    values = np.append(np.random.default_rng(0).normal(14, 3, 60_000), np.logspace(4, 80, 20))
+    found = profiling.describe_by_class(labelled(spark, ((0, [x]) for x in values)), ["x"]).first()
+    expected = (np.quantile(values, profiling.QUARTILES) - values.mean()) / values.std()
+    assert_allclose([found.q1_z, found.median_z, found.q3_z], expected)
+    assert len(passes) == 2
+    span = selection.ValueRange(0, values.min(), values.max(), len(values))
+    ranks = {rank: (span, rank) for rank in (15_005, 30_010, 45_015, 60_011)}
+    table = local_table(spark, ((0, value) for value in values), "group int, value double")
+    assert selection.values_at_ranks(table, ranks) == {at: np.sort(values)[at - 1] for at in ranks}
+    assert len(passes) == 4
+
+
 def test_correlations_stay_exact_with_offsets_gaps_and_outliers(spark):
     rng = np.random.default_rng(2)
     table = pd.DataFrame(rng.normal(size=(400, 5)), columns=list("abcde"))
