@@ -2,8 +2,9 @@
 
 A log repeats rows, loses some and holds broken metrics, and one run may be far longer than the
 rest. Repeats are dropped inside each task first. No window ever holds more than ``STRETCH_EPOCHS``
-epochs: if some run is longer, runs are cut into *stretches* of that many epoch numbers. Stretches
-are ordered in parallel, and one summary row each carries counts and neighbours across the cuts.
+epochs: a run that goes beyond is cut into *stretches* of that many epoch numbers. Stretches are
+ordered in parallel. Only those of long runs get a summary row, which carries counts and neighbours
+across the cuts; the rows of all runs are shuffled no more often for that.
 """
 
 from collections.abc import Sequence
@@ -12,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neuraltable.functions.numbers import all_finite, finite_or_null, is_finite
+from neuraltable.operators.skew import broadcast_if_small, join_group_table
 from neuraltable.schema import METRICS
+from neuraltable.sources.scratch import checkpointed
 
 STRETCH_EPOCHS = 4096
 
 STRETCH_KEY = ["run_id", "stretch"]
 
+_BYTES_PER_RUN = 256
 _RUN = "PARTITION BY run_id"
 _STRETCH = "PARTITION BY run_id, stretch"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -49,11 +53,11 @@ def ordered_epochs(history: DataFrame) -> DataFrame:
             f"lag(val_loss) OVER ({within} ORDER BY epoch) AS prev_val_loss",
         )
 
-    rows = sound_rows(history).distinct()
+    rows = sound_rows(history)
     if not _has_long_runs(history):
-        return ordered(rows, _RUN)
-    rows = rows.select("*", stretch_of_epoch())
-    stretches = rows.groupBy(*STRETCH_KEY).agg(
+        return ordered(rows.distinct(), _RUN)
+    stretches = _in_stretches(_of_long_runs(rows)).groupBy(*STRETCH_KEY)
+    stretches = stretches.agg(
         F.count("*").alias("size"),
         F.max_by("val_acc", "epoch").alias("last_acc"),
         F.max_by("val_loss", "epoch").alias("last_loss"),
@@ -65,14 +69,13 @@ def ordered_epochs(history: DataFrame) -> DataFrame:
         f"lag(last_acc) OVER ({_RUN} ORDER BY stretch) AS acc_before",
         f"lag(last_loss) OVER ({_RUN} ORDER BY stretch) AS loss_before",
     )
-    local = ordered(rows, _STRETCH)
     across_cuts = {
         "pos": F.col("rows_before") + F.col("pos"),
-        "n": F.col("run_rows"),
+        "n": F.coalesce("run_rows", "n"),
         "prev_val_acc": F.coalesce("prev_val_acc", "acc_before"),
         "prev_val_loss": F.coalesce("prev_val_loss", "loss_before"),
     }
-    return local.join(carried, STRETCH_KEY).withColumns(across_cuts).drop(*carried.columns[1:])
+    return _carried_over(ordered(_in_stretches(rows), _STRETCH), carried, across_cuts)
 
 
 def with_best_so_far(accuracies: DataFrame) -> DataFrame:
@@ -88,14 +91,14 @@ def with_best_so_far(accuracies: DataFrame) -> DataFrame:
         best = f"min(struct(-val_acc, pos, epoch, val_acc)) OVER ({within} ORDER BY epoch) AS best"
         return rows.selectExpr("*", pos).selectExpr("*", best)
 
-    rows = accuracies.select("run_id", "epoch", "val_acc").distinct()
+    rows = accuracies.select("run_id", "epoch", "val_acc")
     if not _has_long_runs(accuracies):
-        return ordered(rows, _RUN)
-    local = ordered(rows.select("*", stretch_of_epoch()), _STRETCH)
+        return ordered(rows.distinct(), _RUN)
     earlier = f"{_RUN} ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     best_in_run = F.col("best").withField("pos", F.col("rows_before") + F.col("best.pos"))
     carried = (
-        local.groupBy(*STRETCH_KEY)
+        ordered(_in_stretches(_of_long_runs(rows)), _STRETCH)
+        .groupBy(*STRETCH_KEY)
         .agg(F.count("*").alias("size"), F.min("best").alias("best"))
         .selectExpr("*", f"coalesce(sum(size) OVER ({earlier}), 0) AS rows_before")
         .withColumn("best", best_in_run)
@@ -105,7 +108,7 @@ def with_best_so_far(accuracies: DataFrame) -> DataFrame:
         "pos": F.col("rows_before") + F.col("pos"),
         "best": F.least("best_before", best_in_run),
     }
-    return local.join(carried, STRETCH_KEY).withColumns(across_cuts).drop(*carried.columns[1:])
+    return _carried_over(ordered(_in_stretches(rows), _STRETCH), carried, across_cuts)
 
 
 def early_stops(accuracies: DataFrame, patiences: Sequence[int]) -> DataFrame:
@@ -193,3 +196,19 @@ def validation_accuracies(history: DataFrame) -> DataFrame:
 def _has_long_runs(history: DataFrame) -> bool:
     """Whether any run goes beyond its first stretch. Parquet can tell from its statistics."""
     return not history.where(f"epoch >= {STRETCH_EPOCHS}").isEmpty()
+
+
+def _of_long_runs(rows: DataFrame) -> DataFrame:
+    long = rows.where(f"epoch >= {STRETCH_EPOCHS}").groupBy("run_id").agg(F.count("*").alias("n"))
+    return join_group_table(rows, checkpointed(long), "run_id", "epoch", _BYTES_PER_RUN)
+
+
+def _in_stretches(rows: DataFrame) -> DataFrame:
+    return rows.distinct().select("*", stretch_of_epoch())
+
+
+def _carried_over(local: DataFrame, carried: DataFrame, changes: dict[str, Column]) -> DataFrame:
+    """Rows that were ordered within their stretches, corrected by what comes before each."""
+    summaries = broadcast_if_small(checkpointed(carried), _BYTES_PER_RUN)
+    joined = local.join(summaries, STRETCH_KEY, "left").fillna(0, ["rows_before"])
+    return joined.withColumns(changes).drop(*carried.columns[1:])
