@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from neuraltable.sources.model_store import ModelStore
 from neuraltable.sources.scratch import new_folder
+from neuraltable.streaming.early_stopping import signal_early_stops
 from neuraltable.streaming.ingest import ingest_samples
 from neuraltable.streaming.runner import stream_table
-from neuraltable.streaming.runs import catalog_models, monitor_training, signal_early_stops
+from neuraltable.streaming.runs import catalog_models, monitor_training
 from neuraltable.streaming.samples import evaluate_daily, fit_scaler, score_samples
 
 

@@ -7,7 +7,7 @@ so a stopped job leaves nothing half visible and a rerun never has to delete any
     root/v0000000001-full-3fa85f64/...
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -38,6 +38,10 @@ class Versions:
         """Whether some version has replaced what the folder held before."""
         return any(map(_is_full, self._names()))
 
+    def newest_number(self) -> int:
+        """The number of the last published version, or 0."""
+        return max(map(_number, self._names()), default=0)
+
     def current(self) -> list[str]:
         """The folders that make up the content, from the newest full version on."""
         names = self._names()
@@ -47,14 +51,21 @@ class Versions:
     @contextmanager
     def publish(self, full: bool = True, number: int | None = None) -> Iterator[str]:
         """A new folder to write to, which becomes visible if the block ends without an error."""
-        number = number or 1 + max((int(name[1:11]) for name in self._names()), default=0)
+        number = number or self.newest_number() + 1
         name = f"v{number:010d}-{'full' if full else 'part'}-{uuid4().hex[:8]}"
         yield f"{self.root}/{name}"
         touch(self.spark, f"{self.root}/_published/{name}")
 
-    def read(self, table: str, schema: str) -> DataFrame:
-        """A table's rows in all current folders, with a ``version`` that sorts oldest first."""
-        paths = [table_path(folder, table) for folder in self.current()]
+    def read(self, table: str, schema: str, numbers: Collection[int] | None = None) -> DataFrame:
+        """A table's rows in the current folders, or in those of them that have these numbers.
+
+        The added column ``version`` sorts oldest first.
+        """
+        paths = [
+            table_path(folder, table)
+            for folder in self.current()
+            if numbers is None or _number(folder.rpartition("/")[2]) in numbers
+        ]
         if not paths:
             return local_table(self.spark, [], f"{schema}, version string")
         rows = self.spark.read.schema(schema).parquet(*paths)
@@ -66,3 +77,7 @@ class Versions:
 
 def _is_full(name: str) -> bool:
     return "-full-" in name
+
+
+def _number(name: str) -> int:
+    return int(name[1:11])

@@ -1,4 +1,9 @@
-"""Turn arriving CSV lines into a typed sample table and a quarantine."""
+"""Turn arriving CSV lines into a typed sample table and a quarantine.
+
+Small batches are merged as they pile up, like the digits of a counter: every sixteenth is written
+together with the fifteen before it, every 256th with the 255 before it, and so on. A reader opens
+only a few folders per digit, and a row is rewritten once per digit.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +25,13 @@ from neuraltable.streaming.runner import Running, drop_repeats, once_per_batch,
 
 ACCEPTED = "accepted"
 
-_SAMPLES = "line_id bigint, file_name string, id bigint, diagnosis string, " + ", ".join(
-    f"{name} double" for name in FEATURES
-)
-_QUARANTINE = "line_id bigint, file_name string, line_text string, outcome string"
+MERGED_BATCHES = 16
+
+_SCHEMAS = {
+    "samples": "line_id bigint, file_name string, id bigint, diagnosis string, "
+    + ", ".join(f"{name} double" for name in FEATURES),
+    "quarantine": "line_id bigint, file_name string, line_text string, outcome string",
+}
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -51,11 +59,15 @@ def ingest_samples(lines: DataFrame, folder: str, every: str | None = None) -> R
 
     def write(batch: DataFrame, number: int) -> None:
         accepted = F.col("outcome") == ACCEPTED
+        absorbed = _parts(number - 1, after=number - _batches_in(number))
         with cached(batch), output.publish(full=False, number=number) as version:
-            samples = batch.where(accepted).drop("line_text", "outcome")
-            expand_features(samples).write.parquet(table_path(version, "samples"))
-            quarantine = batch.where(~accepted).drop("id", "diagnosis", "features")
-            quarantine.write.parquet(table_path(version, "quarantine"))
+            tables = {
+                "samples": expand_features(batch.where(accepted).drop("line_text", "outcome")),
+                "quarantine": batch.where(~accepted).drop("id", "diagnosis", "features"),
+            }
+            for name, rows in tables.items():
+                earlier = output.read(name, _SCHEMAS[name], absorbed).drop("version")
+                earlier.unionByName(rows).write.parquet(table_path(version, name))
 
     new_lines = drop_repeats(lines.select("line_id", "file_name", "line_text"), ["line_id"])
     classified = classify_lines(new_lines).select(
@@ -68,12 +80,12 @@ def ingest_samples(lines: DataFrame, folder: str, every: str | None = None) -> R
 
 def ingested_samples(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted lines so far: where each came from, and its 32 typed columns."""
-    return _tables(spark, folder).read("samples", _SAMPLES).drop("version")
+    return _read(_tables(spark, folder), "samples")
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All other lines so far, with their text and outcome."""
-    return _tables(spark, folder).read("quarantine", _QUARANTINE).drop("version")
+    return _read(_tables(spark, folder), "quarantine")
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +101,16 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tables(spark: SparkSession, folder: str) -> Versions:
     return Versions(spark, f"{folder}/tables")
+
+
+def _read(output: Versions, table: str) -> DataFrame:
+    return output.read(table, _SCHEMAS[table], _parts(output.newest_number())).drop("version")
+
+
+def _parts(last: int, after: int = 0) -> list[int]:
+    """The versions that together hold the batches from ``after + 1`` to ``last``."""
+    return [last, *_parts(last - _batches_in(last), after)] if last > after else []
+
+
+def _batches_in(number: int) -> int:
+    return 1 if number % MERGED_BATCHES else MERGED_BATCHES * _batches_in(number // MERGED_BATCHES)

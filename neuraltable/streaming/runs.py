@@ -5,15 +5,11 @@ from pyspark.sql import functions as F
 
 from neuraltable.operators.bundles import of_newest, valid_bundles
 from neuraltable.operators.diagnostics import OVERFITTING, PEAKS
-from neuraltable.operators.history import STRETCH_KEY, early_stops, sound_rows, stretch_of_epoch
+from neuraltable.operators.history import sound_rows
 from neuraltable.schema import METRICS
 from neuraltable.settings import DEFAULT_OPTIMIZER
-from neuraltable.sources.scratch import cached
-from neuraltable.streaming.runner import Running, drop_repeats, once_per_batch, start
-from neuraltable.streaming.upserts import UpsertTable, keep_current
-
-_STRETCHES = "run_id string, stretch int, epochs array<struct<epoch: int, val_acc: double>>"
-_SIGNALS = "run_id string, stopped_epoch int, best_epoch int, best_val_acc double"
+from neuraltable.streaming.runner import Running, drop_repeats
+from neuraltable.streaming.upserts import keep_current
 
 
 def monitor_training(history: DataFrame, folder: str, every: str | None = None) -> Running:
@@ -33,44 +29,6 @@ def monitor_training(history: DataFrame, folder: str, every: str | None = None)
     return keep_current(status, "run_id", folder, every, large_state=True)
 
 
-def signal_early_stops(
-    history: DataFrame, folder: str, patience: int = 5, every: str | None = None
-) -> Running:
-    """Keep a signal for every run that has used up its patience, with the epoch to restore.
-
-    A late epoch can move or undo a stop, so a run is decided anew whenever a row of it arrives.
-    The state holds its accuracies by stretch, which bounds every state row. The first stretch is
-    the whole of almost any run and is emitted with every change. Later stretches are emitted only
-    when they change themselves, so they are also kept in a table.
-    """
-    spark = history.sparkSession
-    later = UpsertTable(spark, f"{folder}/later_stretches", STRETCH_KEY, _STRETCHES)
-    signals = UpsertTable(spark, f"{folder}/table", ["run_id"], _SIGNALS)
-
-    def decide(changed: DataFrame, number: int) -> None:
-        with cached(changed):
-            later.upsert(changed.where("stretch > 0").drop("logged"), number)
-            first = changed.where("stretch = 0")
-            logged = first.select("run_id", F.explode("logged").alias("stretch"))
-            whole = first.drop("logged").unionByName(logged.join(later.read(), STRETCH_KEY))
-            stops = early_stops(whole.select("run_id", F.inline("epochs")), [patience])
-            names = ["kept_epoch AS best_epoch", "kept_val_acc AS best_val_acc"]
-            signals.upsert(stops.selectExpr("run_id", "stopped_epoch", *names), number)
-
-    own = stretch_of_epoch()
-    entry = F.when(F.col("stretch") == own, F.struct("epoch", "val_acc"))
-    stretches = (
-        sound_rows(history)
-        .withColumn("stretch", F.explode(F.array_distinct(F.array(F.lit(0), own))))
-        .groupBy(*STRETCH_KEY)
-        .agg(F.collect_set(entry).alias("epochs"), F.collect_set(own).alias("logged"))
-    )
-    handle = once_per_batch(signals.versions, decide)
-    writer = stretches.writeStream.outputMode("update").foreachBatch(handle)
-    query = start(spark, writer, folder, every, large_state=True)
-    return Running(query, lambda: signals.read().dropna(subset=["stopped_epoch"]))
-
-
 def catalog_models(files: DataFrame, folder: str, every: str | None = None) -> Running:
     """Keep a summary of each run's newest valid bundle. An older save that comes late only counts.
 

@@ -10,7 +10,8 @@ from neuraltable.plans import streams_sql
 from neuraltable.schema import SAMPLE_COLUMNS
 from neuraltable.sources.model_store import ModelStore
 from neuraltable.sources.tables import local_table, table_path
-from neuraltable.streaming import ingest, runs, samples, upserts
+from neuraltable.sources.versions import Versions
+from neuraltable.streaming import early_stopping, ingest, runs, samples, upserts
 from neuraltable.streaming.runner import stream_table
 from tests.building import HISTORY, rows_of, sample_lines
 from tests.comparing import assert_same_rows, run_sql
@@ -21,7 +22,7 @@ JOBS = {
     samples.evaluate_daily: ("samples", streams_sql.STREAM_DAILY_EVALUATION),
     samples.fit_scaler: ("samples", streams_sql.STREAM_FIT_SCALER),
     runs.monitor_training: ("run_history", streams_sql.STREAM_TRAINING_MONITOR),
-    runs.signal_early_stops: ("run_history", streams_sql.STREAM_EARLY_STOPPING),
+    early_stopping.signal_early_stops: ("run_history", streams_sql.STREAM_EARLY_STOPPING),
     runs.catalog_models: ("model_files", streams_sql.STREAM_MODEL_CATALOG),
 }
 
@@ -67,11 +68,14 @@ def test_late_epochs_withdraw_and_revise_a_stop_signal(spark, tmp_path, monkeypa
         arrivals = local_table(spark, rows, HISTORY).coalesce(1)
         arrivals.write.parquet(table_path(str(tmp_path), "run_history"), mode="append")
         stream = stream_table(spark, str(tmp_path), "run_history")
-        return rows_of(runs.signal_early_stops(stream, f"{tmp_path}/job").final_result())
+        return rows_of(early_stopping.signal_early_stops(stream, f"{tmp_path}/job").final_result())
 
     assert signals_after({1: 0.5} | dict.fromkeys([2, 3, 5, 6, 7, 8], 0.1)) == [("run", 7, 1, 0.5)]
     assert signals_after({4: 0.9}) == []
     assert signals_after({12: 0.9}) == [("run", 12, 4, 0.9)]
+    last_batch = Versions(spark, f"{tmp_path}/job/table").read("rows", "stretch int", [3])
+    assert [row.stretch for row in last_batch.collect()] == [4]
+    assert signals_after({20: 1.0, 10: 0.2}) == [("run", 10, 4, 0.9)]
 
 
 def test_ingested_lines_are_typed_or_kept_as_they_came(spark, tmp_path):
@@ -86,6 +90,18 @@ def test_ingested_lines_are_typed_or_kept_as_they_came(spark, tmp_path):
     assert ingest.quarantined_lines(spark, folder).collect() == [(2, "a.csv", "5,M", "malformed")]
 
 
+def test_ingested_batches_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "MERGED_BATCHES", 2)
+    lines = [(at, "a.csv", text) for at, text in enumerate(["bad", *sample_lines(2, 2)])]
+    table = local_table(spark, lines, "line_id bigint, file_name string, line_text string")
+    table.write.option("maxRecordsPerFile", 1).parquet(table_path(str(tmp_path), "sample_lines"))
+    stream, folder = stream_table(spark, str(tmp_path), "sample_lines", 1), f"{tmp_path}/job"
+    counts = ingest.ingest_samples(stream, folder).final_result()
+    assert rows_of(counts) == [("a.csv", "accepted", 4), ("a.csv", "malformed", 1)]
+    read = {Path(file).parts[-3][:11] for file in counts.inputFiles()}
+    assert read == {"v0000000004", "v0000000005"}
+
+
 def test_an_upsert_table_is_rewritten_as_batches_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "MAX_PENDING_BATCHES", 1)
     table = upserts.UpsertTable(spark, str(tmp_path), ["key"], "key int, value int")
