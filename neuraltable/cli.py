@@ -1,4 +1,4 @@
-"""Run a job from the command line and print the start of each table that it delivers."""
+"""Run a job from the command line, print the start of its tables, and say where they lie."""
 
 import argparse
 import logging
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from neuraltable.errors import MissingInputError
 from neuraltable.jobs.bundles import merge_bundles
 from neuraltable.jobs.compare import compare_models
-from neuraltable.jobs.diagnose import diagnose_runs
+from neuraltable.jobs.diagnose import diagnose_runs, verdicts
 from neuraltable.jobs.explore import explore
-from neuraltable.jobs.predict import SCALINGS, predict_batches, predict_dataset
+from neuraltable.jobs.predict import SCALINGS, predict_dataset, predict_with_runs
+from neuraltable.jobs.predict_batches import backfill_predictions, predict_batches
 from neuraltable.jobs.split import split_dataset
 from neuraltable.jobs.train import read_training_splits, train_model, train_resumably
 from neuraltable.jobs.workflow import split_train_predict
@@ -24,10 +25,11 @@ from neuraltable.operators.tuning import ranking
 from neuraltable.session import build_session
 from neuraltable.settings import DEFAULT_MODEL, MOMENTUM, Settings
 from neuraltable.sources.model_store import ModelStore
-from neuraltable.sources.tables import read_table, table_path, write_tables
-from neuraltable.sources.versions import Versions
+from neuraltable.sources.reports import publish_report
+from neuraltable.sources.scratch import new_folder
+from neuraltable.sources.tables import read_table
 
-SHOWN_ROWS = 40
+SHOWN_ROWS = 100
 
 # A table with more columns than this is printed one column per line.
 _WIDEST_GRID = 36
@@ -44,42 +46,42 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         spark = build_session(args.master)
         spark.sparkContext.setLogLevel(args.spark_log_level)
     try:
+        args.output = args.output or new_folder(spark, "output")
         tables = args.job(spark, args)
     except (MissingInputError, ValueError) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
-    if args.save:
-        tables = _saved(tables, args.save)
     rows = max(SHOWN_ROWS, getattr(args, "preview", None) or 0)
     for title, table in tables.items():
         print(title)
         table.show(rows, truncate=100, vertical=len(table.columns) > _WIDEST_GRID)
+    print(f"The whole output is in {args.output}")
     return 0
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     """Preview a sample file and relate its features to the diagnosis."""
-    found = explore(spark, args.data)
-    return _tables(found, "preview", "classes", "correlations", "family_means", "summary")
+    return explore(spark, args.data, args.output).tables
 
 
 def _split(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     """Write stratified training and validation files."""
     split = split_dataset(spark, args.data, args.output, args.train_size, args.val_size, args.seed)
-    return _tables(split, "summary", "classes")
+    return {"summary": split.summary, "classes": split.classes}
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     """Train a model on a folder with both splits, and save it."""
     store, settings = ModelStore(spark, args.store), _settings(args)
     train, val = read_training_splits(spark, args.splits)
-    probe = EpochProbe(train, "row_id", settings.epochs) if args.probe else None
+    probe = EpochProbe(train, "row_id", settings.epochs, keep_weights=True) if args.probe else None
     if args.state:
         run = train_resumably(store, args.state, train, val, settings, args.model, watcher=probe)
     else:
         run = train_model(store, args.splits, settings, args.model, watcher=probe)
-    tables = {"activations": probe.table()} if probe else {}
-    return {**tables, "saved": ranking(spark, [run]).drop("place")}
+    tables = {"activations": probe.table(), "lit_edges": probe.lit_edges()} if probe else {}
+    tables["saved"] = ranking(spark, [run]).drop("place")
+    return publish_report(tables, args.output).tables
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> _Tables:
@@ -89,33 +91,44 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     history = store.table("run_history", names)
     best = peak_metrics(history).select("run_id", "best_val_acc")
     model = model_summary(store.table("runs", names), history).join(best, "run_id", "left")
-    return {"model": model, **_tables(found, "counts", "preview", "metrics", "confusion")}
+    return {"model": model} | {name: found[name] for name in found.tables if name != "report"}
+
+
+def _predict_runs(spark: SparkSession, args: argparse.Namespace) -> _Tables:
+    """Score a samples table with several saved runs."""
+    store, samples = ModelStore(spark, args.store), read_table(spark, args.tables, "samples")
+    return predict_with_runs(store, args.runs or None, samples, args.output).tables
 
 
 def _predict_batches(spark: SparkSession, args: argparse.Namespace) -> _Tables:
-    """Score the batches of a samples table that the output doesn't hold yet."""
+    """Score the batches of a samples table that are new or have grown."""
     store, samples = ModelStore(spark, args.store), read_table(spark, args.tables, "samples")
-    return _tables(predict_batches(store, args.model, samples, args.output), "batches")
+    return {"batches": predict_batches(store, args.model, samples, args.output)["batches"]}
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> _Tables:
+    """Score each batch of a samples table with the bundle that was current when it arrived."""
+    files, samples = (read_table(spark, args.tables, name) for name in ("model_files", "samples"))
+    return backfill_predictions(args.model, files, samples, args.output).tables
 
 
 def _diagnose(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     """Report how saved runs trained, with advice."""
-    found = diagnose_runs(ModelStore(spark, args.store), args.runs or None)
-    main_tables = ["report", "curves"] if args.runs or args.save else ["verdicts"]
-    return _tables(found, *main_tables, "recommendations", "problems")
+    found = diagnose_runs(ModelStore(spark, args.store), args.output, args.runs or None)
+    return found.tables if args.runs else {**found.tables, "report": verdicts(found["report"])}
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     """Compare two saved runs."""
-    found = compare_models(ModelStore(spark, args.store), (args.run_1, args.run_2))
-    curves = found.curves.orderBy("epoch")
-    return {**_tables(found, "summaries", "results", "problems"), "curves": curves}
+    found = compare_models(ModelStore(spark, args.store), (args.run_1, args.run_2), args.output)
+    return {**found.tables, "curves": found["curves"].orderBy("epoch")}
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     """Merge a model_files table into a store."""
     files = read_table(spark, args.tables, "model_files")
-    return _tables(merge_bundles(files, ModelStore(spark, args.store)), "runs", "rejected")
+    merged = merge_bundles(files, ModelStore(spark, args.store))
+    return publish_report(merged.tables, args.output).tables
 
 
 def _workflow(spark: SparkSession, args: argparse.Namespace) -> _Tables:
@@ -123,25 +136,13 @@ def _workflow(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     options = {"name": args.model, "train_size": args.train_size, "seed": args.seed}
     found = split_train_predict(spark, args.data, args.output, _settings(args), **options)
     return {
-        **_tables(found.split, "summary"),
-        **_tables(found.prediction, "metrics", "confusion"),
-        **_tables(found.diagnosis, "report"),
+        "summary": found.split.summary,
+        "metrics": found.prediction["metrics"],
+        "confusion": found.prediction["confusion"],
+        "report": found.diagnosis["report"],
     }
 
 
-def _tables(result: object, *names: str) -> _Tables:
-    return {name: getattr(result, name) for name in names}
-
-
-def _saved(tables: _Tables, folder: str) -> _Tables:
-    """Publish the whole tables as Parquet, and give them as read from there."""
-    spark = next(iter(tables.values())).sparkSession
-    with Versions(spark, folder).publish() as version:
-        write_tables(tables, version)
-    print(f"Saved in {version}")
-    return {name: spark.read.parquet(table_path(version, name)) for name in tables}
-
-
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(args.layers, args.learning_rate, args.epochs, args.optimizer, args.patience)
 
@@ -166,7 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, job: Callable, *paths: str, shared=()) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=shared)
         own.set_defaults(job=job)
-        own.add_argument("--save", metavar="FOLDER", help="also keep the whole tables, as Parquet")
+        if "output" not in paths:
+            own.add_argument("--output", help="folder for the results; by default a new one")
         for path in paths:
             own.add_argument(path)
         return own
@@ -176,11 +178,13 @@ def _parser() -> argparse.ArgumentParser:
     split.add_argument("--val-size", type=float, help="share for validation; by default the rest")
     train = command("train", _train, "splits", "store", shared=[model, training])
     train.add_argument("--state", help="folder in which to save progress, and to resume from")
-    train.add_argument("--probe", action="store_true", help="note a row's activations per epoch")
+    train.add_argument("--probe", action="store_true", help="follow one random row per epoch")
     predict = command("predict", _predict, "store", "data", shared=[model])
-    predict.add_argument("--output", help="folder for the CSV report")
     predict.add_argument("--preview", type=int, help="predictions to print; by default 10")
-    predict.add_argument("--scaling", choices=SCALINGS, default=SCALINGS[0])
+    predict.add_argument("--scaling", choices=SCALINGS, help="by default saved, if there is any")
+    several = command("predict-runs", _predict_runs, "store", "tables", "output")
+    several.add_argument("runs", nargs="*", help="by default all")
+    command("backfill", _backfill, "tables", "output", shared=[model])
     command("predict-batches", _predict_batches, "store", "tables", "output", shared=[model])
     command("diagnose", _diagnose, "store").add_argument("runs", nargs="*", help="by default all")
     command("compare", _compare, "store", "run_1", "run_2")

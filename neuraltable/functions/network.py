@@ -28,19 +28,15 @@ def class_probabilities(model: Model, features: Column | str = "features") -> Co
 
 
 def probabilities_scaled_by(
-    network: Network, mean: Column | str, std: Column | str, features: Column | str = "features"
+    network: Network, mean: str, std: str, features: str = "features"
 ) -> Column:
-    """The class probabilities when every row brings the statistics that standardize it."""
-    model = Model.unscaled(network)
-    width = shared_width([model])
-
-    @F.arrow_udf("array<double>")
-    def probabilities(means: pa.Array, stds: pa.Array, vectors: pa.Array) -> pa.Array:
-        rows = to_matrix(vectors, width)
-        scores = (rows - to_matrix(means, width)) / to_matrix(stds, width)
-        return to_lists(model.probabilities(scores), _unscorable(rows))
+    """The class probabilities when every row brings the statistics that standardize it.
 
-    return probabilities(mean, std, features)
+    Rows are standardized first, so that the statistics don't cross into Python with each of them.
+    """
+    places = range(network.sizes[0])
+    scores = ", ".join(f"({features}[{at}] - {mean}[{at}]) / {std}[{at}]" for at in places)
+    return class_probabilities(Model.unscaled(network), F.expr(f"array({scores})"))
 
 
 def probabilities_of_each(models: Sequence[Model], features: Column | str = "features") -> Column:

@@ -1,7 +1,5 @@
 """Jobs on newly saved model bundles: unpack them, or merge them into a model store."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,101 +7,101 @@ from neuraltable.operators.bundles import (
     bundle_history,
     bundle_weights,
     newest_bundles,
-    rejected_bundles,
-    valid_bundles,
+    newest_or_rejected,
 )
 from neuraltable.operators.skew import hot_keys, salted_join
 from neuraltable.sources.model_store import ModelStore
-from neuraltable.sources.scratch import staged
-from neuraltable.sources.tables import table_path
+from neuraltable.sources.reports import Report, publish_report
+from neuraltable.sources.scratch import cached, staging
 
 _SETTINGS = ["architecture", "learning_rate", "epochs", "optimizer", "saved_at", "save_id"]
 
 
-@dataclass(frozen=True)
-class Loaded:
-    """What could be read from the bundles, and what could not."""
-
-    rows: DataFrame
-    problems: DataFrame
-
-
-@dataclass(frozen=True)
-class Merge:
-    """What the store holds for each run after a merge, and the bundles that were turned away."""
-
-    runs: DataFrame
-    rejected: DataFrame
-
-
-def load_models(files: DataFrame) -> Loaded:
-    """The weights of every run's newest valid bundle. Unusable bundles are listed with a reason."""
-    newest = newest_bundles(valid_bundles(files), ["save_id", "layers"])
-    return Loaded(bundle_weights(newest, ["run_id", "save_id"]), rejected_bundles(files))
+def load_models(files: DataFrame, output_folder: str) -> Report:
+    """Write the ``weights`` of every run's newest valid bundle, and list the ``rejected`` ones."""
+    with cached(newest_or_rejected(files, ["layers"])) as checked:
+        weights = bundle_weights(checked.where("reason IS NULL"), ["run_id", "save_id"])
+        return publish_report({"weights": weights, "rejected": _rejected(checked)}, output_folder)
 
 
-def load_histories(files: DataFrame) -> Loaded:
-    """The history in every run's newest bundle. Runs whose newest bundle has none are listed."""
-    newest = newest_bundles(files, ["save_id", "training_history"])
-    without = newest.where(F.get("training_history", 0).isNull()).drop("training_history")
-    return Loaded(bundle_history(newest, ["run_id", "save_id"]), without)
+def load_histories(files: DataFrame, output_folder: str) -> Report:
+    """Write the ``history`` in every run's newest bundle, and list the runs ``without_history``."""
+    with cached(newest_bundles(files, ["save_id", "training_history"])) as newest:
+        without = newest.where(F.get("training_history", 0).isNull()).drop("training_history")
+        history = bundle_history(newest, ["run_id", "save_id"])
+        return publish_report({"history": history, "without_history": without}, output_folder)
 
 
-def merge_bundles(files: DataFrame, source: ModelStore, target: ModelStore | None = None) -> Merge:
+def merge_bundles(files: DataFrame, source: ModelStore, target: ModelStore | None = None) -> Report:
     """Upsert valid bundles into a store, or into a copy of it at ``target``.
 
-    A bundle replaces its run's settings, history and weights unless the run was saved later. It
-    brings no scaler, so the run's old one goes. The merged tables are published as one version:
-    a stop leaves the store as it was, and merging the same bundles again changes nothing.
+    Gives what the store then holds for all ``runs``, and the ``rejected`` bundles. A bundle
+    replaces its run's settings, history and weights unless the run was saved later. It brings no
+    scaler, so the run's old one goes. Only a copy rewrites the runs that stay. All is published as
+    one version: a stop leaves the store as it was, and merging again changes nothing.
     """
-    target = target or source
-    runs, history = source.table("runs"), source.table("run_history")
-    winners = staged(_winning_bundles(files, runs), "winning-bundles")
-    replaced = winners.select("run_id", "outcome")
-    kept_history = salted_join(
-        history.dropDuplicates(["run_id", "epoch"]),
-        replaced,
-        on=["run_id"],
-        hot=hot_keys(history, "run_id"),
-        spread_by="epoch",
-        how="left",
+    with staging(source.spark, "merge") as stage:
+        checked = stage(newest_or_rejected(files, [*_SETTINGS, "layers", "training_history"]))
+        winners = _winners(checked, source.table("runs"))
+        outcomes = winners.select("run_id", "outcome")
+        tables = _unpacked(winners if target else winners.where("NOT is_stored"))
+        if target:
+            for name, kept in _kept(source, outcomes).items():
+                added = tables.get(name, kept.limit(0))
+                tables[name] = kept.unionByName(added, allowMissingColumns=True)
+        tables |= {"outcomes": outcomes, "rejected": _rejected(checked)}
+        saved = (target or source).save_tables(tables, replace_all=target is not None)
+    runs = _stored_runs(target or source, saved["outcomes"])
+    return Report(saved.path, {"runs": runs, "rejected": saved["rejected"]})
+
+
+def _rejected(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NOT NULL").select("save_id", "run_id", "reason")
+
+
+def _winners(checked: DataFrame, runs: DataFrame) -> DataFrame:
+    """The valid bundles with their ``outcome``, unless the store holds a later save of the run."""
+    save, stored_save = F.struct("saved_at", "save_id"), F.col("stored")
+    stored = runs.select("run_id", "sweep", save.alias("stored"))
+    outcome = F.when(stored_save.isNull(), "inserted").when(save >= stored_save, "replaced")
+    return (
+        checked.where("reason IS NULL")
+        .join(stored, "run_id", "left")
+        .withColumns({"outcome": outcome, "is_stored": save.eqNullSafe(F.col("stored"))})
+        .dropna(subset=["outcome"])
     )
-    new_history = bundle_history(winners, ["run_id", "saved_at"])
-    tables = {
-        "runs": runs.join(replaced, "run_id", "anti").unionByName(
-            winners.select("run_id", "sweep", *_SETTINGS), allowMissingColumns=True
-        ),
-        "run_history": kept_history.where(F.col("outcome").isNull())
-        .drop("outcome")
-        .unionByName(new_history.withColumnRenamed("saved_at", "logged_at")),
-        "weights": source.table("weights")
-        .join(replaced, "run_id", "anti")
-        .unionByName(bundle_weights(winners, ["run_id"])),
-        "scalers": source.table("scalers").join(replaced, "run_id", "anti"),
-        "rejected": rejected_bundles(files),
+
+
+def _unpacked(winners: DataFrame) -> dict[str, DataFrame]:
+    history = bundle_history(winners, ["run_id", "saved_at"])
+    return {
+        "runs": winners.select("run_id", "sweep", *_SETTINGS),
+        "run_history": history.withColumnRenamed("saved_at", "logged_at"),
+        "weights": bundle_weights(winners, ["run_id"]),
     }
-    folder = target.save_tables(tables, replace_all=True)
-    rejected = target.spark.read.schema(tables["rejected"].schema)
-    return Merge(_stored_runs(target, replaced), rejected.parquet(table_path(folder, "rejected")))
 
 
-def _winning_bundles(files: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each run's newest valid bundle, unless the store holds a later save of that run."""
-    newest = newest_bundles(valid_bundles(files), [*_SETTINGS, "layers", "training_history"])
-    stored = runs.select("run_id", "sweep", F.struct("saved_at", "save_id").alias("stored"))
-    is_new = F.col("stored").isNull()
-    return (
-        newest.join(stored, "run_id", "left")
-        .where(is_new | (F.struct("saved_at", "save_id") >= F.col("stored")))
-        .withColumn("outcome", F.when(is_new, "inserted").otherwise("replaced"))
-        .drop("stored")
-    )
+def _kept(store: ModelStore, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """The store's tables without the runs that a bundle replaces, and without repeated epochs."""
+    history = store.table("run_history")
+    distinct, hot = history.dropDuplicates(["run_id", "epoch"]), hot_keys(history, "run_id")
+    marked = salted_join(distinct, outcomes, ["run_id"], hot, spread_by="epoch", how="left")
+    return {
+        "run_history": marked.where("outcome IS NULL").drop("outcome"),
+        **{
+            name: store.table(name).join(outcomes, "run_id", "anti")
+            for name in ("runs", "weights", "scalers")
+        },
+    }
 
 
 def _stored_runs(store: ModelStore, outcomes: DataFrame) -> DataFrame:
     report = store.table("runs").join(outcomes, "run_id", "left")
-    for table, column in (("run_history", "history_rows"), ("weights", "weight_rows")):
-        counts = store.table(table).groupBy("run_id").agg(F.count("*").alias(column))
+    for table, column, count in (
+        ("run_history", "history_rows", F.count_distinct("epoch")),
+        ("weights", "weight_rows", F.count("*")),
+    ):
+        counts = store.table(table).groupBy("run_id").agg(count.alias(column))
         report = report.join(counts, "run_id", "left").fillna(0, [column])
     return report.select(
         "run_id",

@@ -1,49 +1,36 @@
 """The comparison job: which of two saved runs did better, and how did each get there?"""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from neuraltable.operators.comparison import compare_curves, compare_finals, requested_runs
 from neuraltable.operators.run_catalog import model_summary, unusable_runs
 from neuraltable.schema import TABLES
 from neuraltable.sources.model_store import ModelStore
+from neuraltable.sources.reports import Report, publish_report
+from neuraltable.sources.scratch import cached
 from neuraltable.sources.tables import local_table
 
 
-@dataclass(frozen=True)
-class Comparison:
-    """The comparison of some pairs of runs. Each table is planned when it is asked for."""
-
-    pairs: DataFrame
-    runs: DataFrame
-    history: DataFrame
-
-    @property
-    def results(self) -> DataFrame:
-        """Per pair, the differences in final validation results and their winners."""
-        return compare_finals(self.pairs, self.runs, self.history)
-
-    @property
-    def summaries(self) -> DataFrame:
-        """The settings and final metrics of every compared run."""
-        compared = self.runs.join(requested_runs(self.pairs).distinct(), "run_id", "semi")
-        return model_summary(compared, self.history)
-
-    @property
-    def curves(self) -> DataFrame:
-        """Per pair, both runs' four curves aligned by epoch."""
-        return compare_curves(self.pairs, self.history)
-
-    @property
-    def problems(self) -> DataFrame:
-        """The requested runs that aren't saved or have no history."""
-        return unusable_runs(requested_runs(self.pairs), self.runs, self.history)
-
+def compare_models(
+    store: ModelStore, pairs: DataFrame | tuple[str, str], output_folder: str
+) -> Report:
+    """Compare two named runs, or every row of a table of ``pair_id``, ``run_1`` and ``run_2``.
 
-def compare_models(store: ModelStore, pairs: DataFrame | tuple[str, str]) -> Comparison:
-    """Compare two named runs, or every row of a table of ``pair_id``, ``run_1`` and ``run_2``."""
+    Writes the ``summaries`` of the compared runs' settings and final metrics, each pair's
+    ``results`` with differences and winners, the ``problems`` of runs that aren't saved or have no
+    history, and each pair's four ``curves`` aligned by epoch.
+    """
     names = None
     if not isinstance(pairs, DataFrame):
         names, pairs = pairs, local_table(store.spark, [(1, *pairs)], TABLES["run_pairs"])
-    return Comparison(pairs, store.table("runs", names), store.table("run_history", names))
+    runs, history = store.table("runs", names), store.table("run_history", names)
+    requested = requested_runs(pairs).distinct()
+    with cached(model_summary(runs.join(requested, "run_id", "semi"), history)) as summaries:
+        finals = summaries.dropna(subset=["final_epoch"])
+        tables = {
+            "summaries": summaries,
+            "results": compare_finals(pairs, finals),
+            "problems": unusable_runs(requested, runs, finals),
+            "curves": compare_curves(pairs, history),
+        }
+        return publish_report(tables, output_folder)

@@ -1,8 +1,6 @@
 """The diagnosis job: how did saved runs train, and what should be tried next?"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -10,61 +8,47 @@ from neuraltable.operators.diagnostics import recommendations, training_report
 from neuraltable.operators.history import learning_curves
 from neuraltable.operators.run_catalog import unusable_runs
 from neuraltable.sources.model_store import ModelStore
+from neuraltable.sources.reports import Report, publish_report
+from neuraltable.sources.scratch import cached
 from neuraltable.sources.tables import local_table
 
 
-@dataclass(frozen=True)
-class Diagnosis:
-    """The diagnosis of the ``wanted`` runs. Each table is planned when it is asked for."""
+def diagnose_runs(
+    store: ModelStore, output_folder: str, names: str | Sequence[str] | None = None
+) -> Report:
+    """Diagnose one, several or all runs. One that is missing or has no history fails no other.
 
-    wanted: DataFrame
-    runs: DataFrame
-    history: DataFrame
-
-    @cached_property
-    def report(self) -> DataFrame:
-        """Per run: settings, final, peak, convergence, overfitting, dynamics and consistency."""
-        return training_report(self.history, self.runs)
-
-    @property
-    def verdicts(self) -> DataFrame:
-        """The report's main points."""
-        return self.report.selectExpr(
-            "run_id",
-            "architecture",
-            "learning_rate",
-            "n_epochs",
-            "final_val_acc",
-            "final_val_loss",
-            "best_val_acc",
-            "best_val_acc_epoch AS best_epoch",
-            "loss_plateau_epochs AS plateau_epochs",
-            "overfitting_grade",
-            "progress_grade",
-        )
-
-    @property
-    def recommendations(self) -> DataFrame:
-        """Each run's advice, in order."""
-        return recommendations(self.report)
-
-    @property
-    def curves(self) -> DataFrame:
-        """Each run's loss and accuracy series."""
-        return learning_curves(self.history)
-
-    @property
-    def problems(self) -> DataFrame:
-        """The runs that aren't saved or have no history."""
-        return unusable_runs(self.wanted, self.runs, self.history)
-
-
-def diagnose_runs(store: ModelStore, names: str | Sequence[str] | None = None) -> Diagnosis:
-    """Diagnose one, several or all runs. One that is missing or has no history fails no other."""
+    Writes the ``report`` of each run's settings and metrics, its ``recommendations`` in order, and
+    the ``problems`` of the runs that couldn't be diagnosed. Named runs also get their ``curves``.
+    """
     names = [names] if isinstance(names, str) else names
     runs, history = store.table("runs", names), store.table("run_history", names)
     if names is None:
-        wanted = runs.select("run_id").union(history.select("run_id"))
+        wanted, curves = runs.select("run_id").union(history.select("run_id")), {}
     else:
         wanted = local_table(store.spark, [(name,) for name in names], "run_id string")
-    return Diagnosis(wanted, runs, history)
+        curves = {"curves": learning_curves(history)}
+    with cached(training_report(history, runs)) as report:
+        tables = {
+            "report": report,
+            "recommendations": recommendations(report),
+            "problems": unusable_runs(wanted, runs, report),
+        }
+        return publish_report(tables | curves, output_folder)
+
+
+def verdicts(report: DataFrame) -> DataFrame:
+    """The main points of a diagnosis report."""
+    return report.selectExpr(
+        "run_id",
+        "architecture",
+        "learning_rate",
+        "n_epochs",
+        "final_val_acc",
+        "final_val_loss",
+        "best_val_acc",
+        "best_val_acc_epoch AS best_epoch",
+        "loss_plateau_epochs AS plateau_epochs",
+        "overfitting_grade",
+        "progress_grade",
+    )

@@ -1,54 +1,38 @@
 """The exploration job: a first look at a sample file."""
 
-from dataclasses import dataclass
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from neuraltable.operators.counts import class_distribution, dataset_summary
-from neuraltable.operators.prepare import coerce_numeric, encode_labels, head, typed_samples
+from neuraltable.operators.prepare import (
+    coerce_numeric,
+    encode_labels,
+    expand_features,
+    head,
+    with_integer_id,
+)
 from neuraltable.operators.profiling import family_means, feature_profile, label_correlation
-from neuraltable.sources.sample_files import read_raw_samples
+from neuraltable.sources.reports import Report, publish_report
+from neuraltable.sources.sample_files import read_sample_rows
+from neuraltable.sources.scratch import cached
 from neuraltable.sources.tables import local_copy
 
 
-@dataclass(frozen=True)
-class Exploration:
-    """The tables behind the exploration charts. Each is planned when it is asked for."""
-
-    raw: DataFrame
-
-    @property
-    def preview(self) -> DataFrame:
-        """The first five rows."""
-        return typed_samples(head(self.raw, "line_id"))
-
-    @property
-    def classes(self) -> DataFrame:
-        """Rows per class, largest first."""
-        return class_distribution(encode_labels(self.raw)).orderBy("place")
-
-    @cached_property
-    def profile(self) -> DataFrame:
-        """Each feature's correlation and class means, computed once for the next two tables."""
-        return local_copy(feature_profile(coerce_numeric(encode_labels(self.raw))))
-
-    @property
-    def correlations(self) -> DataFrame:
-        """The features by ascending correlation with the diagnosis."""
-        return label_correlation(self.profile).orderBy("place")
-
-    @property
-    def family_means(self) -> DataFrame:
-        """Both classes' mean z-scores by base measurement and family."""
-        return family_means(self.profile.orderBy("pos"))
-
-    @property
-    def summary(self) -> DataFrame:
-        """Rows per class, and the number of base measurements present."""
-        return dataset_summary(coerce_numeric(encode_labels(self.raw)))
-
-
-def explore(spark: SparkSession, data_path: str) -> Exploration:
-    """Read a headerless sample file under its 32 column names, ready to be looked at."""
-    return Exploration(read_raw_samples(spark, data_path))
+def explore(spark: SparkSession, data_path: str, output_folder: str) -> Report:
+    """Parse a headerless sample file once, and write the tables behind the exploration charts.
+
+    They are the ``preview`` of five rows, the ``classes`` by size, each feature's ``profile``, the
+    ``correlations`` with the diagnosis in ascending order, both classes' ``family_means``, and a
+    ``summary``. Lines with too many fields are skipped.
+    """
+    rows = coerce_numeric(encode_labels(with_integer_id(read_sample_rows(spark, data_path))))
+    with cached(rows.drop("file_name", "n_fields")) as rows:
+        profile = local_copy(feature_profile(rows))
+        tables = {
+            "preview": expand_features(head(rows, "line_id").drop("label")),
+            "classes": class_distribution(rows).orderBy("place"),
+            "profile": profile.coalesce(1),
+            "correlations": label_correlation(profile).orderBy("place"),
+            "family_means": family_means(profile.coalesce(1).orderBy("pos")),
+            "summary": dataset_summary(rows),
+        }
+        return publish_report(tables, output_folder)

@@ -1,22 +1,26 @@
-"""Prediction jobs: from a saved model and new samples to written reports and their metrics."""
+"""Prediction jobs: from saved models and new samples to written reports and their metrics."""
 
-import math
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neuraltable.functions.labels import class_index
-from neuraltable.model import Network
+from neuraltable.errors import MissingInputError
+from neuraltable.functions.columns import constant
+from neuraltable.model import Model, model_waves
 from neuraltable.operators.evaluation import (
     accuracy,
+    confusion_cells,
     confusion_counts,
     evaluate,
     mean_binary_loss,
     prediction_counts,
 )
 from neuraltable.operators.prepare import (
+    check_preview_size,
     coerce_numeric,
     encode_labels,
     head,
@@ -24,175 +28,153 @@ from neuraltable.operators.prepare import (
     scorable_rows,
     with_integer_id,
 )
-from neuraltable.operators.scaling import group_scalers
+from neuraltable.operators.scaling import fit_scaler
 from neuraltable.operators.scoring import (
     REPORT_COLUMNS,
+    REPORT_SCHEMA,
     prediction_report,
+    report_as_scored,
     score,
-    score_group_scaled,
     score_self_scaled,
-    with_prediction,
+    score_with_each,
 )
-from neuraltable.schema import FEATURES, MALIGNANT
+from neuraltable.schema import FEATURES
+from neuraltable.sources.csv_files import read_records, write_csv
 from neuraltable.sources.model_store import ModelStore
-from neuraltable.sources.sample_files import read_raw_samples, write_csv
-from neuraltable.sources.scratch import cached, staged
-from neuraltable.sources.tables import table_path
+from neuraltable.sources.reports import Report
+from neuraltable.sources.sample_files import read_sample_rows
+from neuraltable.sources.scratch import cached
+from neuraltable.sources.tables import local_table, side_by_side, table_path, write_tables
 from neuraltable.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 # Where the statistics for standardizing come from: the model, or the data that is being scored.
-SCALINGS = ("saved", "own")
+SAVED, OWN = SCALINGS = ("saved", "own")
 
 PREVIEW_ROWS = 10
+CSV_REPORT = "predictions.csv"
 
-# At most about this many rows have to be scored again after a stop.
-ROWS_PER_COMMIT = 5_000_000_000
-
-_BATCH_REPORT = (
-    "batch_id bigint, row_id bigint, ID bigint, Actual string, Predicted string, "
-    "Benign_Prob double, Malignant_Prob double, Result string"
-)
-_BATCH_SUMMARY = (
-    "batch_id bigint, n_scored bigint, n_predicted_malignant bigint, accuracy double, loss double"
-)
-
-
-@dataclass(frozen=True)
-class Prediction:
-    """A report line for every input line, and what they add up to."""
-
-    report: DataFrame
-    preview: DataFrame
-
-    @property
-    def counts(self) -> DataFrame:
-        """Lines per predicted class, and those that could not be scored."""
-        return prediction_counts(_as_scored(self.report))
-
-    @property
-    def metrics(self) -> DataFrame:
-        """Accuracy and cross-entropy over the scored lines."""
-        return evaluate(_as_scored(self.report.dropna(subset=["Predicted"])))
-
-    @property
-    def confusion(self) -> DataFrame:
-        """The four cells of actual against predicted class."""
-        return confusion_counts(_as_scored(self.report))
+_RUN_REPORT = f"run_id string, scaling string, save_id bigint, row_id bigint, {REPORT_SCHEMA}"
 
 
 @dataclass(frozen=True)
-class BatchPredictions:
-    """The stored report lines of all finished batches, and one summary row per batch."""
+class Prediction(Report):
+    """The tables of one model's predictions, and the ``scaling`` that they were made with."""
 
-    report: DataFrame
-    batches: DataFrame
+    scaling: str
 
 
 def predict_dataset(
     store: ModelStore,
     name: str,
     data_path: str,
-    output_folder: str | None = None,
+    output_folder: str,
     preview_size: int | None = None,
-    scaling: str = "saved",
+    scaling: str | None = None,
 ) -> Prediction:
-    """Score every line of a sample file and, given a folder, write the report there as CSV.
+    """Score a sample file, and write the report as ``predictions.csv`` next to five tables.
+
+    These are the ``report`` with line ids, its ``preview``, the ``counts`` per predicted class, the
+    ``metrics`` and the ``confusion`` cells. Unless ``scaling`` says otherwise, the saved scaler is
+    used if there is one, and else the data's own statistics.
 
-    A line that can't be scored stays in the report without a prediction. It is left out of the
-    metrics and of the statistics of ``own`` scaling.
+    Lines with too many fields are skipped. Any other line that can't be scored stays in the report
+    without a prediction, and enters neither the metrics nor the statistics.
     """
-    if scaling not in SCALINGS:
+    if scaling not in (None, *SCALINGS):
         raise ValueError(f"Unknown scaling {scaling!r}; choose from {SCALINGS}")
-    rows = coerce_numeric(encode_labels(with_integer_id(read_raw_samples(store.spark, data_path))))
-    if scaling == "own":
-        network, features = _network_and_features(store, name)
-        parsed = keep_features(rows, features).drop("file_name", "n_fields")
-        with cached(parsed):
-            report = _stored_report(score_self_scaled(parsed, network, features))
-    else:
-        model = store.model(name)
-        report = _stored_report(score(keep_features(rows, model.scaler.features), model))
-    preview = head(report, "line_id", preview_size, PREVIEW_ROWS)
-    if output_folder:
-        write_predictions(report.orderBy("line_id"), output_folder)
-    return Prediction(report, preview)
+    spark = store.spark
+    network, scaler = store.network_and_scaler(name, needs_scaler=scaling == SAVED)
+    if scaler is None and scaling is None:
+        log.info("%s has no saved scaler, so the data is scaled by its own statistics", name)
+    scaling, features = (scaling or SAVED, scaler.features) if scaler else (OWN, FEATURES)
+    rows = coerce_numeric(encode_labels(with_integer_id(read_sample_rows(spark, data_path))))
+    rows = keep_features(rows, features).drop("file_name", "n_fields")
+    with Versions(spark, output_folder).publish() as version:
+        with cached(rows):
+            check_preview_size(rows, preview_size)
+            if scaling == OWN:
+                scored = score_self_scaled(rows, network, features)
+            else:
+                scored = score(rows, Model(network, scaler))
+            tables = write_tables({"report": prediction_report(scored, "line_id")}, version)
+        lines = tables["report"].orderBy("line_id").select(*REPORT_COLUMNS)
+        writers = [
+            lambda: write_tables(_summaries(tables["report"], preview_size), version),
+            lambda: write_csv(lines, f"{version}/{CSV_REPORT}"),
+        ]
+        tables |= side_by_side(spark, lambda write: write(), writers)[0]
+    log.info("Wrote %s, %s to %s", CSV_REPORT, ", ".join(tables), version)
+    return Prediction(version, tables, scaling)
+
+
+def predict_with_runs(
+    store: ModelStore, names: Sequence[str] | None, samples: DataFrame, output_folder: str
+) -> Report:
+    """Score the scorable samples with each named run, or with all, and write three tables.
+
+    ``predictions`` has a report line per run and row, ``quality`` each run's loss, accuracy and
+    confusion cells, and ``problems`` the stored or named runs that have no weights. A run without
+    a saved scaler takes the samples' own statistics; the column ``scaling`` tells which it was.
+    """
+    spark, rows, scalings = store.spark, scorable_rows(samples), {}
+    own_scaler = cache(lambda: fit_scaler(rows))
+
+    def models() -> Iterator[tuple[str, Model]]:
+        for name, network, scaler in store.each_network(names):
+            scalings[name] = SAVED if scaler else OWN
+            yield name, Model(network, scaler or own_scaler())
+
+    with Versions(spark, output_folder).publish() as version:
+        path = table_path(version, "predictions")
+        for wave in model_waves(models()):
+            saves = dict(store.table("runs", list(wave)).select("run_id", "save_id").collect())
+            origins = {run: {"scaling": scalings[run], "save_id": saves.get(run)} for run in wave}
+            origin = constant(origins, "map<string, struct<scaling: string, save_id: bigint>>")
+            inputs = keep_features(rows, next(iter(wave.values())).scaler.features)
+            scored = score_with_each(inputs, wave).withColumn("origin", origin[F.col("run_id")])
+            prediction_report(scored, "run_id", "origin.*", "row_id").write.parquet(path, "append")
+        if not scalings:
+            raise MissingInputError(f"{store.folder} holds the weights of none of these runs")
+        predictions = spark.read.schema(_RUN_REPORT).parquet(path)
+        measures = (mean_binary_loss().alias("loss"), accuracy(), *confusion_cells())
+        tables = {
+            "quality": report_as_scored(predictions).groupBy("run_id", "scaling").agg(*measures),
+            "problems": _without_weights(store, names or ()),
+        }
+        tables = {"predictions": predictions, **write_tables(tables, version)}
+    log.info("Wrote %s to %s", ", ".join(tables), version)
+    return Report(version, tables)
 
 
 def write_predictions(report: DataFrame, folder: str) -> str:
     """Write the six report columns as CSV, in place of any earlier report, and return the path."""
     with Versions(report.sparkSession, folder).publish() as version:
-        write_csv(report.select(*REPORT_COLUMNS), f"{version}/predictions.csv")
-    return f"{version}/predictions.csv"
+        write_csv(report.select(*REPORT_COLUMNS), f"{version}/{CSV_REPORT}")
+    return f"{version}/{CSV_REPORT}"
 
 
-def predict_batches(
-    store: ModelStore,
-    name: str,
-    samples: DataFrame,
-    output_folder: str,
-    rows_per_commit: int = ROWS_PER_COMMIT,
-) -> BatchPredictions:
-    """Score every batch that ``output_folder`` doesn't hold yet, each by its own statistics.
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """A written CSV report. An empty label stays apart from a missing one."""
+    # With a non-character standing for null, a quoted empty field is no longer taken for it.
+    options = {"escape": '"', "nullValue": "￿"}
+    line = F.from_csv("line_text", REPORT_SCHEMA, options).alias("line")
+    return read_records(spark, path, REPORT_COLUMNS).select(line).select("line.*")
 
-    A range of batches is published at a time, report lines and summaries together. A restart finds
-    the finished batches among the summaries and goes on with the rest. Lines are stored in batch
-    order, so one batch's report is a cheap filter and millions of batches need no folder each.
-    """
-    spark, (network, features) = store.spark, _network_and_features(store, name)
-    output, rows = Versions(spark, output_folder), scorable_rows(samples, features)
-    finished = output.read("batches", _BATCH_SUMMARY)
-    pending = group_scalers(rows, "batch_id").join(finished, "batch_id", "anti")
-    for in_range in _batch_ranges(pending, rows_per_commit):
-        scored = score_group_scaled(
-            rows.where(in_range), network, pending.where(in_range), "batch_id", "row_id"
-        )
-        with output.publish(full=False) as folder:
-            path = table_path(folder, "report")
-            report = prediction_report(scored, "batch_id", "row_id")
-            report.sortWithinPartitions("batch_id", "row_id").write.parquet(path)
-            written = _as_scored(spark.read.schema(_BATCH_REPORT).parquet(path))
-            _batch_summary(written).write.parquet(table_path(folder, "batches"))
-    return BatchPredictions(
-        report=output.read("report", _BATCH_REPORT).drop("version"),
-        batches=output.read("batches", _BATCH_SUMMARY).drop("version"),
-    )
-
-
-def _network_and_features(store: ModelStore, name: str) -> tuple[Network, tuple[str, ...]]:
-    """Only a network that takes some of the features needs its scaler, which says which."""
-    network = store.network(name)
-    return network, FEATURES if network.sizes[0] == len(FEATURES) else store.scaler(name).features
-
-
-def _stored_report(scored: DataFrame) -> DataFrame:
-    """The report, stored so that the file, the preview and the metrics don't each score again."""
-    return staged(prediction_report(scored, "line_id"), "report")
-
-
-def _as_scored(report: DataFrame) -> DataFrame:
-    """Report lines with the columns that the evaluation operators expect."""
-    labelled = report.withColumn("label", class_index(F.col("Actual")))
-    return with_prediction(labelled, F.array("Benign_Prob", "Malignant_Prob"))
-
-
-def _batch_summary(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("batch_id").agg(
-        F.count("*").alias("n_scored"),
-        F.count_if(F.col("predicted_label") == MALIGNANT).alias("n_predicted_malignant"),
-        accuracy(),
-        mean_binary_loss().alias("loss"),
-    )
-
-
-def _batch_ranges(pending: DataFrame, rows_per_commit: int) -> list[Column]:
-    """Disjoint conditions on ``batch_id`` that cover the pending batches and reach the scan."""
-    n_rows, first, last = pending.agg(F.sum("n"), F.min("batch_id"), F.max("batch_id")).first()
-    if not n_rows:
-        return []
-    starts, n_ranges = {first}, math.ceil(n_rows / rows_per_commit)
-    if n_ranges > 1:
-        shares = [step / n_ranges for step in range(1, n_ranges)]
-        cuts = map(int, pending.approxQuantile("batch_id", shares, 0.1 / n_ranges))
-        starts.update(cut for cut in cuts if first < cut <= last)
-    bounds = pairwise([*sorted(starts), last + 1])
-    return [F.col("batch_id").between(start, end - 1) for start, end in bounds]
+
+def _summaries(report: DataFrame, preview_size: int | None) -> dict[str, DataFrame]:
+    scored = report_as_scored(report)
+    return {
+        "preview": head(report, "line_id", default=preview_size or PREVIEW_ROWS),
+        "counts": prediction_counts(scored),
+        "metrics": evaluate(scored.dropna(subset=["Predicted"])),
+        "confusion": confusion_counts(scored).coalesce(1),
+    }
+
+
+def _without_weights(store: ModelStore, names: Sequence[str]) -> DataFrame:
+    named = local_table(store.spark, [(name,) for name in names], "run_id string")
+    known = store.table("runs").select("run_id").union(named)
+    lacking = known.subtract(store.table("weights").select("run_id").distinct())
+    return lacking.withColumn("problem", F.lit("no_weights"))

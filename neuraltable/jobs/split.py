@@ -19,9 +19,10 @@ from neuraltable.sources.scratch import cached
 
 @dataclass(frozen=True)
 class Split:
-    """The kept ``lines``, each with its ``split``, and the rows that the ``written`` files hold."""
+    """The kept ``lines`` with their ``split``, and the rows ``written`` under ``path``."""
 
     lines: DataFrame
+    path: str
     written: DataFrame
 
     @property
@@ -57,5 +58,5 @@ def split_dataset(
             split_fields(in_random_order(lines.where(F.col("split") == name), "line_id", seed))
             for name in SPLITS
         )
-        write_splits(train, val, output_folder)
-    return Split(lines, encode_labels(filter_labels(read_splits(spark, output_folder))))
+        path = write_splits(train, val, output_folder)
+    return Split(lines, path, encode_labels(read_splits(spark, path)))

@@ -10,7 +10,7 @@ from neuraltable.operators.prepare import labelled_rows
 from neuraltable.schema import CLASSES, FEATURES
 from neuraltable.settings import Settings
 from neuraltable.sources.model_store import ModelStore, utc_now
-from neuraltable.sources.scratch import staged
+from neuraltable.sources.scratch import staging
 from neuraltable.sources.tables import local_table
 
 
@@ -27,10 +27,19 @@ def train_per_batch(
     millions of models, so they go from the executors straight into the store.
     """
     start = start or Network.random(settings.sizes(len(FEATURES), len(CLASSES)), settings.seed)
-    trained = staged(fit_per_group(labelled_rows(samples), "batch_id", settings, start), "models")
+    with staging(store.spark, "batch-models") as stage:
+        trained = stage(fit_per_group(labelled_rows(samples), "batch_id", settings, start))
+        results = trained.drop("parameters", "mean", "std")
+        tables = _store_tables(trained, settings, start, sweep_name)
+        return store.save_tables({**tables, "results": results})["results"]
+
+
+def _store_tables(
+    trained: DataFrame, settings: Settings, start: Network, sweep_name: str
+) -> dict[str, DataFrame]:
     models = trained.withColumn("run_id", F.concat_ws("_", F.lit(sweep_name), "batch_id"))
     positions = local_table(
-        store.spark,
+        trained.sparkSession,
         zip(range(start.parameters.size), *start.positions().values()),
         "at int, layer int, dst int, src int",
     )
@@ -55,5 +64,4 @@ def train_per_batch(
         "mean",
         F.get("std", "pos").alias("std"),
     )
-    store.save_tables({"runs": runs, "weights": weights, "scalers": scalers})
-    return trained.drop("parameters", "mean", "std")
+    return {"runs": runs, "weights": weights, "scalers": scalers}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neuraltable.functions.labels import class_code, class_index
-from neuraltable.jobs.diagnose import Diagnosis, diagnose_runs
+from neuraltable.jobs.diagnose import diagnose_runs
 from neuraltable.jobs.predict import Prediction, predict_dataset
 from neuraltable.jobs.split import Split, split_dataset
 from neuraltable.jobs.train import train_model
@@ -16,6 +16,7 @@ from neuraltable.operators.sampling import DEFAULT_SEED
 from neuraltable.schema import CLASS_NAMES
 from neuraltable.settings import DEFAULT_MODEL, Settings
 from neuraltable.sources.model_store import ModelStore
+from neuraltable.sources.reports import Report
 from neuraltable.sources.sample_files import split_fields
 
 
@@ -25,14 +26,14 @@ class Workflow:
 
     split: Split
     prediction: Prediction
-    diagnosis: Diagnosis
+    diagnosis: Report
 
     def outcomes(self) -> DataFrame:
         """Every split line with its prediction; null if it was too incomplete to train on."""
         fields = split_fields(self.split.lines)
         lines = fields.select("line_id", "diagnosis", "split", has_id().alias("has_id"))
         predicted = class_code(class_index(F.col("Predicted"), CLASS_NAMES))
-        return lines.join(self.prediction.report, "line_id").select(
+        return lines.join(self.prediction["report"], "line_id").select(
             "line_id",
             "diagnosis",
             "split",
@@ -57,4 +58,4 @@ def split_train_predict(
     split = split_dataset(spark, data_path, splits, train_size, seed=seed)
     train_model(store, splits, settings, name, start=start)
     prediction = predict_dataset(store, name, data_path, f"{output_folder}/predictions")
-    return Workflow(split, prediction, diagnose_runs(store, name))
+    return Workflow(split, prediction, diagnose_runs(store, f"{output_folder}/diagnosis", name))

@@ -1,16 +1,18 @@
 """A classifier's parameters and the arithmetic that tasks apply to one block of rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 
 # Rows per matrix product. Few enough that a block's activations stay in the CPU cache.
 BLOCK_ROWS = 1024
 
-# Most parameters that one job ships to its tasks, over all its models: 8 MB.
+# Most parameters that one pass ships to its tasks, over all its models: 8 MB. More models than
+# fit, or than a batch of rows can hold the outputs of, take several passes.
 MAX_PARAMETERS = 1_000_000
+MAX_MODELS = 256
 
 # Z-scores are held below this, so that weighted sums of extreme outliers stay finite.
 _LARGEST_INPUT = 1e300
@@ -40,6 +42,13 @@ class Network:
         drawn = [(draw((n_out, n_in)), draw((n_out, 1))) for n_in, n_out in pairwise(sizes)]
         return cls(tuple(sizes), np.concatenate([np.hstack([b, w]) for w, b in drawn], axis=None))
 
+    @classmethod
+    def of_layers(cls, layers: Sequence[Mapping[str, Sequence]]) -> "Network":
+        """The network of a bundle: per layer, the weights ``w[dst][src]`` and biases ``b[dst]``."""
+        sizes = (len(layers[0]["w"][0]), *(len(layer["b"]) for layer in layers))
+        matrices = [np.column_stack([layer["b"], layer["w"]]) for layer in layers]
+        return cls(sizes, np.concatenate(matrices, axis=None))
+
     def layers(self) -> list[np.ndarray]:
         """One matrix per layer: a row per neuron, holding its bias and then its weights."""
         matrices, start, stack = [], 0, self.parameters.shape[:-1]
@@ -154,12 +163,33 @@ class Model:
         return result
 
 
+type NamedModels = Mapping[str, Model] | Iterable[tuple[str, Model]]
+
+
 def check_shippable(n_parameters: int) -> None:
     """Refuse to send more than ``MAX_PARAMETERS`` parameters to every task."""
     if n_parameters > MAX_PARAMETERS:
-        raise ValueError(
-            f"One job can hold {MAX_PARAMETERS:,} parameters; use fewer or smaller models"
-        )
+        raise ValueError(f"One pass can hold {MAX_PARAMETERS:,} parameters; use a smaller model")
+
+
+def in_waves(items: Iterable, n_parameters: Callable[..., int], share: float = 1) -> Iterator[list]:
+    """The items in order, as many at a time as fit in one pass, or in that share of one."""
+    wave, total = [], 0
+    for item in items:
+        total += n_parameters(item)
+        if wave and (total > share * MAX_PARAMETERS or len(wave) >= share * MAX_MODELS):
+            yield wave
+            wave, total = [], n_parameters(item)
+        wave.append(item)
+    if wave:
+        yield wave
+
+
+def model_waves(models: NamedModels, share: float = 1) -> Iterator[dict[str, Model]]:
+    """``in_waves`` for named models. Those of a wave take the same features."""
+    named = models.items() if isinstance(models, Mapping) else models
+    for _, alike in groupby(named, key=lambda pair: pair[1].scaler.features):
+        yield from map(dict, in_waves(alike, lambda pair: pair[1].network.parameters.size, share))
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from neuraltable.functions.columns import computed_once
 from neuraltable.functions.numbers import is_finite_vector
 from neuraltable.schema import CLASSES, FEATURES, METRICS
 
@@ -60,6 +61,43 @@ def newest_bundles(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return newest.select("run_id", "newest.*")
 
 
+def newest_or_rejected(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From one validation: each run's newest valid bundle, and every other with its ``reason``.
+
+    Of a rejected bundle's ``columns`` only ``save_id`` is kept.
+    """
+    is_valid = F.col("reason").isNull()
+    content = (F.when(is_valid, F.col(name)).alias(name) for name in columns if name != "save_id")
+    return (
+        computed_once(files.withColumn("reason", fault()), "reason")
+        .groupBy("run_id", "reason", F.when(~is_valid, F.col("save_id")))
+        .agg(of_newest("save_id", *content).alias("newest"))
+        .select("run_id", "reason", "newest.*")
+    )
+
+
+def current_at(events: DataFrame, time: str, versions: DataFrame) -> DataFrame:
+    """Add the ``save_id`` of the newest version saved at or before each event's time, or null.
+
+    Events and saves are merged in time order within each hour. One row per hour carries the newest
+    version across hours, so neither all saves nor all events meet in one task.
+    """
+    version = F.struct("saved_at", "save_id").alias("version")
+    saves = versions.select(F.col("saved_at").alias("time"), version)
+    asked = events.select(F.col(time).alias("time"), F.struct("*").alias("event"))
+    both = saves.unionByName(asked, allowMissingColumns=True)
+    both = both.withColumn("hour", F.struct(F.to_date("time"), F.hour("time")))
+    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy("hour").agg(F.max(F.max("version")).over(earlier_hours).alias("carried"))
+    so_far = F.max("version").over(Window.partitionBy("hour").orderBy("time"))
+    return (
+        both.join(carried, "hour")
+        .withColumn("save_id", F.coalesce(so_far, "carried")["save_id"])
+        .where("event IS NOT NULL")
+        .select("event.*", "save_id")
+    )
+
+
 def bundle_weights(bundles: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per weight and bias: ``keep``, ``layer``, ``dst``, ``src`` and ``weight``."""
     return (

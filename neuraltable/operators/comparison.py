@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from neuraltable.operators.history import STRETCH_KEY, final_rows, plottable_rows, stretch_of_epoch
 from neuraltable.operators.run_catalog import with_default_settings
-from neuraltable.operators.skew import ROWS_PER_SALT, hot_keys, salted_join
+from neuraltable.operators.skew import ROWS_PER_SALT, hot_keys, salted_join, with_salts
 from neuraltable.schema import METRICS
 from neuraltable.settings import GRADIENT_DESCENT, NESTEROV
+from neuraltable.sources.scratch import checkpointed
 
 # A pair of curves fans out into a row per epoch, so a popular run is spread much sooner.
 CURVE_PAIRS_PER_SALT = 1000
@@ -21,12 +22,11 @@ def requested_runs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("run_1", "run_2")).alias("run_id"))
 
 
-def compare_finals(pairs: DataFrame, runs: DataFrame, history: DataFrame) -> DataFrame:
+def compare_finals(pairs: DataFrame, finals: DataFrame) -> DataFrame:
     """For every pair: run 2's final validation results minus run 1's, and who wins each.
 
-    A pair has the status ``missing`` unless both runs are saved and have a sound epoch.
+    A pair has the status ``missing`` unless ``finals`` has a row for both runs.
     """
-    finals = final_rows(history).join(runs, "run_id", "semi")
     results = finals.selectExpr("run_id", "final_val_acc AS acc", "final_val_loss AS loss")
     both = _join_both_sides(pairs, results, _popular_runs(pairs, ROWS_PER_SALT), "left")
     acc_diff, loss_diff = F.col("acc_2") - F.col("acc_1"), F.col("loss_2") - F.col("loss_1")
@@ -46,32 +46,37 @@ def compare_curves(pairs: DataFrame, history: DataFrame) -> DataFrame:
     """Both runs' four metrics at every epoch that either logged, for each pair of logged runs.
 
     Curves travel as one map per stretch of epochs and are aligned after the last join, so the
-    result, which is far larger than both inputs, is never shuffled.
+    result, which is far larger than both inputs, is never shuffled. Each pair's more popular run
+    is attached last, so that its curve isn't shuffled once for every pair either.
     """
     entry = F.struct("epoch", F.struct(*METRICS).alias("metrics"))
-    curves = (
+    curves = checkpointed(
         plottable_rows(history)
         .groupBy("run_id", stretch_of_epoch())
         .agg(F.map_from_entries(F.collect_set(entry)).alias("curve"))
     )
-    extents = history.groupBy("run_id").agg(F.collect_set(stretch_of_epoch()).alias("stretches"))
+    extents = curves.groupBy("run_id").agg(F.collect_list("stretch").alias("stretches"))
     popular = _popular_runs(pairs, CURVE_PAIRS_PER_SALT)
-    stretch = F.explode(F.array_union("stretches_1", "stretches_2")).alias("stretch")
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = (
-        _join_both_sides(pairs, extents, popular, "inner")
-        .select("pair_id", "run_1", "run_2", stretch)
-        .repartition(partitions, "pair_id", "stretch")
+    first_salts = with_salts(pairs, "run_1", popular).withColumnRenamed("salts", "first_salts")
+    turned = with_salts(first_salts, "run_2", popular).selectExpr(
+        "pair_id",
+        "first_salts > salts AS turned",
+        "if(first_salts > salts, run_2, run_1) AS run_1",
+        "if(first_salts > salts, run_1, run_2) AS run_2",
     )
+    stretch = F.explode(F.array_union("stretches_1", "stretches_2")).alias("stretch")
+    wanted = _join_both_sides(turned, extents, popular, "inner").select(*turned.columns, stretch)
     aligned = F.expr(
         """map_zip_with(
-            coalesce(curve_1, map()), coalesce(curve_2, map()),
+            coalesce(if(turned, curve_2, curve_1), map()),
+            coalesce(if(turned, curve_1, curve_2), map()),
             (epoch, one, two) -> named_struct('run_1', one, 'run_2', two)
         )"""
     )
     sides = (f"at.run_{side}.{name} AS {name}_{side}" for side in (1, 2) for name in METRICS)
     return (
-        _join_both_sides(wanted, curves, popular, "left")
+        # A shuffle spreads the pairs, which are few bytes but fan out into many rows.
+        _join_both_sides(wanted, curves.hint("merge"), popular, "left")
         .select("pair_id", F.explode(aligned).alias("epoch", "at"))
         .selectExpr("pair_id", "epoch", *sides)
     )

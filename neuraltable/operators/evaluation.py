@@ -1,6 +1,6 @@
 """Evaluate predictions. Every task reduces its own rows first, so only sums are shuffled."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 import numpy as np
@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neuraltable.functions.arrow import to_matrix
-from neuraltable.functions.columns import computed_once, place_in_report, report_total
+from neuraltable.functions.columns import computed_once, report_total
 from neuraltable.functions.labels import class_code
-from neuraltable.functions.losses import binary_loss, categorical_loss
+from neuraltable.functions.losses import binary_loss, categorical_loss, loss_and_hits
 from neuraltable.functions.network import shared_width
-from neuraltable.model import Model
+from neuraltable.model import Model, row_blocks
 from neuraltable.operators.reduction import total_per_cell
 from neuraltable.operators.scaling import group_scalers
 from neuraltable.operators.scoring import (
@@ -21,15 +21,12 @@ from neuraltable.operators.scoring import (
     probability_of,
     score,
     score_group_scaled,
-    score_with_each,
     with_prediction,
 )
 from neuraltable.schema import BENIGN, CLASSES, MALIGNANT
+from neuraltable.sources.scratch import checkpointed
 from neuraltable.sources.tables import local_table
 
-# The disagreement report has a row for every two models.
-MAX_COMPARED_MODELS = 64
-
 
 def accuracy() -> Column:
     """The share of rows predicted correctly. A row with an unknown label counts as wrong."""
@@ -58,6 +55,20 @@ def quality_measures() -> list[Column]:
     ]
 
 
+def confusion_cells() -> list[Column]:
+    """The four cells of two classes, as aggregates. Unknown labels enter none."""
+    cells = {
+        "true_benign": (BENIGN, BENIGN),
+        "false_malignant": (BENIGN, MALIGNANT),
+        "true_malignant": (MALIGNANT, MALIGNANT),
+        "missed_malignant": (MALIGNANT, BENIGN),
+    }
+    return [
+        F.expr(f"count_if(label = {actual} AND predicted_label = {predicted}) AS {name}")
+        for name, (actual, predicted) in cells.items()
+    ]
+
+
 def evaluate(scored: DataFrame) -> DataFrame:
     """One row: how many rows were scored and labelled, the accuracy and both losses."""
     return scored.agg(
@@ -140,79 +151,46 @@ def threshold_confusion(scored: DataFrame) -> DataFrame:
     ).where(F.col("cutoff_pct").between(1, 99))
 
 
-def leaderboard(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Every model's quality on the same labelled rows, placed by accuracy, loss and name."""
-    quality = score_with_each(rows, models).groupBy("run_id").agg(*quality_measures())
-    return (
-        _for_every_model(quality, models)
-        .fillna(0, ["n_rows", "missed_malignant", "false_malignant"])
-        .withColumn("place", place_in_report(F.desc("accuracy"), "loss", "run_id"))
-    )
-
+def feature_importance(rows: DataFrame, model: Model) -> DataFrame:
+    """Per feature: how loss, accuracy and predictions on labelled rows change without it.
 
-def estimated_accuracy(sample: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Every model's accuracy from a stratified sample, each class weighted by its true size."""
-    per_class = (
-        score_with_each(sample, models)
-        .groupBy("run_id", "label", "class_rows")
-        .agg(F.count("*").alias("n_sampled"), accuracy())
-    )
-    estimates = per_class.groupBy("run_id").agg(
-        F.sum("class_rows").alias("n_rows"),
-        F.sum("n_sampled").alias("n_sampled"),
-        (F.sum(F.col("accuracy") * F.col("class_rows")) / F.sum("class_rows")).alias("accuracy"),
-    )
-    return _for_every_model(estimates, models).fillna(0, ["n_rows", "n_sampled"])
-
-
-def disagreement(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """For every two models: how often they differ on scorable rows, who is right, and by how much.
-
-    Tasks compare the models' outputs while they have them at hand and emit only totals.
+    A feature is withheld by setting its z-score to 0. One pass tries all of them on each block.
     """
-    if len(models) > MAX_COMPARED_MODELS:
-        raise ValueError(f"At most {MAX_COMPARED_MODELS} models can be compared with each other")
-    names = sorted(models)
-    ordered = [models[name] for name in names]
-    width = shared_width(ordered)
-    first, second = np.triu_indices(len(names), k=1)
+    width = shared_width([model])
 
     def measure(batch: pa.RecordBatch) -> Iterable[dict]:
-        matrix = to_matrix(batch["features"], width)
-        probabilities = np.stack([model.probabilities(matrix) for model in ordered])
-        predicted = probabilities.argmax(axis=2)
-        correct = predicted == batch["label"].fill_null(-1).to_numpy()
-        differ = predicted[first] != predicted[second]
-        gaps = np.abs(probabilities[first, :, MALIGNANT] - probabilities[second, :, MALIGNANT])
-        yield {
-            "n_rows": len(matrix),
-            "n_disagree": differ.sum(axis=1),
-            "only_1_correct": (differ & correct[first]).sum(axis=1),
-            "only_2_correct": (differ & correct[second]).sum(axis=1),
-            "gap": gaps.sum(axis=1),
-            "max_gap": gaps.max(axis=1, initial=0),
-        }
-
-    counts = ["n_rows", "n_disagree", "only_1_correct", "only_2_correct"]
+        matrix, labels = to_matrix(batch["features"], width), batch["label"].to_numpy()
+        for block in row_blocks(len(labels)):
+            inputs = model.scaler.inputs(matrix[block])
+            masks = 1 - np.eye(width + 1, width, -1)
+            ordinary, *withheld = (model.network.forward(inputs * m[:, None])[1][-1] for m in masks)
+            changes = np.array([loss_and_hits(outputs, labels[block]) for outputs in withheld])
+            changes -= loss_and_hits(ordinary, labels[block])
+            yield {
+                "n_rows": inputs.shape[1],
+                "n_flipped": (np.argmax(withheld, axis=1) != ordinary.argmax(axis=0)).sum(axis=1),
+                "more_loss": changes[:, 0],
+                "fewer_hits": -changes[:, 1],
+            }
+
+    counts, sums = ("n_rows", "n_flipped"), ("more_loss", "fewer_hits")
     totals = total_per_cell(
         rows.select("label", "features"),
-        cells={"run_1": pa.array(names).take(first), "run_2": pa.array(names).take(second)},
-        measures={**dict.fromkeys(counts, np.int64), "gap": np.float64, "max_gap": np.float64},
+        cells={"feature": pa.array(model.scaler.features)},
+        measures=dict.fromkeys(counts, np.int64) | dict.fromkeys(sums, np.float64),
         measure=measure,
-        largest=["max_gap"],
     )
     return totals.select(
-        "run_1",
-        "run_2",
+        "feature",
         *counts,
-        F.try_divide("gap", "n_rows").alias("mean_gap"),
-        F.when(F.col("n_rows") > 0, F.col("max_gap")).alias("max_gap"),
+        F.try_divide("more_loss", "n_rows").alias("loss_increase"),
+        F.try_divide("fewer_hits", "n_rows").alias("accuracy_drop"),
     )
 
 
 def scaling_mode_gap(rows: DataFrame, model: Model, group: str, key: str) -> DataFrame:
     """Per group, how predictions change when the scaler is refitted on the group's own rows."""
-    scalers = group_scalers(rows, group)
+    scalers = checkpointed(group_scalers(rows, group))
     refitted = score_group_scaled(rows, model.network, scalers, group, key).select(
         group,
         "label",
@@ -237,8 +215,3 @@ def scaling_mode_gap(rows: DataFrame, model: Model, group: str, key: str) -> Dat
 def _scored_once(scored: DataFrame) -> DataFrame:
     """The same rows, on which a filter by prediction doesn't run the model a second time."""
     return with_prediction(computed_once(scored, "probabilities"), F.col("probabilities"))
-
-
-def _for_every_model(results: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    names = local_table(results.sparkSession, [(name,) for name in models], "run_id string")
-    return names.join(results, "run_id", "left")

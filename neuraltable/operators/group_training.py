@@ -5,7 +5,9 @@ make that task a straggler or exhaust its memory, so large groups are trained ac
 cluster with one job per epoch.
 """
 
+import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import chain
 from typing import NamedTuple
@@ -15,8 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from neuraltable.errors import UnusableDataError
 from neuraltable.functions.arrow import to_matrix
+from neuraltable.functions.columns import place_in_report
 from neuraltable.functions.losses import loss_and_hits
+from neuraltable.functions.numbers import is_finite_vector
 from neuraltable.model import MAX_PARAMETERS, Model, Network, Scaler, check_shippable, row_blocks
 from neuraltable.operators.skew import join_group_table
 from neuraltable.operators.training import train_runs
@@ -24,7 +29,7 @@ from neuraltable.operators.training_set import MAX_PARTS, training_set
 from neuraltable.run import Run
 from neuraltable.schema import FEATURES
 from neuraltable.settings import Settings
-from neuraltable.sources.scratch import staged
+from neuraltable.sources.scratch import checkpointed, temporary_folder
 
 # A group is large if it exceeds one core's share of all rows, held within these bounds.
 MIN_LARGE_ROWS = 50_000
@@ -61,25 +66,26 @@ def fit_per_group(
 
     The columns are ``n_rows``, ``start_loss``, ``final_loss``, ``final_acc``, the flat
     ``parameters`` and the scaler's ``mean`` and ``std``. ``max_task_rows`` overrides the size above
-    which a group counts as large.
+    which a group counts as large. A row without a group, a known label or a finite value for every
+    feature is refused before any training.
     """
     check_shippable(start.parameters.size)
     rows = rows.select(F.col(group).cast("bigint").alias("part"), "label", "features")
-    sizes = staged(rows.groupBy("part").agg(F.count("*").alias("n")), "group-sizes")
-    total, largest = sizes.agg(F.sum("n"), F.max("n")).fillna(0).first()
+    total, largest = _checked_sizes(rows, len(features), start.sizes[-1])
     cores = rows.sparkSession.sparkContext.defaultParallelism
     fits_in_memory = MAX_TASK_BYTES // (8 * len(features))
     limit = max_task_rows or min(max(total // cores, MIN_LARGE_ROWS), fits_in_memory)
     results, small = [], rows
     if largest > limit:
-        large = sizes.where(F.col("n") > limit)
+        sizes = rows.groupBy("part").agg(F.count("*").alias("n"))
+        large = checkpointed(sizes.where(F.col("n") > limit))
         wave_size = min(MAX_PARTS, MAX_PARAMETERS // start.parameters.size)
-        for wave in _waves(large, wave_size):
-            in_wave = rows.where(F.col("part").isin(wave))
-            results.append(_fit_across_tasks(in_wave, settings, start, features))
-        marks = large.withColumn("large", F.lit(True))
+        marks = large.withColumn("wave", F.ceil(place_in_report("part") / wave_size))
         marked = join_group_table(rows, marks, "part", "features", bytes_per_group=32, how="left")
-        small = marked.where(F.col("large").isNull()).drop("large")
+        small = marked.where("wave IS NULL").drop("wave")
+        n_waves = math.ceil(large.count() / wave_size)
+        with _in_waves(marked.where("wave IS NOT NULL"), n_waves) as waves:
+            results += [_fit_across_tasks(wave, settings, start, features) for wave in waves]
 
     def fit_bucket(table: pa.Table) -> pa.Table:
         stacks = _stacks_of_similar_size(table, len(features))
@@ -94,12 +100,32 @@ def fit_per_group(
     return reduce(DataFrame.unionByName, results).withColumnRenamed("part", group)
 
 
-def _waves(large: DataFrame, size: int) -> Iterator[list[int]]:
-    """The large groups in ascending order, ``size`` at a time."""
-    left = large.select("part")
-    while wave := [row.part for row in left.orderBy("part").limit(size).collect()]:
-        yield wave
-        left = large.select("part").where(F.col("part") > wave[-1])
+def _checked_sizes(rows: DataFrame, width: int, n_classes: int) -> tuple[int, int]:
+    """The number of all rows, and of those in the largest group."""
+    finite = is_finite_vector("features") & (F.size("features") == width)
+    needs = {
+        "a group": F.col("part").isNotNull(),
+        f"a label from 0 to {n_classes - 1}": F.col("label").between(0, n_classes - 1),
+        "a finite value for every feature": finite,
+    }
+    lack = F.coalesce(*(F.when(~met.eqNullSafe(True), at) for at, met in enumerate(needs.values())))
+    groups = rows.groupBy("part").agg(F.count("*").alias("n"), F.min(lack).alias("lack"))
+    total, largest, lacking = groups.agg(F.sum("n"), F.max("n"), F.min("lack")).first()
+    if lacking is not None:
+        raise UnusableDataError(f"Every training row needs {list(needs)[lacking]}")
+    return total or 0, largest or 0
+
+
+@contextmanager
+def _in_waves(rows: DataFrame, n_waves: int) -> Iterator[list[DataFrame]]:
+    """The rows of each ``wave``, from 1. Several are laid out once, so that each reads its own."""
+    if n_waves == 1:
+        yield [rows]
+        return
+    with temporary_folder(rows.sparkSession, "large-groups") as folder:
+        rows.write.partitionBy("wave").parquet(f"{folder}/rows")
+        stored = rows.sparkSession.read.schema(rows.drop("wave").schema)
+        yield [stored.parquet(f"{folder}/rows/wave={wave + 1}") for wave in range(n_waves)]
 
 
 def _fit_across_tasks(
@@ -117,7 +143,7 @@ def _fit_across_tasks(
         _record(part, data.n_rows([part]), run.model, run.measured[0].train_loss, *run.metrics[:2])
         for part, run in runs.items()
     ]
-    return staged(rows.sparkSession.createDataFrame(pa.Table.from_pylist(records)), "large-groups")
+    return checkpointed(rows.sparkSession.createDataFrame(pa.Table.from_pylist(records)))
 
 
 def _stacks_of_similar_size(table: pa.Table, width: int) -> Iterator[list[_Group]]:

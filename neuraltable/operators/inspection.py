@@ -4,18 +4,19 @@ Within one row and layer, activations are rescaled to run from 0 to 1. A neuron
 that level reaches a threshold, and an edge is *lit* when both its ends are active.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from neuraltable.functions.arrow import to_lists, to_matrix, true_positions
 from neuraltable.model import Model, Network, check_shippable, row_blocks
-from neuraltable.operators.reduction import total_per_cell
-from neuraltable.operators.sampling import DEFAULT_SEED, random_draw
+from neuraltable.operators.reduction import moments_of, pooled, total_per_cell
+from neuraltable.operators.sampling import DEFAULT_SEED, draw_rows
 from neuraltable.run import Run
 from neuraltable.sources.tables import local_table
 
@@ -54,24 +55,44 @@ def active_neurons(
     return active.withColumn("n_active", F.size("active"))
 
 
-def neuron_activity(
-    rows: DataFrame, model: Model, by: Sequence[str], threshold: float = ACTIVE_LEVEL
-) -> DataFrame:
-    """Per group and neuron: how often it is active, and its activation's mean and deviation."""
-
-    def columns(_: _Layers, activations: _Layers) -> Iterator[tuple[int, list]]:
-        for layer, values in enumerate(activations):
-            yield layer, [to_lists(values.T), to_lists((_levels(values) >= threshold).T)]
+def neuron_activity(rows: DataFrame, model: Model, threshold: float = ACTIVE_LEVEL) -> DataFrame:
+    """Per ``label`` and neuron: how often it is active, and its activation's mean and deviation.
 
+    Each task reduces its labelled rows to centred moments per label and neuron.
+    """
+    check_shippable(model.network.parameters.size)
+    sizes = model.network.sizes
+    layers = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    neurons = np.concatenate([np.arange(size, dtype=np.int32) for size in sizes])
+    schema = "label int, layer int, neuron int, n long, active long, mean double, squares double"
+    names = StructType.fromDDL(schema).names
+
+    def reduce_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments, n_active = {}, defaultdict(int)
+        for block in (batch[part] for batch in batches for part in row_blocks(len(batch))):
+            _, activations = model.forward(to_matrix(block["features"], model.width))
+            values, labels = np.vstack(activations).T, block["label"].to_numpy()
+            active = np.vstack([_levels(layer) >= threshold for layer in activations]).T
+            for label in np.unique(labels):
+                own = moments_of(values[labels == label])
+                moments[label] = pooled(moments[label], own) if label in moments else own
+                n_active[label] += active[labels == label].sum(axis=0)
+        for label, (n, mean, squares, _, _) in moments.items():
+            keys = [np.full(len(layers), label), layers, neurons]
+            yield pa.record_batch([*keys, n.astype(int), n_active[label], mean, squares], names)
+
+    neuron = Window.partitionBy("label", "layer", "neuron")
+    mean = F.sum(F.col("n") * F.col("mean")).over(neuron) / F.sum("n").over(neuron)
     return (
-        _per_layer(rows, model, by, "activations array<double>, active array<boolean>", columns)
-        .select(*by, "layer", "active", F.posexplode("activations").alias("neuron", "activation"))
-        .groupBy(*by, "layer", "neuron")
+        rows.select("label", "features")
+        .mapInArrow(reduce_rows, schema)
+        .withColumn("overall", mean)
+        .groupBy("label", "layer", "neuron")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.get("active", "neuron")).alias("n_active"),
-            F.avg("activation").alias("mean_activation"),
-            F.stddev_pop("activation").alias("std_activation"),
+            F.sum("n").alias("n_rows"),
+            F.sum("active").alias("n_active"),
+            F.first("overall").alias("mean_activation"),
+            F.expr("sqrt(sum(squares + n * pow(mean - overall, 2)) / sum(n)) AS std_activation"),
         )
     )
 
@@ -129,32 +150,68 @@ def strongest_edges(
 class EpochProbe:
     """A training watcher that notes the activations of one random training row after each epoch.
 
-    The rows of all epochs are drawn before training: each epoch takes the key with its lowest
-    hash. Rows with the same key must be equal.
+    The rows of all epochs are drawn before training. Each epoch takes a rank from the seed, and
+    the row of that rank in the order of the keys' hashes. ``key`` is a unique integer column.
+    ``lit_edges`` needs ``keep_weights``, which holds a copy of the weights for every epoch.
     """
 
-    def __init__(self, rows: DataFrame, key: str, epochs: int, seed: int = DEFAULT_SEED) -> None:
-        winners = (
-            rows.select(key, F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
-            .groupBy("epoch")
-            .agg(F.min_by(key, random_draw("probe", seed, "epoch", key)))
-        )
-        self._drawn = dict(winners.collect())
-        drawn_rows = rows.where(F.col(key).isin(*self._drawn.values())).select(key, "features")
-        self._features = dict(drawn_rows.dropDuplicates([key]).collect())
-        self._spark = rows.sparkSession
-        self._schema = f"epoch int, layer int, {key} bigint, activations array<double>"
-        self._seen: list[tuple] = []
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        epochs: int,
+        seed: int = DEFAULT_SEED,
+        keep_weights: bool = False,
+    ) -> None:
+        self._drawn = draw_rows(rows.select(key, "features"), key, epochs, seed)
+        self._spark, self._key, self._keep_weights = rows.sparkSession, key, keep_weights
+        self._seen: list[tuple[int, int, _Layers, Network | None]] = []
 
     def __call__(self, run: Run) -> None:
-        key = self._drawn[run.epoch]
-        _, activations = run.model.forward(np.array([self._features[key]]))
-        for layer, values in enumerate(activations):
-            self._seen.append((run.epoch, layer, key, values.ravel().tolist()))
+        key, features = self._drawn[run.epoch - 1]
+        activations = [values.ravel() for values in run.model.forward(np.array([features]))[1]]
+        network = run.model.network if self._keep_weights else None
+        self._seen.append((run.epoch, key, activations, network))
 
     def table(self) -> DataFrame:
         """One row per epoch so far and layer: the drawn row's key and its ``activations``."""
-        return local_table(self._spark, self._seen, self._schema)
+        rows = (
+            (epoch, layer, key, values)
+            for epoch, key, activations, _ in self._seen
+            for layer, values in enumerate(activations)
+        )
+        schema = f"epoch int, layer int, {self._key} bigint, activations array<double>"
+        return local_table(self._spark, rows, schema)
+
+    def lit_edges(self, threshold: float = ACTIVE_LEVEL) -> DataFrame:
+        """One row per epoch so far and edge: its weight, its ends' states, and any strength."""
+        if not self._keep_weights:
+            raise ValueError("Lit edges need a probe that keeps the weights")
+        layers = (
+            (epoch, at + 1, key, matrix[:, 1:].tolist(), *map(_levels, activations[at : at + 2]))
+            for epoch, key, activations, network in self._seen
+            for at, matrix in enumerate(network.layers())
+        )
+        schema = (
+            f"epoch int, layer int, {self._key} bigint, weights array<array<double>>, "
+            "below array<double>, above array<double>"
+        )
+        src_level, dst_level = F.get("below", "src"), F.get("above", "dst")
+        src_active, dst_active = src_level >= threshold, dst_level >= threshold
+        share = F.abs("weight") / (F.col("largest") + WEIGHT_GUARD)
+        return (
+            local_table(self._spark, layers, schema)
+            .withColumn("largest", F.array_max(F.transform(F.flatten("weights"), F.abs)))
+            .select("*", F.posexplode("weights").alias("dst", "incoming"))
+            .select("*", F.posexplode("incoming").alias("src", "weight"))
+            .select(
+                *("epoch", "layer", "dst", "src", self._key, "weight"),
+                F.expr("if(weight >= 0, 'positive', 'negative') AS polarity"),
+                src_active.alias("src_active"),
+                dst_active.alias("dst_active"),
+                F.when(src_active & dst_active, share * src_level * dst_level).alias("strength"),
+            )
+        )
 
 
 def _per_layer(

@@ -152,16 +152,19 @@ def cleaning_losses(raw: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n_rows") / split_rows)
 
 
+def check_preview_size(rows: DataFrame, size: int | None) -> None:
+    """Refuse a size that is given and doesn't lie between 1 and the row count."""
+    if size is not None and not 1 <= size <= (n_rows := rows.count()):
+        raise ValueError(f"The preview size must be between 1 and {n_rows}, got {size}")
+
+
 def head(rows: DataFrame, key: str, size: int | None = None, default: int = 5) -> DataFrame:
     """The first rows by ``key``.
 
     A ``size`` that the caller asks for must lie between 1 and the row count. Without one, a table
     that is shorter than ``default`` is returned whole.
     """
-    if size is not None:
-        n_rows = rows.count()
-        if not 1 <= size <= n_rows:
-            raise ValueError(f"The preview size must be between 1 and {n_rows}, got {size}")
+    check_preview_size(rows, size)
     return rows.orderBy(key).limit(size or default)
 
 

@@ -62,15 +62,18 @@ def audit_runs(runs: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def unusable_runs(wanted: DataFrame, runs: DataFrame, history: DataFrame) -> DataFrame:
-    """The wanted ``run_id``s that have a ``problem``: ``not_saved``, or else ``no_history``."""
+def unusable_runs(wanted: DataFrame, runs: DataFrame, finals: DataFrame) -> DataFrame:
+    """The wanted ``run_id``s that have a ``problem``: ``not_saved``, or else ``no_history``.
+
+    ``finals`` has the ``final_epoch`` of the runs with a sound one.
+    """
     problem = F.when(F.col("saved_at").isNull(), "not_saved").when(
         F.col("final_epoch").isNull(), "no_history"
     )
     return (
         wanted.distinct()
         .join(runs, "run_id", "left")
-        .join(final_rows(history), "run_id", "left")
+        .join(finals.select("run_id", "final_epoch"), "run_id", "left")
         .select("run_id", problem.alias("problem"))
         .dropna(subset=["problem"])
     )

@@ -6,10 +6,11 @@ rank, so the rows themselves are neither sorted nor shuffled.
 """
 
 import math
+import random
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from neuraltable.operators.selection import ValueRange, values_at_ranks
@@ -79,6 +80,17 @@ def stratified_sample(
     return dealt.where(F.col("pile") == 0).drop("pile")
 
 
+def draw_rows(rows: DataFrame, key: str, count: int, seed: int = DEFAULT_SEED) -> list[Row]:
+    """Fetch ``count`` rows, drawn uniformly with replacement; none from an empty table."""
+    draw = random_draw("pick", seed, F.col(key).cast("bigint"))
+    with cached(rows.select(F.lit(0).alias("group"), draw.alias("value"))) as draws:
+        span = ValueRange(0, *draws.agg(F.min("value"), F.max("value"), F.count("*")).first())
+        ranks = random.Random(seed).choices(range(1, span.size + 1), k=count if span.size else 0)
+        at_rank = values_at_ranks(draws, {rank: (span, rank) for rank in ranks})
+    found = dict(rows.where(draw.isin(*at_rank.values())).select(draw, F.struct("*")).collect())
+    return [found[at_rank[rank]] for rank in ranks]
+
+
 def shuffle(
     rows: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -10,7 +10,6 @@ from neuraltable.functions.numbers import double_literal, finite_or_null, quoted
 from neuraltable.model import Scaler
 from neuraltable.operators.prepare import replace_columns
 from neuraltable.schema import FEATURES
-from neuraltable.sources.scratch import staged
 from neuraltable.sources.tables import local_table
 
 _MOMENTS = {
@@ -82,11 +81,10 @@ def standardize(table: DataFrame, scaler: Scaler) -> DataFrame:
 
 
 def group_scalers(rows: DataFrame, group: str) -> DataFrame:
-    """A stored table with each group's row count ``n`` and its ``mean`` and ``std`` arrays."""
+    """Each group's row count ``n`` and its ``mean`` and ``std`` arrays."""
     in_order = F.sort_array(F.collect_list(F.struct("pos", "mean", "std")))
-    scalers = (
+    return (
         feature_moments(rows, [group])
         .groupBy(group)
         .agg(F.max("n").alias("n"), in_order["mean"].alias("mean"), in_order["std"].alias("std"))
     )
-    return staged(scalers, "group-scalers")

@@ -2,11 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from neuraltable.functions.arrow import to_lists, to_matrix
 from neuraltable.functions.columns import name_at
-from neuraltable.functions.labels import class_name, likeliest_class
+from neuraltable.functions.labels import class_index, class_name, likeliest_class
 from neuraltable.functions.network import (
     class_probabilities,
     probabilities_of_each,
@@ -15,11 +19,15 @@ from neuraltable.functions.network import (
 from neuraltable.functions.numbers import is_finite_vector
 from neuraltable.model import Model, Network
 from neuraltable.operators.scaling import fit_scaler
-from neuraltable.operators.skew import join_group_table
+from neuraltable.operators.skew import hot_keys, join_group_table, salted
 from neuraltable.schema import BENIGN, FEATURES, MALIGNANT
 
 # The columns of a prediction report file.
 REPORT_COLUMNS = ("ID", "Actual", "Predicted", "Benign_Prob", "Malignant_Prob", "Result")
+REPORT_SCHEMA = (
+    "ID bigint, Actual string, Predicted string, Benign_Prob double, Malignant_Prob double, "
+    "Result string"
+)
 
 
 def probability_of(class_index: int) -> Column:
@@ -60,7 +68,7 @@ def score_self_scaled(
 def score_group_scaled(
     rows: DataFrame, network: Network, scalers: DataFrame, group: str, key: str
 ) -> DataFrame:
-    """Predict each row with its own group's entry in ``scaling.group_scalers``.
+    """Predict each row with its own group's entry in a stored ``scaling.group_scalers``.
 
     Rows of other groups are dropped. ``key`` tells rows apart, so that a huge group can be spread
     over many tasks.
@@ -70,6 +78,34 @@ def score_group_scaled(
     return scored.drop("mean", "std")
 
 
+def score_with_group_models(
+    rows: DataFrame, models: DataFrame, sizes: DataFrame, group: str, key: str, keep: Sequence[str]
+) -> DataFrame:
+    """Predict each row with its own group's ``layers``, as in a bundle, ``mean`` and ``std``.
+
+    Gives ``key``, ``group``, the model's columns in ``keep`` and the prediction, which is null if
+    the layers are. A model meets its rows once, not once per row. ``sizes`` has each group's row
+    count ``n``, by which a large group is cut into parts that fit a task.
+    """
+    fields = [*rows.select(key, group).schema, *models.select(*keep).schema]
+    schema = StructType([*fields, *StructType.fromDDL("probabilities array<double>")])
+
+    def apply_model(members: pa.Table, own: pa.Table) -> pa.Table:
+        (entry,) = own.select(["layers", "mean", "std"]).to_pylist()
+        probabilities = pa.nulls(len(members), pa.list_(pa.float64()))
+        if entry["layers"]:
+            model = Model.unscaled(Network.of_layers(entry["layers"]))
+            scores = (to_matrix(members["features"], model.width) - entry["mean"]) / entry["std"]
+            probabilities = to_lists(model.probabilities(scores))
+        kept = own.select(keep).take(np.zeros(len(members), int))
+        return pa.table([members[key], members[group], *kept.columns, probabilities], schema.names)
+
+    inputs = rows.select(key, group, "features")
+    spread, copies = salted(inputs, models, group, hot_keys(sizes, group, "n"), spread_by=key)
+    parts = spread.groupBy(group, "salt").cogroup(copies.groupBy(group, "salt"))
+    return with_prediction(parts.applyInArrow(apply_model, schema), F.col("probabilities"))
+
+
 def score_with_each(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """One prediction per scorable row and model, named in ``run_id``, from a single pass."""
     each = F.posexplode(probabilities_of_each(list(models.values())))
@@ -100,3 +136,9 @@ def prediction_report(scored: DataFrame, *keep: str) -> DataFrame:
         verdict(),
     )
     return scored.select(*keep, *(value.alias(name) for name, value in zip(REPORT_COLUMNS, values)))
+
+
+def report_as_scored(report: DataFrame) -> DataFrame:
+    """Report lines with the columns that the evaluation operators expect."""
+    labelled = report.withColumn("label", class_index(F.col("Actual")))
+    return with_prediction(labelled, F.array("Benign_Prob", "Malignant_Prob"))

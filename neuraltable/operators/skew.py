@@ -46,24 +46,37 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which the hot values of ``on[0]`` are shared by many tasks.
 
-    Fact rows of a hot key pick a part by the hash of ``spread_by``, which a retried task repeats,
-    and the key's dimension rows are copied to its parts. The result is that of a plain join.
+    The result is that of a plain join.
     """
     if hot is None:
         return facts.join(dimension, list(on), how)
-    salts = F.coalesce("salts", F.lit(1))
-    spread, copies = (
-        side.join(F.broadcast(hot), F.xxhash64(on[0]) == F.col("key_hash"), "left")
-        .withColumn("salt", salt)
-        .drop("key_hash", "salts")
-        for side, salt in (
-            (facts, F.pmod(F.hash(spread_by), salts)),
-            (dimension, F.explode(F.sequence(F.lit(0), salts - 1))),
-        )
-    )
+    spread, copies = salted(facts, dimension, on[0], hot, spread_by)
     return spread.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def salted(
+    facts: DataFrame, dimension: DataFrame, key: str, hot: DataFrame | None, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``salt`` that splits each hot key into parts.
+
+    Fact rows pick a part by the hash of ``spread_by``, which a retried task repeats, and dimension
+    rows are copied to all parts of their key.
+    """
+    each_part = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    return tuple(
+        with_salts(side, key, hot).withColumn("salt", salt).drop("salts")
+        for side, salt in ((facts, F.pmod(F.hash(spread_by), "salts")), (dimension, each_part))
+    )
+
+
+def with_salts(rows: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
+    """Add the number of ``salts`` of each row's key, which is 1 unless the key is hot."""
+    if hot is None:
+        return rows.withColumn("salts", F.lit(1))
+    found = rows.join(F.broadcast(hot), F.xxhash64(key) == F.col("key_hash"), "left")
+    return found.fillna(1, ["salts"]).drop("key_hash")
+
+
 def broadcast_if_small(table: DataFrame, bytes_per_row: int) -> DataFrame:
     """A stored table, marked for broadcast only if counting it shows that it is small."""
     return F.broadcast(table) if _is_small(table, bytes_per_row) else table

@@ -5,7 +5,6 @@ predictions and the gradient of its rows, for every model that is still training
 by the row count only at the end, so the result doesn't depend on how the rows are partitioned.
 """
 
-import gc
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from neuraltable.errors import UnusableDataError
 from neuraltable.functions.arrow import to_matrix
 from neuraltable.functions.losses import loss_and_hits
-from neuraltable.model import Model, Network, check_shippable, row_blocks
+from neuraltable.model import Model, Network, check_shippable, in_waves, row_blocks
 from neuraltable.operators.reduction import KeyedVectors, collect_vectors, total_per_cell
 from neuraltable.operators.training_set import TrainingSet, as_parts, training_set, unpack
 from neuraltable.run import VAL, Metrics, Run
@@ -31,9 +30,6 @@ log = logging.getLogger(__name__)
 # Called with the run after each of its logged epochs. Returning True stops that run as it is.
 Watcher = Callable[[Run], bool | None]
 
-# Far more objects than a task creates, and far fewer than importing NumPy and pandas does.
-_OBJECTS_OF_IMPORTS = 20_000
-
 
 class _Request(NamedTuple):
     """Sums that a pass is to return for one model over some parts."""
@@ -96,17 +92,18 @@ def train_runs(
 ) -> None:
     """Advance the runs together until each has finished or the watcher has stopped it.
 
-    Without ``history`` a run is measured only where that is free, and at its last epoch.
+    More runs than one pass can hold train in waves. Without ``history`` a run is measured only
+    where that is free, and at its last epoch.
     """
-    check_shippable(sum(run.velocity.size for run in runs))
+    check_shippable(max((run.velocity.size for run in runs), default=0))
     if not all(data.n_rows(run.train_parts) for run in runs):
         raise UnusableDataError("There are no usable training rows")
     if any(run.val_parts and not data.n_rows(run.val_parts) for run in runs):
         raise UnusableDataError("There are no usable validation rows")
-    active = [run for run in runs if not run.finished]
-    while active:
-        answers = _one_pass(data, [_requests(run, history) for run in active])
-        active = [run for run, means in zip(active, answers) if _advance(run, means, watcher)]
+    for wave in in_waves((run for run in runs if not run.finished), lambda run: run.velocity.size):
+        while wave:
+            answers = _one_pass(data, [_requests(run, history) for run in wave])
+            wave = [run for run, means in zip(wave, answers) if _advance(run, means, watcher)]
 
 
 def loss_gradient(rows: DataFrame, model: Model) -> DataFrame:
@@ -156,7 +153,6 @@ def _one_pass(
             by_part[part].append((key, request.model, request.with_gradient))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> KeyedVectors:
-        _spare_imports_from_collection()
         for part, labels, rows in unpack(batches):
             for key, model, with_gradient in by_part[part]:
                 _, activations = model.forward(rows)
@@ -186,10 +182,3 @@ def _advance(run: Run, means: dict[str, np.ndarray], watcher: Watcher | None) ->
         return False
     run.step(means["gradient"][2:])
     return True
-
-
-def _spare_imports_from_collection() -> None:
-    # A reused worker collects garbage after every task. Walking NumPy's and pandas' own objects
-    # each time would delay the next epoch by longer than a small epoch takes.
-    if len(gc.get_objects()) > _OBJECTS_OF_IMPORTS:
-        gc.freeze()

@@ -6,14 +6,16 @@ from neuraltable.jobs import diagnose
 from neuraltable.operators import diagnostics, history
 from neuraltable.operators.diagnostics import run_metrics
 from neuraltable.sources.model_store import ModelStore
+from neuraltable.sources.scratch import new_folder
 from neuraltable.sources.tables import read_table
 
 REPLAYED_PATIENCES = (1, 3, 5, 10)
 
 
-def diagnose_runs(spark: SparkSession, folder: str) -> DataFrame:
+def diagnose_runs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the diagnosis job on all runs: each one's main results and its two grades."""
-    return diagnose.diagnose_runs(ModelStore(spark, folder)).verdicts
+    output = output or new_folder(spark, "diagnosis")
+    return diagnose.verdicts(diagnose.diagnose_runs(ModelStore(spark, folder), output)["report"])
 
 
 def training_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,14 @@ from neuraltable.operators import correlation, counts, profiling
 from neuraltable.operators.prepare import all_rows
 from neuraltable.schema import FEATURES
 from neuraltable.sources.model_store import ModelStore
+from neuraltable.sources.scratch import new_folder
 from neuraltable.sources.tables import read_table, table_path
 
 
-def explore_dataset(spark: SparkSession, folder: str) -> DataFrame:
+def explore_dataset(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the exploration job on the CSV lines: each feature's correlation and class means."""
-    profile = explore(spark, table_path(folder, "sample_lines")).profile
+    output = output or new_folder(spark, "exploration")
+    profile = explore(spark, table_path(folder, "sample_lines"), output)["profile"]
     return profile.select("feature", "n", "correlation", "benign_mean_z", "malignant_mean_z")
 
 

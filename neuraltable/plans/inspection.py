@@ -33,7 +33,7 @@ def edge_strength(spark: SparkSession, folder: str) -> DataFrame:
 def neuron_activity_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Each neuron's firing count and activation per diagnosis."""
     rows, model = _rows_and_model(spark, folder)
-    activity = inspection.neuron_activity(filter_labels(rows), model, by=["label"])
+    activity = inspection.neuron_activity(filter_labels(rows), model)
     return activity.select(class_code("label").alias("diagnosis"), "*").drop("label")
 
 

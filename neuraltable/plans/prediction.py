@@ -1,17 +1,22 @@
 """Queries that score samples with saved models and evaluate the predictions.
 
-Unless a query says otherwise it applies the default model with the scaler saved beside it.
+Unless a query says otherwise it applies the default model with the scaler saved beside it. One that
+runs a job writes all the job's tables to ``output``, by default a new folder in shared storage.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from neuraltable.jobs import predict as jobs
-from neuraltable.model import Model
-from neuraltable.operators import evaluation, scoring
+from neuraltable.jobs import predict_batches as batch_jobs
+from neuraltable.jobs.bundles import merge_bundles
+from neuraltable.model import NamedModels
+from neuraltable.operators import evaluation, ranking, scoring
 from neuraltable.operators.prepare import all_rows, first_by_key, labelled_rows, scorable_rows
 from neuraltable.operators.sampling import stratified_sample
+from neuraltable.schema import FEATURES
 from neuraltable.settings import DEFAULT_MODEL
 from neuraltable.sources.model_store import ModelStore
 from neuraltable.sources.scratch import new_folder
@@ -25,17 +30,37 @@ _OUTPUTS = ("predicted_class", "predicted_label", "benign_probability", "maligna
 _RowChoice = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def predict_dataset(spark: SparkSession, folder: str) -> DataFrame:
+def predict_dataset(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the prediction job on the CSV lines, scaled by their own statistics: its report."""
     store, lines = ModelStore(spark, folder), table_path(folder, "sample_lines")
-    output = new_folder(spark, "predictions")
-    return jobs.predict_dataset(store, DEFAULT_MODEL, lines, output, scaling="own").report
+    output = output or new_folder(spark, "predictions")
+    return jobs.predict_dataset(store, DEFAULT_MODEL, lines, output, scaling=jobs.OWN)["report"]
 
 
-def predict_batches(spark: SparkSession, folder: str) -> DataFrame:
+def predict_batches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score and store every data file, each by its own statistics: a summary per file."""
     store, samples = ModelStore(spark, folder), read_table(spark, folder, "samples")
-    return jobs.predict_batches(store, DEFAULT_MODEL, samples, new_folder(spark, "batches")).batches
+    output = output or new_folder(spark, "batches")
+    return batch_jobs.predict_batches(store, DEFAULT_MODEL, samples, output)["batches"]
+
+
+def backfill_predictions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Score every data file with the default model's bundle that was current when it arrived."""
+    files, samples = (read_table(spark, folder, name) for name in ("model_files", "samples"))
+    output = output or new_folder(spark, "backfill")
+    return batch_jobs.backfill_predictions(DEFAULT_MODEL, files, samples, output)["predictions"]
+
+
+def merge_and_predict(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the new bundles into a copy of the store, and predict with each released model."""
+    output = output or new_folder(spark, "merged")
+    store, merged = ModelStore(spark, folder), ModelStore(spark, f"{output}/models")
+    merge_bundles(read_table(spark, folder, "model_files"), store, merged)
+    released = [row.run_id for row in store.table("weights").select("run_id").distinct().collect()]
+    samples = read_table(spark, folder, "samples")
+    found = jobs.predict_with_runs(merged, released, samples, f"{output}/predictions")
+    outputs = "Malignant_Prob AS malignant_probability", "Predicted AS predicted_class"
+    return found["predictions"].selectExpr("run_id", "row_id", "save_id", "scaling", *outputs)
 
 
 def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +95,7 @@ def write_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Write every sample's report line as CSV, and read the files back."""
     report = prediction_report(spark, folder).drop("row_id")
     path = jobs.write_predictions(report, new_folder(spark, "predictions"))
-    return spark.read.csv(path, report.schema, header=True, multiLine=True)
+    return jobs.read_predictions(spark, path)
 
 
 def first_predictions(spark: SparkSession, folder: str, size: int | None = None) -> DataFrame:
@@ -139,21 +164,33 @@ def scaling_mode_gap(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.scaling_mode_gap(rows, model, "batch_id", "row_id")
 
 
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How loss, accuracy and predictions change when each feature in turn is withheld."""
+    model = ModelStore(spark, folder).model()
+    rows = labelled_rows(read_table(spark, folder, "samples"), model.scaler.features)
+    return evaluation.feature_importance(rows, model)
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact area under every released model's ROC curve."""
+    return ranking.roc_auc(*_rows_and_models(spark, folder, labelled_rows))
+
+
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """All released models, ranked on the same labelled samples."""
-    return evaluation.leaderboard(*_rows_and_models(spark, folder, labelled_rows))
+    return ranking.leaderboard(*_rows_and_models(spark, folder, labelled_rows))
 
 
 def model_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """For every two released models, how often they differ and which is right."""
-    return evaluation.disagreement(*_rows_and_models(spark, folder, scorable_rows))
+    return ranking.disagreement(*_rows_and_models(spark, folder, scorable_rows))
 
 
 def approx_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Every released model's accuracy, estimated from one stratified sample."""
     rows, models = _rows_and_models(spark, folder, labelled_rows)
     sample = stratified_sample(rows, "row_id", SAMPLE_PER_CLASS)
-    return evaluation.estimated_accuracy(sample, models)
+    return ranking.estimated_accuracy(sample, models)
 
 
 def _scored(spark: SparkSession, folder: str, choose: _RowChoice) -> DataFrame:
@@ -163,7 +200,8 @@ def _scored(spark: SparkSession, folder: str, choose: _RowChoice) -> DataFrame:
 
 def _rows_and_models(
     spark: SparkSession, folder: str, choose: _RowChoice
-) -> tuple[DataFrame, dict[str, Model]]:
-    models = ModelStore(spark, folder).models()
-    features = next(iter(models.values())).scaler.features
-    return choose(read_table(spark, folder, "samples"), features), models
+) -> tuple[DataFrame, NamedModels]:
+    models = ModelStore(spark, folder).each_model()
+    first = list(islice(models, 1))
+    features = first[0][1].scaler.features if first else FEATURES
+    return choose(read_table(spark, folder, "samples"), features), chain(first, models)

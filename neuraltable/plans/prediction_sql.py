@@ -15,7 +15,7 @@ _BATCH_SCALED = sql.own_scaling("samples", "row_id", "PARTITION BY batch_id")
 PREDICT_DATASET = f"""
 SELECT line_id, {_REPORT}
 FROM {sql.PARSED_LINES} LEFT JOIN {sql.own_scaling(sql.PARSED_LINES, "line_id")} ON row_id = line_id
-WHERE NOT {sql.IS_BLANK}
+WHERE NOT {sql.IS_BLANK} AND n_fields <= 32
 """
 
 PREDICT_BATCHES = f"""
@@ -24,6 +24,44 @@ SELECT batch_id, count(*) AS n_scored, count(*) FILTER (guess = 'M') AS n_predic
 FROM samples JOIN {_BATCH_SCALED} USING (row_id) GROUP BY batch_id
 """
 
+MERGE_AND_PREDICT = f"""
+WITH winners AS (FROM {sql.WINNING_BUNDLES} SEMI JOIN weights USING (run_id))
+SELECT run_id, row_id, save_id, if(save_id IS NULL, 'saved', 'own') AS scaling,
+    p_m AS malignant_probability, {sql.GUESS_NAME} AS predicted_class
+FROM (
+    FROM ({sql.saved_scaling("run_id NOT IN (SELECT run_id FROM winners)")} FROM outputs)
+    UNION ALL
+    FROM (
+        WITH RECURSIVE inputs AS (
+            SELECT run_id, row_id, a FROM {sql.own_scores("samples", "row_id")}, winners
+        ), {sql.forward_pass("true", sql.bundle_weights("winners"))}
+        FROM outputs
+    )
+) LEFT JOIN winners USING (run_id)
+"""
+
+BACKFILL_PREDICTIONS = f"""
+WITH RECURSIVE versions AS (
+    SELECT * REPLACE (save_id AS run_id)
+    FROM (FROM {sql.CHECKED_BUNDLES} WHERE {sql.IS_DEFAULT_MODEL} AND reason IS NULL)
+),
+taken AS (
+    SELECT row_id, batch_id, (
+        SELECT max((saved_at, save_id))[2] FROM versions WHERE saved_at <= arrived_at
+    ) AS save_id
+    FROM (
+        SELECT *, max(received_at) OVER (PARTITION BY batch_id) AS arrived_at
+        FROM samples WHERE {sql.ALL_FINITE}
+    )
+),
+inputs AS (
+    SELECT save_id AS run_id, row_id, a
+    FROM {sql.own_scores("samples", "row_id", "PARTITION BY batch_id")} JOIN taken USING (row_id)
+), {sql.forward_pass("true", sql.bundle_weights("versions"))}
+SELECT row_id, batch_id, save_id, p_m AS malignant_probability, {sql.GUESS_NAME} AS predicted_class
+FROM taken LEFT JOIN outputs USING (row_id)
+"""
+
 PREDICT_PROBA = f"{sql.WITH_DEFAULT_MODEL} SELECT row_id, [p_b, p_m] AS probabilities FROM outputs"
 
 PREDICT = f"""
@@ -43,9 +81,7 @@ PREDICTION_REPORT = f"""
 {sql.WITH_DEFAULT_MODEL} SELECT row_id, {_REPORT} FROM samples LEFT JOIN outputs USING (row_id)
 """
 
-WRITE_PREDICTIONS = f"""
-SELECT * EXCLUDE (row_id) REPLACE (nullif("Actual", '') AS "Actual") FROM ({PREDICTION_REPORT})
-"""
+WRITE_PREDICTIONS = f"SELECT * EXCLUDE (row_id) FROM ({PREDICTION_REPORT})"
 
 FIRST_PREDICTIONS = f"""
 {sql.WITH_DEFAULT_MODEL}
@@ -127,6 +163,19 @@ GROUP BY batch_id
 
 _MODELS = "(SELECT DISTINCT run_id FROM weights)"
 
+ROC_AUC = f"""
+{sql.WITH_ALL_MODELS}
+SELECT run_id, count(*) FILTER (diagnosis = 'B') AS n_benign,
+    count(*) FILTER (diagnosis = 'M') AS n_malignant,
+    (sum(mean_rank) FILTER (diagnosis = 'M') - n_malignant * (n_malignant + 1) / 2)
+        / nullif(n_benign * n_malignant, 0) AS auc
+FROM {_MODELS} LEFT JOIN (
+    SELECT run_id, diagnosis, (rank() OVER w + count(*) OVER w) / 2 AS mean_rank
+    FROM scored WHERE {sql.KNOWN_LABEL} WINDOW w AS (PARTITION BY run_id ORDER BY p_m)
+) USING (run_id)
+GROUP BY run_id
+"""
+
 MODEL_LEADERBOARD = f"""
 {sql.WITH_ALL_MODELS}
 SELECT *, (row_number() OVER (ORDER BY accuracy DESC, loss, run_id))::INT AS place

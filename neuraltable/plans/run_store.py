@@ -4,40 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from neuraltable.jobs import bundles, compare
 from neuraltable.operators import comparison, run_catalog
+from neuraltable.operators.bundles import rejected_bundles
 from neuraltable.sources.model_store import ModelStore
 from neuraltable.sources.scratch import new_folder
 from neuraltable.sources.tables import read_table
 
 
-def save_models(spark: SparkSession, folder: str) -> DataFrame:
+def save_models(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the new bundles into a copy of the store: what happened to each run."""
-    files, copy = read_table(spark, folder, "model_files"), new_folder(spark, "models")
-    return bundles.merge_bundles(files, ModelStore(spark, folder), ModelStore(spark, copy)).runs
+    files = read_table(spark, folder, "model_files")
+    copy = ModelStore(spark, output or new_folder(spark, "models"))
+    return bundles.merge_bundles(files, ModelStore(spark, folder), copy)["runs"]
 
 
-def load_models(spark: SparkSession, folder: str) -> DataFrame:
+def load_models(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The weights in every run's newest valid bundle, one per row."""
-    return bundles.load_models(read_table(spark, folder, "model_files")).rows
+    files = read_table(spark, folder, "model_files")
+    return bundles.load_models(files, output or new_folder(spark, "loaded"))["weights"]
 
 
 def rejected_models(spark: SparkSession, folder: str) -> DataFrame:
     """The bundles that can't be loaded, each with the first reason."""
-    return bundles.load_models(read_table(spark, folder, "model_files")).problems
+    return rejected_bundles(read_table(spark, folder, "model_files"))
 
 
-def load_histories(spark: SparkSession, folder: str) -> DataFrame:
+def load_histories(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The history in every run's newest bundle, one epoch per row."""
-    return bundles.load_histories(read_table(spark, folder, "model_files")).rows
+    files = read_table(spark, folder, "model_files")
+    return bundles.load_histories(files, output or new_folder(spark, "loaded"))["history"]
 
 
-def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+def compare_models(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the comparison job on every requested pair: final differences and their winners."""
-    return _comparison(spark, folder).results
+    pairs, output = read_table(spark, folder, "run_pairs"), output or new_folder(spark, "compared")
+    return compare.compare_models(ModelStore(spark, folder), pairs, output)["results"]
 
 
 def compare_curves(spark: SparkSession, folder: str) -> DataFrame:
     """The four learning curves of every requested pair, aligned by epoch."""
-    return _comparison(spark, folder).curves
+    pairs, history = (read_table(spark, folder, name) for name in ("run_pairs", "run_history"))
+    return comparison.compare_curves(pairs, history)
 
 
 def compare_optimizers(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,9 +76,5 @@ def approx_curve_bands(spark: SparkSession, folder: str) -> DataFrame:
     return run_catalog.approx_curve_bands(*_runs_and_history(spark, folder))
 
 
-def _comparison(spark: SparkSession, folder: str) -> compare.Comparison:
-    return compare.compare_models(ModelStore(spark, folder), read_table(spark, folder, "run_pairs"))
-
-
 def _runs_and_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "runs"), read_table(spark, folder, "run_history")

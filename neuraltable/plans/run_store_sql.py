@@ -10,23 +10,12 @@ _RUNS = """(
     ), if(architecture = [], '', array_to_string(architecture, ' ')) AS hidden
     FROM runs
 )"""
-_NEWEST_VALID = f"(FROM {sql.CHECKED_BUNDLES} WHERE reason IS NULL QUALIFY {sql.IS_NEWEST})"
 
 REJECTED_MODELS = f"""
 SELECT save_id, run_id, reason FROM {sql.CHECKED_BUNDLES} WHERE reason IS NOT NULL
 """
 
-LOAD_MODELS = f"""
-SELECT run_id, save_id, layer::INT AS layer, dst::INT AS dst, src::INT AS src,
-    if(src < 0, layers[layer].b[dst + 1], layers[layer].w[dst + 1][src + 1]) AS weight
-FROM (
-    SELECT *, unnest(range(-1, sizes[layer])) AS src
-    FROM (
-        SELECT *, unnest(range(sizes[layer + 1])) AS dst
-        FROM (SELECT *, unnest(range(1, len(sizes))) AS layer FROM {_NEWEST_VALID})
-    )
-)
-"""
+LOAD_MODELS = f"FROM {sql.bundle_weights(sql.NEWEST_VALID_BUNDLES)}"
 
 _ENTRY = ", ".join(
     f"if(isnan(entry[{at}]), NULL, entry[{at}]) AS {name}" for at, name in enumerate(METRICS, 1)
@@ -42,11 +31,7 @@ FROM (
 """
 
 SAVE_MODELS = f"""
-WITH winners AS (
-    SELECT f.*, if(r.run_id IS NULL, 'inserted', 'replaced') AS outcome
-    FROM {_NEWEST_VALID} f LEFT JOIN runs r ON r.run_id = f.run_id
-    WHERE r.run_id IS NULL OR f.saved_at >= r.saved_at
-)
+WITH winners AS {sql.WINNING_BUNDLES}
 SELECT run_id, outcome, save_id, optimizer, learning_rate,
     coalesce(len(training_history), 0) AS history_rows,
     len(flatten([flatten(l.w) || l.b FOR l IN layers])) AS weight_rows

@@ -99,9 +99,30 @@ CHECKED_BUNDLES = """(
     FROM model_files
 )"""
 IS_NEWEST = "row_number() OVER (PARTITION BY run_id ORDER BY saved_at DESC, save_id DESC) = 1"
+NEWEST_VALID_BUNDLES = f"(FROM {CHECKED_BUNDLES} WHERE reason IS NULL QUALIFY {IS_NEWEST})"
+WINNING_BUNDLES = f"""(
+    SELECT f.*, if(r.run_id IS NULL, 'inserted', 'replaced') AS outcome
+    FROM {NEWEST_VALID_BUNDLES} f LEFT JOIN runs r ON r.run_id = f.run_id
+    WHERE r.run_id IS NULL OR f.saved_at >= r.saved_at
+)"""
+
+
+def bundle_weights(bundles: str) -> str:
+    """A subquery with a row for each weight and bias of some checked bundles."""
+    return f"""(
+        SELECT run_id, save_id, layer::INT AS layer, dst::INT AS dst, src::INT AS src,
+            if(src < 0, layers[layer].b[dst + 1], layers[layer].w[dst + 1][src + 1]) AS weight
+        FROM (
+            SELECT *, unnest(range(-1, sizes[layer])) AS src
+            FROM (
+                SELECT *, unnest(range(sizes[layer + 1])) AS dst
+                FROM (SELECT *, unnest(range(1, len(sizes))) AS layer FROM {bundles})
+            )
+        )
+    )"""
 
 
-def forward_pass(models: str) -> str:
+def forward_pass(models: str, weights: str = "weights") -> str:
     """CTEs that apply the chosen ``models`` to a CTE ``inputs(run_id, row_id, a)``.
 
     ``forward`` has every layer's ``z`` and ``a``; ``outputs`` has ``p_b``, ``p_m`` and ``guess``.
@@ -109,7 +130,7 @@ def forward_pass(models: str) -> str:
     return f"""
     neurons AS (
         SELECT run_id, layer, dst, list(weight ORDER BY src) AS w
-        FROM weights WHERE {models} GROUP BY ALL
+        FROM {weights} WHERE {models} GROUP BY ALL
     ),
     layers AS (
         SELECT run_id, layer, list(w ORDER BY dst) AS matrix,
@@ -150,16 +171,23 @@ def saved_scaling(models: str) -> str:
     scored AS (FROM outputs JOIN samples USING (row_id))"""
 
 
-def own_scaling(rows: str, key: str, partition: str = "") -> str:
-    """A subquery with the default model's ``outputs`` for rows that are scaled by themselves."""
+def own_scores(rows: str, key: str, partition: str = "") -> str:
+    """A subquery with each scorable row's ``row_id`` and its z-scores ``a`` among its like."""
     scores = each_feature(
         "if(min({name}) OVER g = max({name}) OVER g, 0, "
         "({name} - avg({name}) OVER g) / stddev_pop({name}) OVER g)"
     )
+    return f"""(
+        SELECT {key} AS row_id, [{scores}] AS a
+        FROM {rows} WHERE {ALL_FINITE} WINDOW g AS ({partition})
+    )"""
+
+
+def own_scaling(rows: str, key: str, partition: str = "") -> str:
+    """A subquery with the default model's ``outputs`` for rows that are scaled by themselves."""
     return f"""(
         WITH RECURSIVE inputs AS (
-            SELECT 'gradient_descent' AS run_id, {key} AS row_id, [{scores}] AS a
-            FROM {rows} WHERE {ALL_FINITE} WINDOW g AS ({partition})
+            SELECT 'gradient_descent' AS run_id, * FROM {own_scores(rows, key, partition)}
         ), {forward_pass(IS_DEFAULT_MODEL)}
         FROM outputs
     )"""

@@ -22,7 +22,7 @@ def write_splits(spark: SparkSession, folder: str) -> DataFrame:
     output = new_folder(spark, "splits")
     train, val = (filter_labels(read_split(spark, folder, name)) for name in counts.SPLITS)
     sample_files.write_splits(train, val, output)
-    return filter_labels(read_splits(spark, output)).drop("row_id")
+    return read_splits(spark, output).drop("row_id")
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:

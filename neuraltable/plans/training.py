@@ -16,6 +16,7 @@ from neuraltable.operators.scoring import probability_of, score
 from neuraltable.schema import CLASSES, FEATURES, MALIGNANT, METRICS
 from neuraltable.settings import DEFAULT_MODEL, GRADIENT_DESCENT, NESTEROV, Settings
 from neuraltable.sources.model_store import ModelStore, parameter_table, read_start_weights
+from neuraltable.sources.reports import publish_report
 from neuraltable.sources.sample_files import read_split
 from neuraltable.sources.scratch import new_folder
 from neuraltable.sources.tables import local_table, read_table, table_path
@@ -112,10 +113,12 @@ def fit_multiclass(spark: SparkSession, folder: str) -> DataFrame:
 
 def epoch_probe(spark: SparkSession, folder: str) -> DataFrame:
     """After every epoch, the activations of one random training row under the new weights."""
-    settings, rows = Settings(), _train_rows(spark, folder)
-    probe = EpochProbe(rows, "row_id", settings.epochs)
-    training.fit(rows, None, settings, start=_start(spark, folder, settings), watcher=probe)
-    return probe.table()
+    return _probed(spark, folder, keep_weights=False).table()
+
+
+def epoch_lit_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """After every epoch, the neurons that fire and the edges that light up for one random row."""
+    return _probed(spark, folder, keep_weights=True).lit_edges()
 
 
 def resume_training(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,11 +163,15 @@ def sweep_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.select("shape", "learning_rate", "optimizer", "val_loss", "val_acc", "place")
 
 
-def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict every labelled sample with a momentum model trained on the other four folds."""
+def cross_validate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Predict every labelled sample with a momentum model trained on the other four folds.
+
+    Each fold's validation loss and accuracy are written to the table ``folds`` in ``output``.
+    """
     settings, samples = Settings(optimizer=NESTEROV), read_table(spark, folder, "samples")
     start = _start(spark, folder, settings)
     validation = tuning.cross_validate(labelled_rows(samples), "row_id", settings, start=start)
+    publish_report({"folds": validation.folds.coalesce(1)}, output or new_folder(spark, "folds"))
     return _calls(validation.predictions, "row_id", "diagnosis", "fold")
 
 
@@ -196,6 +203,13 @@ def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
     return training_rows(read_split(spark, folder, "train"))
 
 
+def _probed(spark: SparkSession, folder: str, keep_weights: bool) -> EpochProbe:
+    settings, rows = Settings(), _train_rows(spark, folder)
+    probe = EpochProbe(rows, "row_id", settings.epochs, keep_weights=keep_weights)
+    training.fit(rows, None, settings, start=_start(spark, folder, settings), watcher=probe)
+    return probe
+
+
 def _saved_history(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
     store, name = _new_store(spark), settings.optimizer
     train.train_model(store, folder, settings, name, start=_start(spark, folder, settings))

@@ -5,7 +5,8 @@ them as a version. A run is read from the newest version that names it, so savin
 name replaces that run as a whole and touches no other. Names never become paths, so any text works.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timezone
 
 import numpy as np
@@ -14,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neuraltable.errors import MissingInputError, UnusableDataError
-from neuraltable.model import MAX_PARAMETERS, Model, Network, Scaler, check_shippable
+from neuraltable.model import MAX_PARAMETERS, Model, Network, Scaler, check_shippable, in_waves
 from neuraltable.operators.skew import hot_keys, salted_join
 from neuraltable.run import Run
 from neuraltable.schema import TABLES
 from neuraltable.settings import DEFAULT_MODEL
 from neuraltable.sources.files import exists, require
+from neuraltable.sources.reports import Report
 from neuraltable.sources.tables import (
     local_table,
     read_table,
@@ -29,6 +31,8 @@ from neuraltable.sources.tables import (
 )
 from neuraltable.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 STORE_TABLES = ("runs", "run_history", "weights", "scalers")
 
 
@@ -61,26 +65,59 @@ class ModelStore:
         """The scaler that was saved with a run."""
         return _scaler(self._fetched("scalers", name), name)
 
+    def network_and_scaler(
+        self, name: str = DEFAULT_MODEL, needs_scaler: bool = False
+    ) -> tuple[Network, Scaler | None]:
+        """A run's weights, and its scaler if it has one. A run from a bundle has none."""
+        weights, scaler = side_by_side(
+            self.spark,
+            lambda table: self._fetched(table, name, required=needs_scaler or table == "weights"),
+            ["weights", "scalers"],
+        )
+        return _network(weights, name), None if scaler.empty else _scaler(scaler, name)
+
     def model(self, name: str = DEFAULT_MODEL) -> Model:
         """A run's weights and scaler."""
-        readers = [self.network, self.scaler]
-        return Model(*side_by_side(self.spark, lambda read: read(name), readers))
+        return Model(*self.network_and_scaler(name, needs_scaler=True))
+
+    def each_network(
+        self, names: Sequence[str] | None = None
+    ) -> Iterator[tuple[str, Network, Scaler | None]]:
+        """``network_and_scaler`` of the named runs, or of all, fetched a wave at a time.
+
+        Runs without weights are left out. So are damaged ones, with a warning.
+        """
+        sizes = self.table("weights", names).groupBy("run_id").count().orderBy("run_id")
+        for wave in in_waves(sizes.toLocalIterator(), lambda size: size["count"]):
+            run_ids = [size.run_id for size in wave]
+            tables = [self.table(table, run_ids) for table in ("weights", "scalers")]
+            weights, scalers = (
+                dict(list(rows.groupby("run_id")))
+                for rows in side_by_side(self.spark, _collected, tables)
+            )
+            for name in run_ids:
+                try:
+                    network = _network(weights[name], name)
+                    scaler = _scaler(scalers[name], name) if name in scalers else None
+                except UnusableDataError as problem:
+                    log.warning("%s, and is left out", problem)
+                else:
+                    yield name, network, scaler
+
+    def each_model(self, names: Sequence[str] | None = None) -> Iterator[tuple[str, Model]]:
+        """The runs of ``each_network`` that have a scaler. The others are named in a warning."""
+        for name, network, scaler in self.each_network(names):
+            if scaler:
+                yield name, Model(network, scaler)
+            else:
+                log.warning("Model %r has no scaler, and is left out", name)
 
     def models(self, names: Sequence[str] | None = None) -> dict[str, Model]:
-        """The named models, or all that have weights."""
-        weights, scalers = (
-            dict(list(_collected(self.table(table, names)).groupby("run_id")))
-            for table in ("weights", "scalers")
-        )
-        lacking = [name for name in names or weights if name not in weights or name not in scalers]
-        if lacking:
+        """All usable models at once, or the named ones, which must all be usable."""
+        found = dict(self.each_model(names))
+        if lacking := [name for name in names or () if name not in found]:
             raise MissingInputError(f"{self.folder} lacks the weights or the scaler of {lacking}")
-        if not weights:
-            raise MissingInputError(f"{self.folder} holds no model")
-        return {
-            name: Model(_network(rows, name), _scaler(scalers[name], name))
-            for name, rows in weights.items()
-        }
+        return found
 
     def save(self, runs: Iterable[Run], sweep: str | None = None) -> None:
         """Save trained runs, all or none, each replacing any run of its name."""
@@ -101,8 +138,8 @@ class ModelStore:
             {name: local_table(self.spark, rows[name], TABLES[name]).coalesce(1) for name in rows}
         )
 
-    def save_tables(self, tables: Mapping[str, DataFrame], replace_all: bool = False) -> str:
-        """Publish runs that are given as tables, and return the new version's folder.
+    def save_tables(self, tables: Mapping[str, DataFrame], replace_all: bool = False) -> Report:
+        """Publish runs that are given as tables, and return the new version.
 
         A store table that is left out is empty, and further tables are kept alongside. With
         ``replace_all`` these tables become the whole store.
@@ -110,8 +147,9 @@ class ModelStore:
         absent = (name for name in STORE_TABLES if name not in tables)
         empty = {name: local_table(self.spark, [], TABLES[name]) for name in absent}
         with self._versions.publish(full=replace_all) as folder:
-            write_tables({**tables, **empty}, folder)
-        return folder
+            written = write_tables({**tables, **empty}, folder)
+        log.info("Wrote %s to %s", ", ".join(tables), folder)
+        return Report(folder, written)
 
     def compact(self) -> None:
         """Rewrite the current runs as one version, which is faster to read than many."""
@@ -132,9 +170,9 @@ class ModelStore:
             rows = rows.where(F.col("run_id").isin(list(run_ids)))
         return rows, n_versions
 
-    def _fetched(self, table: str, name: str) -> pd.DataFrame:
+    def _fetched(self, table: str, name: str, required: bool = True) -> pd.DataFrame:
         rows = _collected(self.table(table, [name]))
-        if rows.empty:
+        if rows.empty and required:
             raise MissingInputError(f"Model {name!r} has no {table} in {self.folder}")
         return rows
 

@@ -1,28 +1,29 @@
-"""Sample CSV files: raw lines, the two split files and CSV output.
+"""Sample files: raw CSV records and the two split files.
 
-A sample file has no header and 32 fields per line: id, diagnosis and the 30 features. Lines are
-split here, not by Spark's CSV reader, because jobs need to know how many fields a bad line had.
+A raw file has no header and 32 fields per record: id, diagnosis and the 30 features.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neuraltable.errors import MissingInputError
 from neuraltable.functions.columns import computed_once
 from neuraltable.schema import SAMPLE_COLUMNS, TABLES
+from neuraltable.sources.csv_files import fields_of, read_records, write_csv
 from neuraltable.sources.files import exists, require
-from neuraltable.sources.scratch import staged
 from neuraltable.sources.tables import read_table, side_by_side, table_path
 from neuraltable.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 # The file that holds each split, without its extension.
 SPLIT_FILES = {"train": "train_data", "val": "val_data"}
 
-_QUOTED_FIELD = r'(?<![^,])"([^",]*+)"(?![^,])'
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line once, as ``(line_id, file_name, line_text)``.
+    """Every record once, as ``(line_id, file_name, line_text)``.
 
     ``path`` is a CSV file, a folder or glob of them, or a ``.parquet`` table of lines that a
     loader has numbered already and may have delivered twice.
@@ -31,7 +32,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         lines = spark.read.schema(TABLES["sample_lines"]).parquet(path)
         return lines.drop("received_at").dropDuplicates(["line_id"])
-    return _numbered(_read_text(spark, path))
+    return read_records(spark, path)
 
 
 def is_blank() -> Column:
@@ -46,7 +47,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     which, so all 32 are null.
     """
     width = len(SAMPLE_COLUMNS)
-    cut = computed_once(lines.withColumn("fields", F.split("line_text", ",")), "fields")
+    cut = computed_once(lines.withColumn("fields", fields_of(F.col("line_text"))), "fields")
     counted = cut.withColumns(
         {"n_fields": F.size("fields"), "fields": F.when(F.size("fields") <= width, F.col("fields"))}
     )
@@ -59,18 +60,22 @@ def read_raw_samples(spark: SparkSession, path: str) -> DataFrame:
     return split_fields(read_lines(spark, path).where(~is_blank())).drop("line_text")
 
 
+def read_sample_rows(spark: SparkSession, path: str) -> DataFrame:
+    """``read_raw_samples`` without the lines that have too many fields to be a sample."""
+    return read_raw_samples(spark, path).where(F.col("n_fields") <= len(SAMPLE_COLUMNS))
+
+
 def read_split(spark: SparkSession, folder: str, split: str) -> DataFrame:
-    """One split as ``split``, ``row_id`` and 32 text columns.
+    """One split as ``split``, a unique ``row_id`` and 32 text columns.
 
-    ``folder`` is the output of the split job, or holds the split as CSV or Parquet. A header line
-    is read as a row; cleaning drops it by its label. In a CSV file, ``row_id`` is a hash of the
-    line, which equal lines share.
+    ``folder`` is the output of the split job, or holds the split as CSV or Parquet. The header at
+    the top of a CSV file is dropped. Any other is read as a row; cleaning drops it by its label.
     """
     name = SPLIT_FILES[split]
     folder = (Versions(spark, folder).current() or [folder])[-1]
     if exists(spark, f"{folder}/{name}.csv"):
-        lines = _read_text(spark, f"{folder}/{name}.csv").where(~is_blank())
-        rows = split_fields(lines).withColumn("row_id", F.xxhash64("line_text"))
+        lines = read_records(spark, f"{folder}/{name}.csv", SAMPLE_COLUMNS).where(~is_blank())
+        rows = split_fields(lines).withColumnRenamed("line_id", "row_id")
     elif exists(spark, table_path(folder, name)):
         rows = read_table(spark, folder, name)
     else:
@@ -85,8 +90,8 @@ def read_splits(spark: SparkSession, folder: str) -> DataFrame:
     return read_split(spark, folder, "train").unionByName(read_split(spark, folder, "val"))
 
 
-def write_splits(train: DataFrame, val: DataFrame, folder: str) -> None:
-    """Write both splits as CSV with a header. Together they replace any earlier pair."""
+def write_splits(train: DataFrame, val: DataFrame, folder: str) -> str:
+    """Write both splits as CSV with a header, in place of any earlier pair, and say where."""
     spark, files = train.sparkSession, dict(zip(SPLIT_FILES.values(), (train, val)))
     with Versions(spark, folder).publish() as version:
 
@@ -94,34 +99,5 @@ def write_splits(train: DataFrame, val: DataFrame, folder: str) -> None:
             write_csv(files[name].selectExpr(*SAMPLE_COLUMNS), f"{version}/{name}.csv")
 
         side_by_side(spark, write, files)
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV part files with a header, keeping the spaces around values."""
-    rows.write.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    text = F.col("value")
-    unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "$1"))
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        unquoted.otherwise(text).alias("line_text"),
-    )
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Number lines from 1 by file name and position, however Spark cuts the files into blocks.
-
-    A task counts up within each block it reads, so only one row per block has to be put in order.
-    """
-    counted = staged(lines.withColumn("counter", F.monotonically_increasing_id()), "lines")
-    blocks = counted.groupBy("file_name", "block").agg(
-        F.count("*").alias("n_lines"), F.max("counter").alias("last_counter")
-    )
-    last_line = F.sum("n_lines").over(Window.orderBy("file_name", "block"))
-    shifts = blocks.select("file_name", "block", (last_line - F.col("last_counter")).alias("shift"))
-    return counted.join(staged(shifts, "line-shifts"), ["file_name", "block"]).select(
-        (F.col("counter") + F.col("shift")).alias("line_id"), "file_name", "line_text"
-    )
+    log.info("Wrote %s to %s", " and ".join(f"{name}.csv" for name in files), version)
+    return version

@@ -48,15 +48,20 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 @contextmanager
-def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+def staging(spark: SparkSession, purpose: str, n_tasks: int | None = None) -> Iterator[Stage]:
     """A function that computes a DataFrame once and reads it back from shared storage.
 
     Unlike a cache, such a copy outlives lost executors and tells the optimizer its true size.
     All copies go when the block ends, so a result that needs them must be ``checkpointed``.
+
+    A job that knows that ``n_tasks`` suit its size gets no more files per table than that, or than
+    there are cores, however many shuffle partitions the session has.
     """
 
     def stage(frame: DataFrame) -> DataFrame:
         path = f"{folder}/{uuid4().hex}"
+        if n_tasks is not None:
+            frame = frame.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
         frame.write.parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
@@ -76,13 +81,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """The same rows, computed once and read back from shared storage."""
-    path = new_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a DataFrame that several actions read, and release it afterwards."""

@@ -31,10 +31,15 @@ def side_by_side(spark: SparkSession, action: Callable, items: Collection) -> li
     return [result.result() for result in results]
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write new tables into a folder."""
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write new tables into a folder, and give them as read from there."""
     spark = next(iter(tables.values())).sparkSession
-    side_by_side(spark, lambda name: tables[name].write.parquet(table_path(folder, name)), tables)
+
+    def write(name: str) -> DataFrame:
+        tables[name].write.parquet(table_path(folder, name))
+        return spark.read.schema(tables[name].schema).parquet(table_path(folder, name))
+
+    return dict(zip(tables, side_by_side(spark, write, tables), strict=True))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

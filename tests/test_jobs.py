@@ -7,10 +7,11 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from neuraltable.cli import main
 from neuraltable.errors import MissingInputError, UnusableDataError
-from neuraltable.jobs import bundles, predict, train
+from neuraltable.jobs import bundles, predict, predict_batches, train
 from neuraltable.jobs.compare import compare_models
 from neuraltable.jobs.diagnose import diagnose_runs
 from neuraltable.jobs.explore import explore
@@ -18,13 +19,17 @@ from neuraltable.jobs.split import split_dataset
 from neuraltable.jobs.train_batches import train_per_batch
 from neuraltable.operators.evaluation import evaluate
 from neuraltable.operators.prepare import labelled_rows
+from neuraltable.operators.ranking import leaderboard
 from neuraltable.operators.scoring import REPORT_COLUMNS, score
-from neuraltable.plans import prediction_sql
-from neuraltable.schema import SAMPLE_COLUMNS
+from neuraltable.plans import prediction_sql, run_store_sql
+from neuraltable.schema import FEATURES, SAMPLE_COLUMNS
 from neuraltable.settings import DEFAULT_MODEL, NESTEROV, Settings
 from neuraltable.sources import versions
 from neuraltable.sources.model_store import STORE_TABLES, ModelStore
-from neuraltable.sources.tables import read_table
+from neuraltable.sources.reports import read_report
+from neuraltable.sources.sample_files import read_raw_samples
+from neuraltable.sources.scratch import new_folder, shared_folder
+from neuraltable.sources.tables import read_table, write_tables
 from neuraltable.sources.versions import Versions
 from tests.building import rows_of, sample_lines, write_lines
 from tests.comparing import assert_same_rows, run_sql
@@ -78,19 +83,34 @@ def written_lines(spark, folder, name):
     return header, [line for lines in contents for line in lines[1:]]
 
 
-def test_exploration_delivers_every_table(spark, data_path):
-    found = explore(spark, data_path)
-    assert [row.id for row in found.preview.collect()] == [None, 100, 101, 102, 103]
-    assert found.classes.collect() == [("Benign", 40, 1), ("Malignant", 20, 2)]
-    assert found.correlations.toPandas()["correlation"].is_monotonic_increasing
-    assert found.summary.collect() == [(63, 40, 20, 3, 10)]
+def test_exploration_delivers_every_table(spark, data_path, tmp_path):
+    found = explore(spark, data_path, str(tmp_path))
+    assert [row.id for row in found["preview"].collect()] == [None, 100, 101, 102, 103]
+    assert found["classes"].collect() == [("Benign", 40, 1), ("Malignant", 20, 2)]
+    assert found["correlations"].toPandas()["correlation"].is_monotonic_increasing
+    assert found["summary"].collect() == [(62, 40, 20, 2, 10)]
+
+
+def test_jobs_skip_a_line_of_33_fields_that_the_reader_keeps(spark, small_tables, tmp_path):
+    path = write_lines(tmp_path / "data.csv", ["4,M" + ",1" * 31, *sample_lines(1, 1)])
+    assert rows_of(read_raw_samples(spark, path).select("n_fields")) == [(32,), (32,), (33,)]
+    explored = explore(spark, path, f"{tmp_path}/explored")
+    assert explored["summary"].collect() == [(2, 1, 1, 0, 10)]
+    store, output = ModelStore(spark, small_tables), f"{tmp_path}/predicted"
+    predicted = predict.predict_dataset(store, DEFAULT_MODEL, path, output)
+    for table in (explored["preview"], predicted["preview"], predicted["report"]):
+        assert rows_of(table.select("line_id", "id")) == [(2, 100), (3, 101)]
+    written = predict.read_predictions(spark, f"{predicted.path}/predictions.csv")
+    assert rows_of(written.select("ID")) == [(100,), (101,)]
+    assert predicted["counts"].first().n_unscored == 0
 
 
 def test_a_split_keeps_every_value_and_a_rerun_replaces_it(spark, data_path, tmp_path):
     split_dataset(spark, data_path, str(tmp_path), train_size=1.0)
     assert written_lines(spark, tmp_path, "val_data.csv") == (HEADER, [])
-    summary = split_dataset(spark, data_path, str(tmp_path)).summary
-    assert rows_of(summary)[1:] == [("train", 48, 80, 32, 16), ("val", 12, 20, 8, 4)]
+    split = split_dataset(spark, data_path, str(tmp_path))
+    assert Path(split.path, "train_data.csv").is_dir()
+    assert rows_of(split.summary)[1:] == [("train", 48, 80, 32, 16), ("val", 12, 20, 8, 4)]
     kept, held = (written_lines(spark, tmp_path, f"{s}_data.csv")[1] for s in ("train", "val"))
     assert sorted(line.replace('"', "").rstrip(",") for line in kept + held) == sorted(KEPT_LINES)
     labels = [line.split(",")[1] for line in kept]
@@ -105,9 +125,29 @@ def test_training_logs_every_epoch_and_its_model_predicts(store, splits, data_pa
     assert sum("val_acc" in message for message in caplog.messages) == QUICK.epochs
     assert "final validation accuracy" in caplog.messages[-1]
     assert store.scaler("small").features == run.model.scaler.features
+    output = f"{store.folder}-predictions"
     for scaling in predict.SCALINGS:
-        prediction = predict.predict_dataset(store, "small", data_path, scaling=scaling)
-        assert prediction.metrics.first().accuracy > 0.9
+        prediction = predict.predict_dataset(store, "small", data_path, output, scaling=scaling)
+        assert prediction.scaling == scaling and prediction["metrics"].first().accuracy > 0.9
+
+
+def test_a_model_gets_its_features_in_its_own_order(spark, store, small_tables, tmp_path):
+    given, samples = ModelStore(spark, small_tables), read_table(spark, small_tables, "samples")
+    mirrored = F.expr("if(layer = 1 AND src >= 0, 29 - src, src)")
+    store.save_tables(
+        {
+            "weights": given.table("weights").withColumn("src", mirrored),
+            "scalers": given.table("scalers").withColumn("pos", 29 - F.col("pos")),
+        }
+    )
+    assert store.scaler().features == FEATURES[::-1]
+    path = write_lines(tmp_path / "data.csv", sample_lines(5, 5))
+    for job in (
+        lambda models, to: predict.predict_dataset(models, DEFAULT_MODEL, path, to, scaling="own"),
+        lambda models, to: predict_batches.predict_batches(models, DEFAULT_MODEL, samples, to),
+    ):
+        found, expected = (job(one, new_folder(spark, "order"))["report"] for one in (store, given))
+        assert_same_rows(found, expected.toArrow())
 
 
 def test_training_refuses_a_split_without_usable_rows(store, tmp_path):
@@ -167,17 +207,17 @@ def test_prediction_writes_its_report_and_sums_it_up(spark, small_tables, data_p
     header, lines = written_lines(spark, tmp_path, "predictions.csv")
     report = pd.DataFrame([line.split(",") for line in lines], columns=header.split(","))
     assert tuple(report) == REPORT_COLUMNS and list(report["ID"][1:4]) == ["100", "101", "102"]
-    assert [row.line_id for row in found.preview.collect()] == list(range(1, 11))
+    assert [row.line_id for row in found["preview"].collect()] == list(range(1, 11))
     predicted = [(report["Predicted"] == name).sum() for name in ("Benign", "Malignant", "")]
-    assert list(found.counts.first()) == predicted and predicted[2] == 4
-    assert found.metrics.first()[:3] == (59, 58, (report["Result"] == "Correct").sum() / 59)
-    assert sum(row.n_rows for row in found.confusion.collect()) == 58
+    assert list(found["counts"].first()) == predicted and predicted[2] == 3
+    assert found["metrics"].first()[:3] == (59, 58, (report["Result"] == "Correct").sum() / 59)
+    assert sum(row.n_rows for row in found["confusion"].collect()) == 58
 
 
 def test_prediction_refuses_bad_requests_before_writing(spark, small_tables, data_path, tmp_path):
     store, output = ModelStore(spark, small_tables), str(tmp_path)
-    for size in (0, 64):
-        with pytest.raises(ValueError, match="between 1 and 63"):
+    for size in (0, 63):
+        with pytest.raises(ValueError, match="between 1 and 62"):
             predict.predict_dataset(store, DEFAULT_MODEL, data_path, output, size)
     for name, path in (("absent", data_path), (DEFAULT_MODEL, f"{data_path}.absent")):
         with pytest.raises(MissingInputError, match="absent"):
@@ -190,30 +230,62 @@ def test_batches_restart_where_they_stopped(spark, odd_tables, tmp_path, stop_at
     job = (ModelStore(spark, odd_tables), DEFAULT_MODEL, samples, str(tmp_path))
     stop_at_publication(2)
     with pytest.raises(InterruptedError):
-        predict.predict_batches(*job, rows_per_commit=300)
-    predict.predict_batches(*job)
-    found = predict.predict_batches(*job)
+        predict_batches.predict_batches(*job, rows_per_commit=300)
+    predict_batches.predict_batches(*job)
+    found = predict_batches.predict_batches(*job)
     expected = run_sql(odd_tables, prediction_sql.PREDICT_BATCHES)
-    assert_same_rows(found.batches, expected)
-    row_ids = [row.row_id for row in found.report.collect()]
+    assert_same_rows(found["batches"], expected)
+    row_ids = [row.row_id for row in found["report"].collect()]
     assert len(row_ids) == len(set(row_ids)) == sum(expected["n_scored"].to_pylist())
     assert len(Versions(spark, str(tmp_path)).current()) == 2
+    assert not list(Path(shared_folder(spark)).glob("pending-*"))
+
 
+def test_late_rows_rescore_their_batch_once_and_only_by_the_same_model(spark, odd_tables, tmp_path):
+    store, samples = ModelStore(spark, odd_tables), read_table(spark, odd_tables, "samples")
+    early = samples.where("batch_id != -4 OR row_id % 2 = 0")
+    for arrived in (early, samples, samples):
+        found = predict_batches.predict_batches(store, DEFAULT_MODEL, arrived, str(tmp_path))
+    assert_same_rows(found["batches"], run_sql(odd_tables, prediction_sql.PREDICT_BATCHES))
+    _, rescored = Versions(spark, str(tmp_path)).current()
+    late = spark.read.parquet(f"{rescored}/report.parquet")
+    assert late.count() == 7 and rows_of(late) == rows_of(found["report"].where("batch_id = -4"))
+    with pytest.raises(ValueError, match="another model"):
+        predict_batches.predict_batches(store, NESTEROV, samples, str(tmp_path))
 
-def test_a_missing_run_fails_no_other(spark, odd_tables):
+
+def test_commits_are_cut_by_rows_however_uneven_the_batches_are(spark):
+    sizes = "if(id < 100, 30000000, 1 + id % 20000) AS n_rows"
+    pending, limit = spark.range(200_000).selectExpr("id AS batch_id", sizes), 200_000_000
+    ranges = predict_batches._batch_ranges(pending, limit)
+    rows = pending.agg(*(F.sum(F.when(in_range, F.col("n_rows"))) for in_range in ranges)).first()
+    assert sum(rows) == pending.agg(F.sum("n_rows")).first()[0]
+    assert max(rows) < 1.5 * limit and len(rows) < 1.3 * sum(rows) / limit
+
+
+def test_a_backfill_names_the_batches_that_had_no_version(spark, odd_tables, tmp_path):
+    files, samples = (read_table(spark, odd_tables, name) for name in ("model_files", "samples"))
+    found = predict_batches.backfill_predictions("marathon", files, samples, str(tmp_path))
+    taken = dict(found["predictions"].select("batch_id", "save_id").distinct().collect())
+    too_early = {row.batch_id for row in found["batches_without_version"].collect()}
+    assert too_early == {batch for batch, save_id in taken.items() if save_id is None} != set()
+    assert taken[-4] == 10_001 and set(taken.values()) == {None, 10_001}
+
+
+def test_a_missing_run_fails_no_other(spark, odd_tables, tmp_path):
     store = ModelStore(spark, odd_tables)
-    found = diagnose_runs(store, ["zeros", "broken", "absent"])
-    assert rows_of(found.problems) == [("absent", "not_saved"), ("broken", "no_history")]
-    assert {row.run_id for row in found.recommendations.collect()} == {"zeros"}
-    comparison = compare_models(store, ("zeros", "absent"))
-    assert [row.status for row in comparison.results.collect()] == ["missing"]
-    assert [row.epochs_completed for row in comparison.summaries.collect()] == [11]
-    assert rows_of(comparison.problems) == [("absent", "not_saved")]
+    found = diagnose_runs(store, str(tmp_path), ["zeros", "broken", "absent"])
+    assert rows_of(found["problems"]) == [("absent", "not_saved"), ("broken", "no_history")]
+    assert {row.run_id for row in found["recommendations"].collect()} == {"zeros"}
+    comparison = compare_models(store, ("zeros", "absent"), str(tmp_path))
+    assert [row.status for row in comparison["results"].collect()] == ["missing"]
+    assert [row.epochs_completed for row in comparison["summaries"].collect()] == [11]
+    assert rows_of(comparison["problems"]) == [("absent", "not_saved")]
 
 
-def test_bundles_without_a_history_are_named(spark, odd_tables):
-    problems = bundles.load_histories(read_table(spark, odd_tables, "model_files")).problems
-    assert {"sparse", "unsaved 9"} <= {row.run_id for row in problems.collect()}
+def test_bundles_without_a_history_are_named(spark, odd_tables, tmp_path):
+    loaded = bundles.load_histories(read_table(spark, odd_tables, "model_files"), str(tmp_path))
+    assert {"sparse", "unsaved 9"} <= {row.run_id for row in loaded["without_history"].collect()}
 
 
 def test_merging_again_or_after_a_stop_changes_nothing(store, odd_tables, stop_at_publication):
@@ -223,26 +295,50 @@ def test_merging_again_or_after_a_stop_changes_nothing(store, odd_tables, stop_a
     files = read_table(store.spark, odd_tables, "model_files")
     merge = bundles.merge_bundles(files, ModelStore(store.spark, odd_tables), store)
     merged = content()
-    assert merge.rejected.where("run_id = 'Marathon'").count() == 14
+    assert merge["rejected"].where("run_id = 'Marathon'").count() == 14
     assert store.network("marathon").sizes == (30, 3, 2)
     stop_at_publication(1)
     with pytest.raises(InterruptedError):
         bundles.merge_bundles(files.replace("new", "newer"), store)
     assert content() == merged
-    bundles.merge_bundles(files, store)
-    assert content() == merged
+    again = bundles.merge_bundles(files, store)
+    assert content() == merged and store.spark.read.parquet(f"{again.path}/runs.parquet").isEmpty()
+    assert not list(Path(shared_folder(store.spark)).glob("merge-*"))
+
+
+def test_a_merge_in_place_writes_only_winners_and_all_can_predict(store, odd_tables, data_path):
+    spark, output = store.spark, f"{store.folder}-predictions"
+    write_tables({name: read_table(spark, odd_tables, name) for name in STORE_TABLES}, store.folder)
+    merge = bundles.merge_bundles(read_table(spark, odd_tables, "model_files"), store)
+    expected = run_sql(odd_tables, run_store_sql.SAVE_MODELS)
+    assert_same_rows(merge["runs"], expected)
+    winners = {row["run_id"] for row in expected.to_pylist() if row["outcome"] != "kept"}
+    written = spark.read.parquet(f"{merge.path}/weights.parquet").select("run_id").distinct()
+    assert {row.run_id for row in written.collect()} == winners
+
+    assert predict.predict_dataset(store, "new", data_path, output).scaling == "own"
+    with pytest.raises(MissingInputError, match="no scalers"):
+        predict.predict_dataset(store, "new", data_path, output, scaling="saved")
+    samples, usable = read_table(spark, odd_tables, "samples"), store.models()
+    assert set(usable) == set(ModelStore(spark, odd_tables).models()) - winners != set()
+    assert leaderboard(labelled_rows(samples), usable).count() == len(usable)
+    found = predict.predict_with_runs(store, ["new", "zeros", "absent"], samples, output)
+    (quality,) = found["quality"].collect()
+    assert quality[:2] == ("new", "own") and sum(quality[-4:]) == labelled_rows(samples).count()
+    assert {"zeros", "absent"} <= {row.run_id for row in found["problems"].collect()}
 
 
 def test_the_command_line_runs_the_workflow_and_reports_errors(spark, data_path, tmp_path, capsys):
     models, quick = f"{tmp_path}/models", ["--layers", "3", "--epochs", "2"]
     assert main(["workflow", data_path, str(tmp_path), "--model", "one", *quick], spark) == 0
     assert "overfitting_grade" in capsys.readouterr().out
-    probed = ["--model", "two", "--probe", "--save", f"{tmp_path}/kept"]
+    probed = ["--model", "two", "--probe", "--output", f"{tmp_path}/kept"]
     assert main(["train", f"{tmp_path}/splits", models, *probed, *quick], spark) == 0
-    assert Versions(spark, f"{tmp_path}/kept").read("activations", "epoch int").count() == 6
+    assert read_report(spark, f"{tmp_path}/kept", "activations").count() == 6
     assert main(["predict", models, data_path, "--model", "two"], spark) == 0
     assert "best_val_acc" in capsys.readouterr().out
     assert main(["compare", models, "one", "two"], spark) == 0
-    assert "tie" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "tie" in printed and read_report(spark, printed.split()[-1], "curves").count() == 2
     assert main(["predict", models, data_path, "--model", "three"], spark) == 1
     assert "'three' has no weights" in capsys.readouterr().err

@@ -7,6 +7,7 @@ import pytest
 from neuraltable.plans import (
     diagnostics,
     exploration,
+    inspection,
     prediction,
     preparation,
     run_store,
@@ -65,6 +66,27 @@ def test_the_epochs_of_a_long_run_are_ordered_by_stretch(spark, odd_tables, quer
     assert by_epoch and all("stretch" in keys for keys in by_epoch)
 
 
+@pytest.mark.parametrize(
+    ("query", "most"),
+    [
+        (diagnostics.overfitting_grade, 3),
+        (diagnostics.training_report, 4),
+        (run_store.compare_curves, 5),
+    ],
+    ids=["grades", "report", "curves"],
+)
+def test_long_runs_add_few_shuffles(spark, odd_tables, query, most):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = physical_plan(query(session, odd_tables))
+    assert len(re.findall(r"- Exchange ", plan)) <= most
+
+
+def test_neuron_activity_makes_no_rows_per_sample(spark, small_tables):
+    assert "Generate" not in physical_plan(inspection.neuron_activity_by_class(spark, small_tables))
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,16 +1,21 @@
 """Scoring, evaluation and inspection at their edges: ties, bounds and missing values."""
 
 import math
+from itertools import combinations
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from neuraltable.model import Model
-from neuraltable.operators import evaluation, inspection
+from neuraltable.operators import evaluation, inspection, ranking
+from neuraltable.operators.prepare import labelled_rows
 from neuraltable.operators.sampling import stratified_sample
 from neuraltable.operators.scoring import score, with_prediction
 from neuraltable.plans import prediction, prediction_sql
-from neuraltable.sources.tables import local_table
+from neuraltable.sources.model_store import ModelStore
+from neuraltable.sources.tables import local_table, read_table
+from tests import brute_force as plain
 from tests.building import labelled, network, rows_of
 from tests.comparing import assert_same_rows, run_sql
 
@@ -52,7 +57,7 @@ def test_a_probability_on_a_cutoff_is_not_above_it(spark):
 
 def test_an_estimate_weights_each_class_by_its_size(spark):
     rows = labelled(spark, [(0, [-1.0])] * 90 + [(1, [-1.0])] * 10)
-    found = evaluation.estimated_accuracy(stratified_sample(rows, "row_id", 20), {"sign": SIGN})
+    found = ranking.estimated_accuracy(stratified_sample(rows, "row_id", 20), {"sign": SIGN})
     assert found.collect() == [("sign", 100, 30, pytest.approx(0.9))]
 
 
@@ -64,11 +69,55 @@ def test_the_estimate_of_a_small_table_is_exact(spark, odd_tables):
 
 def test_models_of_other_features_cannot_be_compared(spark):
     with pytest.raises(ValueError, match="same features"):
-        evaluation.leaderboard(labelled(spark, []), {"one": SIGN, "three": FAN_IN})
+        ranking.leaderboard(labelled(spark, []), {"one": SIGN, "three": FAN_IN})
+
+
+def test_a_thousand_stored_models_are_ranked(spark, small_tables, tmp_path):
+    given, store = ModelStore(spark, small_tables), ModelStore(spark, str(tmp_path))
+    copies = F.explode(F.sequence(F.lit(1), F.lit(1000)).cast("array<string>"))
+    tables = {name: given.table(name, ["gradient_descent"]) for name in ("weights", "scalers")}
+    store.save_tables({name: rows.withColumn("run_id", copies) for name, rows in tables.items()})
+    rows = labelled_rows(read_table(spark, small_tables, "samples")).where("row_id % 20 = 0")
+    found = ranking.leaderboard(rows, store.each_model()).toPandas()
+    assert sorted(found["place"]) == sorted(map(int, found["run_id"])) == list(range(1, 1001))
+    assert set(found["accuracy"]) == {evaluation.evaluate(score(rows, given.model())).first()[2]}
+
+
+def test_more_models_than_one_pass_compares_all_meet(spark):
+    models = {f"{at:02d}": Model.unscaled(network(([[0], [1]], [at, 0]))) for at in range(70)}
+    rows = labelled(spark, [(0, [at + 0.5]) for at in range(70)])
+    found = ranking.disagreement(rows, models).select("run_1", "run_2", "n_disagree")
+    assert rows_of(found) == [(a, b, int(b) - int(a)) for a, b in combinations(models, 2)]
+
+
+def test_the_area_under_the_curve_counts_a_tie_as_half(spark):
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(0, [x]) for x in (-1.0, 0.0, 0.0, 2.0)] + [(1, [x]) for x in (0.0, 1.0, 3.0)]
+    found = ranking.roc_auc(labelled(unmerged, rows * 2), {"sign": SIGN})
+    assert found.collect() == [("sign", 8, 6, (2 + 3 + 4) / 12)]
+
+
+def test_importance_is_the_change_when_a_feature_is_zeroed(spark, odd_tables):
+    weights, scaler = (
+        plain.table(odd_tables, name).query("run_id == 'gradient_descent'")
+        for name in ("weights", "scalers")
+    )
+    rows, layers = plain.usable(plain.table(odd_tables, "samples")), plain.matrices(weights)
+    scaler = scaler.sort_values("pos")
+    rows.x = (rows.x - scaler["mean"].to_numpy()) / scaler["std"].to_numpy()
+    found = {row[0]: row[1:] for row in prediction.feature_importance(spark, odd_tables).collect()}
+    loss, accuracy = plain.loss_and_accuracy(layers, rows)
+    for feature in scaler["feature"]:
+        without = plain.Rows(rows.table, rows.x * (scaler["feature"] != feature).to_numpy(), rows.y)
+        one, other = (plain.activations(layers, x)[-1].argmax(axis=1) for x in (rows.x, without.x))
+        worse = plain.loss_and_accuracy(layers, without)
+        expected = (len(one), (one != other).sum(), worse[0] - loss, accuracy - worse[1])
+        assert found[feature] == pytest.approx(expected, abs=1e-12)
 
 
 def test_one_model_has_nothing_to_disagree_with(spark):
-    assert evaluation.disagreement(labelled(spark, [(0, [1.0])]), {"one": SIGN}).collect() == []
+    assert ranking.disagreement(labelled(spark, [(0, [1.0])]), {"one": SIGN}).collect() == []
 
 
 @pytest.mark.parametrize(
@@ -88,3 +137,17 @@ def test_a_flat_layer_is_silent_and_ties_take_the_lowest_neuron(spark):
     assert rows_of(active) == [(0, 0, [], 0), (1, 0, [1, 2], 2)]
     strongest = inspection.strongest_edges(rows, dead, ["row_id"])
     assert rows_of(strongest) == [(1, 1, 1, 1, 0.0, "positive")]
+
+
+def test_the_probe_s_lit_edges_worked_out_by_hand(spark):
+    rows = labelled(spark, [(0, [0.0, 1.5, 2.0])])
+    probe = inspection.EpochProbe(rows, "row_id", 1, keep_weights=True)
+    probe(SimpleNamespace(epoch=1, model=FAN_IN))
+    assert rows_of(probe.lit_edges().drop("epoch", "layer", "row_id")) == [
+        (0, 0, 1, "positive", False, False, None),
+        (0, 1, 2, "positive", True, False, None),
+        (0, 2, 4, "positive", True, False, None),
+        (1, 0, 3, "positive", False, True, None),
+        (1, 1, -1, "negative", True, True, pytest.approx(0.25 * 0.75)),
+        (1, 2, 2, "positive", True, True, pytest.approx(0.5)),
+    ]

@@ -14,7 +14,7 @@ from neuraltable.errors import UnusableDataError
 from neuraltable.model import Model
 from neuraltable.operators import group_training, reduction
 from neuraltable.operators.inspection import EpochProbe
-from neuraltable.operators.training import fit
+from neuraltable.operators.training import fit, fit_many
 from neuraltable.operators.training_set import training_set
 from neuraltable.operators.tuning import cross_validate
 from neuraltable.settings import GRADIENT_DESCENT, NESTEROV, Settings
@@ -135,6 +135,23 @@ def test_large_groups_train_to_the_same_models_as_small_ones(cloud, monkeypatch)
     assert_allclose(found, expected, rtol=1e-9)
 
 
+@pytest.mark.parametrize("max_task_rows", [2, 100], ids=["large", "small"])
+@pytest.mark.parametrize(
+    ("row", "message"), [((0, [1.0, np.nan]), "finite value"), ((-1, [1.0, 1.0]), "label from 0")]
+)
+def test_groups_of_any_size_refuse_the_same_rows(spark, row, message, max_task_rows):
+    rows = labelled(spark, [*TRAIN, row]).withColumn("file", F.lit(1))
+    with pytest.raises(UnusableDataError, match=message):
+        group_training.fit_per_group(rows, "file", BRIEF, START, FEATURES, max_task_rows)
+
+
+def test_a_sweep_too_large_for_one_pass_trains_in_waves(cloud, monkeypatch):
+    monkeypatch.setattr("neuraltable.model.MAX_PARAMETERS", 2 * START.parameters.size)
+    runs = fit_many(cloud, cloud, dict.fromkeys("abc", BRIEF), [START], FEATURES)
+    assert all(run.finished for run in runs)
+    assert_allclose(runs[0].model.network.parameters, runs[2].model.network.parameters)
+
+
 def test_cross_validation_reports_the_quality_of_its_predictions(cloud):
     result = cross_validate(cloud, "row_id", BRIEF, n_folds=3, features=FEATURES)
     expected = result.predictions.groupBy("fold").agg(

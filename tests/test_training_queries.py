@@ -115,6 +115,21 @@ def test_epoch_probe(result, splits, start):
         assert_network(layers["activations"], [values[0] for values in expected])
 
 
+@pytest.mark.query(run=training.epoch_lit_edges)
+def test_epoch_lit_edges(result, splits, start):
+    train, found = splits[0], ordered(result, "epoch", "layer", "src", "dst")
+    assert len(found) == 100 * (30 * 24 + 24 * 24 + 24 * 2)
+    network, last = plain.descend(start, train)[-1], found[found["epoch"] == 100]
+    (row_id,) = last["row_id"].unique()
+    layers = plain.activations(network, train.where(train.table["row_id"] == row_id).x)
+    levels = [(values[0] - values.min()) / np.ptp(values) for values in layers]
+    lit = [np.where(level >= 0.55, level, np.nan) for level in levels]
+    for layer, edges in last.groupby("layer"):
+        size = np.abs(network[layer - 1][1:])
+        expected = size / size.max() * np.outer(lit[layer - 1], lit[layer])
+        assert_allclose(edges["strength"], expected.ravel(), atol=1e-10)
+
+
 @pytest.mark.query(run=training.fit_top_features)
 def test_fit_top_features(result, odd_tables, splits):
     strength = [abs(np.corrcoef(column, splits[0].y)[0, 1]) for column in splits[0].x.T]
