@@ -15,6 +15,8 @@ from neuraltable.llm.chat_template import END, escape, turn_head
 from neuraltable.operators.skew import hot_keys, join_group_table, salted_join
 from neuraltable.sources.scratch import Stage, checkpointed, staging
 
+MESSAGES_PER_TASK = 100_000
+
 _BYTES_PER_JUMP = 160
 
 
@@ -47,7 +49,8 @@ def format_reply_trees(
     without an id, are on no path. Null is a tree id like any other, null roles and texts are
     empty, and null and NaN scores are 0. Of rows with the same ids, the best scored one counts.
     """
-    with staging(messages.sparkSession, "reply-trees") as stage:
+    n_tasks = messages.count() // MESSAGES_PER_TASK
+    with staging(messages.sparkSession, "reply-trees", n_tasks) as stage:
         nodes = stage(_distinct_messages(messages))
         paths, jumps = _paths_to_roots(nodes, stage)
         parents = nodes.select(F.col("parent").alias("node")).distinct()
