@@ -99,7 +99,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 8000)
             labels.where(F.col("toxic").isin(0, 1))
             .groupBy("doc_id")
             .agg((F.max("toxic") == 1).alias("toxic"))
-            .join(docs.select("doc_id"), "doc_id", "semi")
+            .join(docs.select("doc_id").distinct(), "doc_id")
         )
         toxic, ordinary = (
             known.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
