@@ -218,7 +218,7 @@ def _records(archive: str, stream: BinaryIO, strict: bool) -> Iterator[dict]:
 def _open(uri: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=":/@")))
     return io.BufferedReader(file_system.open_input_file(path), BATCH_BYTES)
 
 
