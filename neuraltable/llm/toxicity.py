@@ -129,24 +129,23 @@ def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.stack([mix(words.hashes(STEM_BYTES)), words.hashes()], axis=1).view("<i8")
 
 
-def _term_counts(sample: DataFrame) -> dict[str, np.ndarray]:
-    """In how many texts of each class the terms occur: in all, and without the held quarter."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            words, terms = _terms(rows["text"])
-            owners = np.repeat(words.per_word(np.arange(len(rows))), terms.shape[1])
-            once = pa.table({"row": owners, "term": terms.ravel()}).group_by(["row", "term"])
-            once = once.aggregate([])
-            marks = pa.table(rows.select(["toxic", "held"])).take(once["row"])
-            marked = marks.append_column("term", once["term"])
-            counted = marked.group_by(marked.column_names).aggregate([([], "count_all")])
-            yield from counted.to_batches()
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count terms per class and fold. A word counts once per text, for itself and for its stem."""
+    for rows in text_slices(batches):
+        words, terms = _terms(rows["text"])
+        owners = words.per_word(np.arange(len(rows)))
+        _, distinct = np.unique(terms[:, -1] + owners, return_index=True)
+        marks = rows.select(["toxic", "held"]).take(np.repeat(owners[distinct], terms.shape[1]))
+        marked = pa.table(marks.append_column("term", pa.array(terms[distinct].ravel())))
+        yield from marked.group_by(marked.column_names).aggregate([([], "count_all")]).to_batches()
+
 
+def _term_counts(sample: DataFrame) -> dict[str, np.ndarray]:
+    """The most frequent terms' counts in each class: in all, and without the held quarter."""
     sides = {"toxic": "toxic", "ordinary": "NOT toxic"}
     sides |= {f"{name}_fit": f"{side} AND NOT held" for name, side in sides.items()}
     counts = (
-        sample.mapInArrow(count, "toxic boolean, held boolean, term long, count_all long")
+        sample.mapInArrow(_count_terms, "toxic boolean, held boolean, term long, count_all long")
         .groupBy("term")
         .agg(*(F.expr(f"sum(if({side}, count_all, 0)) AS {name}") for name, side in sides.items()))
         .where("toxic + ordinary > 1")
@@ -192,7 +191,7 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[f
     if toxic.all() or not toxic.any():
         return 4.0, 1.0
     weights = np.where(toxic, prior / toxic.sum(), (1 - prior) / (~toxic).sum())
-    cuts = np.geomspace(1, 64, 121)
+    cuts = np.geomspace(1, 32, 101)
     errors = ((evidence >= cuts[:, None]) != toxic) @ weights
     best = cuts[errors <= errors.min() + 1e-12]
     threshold = best[len(best) // 2]
