@@ -154,7 +154,7 @@ def cleaning_losses(raw: DataFrame) -> DataFrame:
 
 def check_preview_size(rows: DataFrame, size: int | None) -> None:
     """Refuse a size that is given and doesn't lie between 1 and the row count."""
-    if size is not None and not 1 <= size <= (n_rows := rows.count()):
+    if size is not None and size not in range(1, (n_rows := rows.count()) + 1):
         raise ValueError(f"The preview size must be between 1 and {n_rows}, got {size}")
 
 
