@@ -175,10 +175,14 @@ def cross_validate(spark: SparkSession, folder: str, output: str | None = None)
     return _calls(validation.predictions, "row_id", "diagnosis", "fold")
 
 
-def select_and_test_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Choose among candidates on the two splits, then score samples that had no say in it."""
+def select_and_test_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Choose among candidates on the two splits, then score samples that had no say in it.
+
+    Their settings and validation results are written to the table ``candidates`` in ``output``.
+    """
     store = _new_store(spark)
-    train.select_model(store, folder, SELECTION_CANDIDATES, "selected")
+    ranking = train.select_model(store, folder, SELECTION_CANDIDATES, "selected")
+    publish_report({"candidates": ranking.coalesce(1)}, output or new_folder(spark, "candidates"))
     rows = scorable_rows(read_table(spark, folder, "samples"))
     return _calls(score(rows, store.model("selected")), "row_id", "diagnosis")
 

@@ -17,6 +17,7 @@ DELIVERED = {
     run_store.load_histories: ["without_history"],
     run_store.load_models: ["rejected"],
     training.cross_validate: ["folds"],
+    training.select_and_test_model: ["candidates"],
 }
 
 
