@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neuraltable.operators.counts import SPLITS, split_class_distribution, split_summary
-from neuraltable.operators.prepare import encode_labels, filter_labels
+from neuraltable.operators.prepare import encode_labels
 from neuraltable.operators.sampling import (
     DEFAULT_SEED,
     check_split_sizes,

@@ -87,7 +87,7 @@ class ModelStore:
 
         Runs without weights are left out. So are damaged ones, with a warning.
         """
-        sizes = self.table("weights", names).groupBy("run_id").count().orderBy("run_id")
+        sizes = self.table("weights", names).groupBy("run_id").count()
         for wave in in_waves(sizes.toLocalIterator(), lambda size: size["count"]):
             run_ids = [size.run_id for size in wave]
             tables = [self.table(table, run_ids) for table in ("weights", "scalers")]

@@ -71,7 +71,7 @@ def test_the_epochs_of_a_long_run_are_ordered_by_stretch(spark, odd_tables, quer
     [
         (diagnostics.overfitting_grade, 3),
         (diagnostics.training_report, 4),
-        (run_store.compare_curves, 5),
+        (run_store.compare_curves, 6),
     ],
     ids=["grades", "report", "curves"],
 )
