@@ -129,8 +129,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
     That one is given as ``license``, ``probability`` and ``likeness``; a tie goes to the earlier
     paragraph. A document without a notice, such as a null or empty one, is ``unknown`` with null
-    figures. Rows that share an id, or have none, are one document, in which equal texts count
-    once. Other columns are ignored.
+    figures. Rows that share an id, or have none, are one document, in which equal texts count once.
+    Other columns are ignored. Texts of any length are scanned whole, and an empty table gives no
+    rows.
     """
     surest = F.struct("probability", (-F.col("paragraph")).alias("earlier"), "family", "likeness")
     found = (

@@ -87,7 +87,8 @@ def mix_sources(
 
     Null is a source like any other, and a source without a weight gives nothing. Null and empty
     texts have size 0 and are never taken. Rows equal in id, source and text are taken alike, which
-    may leave their source less than a word per copy short. The seed alone decides the outcome.
+    may leave their source less than a word per copy short. Other columns pass through, and an empty
+    table gives an empty mix. The seed alone decides the outcome.
     """
     spark = docs.sparkSession
     sized = checkpointed(docs.select(_row_key(seed), "source", word_count("text").alias("size")))

@@ -135,6 +135,7 @@ def judge_quality(
     half repeats. The others are judged within their language and source, or within their language
     if that group has fewer than ``min_docs`` documents. Null is a language or source like any
     other, repeated rows count each time, a value on a limit passes, and other columns are ignored.
+    Texts of any length are measured whole, and an empty table gives no rows.
     """
     return _judged(docs.select("doc_id", "lang", "source", "text"), spreads, min_docs, rules)
 

@@ -56,8 +56,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, with_report: bool = True)
     length, and the earliest document that holds each of its windows.
 
     A null text stays null. Repeats within a document or among rows of one id are left alone. Rows
-    without an id count as the last document. Fingerprints are 64 bits within a shard of a few
-    million, so about one window in ten trillion is matched wrongly.
+    without an id count as the last document. Texts of any length are searched whole, and an empty
+    table gives no rows. Fingerprints are 64 bits within a shard of a few million, so about one
+    window in ten trillion is matched wrongly.
     """
     if window < 1:
         raise ValueError("A window must have at least one word")

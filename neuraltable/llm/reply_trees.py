@@ -46,8 +46,9 @@ def format_reply_trees(
     ``start`` (from 0) and ``length`` in code points.
 
     A message whose parent is null or absent is a root. Messages on or below a cycle, and those
-    without an id, are on no path. Null is a tree id like any other, null roles and texts are
-    empty, and null and NaN scores are 0. Of rows with the same ids, the best scored one counts.
+    without an id, are on no path. Null is a tree id like any other, null roles and texts are empty,
+    and null and NaN scores are 0. Of rows with the same ids, the best scored one counts. Texts of
+    any length are kept whole, and an empty table gives no rows.
     """
     n_tasks = messages.count() // MESSAGES_PER_TASK
     with staging(messages.sparkSession, "reply-trees", n_tasks) as stage:

@@ -118,7 +118,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 8000)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows whose ``text`` scores below 0.5. Each row is judged alone and keeps its columns."""
+    """The rows whose whole ``text`` scores below 0.5, with all their columns.
+
+    Each row is judged alone, so repeated rows fare alike and an empty table stays empty. Null and
+    empty texts stay, and a text right on the threshold goes.
+    """
     return docs.where(model.score("text") < 0.5)
 
 

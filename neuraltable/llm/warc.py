@@ -57,8 +57,9 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None =
 
     The payload is the HTML in UTF-8, and empty for null. Of pages with equal payloads of at least
     100 bytes, those with the smallest id are responses and the others revisit them. Repeated rows
-    give repeated records, rows without an id are always responses, and other columns are ignored.
-    A null URL becomes ``about:blank``; spacing and control characters in one are percent-encoded.
+    give repeated records, rows without an id are always responses, and other columns are ignored. A
+    null URL becomes ``about:blank``; spacing and control characters in one are percent-encoded. A
+    record may have up to 1 GB, and an empty table gives an empty archive.
 
     Files go through Spark's own writer, so a retried task leaves no partial or doubled archive.
     """
