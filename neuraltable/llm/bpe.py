@@ -8,7 +8,6 @@ together. A text that fits one chunk has no seams, and is encoded where it is re
 """
 
 import base64
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -30,10 +29,12 @@ from neuraltable.llm.pretokens import (
 )
 from neuraltable.llm.words import flat_bytes, text_slices
 
-# A task remembers the ids of this many pre-tokens, and looks for repeats in this much text at once.
-CACHED_PRETOKENS = 400_000
+# Each distinct pre-token in this much text is merged once.
 SLICE_BYTES = 2**20
 
+# No pre-token has a letter and a digit, so this keeps them apart when many are merged in one call.
+_SEPARATOR = "a0"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -52,12 +53,17 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 32_768,
+    overlap: int = 256,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """Per input row, its ``doc_id`` and the ``token_ids`` of its ``text``, as tiktoken gives them.
 
     There are no special tokens, and null and empty texts have no ids. Repeated rows and null ids
-    come back as often as they went in. Other columns are ignored.
+    come back as often as they went in. Other columns are ignored. ``with_decoded`` adds the bytes
+    that the ids give back, as ``decoded``, without a second trip to Python as ``decode`` takes.
     """
     if not 0 < overlap <= chunk_chars or chunk_chars <= REACH:
         raise ValueError(f"Chunks must hold their overlap and more than {REACH} characters")
@@ -71,7 +77,9 @@ def encode(
         .agg(F.flatten(_in_order("stretch", "token_ids")).alias("token_ids"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )
-    return _encoded(texts.where(~is_long), vocabulary).union(joined.select("doc_id", "token_ids"))
+    decoded = [decode("token_ids", vocabulary)] if with_decoded else []
+    short = _encoded(texts.where(~is_long), vocabulary, with_decoded)
+    return short.union(joined.select("doc_id", "token_ids", *decoded))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -83,19 +91,23 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode_tokens(lists: pa.Array) -> pa.Array:
-        def one_text(ids: pa.ListScalar) -> bytes | None:
-            if not ids.is_valid:
-                return None
-            pieces = tokens.take(ids.values)
-            if pieces.null_count:
-                raise ValueError("A token id is null or not in the vocabulary")
-            return flat_bytes(pieces)[0]
-
-        return pa.array(map(one_text, lists), pa.binary(), size=len(lists))
+        return _decoded(lists, tokens)
 
     return decode_tokens(token_ids)
 
 
+def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    def one_text(ids: pa.ListScalar) -> bytes | None:
+        if not ids.is_valid:
+            return None
+        pieces = tokens.take(ids.values)
+        if pieces.null_count:
+            raise ValueError("A token id is null or not in the vocabulary")
+        return pieces.buffers()[-1][: pieces.total_values_length].to_pybytes()
+
+    return pa.array(map(one_text, lists), pa.binary(), size=len(lists))
+
+
 def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """The numbered chunks of each distinct row, spread over the tasks."""
 
@@ -149,22 +161,24 @@ def _stitched(chunks: DataFrame, classes: np.ndarray, chunk_chars: int, overlap:
     )
 
 
-def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _encoded(texts: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False) -> DataFrame:
     """The same rows with ``token_ids`` in place of ``text``."""
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = None
+        merger = None
         for rows in text_slices(batches, SLICE_BYTES):
-            merged = _MergedPretokens(vocabulary.tokens) if merged is None else merged
+            merger = merger or _merger(vocabulary.tokens)
             pretokens, bounds = _pretokens(rows["text"], vocabulary.classes)
             coded = pretokens.dictionary_encode()
-            distinct = [merged[pretoken] for pretoken in coded.dictionary.to_numpy(False)]
-            packed, offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
+            packed, offsets = flat_bytes(_merged(coded.dictionary, merger).take(coded.indices))
             ids = pa.ListArray.from_arrays(offsets[bounds] // 4, np.frombuffer(packed, np.int32))
-            yield rows.drop_columns("text").append_column("token_ids", ids)
+            rows = rows.drop_columns("text").append_column("token_ids", ids)
+            if with_decoded:
+                rows = rows.append_column("decoded", _decoded(ids, vocabulary.tokens))
+            yield rows
 
-    fields = [*texts.drop("text").schema, *StructType.fromDDL("token_ids array<int>")]
-    return texts.mapInArrow(encode_texts, StructType(fields))
+    added = StructType.fromDDL("token_ids array<int>" + ", decoded binary" * with_decoded)
+    return texts.mapInArrow(encode_texts, StructType([*texts.drop("text").schema, *added]))
 
 
 def _pretokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -178,21 +192,22 @@ def _pretokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarr
     return pretokens, np.searchsorted(starts, text_offsets)
 
 
-class _MergedPretokens(dict):
-    """The ids of pre-tokens as packed 32-bit integers, merged when first asked for."""
+def _merger(tokens: pa.Array) -> tiktoken.Encoding:
+    """An encoder that applies the merges to all that lies between separators, without splitting."""
+    ranks = {token: rank for rank, token in enumerate(tokens.to_numpy(False)) if token}
+    return tiktoken.Encoding(
+        "unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={_SEPARATOR: len(tokens)}
+    )
 
-    def __init__(self, tokens: pa.Array):
-        ranks = {token: rank for rank, token in enumerate(tokens.to_numpy(False)) if token}
-        unsplit = tiktoken.Encoding(
-            "unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
-        )
-        self._merge = unsplit.encode_ordinary
 
-    def __missing__(self, pretoken: str) -> bytes:
-        if len(self) >= CACHED_PRETOKENS:
-            self.clear()
-        self[pretoken] = packed = array("i", self._merge(pretoken)).tobytes()
-        return packed
+def _merged(pretokens: pa.Array, merger: tiktoken.Encoding) -> pa.Array:
+    """Each pre-token's ids, as packed 32-bit integers."""
+    listed = _SEPARATOR.join([*pretokens.to_numpy(False), ""])
+    ids = merger.encode_to_numpy(listed, allowed_special="all")
+    ends = np.flatnonzero(ids == merger.max_token_value)
+    offsets = 4 * np.append(0, ends - np.arange(len(ends)))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
 
 
 def _in_order(order: str, value: str) -> Column:

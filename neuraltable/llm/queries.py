@@ -99,12 +99,12 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode its ids again."""
-    vocabulary = default_vocabulary()
-    return bpe.encode(read_corpus_table(spark, folder, "documents"), vocabulary).select(
+    docs = read_corpus_table(spark, folder, "documents")
+    return bpe.encode(docs, default_vocabulary(), with_decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(bpe.decode("token_ids", vocabulary)).alias("decoded_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
     )
 
 
