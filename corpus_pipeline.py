@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes the session, what its predecessor kept, and the folder of tables. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``, further ones included. Every stage works on whole texts, gives
+no rows for an empty table, and treats null ids, ties and repeated rows as its operator does.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +39,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, and the digest of what they decode to."""
-    vocabulary = default_vocabulary()
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.encode(docs, default_vocabulary(), with_decoded=True).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
