@@ -1,19 +1,20 @@
 """Near-duplicate detection by Order MinHash, with candidates verified by banded alignment.
 
 Classes are the connected components of all pairs that share a bucket and pass verification, but
-those pairs are never listed. Exact copies collapse first. Then each bucket's members meet only a
-few *pivots*, which leave the bucket afterwards. A bucket is done once its remaining members are of
-one class, and a member once too few of its shingles occur in other classes. So a large group of
-near copies settles in one round, and so do documents that merely share boilerplate. What is left
-goes on with more pivots until nothing is, so no link is lost to a cap.
+those pairs are never listed. Exact copies collapse first. Each document is then aligned with just
+the most central one in its buckets, which settles a group of near copies of any size. A bucket is
+done once its members are of one class, and a member once too few of its shingles occur in other
+classes, which settles documents that merely share boilerplate. In the buckets that are left, a few
+*pivots* at a time meet all other members and leave, until none is left. No link is lost to a cap.
 """
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neuraltable.functions.arrow import to_lists
@@ -23,13 +24,15 @@ from neuraltable.llm.words import text_slices
 from neuraltable.operators.skew import broadcast_if_small, hot_keys, join_group_table, salted_join
 from neuraltable.sources.scratch import Stage, checkpointed, staging
 
-# Pivots per bucket grow by this factor each round. Up to the maximum, Spark picks them in the map
-# tasks, so that no bucket has to meet in one place.
-PIVOT_GROWTH, MAX_PIVOTS = 24, 576
+# The pivots per bucket in each round, the last number for all further ones. Up to a thousand, Spark
+# picks them in the map tasks, so that no bucket has to meet in one place.
+PIVOTS = (64, 1000)
 
 # A pivot with more partners than this has its alignments spread over several tasks.
 PAIRS_PER_SALT = 500
 
+DOCUMENTS_PER_TASK = 20_000
+
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = 0.8, sketch: OrderMinHash = OrderMinHash()
@@ -42,7 +45,7 @@ def near_duplicate_classes(
     id take no part, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    with staging(docs.sparkSession, "near-duplicates") as stage:
+    with staging(docs.sparkSession, "near-duplicates", docs.count() // DOCUMENTS_PER_TASK) as stage:
         sketches = stage(_sketches(texts, sketch))
         copies = stage(_repeated(sketches, "content", F.min("doc_id").alias("first")))
         marked = join_group_table(sketches, copies, "content", "doc_id", 64, "left")
@@ -50,15 +53,13 @@ def near_duplicate_classes(
         entries = marked.where("first IS NULL OR doc_id = first").select(
             F.explode("buckets").alias("bucket"), "doc_id", "size"
         )
-        shared = stage(_repeated(entries, "bucket"))
+        shared = stage(_repeated(entries, "bucket", F.count("*").alias("crowd")))
         members = stage(join_group_table(entries, shared, "bucket", "doc_id", 32))
-        ids = broadcast_if_small(stage(members.select("doc_id").distinct()), 16)
-        linker = _Linker(stage(texts.join(ids, "doc_id", "semi")), similarity, sketch, stage)
-        roots = linker.roots(members, links).toDF("doc_id", "root")
+        roots = _Linker(texts, similarity, sketch, stage).roots(members, links)
         return checkpointed(
             sketches.groupBy("doc_id")
             .agg(F.count("*").alias("n_rows"))
-            .join(roots, "doc_id", "left")
+            .join(broadcast_if_small(roots.toDF("doc_id", "root"), 32), "doc_id", "left")
             .select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "n_rows")
         )
 
@@ -82,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 class _Linker:
-    """Settles buckets in rounds. ``texts`` holds those of all documents that share a bucket."""
+    """Settles buckets in rounds. ``texts`` shrinks to those of the documents still in play."""
 
     def __init__(self, texts: DataFrame, similarity: float, sketch: OrderMinHash, stage: Stage):
         self.texts, self.similarity, self.sketch, self.stage = texts, similarity, sketch, stage
@@ -91,36 +92,68 @@ class _Linker:
 
     def roots(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """The components of the given links and of all that verification adds."""
-        members = members.withColumns({"class_id": F.col("doc_id"), "class_size": F.lit(1)})
-        n_pivots = 1
-        while True:
-            pivots = self.stage(_pivots(members, n_pivots))
-            met = join_group_table(members, pivots, "bucket", "doc_id", 48 * (n_pivots + 1))
-            links = connected_components(links.union(self._verified(met)), self.stage)
-            rest = met.where(~F.array_contains("pivots.doc_id", F.col("doc_id")))
-            members = self._in_mixed_buckets(self._with_classes(rest, links))
+        pairs = self._with_central_partners(members)
+        for n_pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
+            links = connected_components(links.union(self._verified(pairs)), self.stage)
+            members = self._in_mixed_buckets(self._with_classes(members, links))
             if not members.isEmpty():
                 members = self._in_mixed_buckets(self._still_linkable(members))
             if members.isEmpty():
                 return links
-            n_pivots = min(n_pivots * PIVOT_GROWTH, MAX_PIVOTS)
-
-    def _verified(self, met: DataFrame) -> DataFrame:
-        """The members and pivots of different classes whose texts align well enough."""
-        sizes = F.col("size"), F.col("pivot.size")
-        pairs = self.stage(
-            met.withColumn("pivot", F.explode("pivots"))
-            .where("class_id != pivot.class_id")
-            .where(F.least(*sizes) >= self.least_share * F.greatest(*sizes))
-            .where("pivot.doc_id < doc_id OR NOT array_contains(pivots.doc_id, doc_id)")
-            .select("doc_id", F.col("pivot.doc_id").alias("pivot_id"))
-            .distinct()
+            pairs, members = self._with_pivots(members, n_pivots)
+
+    def _with_central_partners(self, members: DataFrame) -> DataFrame:
+        """Each document with the one in its buckets whose own buckets are the most crowded.
+
+        Among near copies that is the original or the least edited, which is nearest to the others.
+        """
+        weights = self.stage(members.groupBy("doc_id").agg(F.sum("crowd").alias("weight")))
+        weights = broadcast_if_small(weights, 32)
+        self.texts = self.stage(self.texts.join(weights, "doc_id", "semi"))
+        central = F.min(F.struct(-F.col("weight"), "doc_id")).alias("central")
+        centres = self.stage(members.join(weights, "doc_id").groupBy("bucket").agg(central))
+        return (
+            join_group_table(members, centres, "bucket", "doc_id", 96)
+            .groupBy("doc_id")
+            .agg(F.min("central")["doc_id"].alias("pivot_id"))
+            .where("pivot_id != doc_id")
+        )
+
+    def _with_pivots(self, members: DataFrame, n_pivots: int) -> tuple[DataFrame, DataFrame]:
+        """The pairs of each bucket's next pivots with other classes, and the members that remain.
+
+        Pivots come from the smallest classes, which soonest leaves only one.
+        """
+        order = Window.partitionBy("bucket").orderBy("class_size", "doc_id")
+        pivots = self.stage(
+            members.withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= n_pivots)
+            .groupBy("bucket")
+            .agg(F.collect_list(F.struct("doc_id", "size", "class_id")).alias("pivots"))
         )
+        met = join_group_table(members, pivots, "bucket", "doc_id", 48 * (n_pivots + 1))
+        is_pivot = F.array_contains("pivots.doc_id", F.col("doc_id"))
+
+        def is_partner(pivot: Column) -> Column:
+            sizes = F.col("size"), pivot["size"]
+            fits = F.least(*sizes) >= self.least_share * F.greatest(*sizes)
+            once = ~F.col("is_pivot") | (pivot.doc_id < F.col("doc_id"))
+            return (pivot.class_id != F.col("class_id")) & fits & once
+
+        partners = F.explode(F.filter("pivots", is_partner)["doc_id"]).alias("pivot_id")
+        pairs = met.withColumn("is_pivot", is_pivot).select("doc_id", partners).distinct()
+        return pairs, met.where(~is_pivot)
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of ``doc_id`` and ``pivot_id`` whose texts align well enough."""
+        pairs = self.stage(pairs)
+        pivots = self.stage(pairs.groupBy("pivot_id").count())
+        pivot_texts = self.texts.toDF("pivot_id", "pivot_text")
         both = salted_join(
-            pairs.join(self.texts, "doc_id"),
-            self.texts.toDF("pivot_id", "pivot_text"),
+            self.texts.join(broadcast_if_small(pairs, 32), "doc_id"),
+            pivot_texts.join(broadcast_if_small(pivots, 32), "pivot_id", "semi"),
             ["pivot_id"],
-            hot_keys(pairs, "pivot_id", rows_per_salt=PAIRS_PER_SALT),
+            hot_keys(pivots, "pivot_id", "count", PAIRS_PER_SALT),
             spread_by="doc_id",
         )
         sketch, similarity = self.sketch, self.similarity
@@ -158,7 +191,9 @@ class _Linker:
                 keys = rows.select(["doc_id", "class_id"]).take(owners)
                 yield keys.append_column("shingle", pa.array(np.concatenate(found).view(np.int64)))
 
-        texts = self.texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
+        classes = self.stage(members.select("doc_id", "class_id").distinct())
+        texts = self.stage(self.texts.join(broadcast_if_small(classes, 32), "doc_id"))
+        self.texts = texts.drop("class_id")
         shingles = texts.mapInArrow(list_shingles, "doc_id long, class_id long, shingle long")
         common = self.stage(_in_several_classes(shingles, "shingle"))
         counts = join_group_table(shingles, common, "shingle", "doc_id", 32).groupBy("doc_id")
@@ -187,17 +222,6 @@ def _sketches(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
     return texts.mapInArrow(compute, "doc_id long, content binary, size long, buckets array<long>")
 
 
-def _pivots(members: DataFrame, n_pivots: int) -> DataFrame:
-    """Each bucket's next pivots. Small classes go first: that soonest leaves only one."""
-    order = Window.partitionBy("bucket").orderBy("class_size", "doc_id")
-    return (
-        members.withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= n_pivots)
-        .groupBy("bucket")
-        .agg(F.collect_list(F.struct("doc_id", "size", "class_id")).alias("pivots"))
-    )
-
-
 def _repeated(rows: DataFrame, key: str, *summaries) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("n"), *summaries).where("n > 1")
 
