@@ -1,11 +1,12 @@
 """Near-duplicate detection by Order MinHash, with candidates verified by banded alignment.
 
-Classes are the connected components of all pairs that share a bucket and pass verification, but
-those pairs are never listed. Exact copies collapse first. Each document is then aligned with just
-the most central one in its buckets, which settles a group of near copies of any size. A bucket is
-done once its members are of one class, and a member once too few of its shingles occur in other
-classes, which settles documents that merely share boilerplate. In the buckets that are left, a few
-*pivots* at a time meet all other members and leave, until none is left. No link is lost to a cap.
+Every pair that shares a bucket and passes verification ends in one class, but those pairs are never
+listed. Exact copies collapse first. Each document is then aligned with just the most central one in
+its buckets, which settles a group of near copies of any size. Buckets that still hold several
+classes are thinned by two exact bounds. A document goes if too few of its shingles occur in other
+classes, as when it merely shares boilerplate. The rest meet only where they share one of their
+rarest shingles. There a few *pivots* at a time meet all other members and leave, until one class is
+left, so no link is lost to a cap.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from neuraltable.sources.scratch import Stage, checkpointed, staging
 
 # The pivots per bucket in each round, the last number for all further ones. Up to a thousand, Spark
 # picks them in the map tasks, so that no bucket has to meet in one place.
-PIVOTS = (64, 1000)
+PIVOTS = (8, 125, 1000)
 
 # A pivot with more partners than this has its alignments spread over several tasks.
 PAIRS_PER_SALT = 500
@@ -92,15 +93,20 @@ class _Linker:
 
     def roots(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """The components of the given links and of all that verification adds."""
-        pairs = self._with_central_partners(members)
+        links, members = self._settled(self._with_central_partners(members), members, links)
+        if not members.isEmpty():
+            members = self._by_rare_shingles(members)
         for n_pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
-            links = connected_components(links.union(self._verified(pairs)), self.stage)
-            members = self._in_mixed_buckets(self._with_classes(members, links))
-            if not members.isEmpty():
-                members = self._in_mixed_buckets(self._still_linkable(members))
             if members.isEmpty():
                 return links
-            pairs, members = self._with_pivots(members, n_pivots)
+            links, members = self._settled(*self._with_pivots(members, n_pivots), links)
+
+    def _settled(
+        self, pairs: DataFrame, members: DataFrame, links: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The roots once these pairs are verified, and the members of buckets that stay mixed."""
+        roots = connected_components(links.union(self._verified(pairs)), self.stage)
+        return roots, self._in_mixed_buckets(self._with_classes(members, roots))
 
     def _with_central_partners(self, members: DataFrame) -> DataFrame:
         """Each document with the one in its buckets whose own buckets are the most crowded.
@@ -129,20 +135,20 @@ class _Linker:
             members.withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= n_pivots)
             .groupBy("bucket")
-            .agg(F.collect_list(F.struct("doc_id", "size", "class_id")).alias("pivots"))
+            .agg(F.collect_list(F.struct("doc_id", "size", "class_id", "reach")).alias("pivots"))
         )
-        met = join_group_table(members, pivots, "bucket", "doc_id", 48 * (n_pivots + 1))
+        met = join_group_table(members, pivots, "bucket", "doc_id", 56 * (n_pivots + 1))
         is_pivot = F.array_contains("pivots.doc_id", F.col("doc_id"))
 
         def is_partner(pivot: Column) -> Column:
-            sizes = F.col("size"), pivot["size"]
-            fits = F.least(*sizes) >= self.least_share * F.greatest(*sizes)
+            needed = self.least_share * F.greatest("size", pivot["size"])
+            fits = F.least("reach", pivot.reach) >= needed
             once = ~F.col("is_pivot") | (pivot.doc_id < F.col("doc_id"))
             return (pivot.class_id != F.col("class_id")) & fits & once
 
         partners = F.explode(F.filter("pivots", is_partner)["doc_id"]).alias("pivot_id")
         pairs = met.withColumn("is_pivot", is_pivot).select("doc_id", partners).distinct()
-        return pairs, met.where(~is_pivot)
+        return pairs, met.where(~is_pivot).drop("pivots")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ``doc_id`` and ``pivot_id`` whose texts align well enough."""
@@ -168,40 +174,61 @@ class _Linker:
 
     def _with_classes(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         sizes = self.stage(roots.groupBy("root").count()).toDF("class_id", "others")
-        classed = (
-            members.join(broadcast_if_small(roots.toDF("doc_id", "root"), 32), "doc_id", "left")
-            .withColumn("class_id", F.coalesce("root", "doc_id"))
-        )
-        return join_group_table(classed, sizes, "class_id", "doc_id", 32, "left").selectExpr(
-            "bucket", "doc_id", "size", "class_id", "1 + coalesce(others, 0) AS class_size"
+        roots = broadcast_if_small(roots.toDF("doc_id", "root"), 32)
+        classed = members.join(roots, "doc_id", "left")
+        classed = classed.withColumn("class_id", F.coalesce("root", "doc_id"))
+        return (
+            join_group_table(classed, sizes, "class_id", "doc_id", 32, "left")
+            .withColumn("class_size", F.expr("1 + coalesce(others, 0)"))
+            .drop("root", "others")
         )
 
     def _in_mixed_buckets(self, members: DataFrame) -> DataFrame:
-        mixed = self.stage(_in_several_classes(members, "bucket"))
+        mixed = self.stage(_in_several_classes(members))
         return self.stage(join_group_table(members, mixed, "bucket", "doc_id", 32))
 
-    def _still_linkable(self, members: DataFrame) -> DataFrame:
-        """The members that have enough of their shingles in common with other classes."""
-        sketch = self.sketch
+    def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
+        """The members that could still join another class, in buckets of their rarest shingles.
 
-        def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in text_slices(batches):
-                found = [labelled(shingles) for shingles in sketch.shingles(rows["text"])]
-                owners = np.repeat(np.arange(len(found)), [len(shingles) for shingles in found])
-                keys = rows.select(["doc_id", "class_id"]).take(owners)
-                yield keys.append_column("shingle", pa.array(np.concatenate(found).view(np.int64)))
-
-        classes = self.stage(members.select("doc_id", "class_id").distinct())
-        texts = self.stage(self.texts.join(broadcast_if_small(classes, 32), "doc_id"))
-        self.texts = texts.drop("class_id")
-        shingles = texts.mapInArrow(list_shingles, "doc_id long, class_id long, shingle long")
-        common = self.stage(_in_several_classes(shingles, "shingle"))
-        counts = join_group_table(shingles, common, "shingle", "doc_id", 32).groupBy("doc_id")
-        return (
-            members.join(broadcast_if_small(self.stage(counts.count()), 32), "doc_id")
-            .where(F.col("count") >= self.least_share * F.col("size"))
-            .drop("count")
-        )
+        Two texts have no more in common than the shingles from their rarest common one on, its
+        ``reach`` (Xiao, Wang, Lin and Yu, "Efficient similarity joins", 2008).
+        """
+        texts = self._texts_of(members)
+        frequency = F.count("*").alias("frequency")
+        common = self.stage(_in_several_classes(_shingles(texts, self.sketch), frequency))
+
+        def in_common(texts: DataFrame) -> DataFrame:
+            return join_group_table(_shingles(texts, self.sketch), common, "bucket", "doc_id", 32)
+
+        reaches_far_enough = F.col("reach") >= self.least_share * F.col("size")
+        totals = self.stage(in_common(texts).groupBy("doc_id").agg(F.count("*").alias("reach")))
+        linkable = members.join(broadcast_if_small(totals, 32), "doc_id").where(reaches_far_enough)
+        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket")
+        ranked = in_common(self._texts_of(self._in_mixed_buckets(linkable)))
+        ranked = ranked.withColumn("reach", F.row_number().over(commonest_first))
+        return self._in_mixed_buckets(self.stage(ranked.where(reaches_far_enough)))
+
+    def _texts_of(self, members: DataFrame) -> DataFrame:
+        """The members' texts with their classes. No other text is needed from here on."""
+        classes = self.stage(members.select("doc_id", "class_id", "class_size").distinct())
+        texts = self.stage(self.texts.join(broadcast_if_small(classes, 40), "doc_id"))
+        self.texts = texts.select("doc_id", "text")
+        return texts
+
+
+def _shingles(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
+    """A row for each labelled shingle of each text, with the shingle as its ``bucket``."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            found = [labelled(shingles) for shingles in sketch.shingles(rows["text"])]
+            sizes = [len(shingles) for shingles in found]
+            owners = rows.drop_columns("text").append_column("size", pa.array(sizes))
+            owners = owners.take(np.repeat(np.arange(len(found)), sizes))
+            yield owners.append_column("bucket", pa.array(np.concatenate(found).view(np.int64)))
+
+    schema = "doc_id long, class_id long, class_size long, size long, bucket long"
+    return texts.mapInArrow(list_shingles, schema)
 
 
 def _sketches(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
@@ -222,10 +249,10 @@ def _sketches(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
     return texts.mapInArrow(compute, "doc_id long, content binary, size long, buckets array<long>")
 
 
-def _repeated(rows: DataFrame, key: str, *summaries) -> DataFrame:
+def _repeated(rows: DataFrame, key: str, *summaries: Column) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("n"), *summaries).where("n > 1")
 
 
-def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
+def _in_several_classes(members: DataFrame, *summaries: Column) -> DataFrame:
     mixed = (F.min("class_id") < F.max("class_id")).alias("mixed")
-    return _repeated(rows, key, mixed).where("mixed").drop("mixed")
+    return _repeated(members, "bucket", mixed, *summaries).where("mixed").drop("mixed")
