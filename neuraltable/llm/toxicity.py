@@ -190,7 +190,8 @@ def _typical(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float, float]:
     """The threshold with the fewest errors at the labels' class shares, and its likeliest scale.
 
-    A threshold is at least one byte. Of equally good ones, the middle one is taken.
+    A threshold is at least one byte. Of equally good ones a rather low one is taken: toxic
+    examples are the fewer, so less is known about how low they go.
     """
     if toxic.all() or not toxic.any():
         return 4.0, 1.0
@@ -198,7 +199,7 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[f
     cuts = np.geomspace(1, 32, 101)
     errors = ((evidence >= cuts[:, None]) != toxic) @ weights
     best = cuts[errors <= errors.min() + 1e-12]
-    threshold = best[len(best) // 2]
+    threshold = best[len(best) // 3]
     margins = np.where(toxic, 1, -1) * (evidence - threshold)
     scales = np.geomspace(0.5, 32, 25)
     losses = np.logaddexp(0, -margins / scales[:, None]) @ weights
