@@ -342,3 +342,19 @@ def test_the_command_line_runs_the_workflow_and_reports_errors(spark, data_path,
     assert "tie" in printed and read_report(spark, printed.split()[-1], "curves").count() == 2
     assert main(["predict", models, data_path, "--model", "three"], spark) == 1
     assert "'three' has no weights" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("explore {tables}/sample_lines.parquet --output {output}", "correlations"),
+        ("predict-runs {tables} {tables} {output} nesterov", "quality"),
+        ("backfill {tables} {output}", "predictions"),
+        ("diagnose {tables} --output {output}", "recommendations"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_a_command_saves_the_tables_it_shows(spark, small_tables, tmp_path, capsys, command, table):
+    words = [word.format(tables=small_tables, output=tmp_path) for word in command.split()]
+    assert main(words, spark) == 0
+    assert table in capsys.readouterr().out and read_report(spark, str(tmp_path), table).count() > 0
