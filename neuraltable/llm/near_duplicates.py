@@ -196,9 +196,11 @@ class _Linker:
         texts = self._texts_of(members)
         frequency = F.count("*").alias("frequency")
         common = self.stage(_in_several_classes(_shingles(texts, self.sketch), frequency))
+        hot = hot_keys(common, "bucket", "n")
 
         def in_common(texts: DataFrame) -> DataFrame:
-            return join_group_table(_shingles(texts, self.sketch), common, "bucket", "doc_id", 32)
+            shingles = _shingles(texts, self.sketch).hint("merge")
+            return salted_join(shingles, common.drop("n"), ["bucket"], hot, "doc_id")
 
         reaches_far_enough = F.col("reach") >= self.least_share * F.col("size")
         totals = self.stage(in_common(texts).groupBy("doc_id").agg(F.count("*").alias("reach")))
