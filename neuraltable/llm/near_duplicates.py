@@ -43,7 +43,8 @@ def near_duplicate_classes(
     Two texts are linked if their edit similarity is at least ``similarity``. Case and spacing don't
     count. Texts shorter than a shingle match only their equals, and null and empty texts form one
     class. Rows that share an id are one document, linked through any of its texts. Rows without an
-    id take no part, and other columns are ignored.
+    id take no part, and other columns are ignored. Texts of any length are compared whole, and an
+    empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     with staging(docs.sparkSession, "near-duplicates", docs.count() // DOCUMENTS_PER_TASK) as stage:
@@ -115,7 +116,7 @@ class _Linker:
         """
         weights = self.stage(members.groupBy("doc_id").agg(F.sum("crowd").alias("weight")))
         weights = broadcast_if_small(weights, 32)
-        self.texts = self.stage(self.texts.join(weights, "doc_id", "semi"))
+        self.texts = self.stage(self.texts.join(weights, "doc_id", "semi").distinct())
         central = F.min(F.struct(-F.col("weight"), "doc_id")).alias("central")
         centres = self.stage(members.join(weights, "doc_id").groupBy("bucket").agg(central))
         return (
