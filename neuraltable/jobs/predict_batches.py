@@ -65,7 +65,7 @@ def predict_batches(
     model = sha256(repr((network.sizes, features)).encode() + network.parameters.tobytes())
     output = Versions(store.spark, output_folder)
     pending = samples.groupBy("batch_id").agg(F.count("*").alias("n_rows"))
-    if output.current():
+    if is_rerun := bool(output.current()):
         finished = _newest_summaries(output)
         if not finished.where(F.col("model") != model.hexdigest()).isEmpty():
             raise ValueError(f"{output_folder} holds the predictions of another model")
@@ -74,8 +74,10 @@ def predict_batches(
         pending = stage(pending.withColumn("model", F.lit(model.hexdigest())))
         for in_range in _batch_ranges(pending, rows_per_commit):
             due, rows = pending.where(in_range), scorable_rows(samples.where(in_range), features)
-            sizes = due.selectExpr("batch_id", "n_rows AS n")
-            unfinished = join_group_table(rows, sizes, "batch_id", "row_id", 16)
+            unfinished = rows
+            if is_rerun:
+                sizes = due.selectExpr("batch_id", "n_rows AS n")
+                unfinished = join_group_table(rows, sizes, "batch_id", "row_id", 16)
             scalers = stage(group_scalers(unfinished, "batch_id"))
             scored = score_group_scaled(rows, network, scalers, "batch_id", "row_id")
             lines = prediction_report(scored, "batch_id", "row_id")
