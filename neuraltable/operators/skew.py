@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neuraltable.sources.scratch import checkpointed
+from neuraltable.sources.scratch import checkpointed, row_count
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 100_000
@@ -103,4 +103,4 @@ def join_group_table(
 
 
 def _is_small(table: DataFrame, bytes_per_row: int) -> bool:
-    return table.count() * bytes_per_row <= MAX_BROADCAST_BYTES
+    return row_count(table) * bytes_per_row <= MAX_BROADCAST_BYTES

@@ -33,6 +33,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path as it expects it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -5,8 +5,10 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from neuraltable.sources.files import locate
 
@@ -14,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 type Stage = Callable[[DataFrame], DataFrame]
 
+_STAGED_ROWS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -30,15 +34,15 @@ def shared_folder(spark: SparkSession) -> str:
     return shared.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """An unused path in ``parent``, by default in the shared folder."""
+    return f"{parent or shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A folder in shared storage that is created here and removed again when the block ends."""
-    folder = new_folder(spark, purpose)
+def temporary_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """A ``new_folder`` that is created here and removed again when the block ends."""
+    folder = new_folder(spark, purpose, parent)
     file_system, created = locate(spark, folder)
     file_system.mkdirs(created)
     try:
@@ -62,13 +66,21 @@ def staging(spark: SparkSession, purpose: str, n_tasks: int | None = None) -> It
         path = f"{folder}/{uuid4().hex}"
         if n_tasks is not None:
             frame = frame.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
+        written = Observation()
+        frame.observe(written, F.count("*").alias("rows")).write.parquet(path, compression="zstd")
+        stored = spark.read.schema(frame.schema).parquet(path)
+        _STAGED_ROWS[stored] = written.get["rows"]
+        return stored
 
     with temporary_folder(spark, purpose) as folder:
         yield stage
 
 
+def row_count(frame: DataFrame) -> int:
+    """The number of rows. That of a staged table was noted as it was written, and costs no job."""
+    return _STAGED_ROWS[frame] if frame in _STAGED_ROWS else frame.count()
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in shared storage for as long as they are in use.
 
