@@ -2,7 +2,7 @@
 
 The folder holds these Parquet tables:
 
-- ``documents(doc_id, text, lang, source, n_chars)``, and ``labels(doc_id, toxic)`` for some of them
+- ``documents(doc_id, text, lang, source, n_chars)``, and ``labels(doc_id, quality, toxic)``
 - ``pages(page_id, url, html)``
 - ``embeddings(vec_id, embedding)``
 - ``conversations(conv_id, turn, role, text)``
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from neuraltable.llm import bpe
 from neuraltable.llm.chat_template import read_spans, read_turns
+from neuraltable.llm.encoders import Encoder
+from neuraltable.llm.filter_audit import audit_filters, standard_filters
 from neuraltable.llm.licenses import fit_license_model, scan_licenses
 from neuraltable.llm.mixing import cycled_weights, mix_sources
 from neuraltable.llm.near_duplicates import near_duplicate_classes
@@ -25,14 +27,22 @@ from neuraltable.llm.neighbours import build_index
 from neuraltable.llm.quality import judge_quality
 from neuraltable.llm.repeats import remove_repeats
 from neuraltable.llm.reply_trees import as_reply_chains, format_reply_trees
+from neuraltable.llm.token_alignment import align_tokens, score_links
+from neuraltable.llm.token_files import Layout, read_token_documents, write_token_files
 from neuraltable.llm.toxicity import fit_toxicity
 from neuraltable.llm.warc import read_archives, resolve_revisits, write_archives
 from neuraltable.llm.words import single_spaced
 from neuraltable.sources.files import require
-from neuraltable.sources.scratch import temporary_folder
+from neuraltable.sources.scratch import checkpointed, temporary_folder
 from neuraltable.sources.tables import table_path
 
+# The vocabulary files, in the folder that ``TOKENIZER_DIR`` names.
 RANK_FILE = "byte_bpe_50k.tiktoken"
+BYTE_FILE = "byte_bpe_50k.json"
+WORD_FILE = "word_bpe_49k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+
+END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 N_NEIGHBOURS, QUERY_EVERY = 20, 20
 
@@ -42,12 +52,17 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(require(spark, table_path(folder, name), f"Table {name}"))
 
 
-def default_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:
-    """The 50,000-token vocabulary in a folder, by default the one ``TOKENIZER_DIR`` names."""
+def tokenizer_file(name: str, tokenizer_folder: str | None = None) -> Path:
+    """A vocabulary file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {RANK_FILE}")
-    return bpe.Vocabulary.from_rank_file(Path(folder) / RANK_FILE)
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder) / name
+
+
+def default_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:
+    """The 50,000-token byte-level vocabulary."""
+    return bpe.Vocabulary.from_rank_file(tokenizer_file(RANK_FILE, tokenizer_folder))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -134,5 +149,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)).report()
 
 
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's ids as token files, and report its place and ids as read back."""
+    docs = read_corpus_table(spark, folder, "documents")
+    encoder = Encoder.from_json(tokenizer_file(WORD_FILE), by_words=True)
+    with temporary_folder(spark, "tokens") as scratch:
+        write_token_files(docs, f"{scratch}/files", encoder, Layout(END_ID))
+        found = read_token_documents(spark, f"{scratch}/files", packed=True)
+        return checkpointed(found.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's byte-level tokens line up with its SentencePiece tokens."""
+    a = Encoder.from_json(tokenizer_file(BYTE_FILE), by_words=True, plain_specials=True)
+    b = Encoder.from_sentencepiece(tokenizer_file(PIECE_FILE), by_words=True)
+    aligned = align_tokens(read_corpus_table(spark, folder, "documents"), a, b, with_text=True)
+    digest = F.when(F.col("n_groups") > 0, _sha256("groups")).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select(*scored.drop("groups_sha256").columns, "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels, standard_filters()).steps()
+
+
 def _sha256(content: Column | str) -> Column:
     return F.sha2(content, 256)

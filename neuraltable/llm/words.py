@@ -6,6 +6,7 @@ A null text has no words.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +43,14 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about ``slice_bytes`` of ``text``."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        firsts = np.flatnonzero(run_starts((sizes.cumsum() - sizes) // slice_bytes))
-        for first, count in zip(firsts, np.diff(firsts, append=len(sizes)), strict=True):
-            yield batch.slice(first, count)
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        yield from (batch[some] for some in slices_of(sizes, slice_bytes))
+
+
+def slices_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Runs of items whose sizes add up to about ``total``."""
+    firsts = np.flatnonzero(run_starts((sizes.cumsum(dtype=np.int64) - sizes) // total))
+    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
 
 
 def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -56,6 +61,12 @@ def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     return content[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
+def as_binary(content: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The byte strings between some offsets, which undoes ``flat_bytes``."""
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first or differs from the one before it."""
     starts = np.ones(len(values), bool)
