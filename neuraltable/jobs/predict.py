@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from neuraltable.errors import MissingInputError
 from neuraltable.functions.columns import constant
 from neuraltable.model import Model, model_waves
+from neuraltable.operators.attribution import explain
 from neuraltable.operators.evaluation import (
     accuracy,
     confusion_cells,
@@ -39,9 +40,9 @@ from neuraltable.operators.scoring import (
     score_with_each,
 )
 from neuraltable.schema import FEATURES
-from neuraltable.sources.csv_files import read_records, write_csv
+from neuraltable.sources.csv_files import read_written, write_csv
 from neuraltable.sources.model_store import ModelStore
-from neuraltable.sources.reports import Report
+from neuraltable.sources.reports import Report, publish_report
 from neuraltable.sources.sample_files import read_sample_rows
 from neuraltable.sources.scratch import cached
 from neuraltable.sources.tables import local_table, side_by_side, table_path, write_tables
@@ -99,7 +100,7 @@ def predict_dataset(
             else:
                 scored = score(rows, Model(network, scaler))
             tables = write_tables({"report": prediction_report(scored, "line_id")}, version)
-        lines = tables["report"].orderBy("line_id").select(*REPORT_COLUMNS)
+        lines = tables["report"].sortWithinPartitions("line_id").select(*REPORT_COLUMNS)
         writers = [
             lambda: write_tables(_summaries(tables["report"], preview_size), version),
             lambda: write_csv(lines, f"{version}/{CSV_REPORT}"),
@@ -148,6 +149,14 @@ def predict_with_runs(
     return Report(version, tables)
 
 
+def explain_dataset(store: ModelStore, name: str, data_path: str, output_folder: str) -> Report:
+    """Write the ``explanations`` of a saved model's malignant probability for a sample file."""
+    model = store.model(name)
+    rows = coerce_numeric(with_integer_id(read_sample_rows(store.spark, data_path)))
+    rows = keep_features(rows, model.scaler.features).select("line_id", "id", "diagnosis", "features")
+    return publish_report({"explanations": explain(rows, model).drop("features")}, output_folder)
+
+
 def write_predictions(report: DataFrame, folder: str) -> str:
     """Write the six report columns as CSV, in place of any earlier report, and return the path."""
     with Versions(report.sparkSession, folder).publish() as version:
@@ -157,10 +166,7 @@ def write_predictions(report: DataFrame, folder: str) -> str:
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """A written CSV report. An empty label stays apart from a missing one."""
-    # With a non-character standing for null, a quoted empty field is no longer taken for it.
-    options = {"escape": '"', "nullValue": "￿"}
-    line = F.from_csv("line_text", REPORT_SCHEMA, options).alias("line")
-    return read_records(spark, path, REPORT_COLUMNS).select(line).select("line.*")
+    return read_written(spark, path, REPORT_SCHEMA)
 
 
 def _summaries(report: DataFrame, preview_size: int | None) -> dict[str, DataFrame]:

@@ -13,7 +13,7 @@ from neuraltable.operators.sampling import (
     in_random_order,
     stratified_split,
 )
-from neuraltable.sources.sample_files import read_lines, read_splits, split_fields, write_splits
+from neuraltable.sources.sample_files import read_raw_samples, read_splits, write_splits
 from neuraltable.sources.scratch import cached
 
 
@@ -51,12 +51,11 @@ def split_dataset(
     """
     val_size = round(1 - train_size, 12) if val_size is None else val_size
     check_split_sizes(train_size, val_size)
-    parsed = encode_labels(split_fields(read_lines(spark, data_path)))
-    with cached(parsed.select("line_id", "label", "line_text")) as labelled:
+    parsed = encode_labels(read_raw_samples(spark, data_path))
+    with cached(parsed.drop("file_name", "n_fields")) as labelled:
         lines = stratified_split(labelled, "line_id", train_size, val_size, seed)
         train, val = (
-            split_fields(in_random_order(lines.where(F.col("split") == name), "line_id", seed))
-            for name in SPLITS
+            in_random_order(lines.where(F.col("split") == name), "line_id", seed) for name in SPLITS
         )
         path = write_splits(train, val, output_folder)
     return Split(lines, path, encode_labels(read_splits(spark, path)))

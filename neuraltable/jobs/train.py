@@ -22,10 +22,12 @@ from neuraltable.sources.training_state import load_state, save_state
 log = logging.getLogger(__name__)
 
 
-def read_training_splits(spark: SparkSession, data_folder: str) -> tuple[DataFrame, DataFrame]:
-    """The usable rows of the training and the validation split."""
+def read_training_splits(
+    spark: SparkSession, data_folder: str, in_order: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The usable rows of both splits. ``in_order`` numbers the training rows for repeatable draws."""
     return (
-        training_rows(read_split(spark, data_folder, "train")),
+        training_rows(read_split(spark, data_folder, "train", in_order)),
         training_rows(read_split(spark, data_folder, "val")),
     )
 

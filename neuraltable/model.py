@@ -94,6 +94,17 @@ class Network:
                 error *= 1 - below
         return total.parameters
 
+    def input_slopes(self, activations: list[np.ndarray], class_index: int) -> np.ndarray:
+        """For each sample, the partial derivatives of one class's probability by the inputs."""
+        own = activations[-1][class_index]
+        slopes = -own * activations[-1]
+        slopes[class_index] += own
+        for layer, below in reversed(list(zip(self.layers(), activations))):
+            slopes = layer[:, 1:].T @ slopes
+            if below is not activations[0]:
+                slopes *= below * (1 - below)
+        return slopes
+
 
 @dataclass(frozen=True, eq=False)
 class Scaler:

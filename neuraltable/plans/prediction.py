@@ -13,7 +13,7 @@ from neuraltable.jobs import predict as jobs
 from neuraltable.jobs import predict_batches as batch_jobs
 from neuraltable.jobs.bundles import merge_bundles
 from neuraltable.model import NamedModels
-from neuraltable.operators import evaluation, ranking, scoring
+from neuraltable.operators import attribution, evaluation, ranking, scoring
 from neuraltable.operators.prepare import all_rows, first_by_key, labelled_rows, scorable_rows
 from neuraltable.operators.sampling import stratified_sample
 from neuraltable.schema import FEATURES
@@ -186,6 +186,14 @@ def model_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.disagreement(*_rows_and_models(spark, folder, scorable_rows))
 
 
+def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each measurement moved every scorable sample's malignant probability."""
+    model = ModelStore(spark, folder).model()
+    rows = scorable_rows(read_table(spark, folder, "samples"), model.scaler.features)
+    explained = attribution.explain(rows.select("row_id", "features"), model).drop("features")
+    return explained.withColumnRenamed("probability", "malignant_probability")
+
+
 def approx_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Every released model's accuracy, estimated from one stratified sample."""
     rows, models = _rows_and_models(spark, folder, labelled_rows)

@@ -1,8 +1,11 @@
-"""CSV files as numbered records of text, read in parallel whatever the files' sizes.
+"""CSV files as rows of text, read and written by Spark's CSV source.
 
-Spark's CSV reader can't say where a record stood or how many fields a bad one had, and reads a
-whole file in one task if quoted fields may hold line breaks. So files are read as lines, in blocks.
-Quoting follows RFC 4180: a quote inside quotes is doubled, and a backslash escapes nothing.
+A field that starts with a quote may hold commas, doubled quotes and any number of line breaks. Any
+other quote is text, a backslash escapes nothing, and lines end in LF or CRLF.
+
+Spark parses either a whole file in one task, or blocks of it that must not cut a record. Files up
+to the size of a block gain nothing from the latter, and the writer keeps its parts that small.
+Larger files are read in blocks if a look at their lines shows that no record has several.
 """
 
 from collections.abc import Sequence
@@ -10,118 +13,147 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from neuraltable.functions.columns import computed_once
 from neuraltable.operators.skew import broadcast_if_small
-from neuraltable.sources.tables import local_table
+from neuraltable.sources.files import exists, touch
+from neuraltable.sources.scratch import checkpointed
 
-# A line's id is its number from 1, plus this much for every file whose name sorts before its own.
+# A record's id is its number from 1, plus this much for every file whose name sorts before its own.
 IDS_PER_FILE = 2**36
 
-# A quote that stays open for more lines than this is taken for a stray one.
-MAX_RECORD_LINES = 10_000
+WHOLE_FILE_BYTES = 128 * 2**20
 
-_CONTENT = r'(?:[^"]++|"")*+'
-_FIELD = rf'\G("{_CONTENT}"|[^,]*+),'
-_OPENS_QUOTE = rf'(?:\A|,)"{_CONTENT}\z'
-_CLOSES_QUOTE = rf'\A{_CONTENT}"(?:,|\r?\z)'
+# About 60 MB of samples.
+RECORDS_PER_PART = 250_000
 
+# Lies beside part files that ``write_csv`` made, so each has a header and a bounded size.
+_WRITTEN_MARKER = "_HEADERS"
 
-def read_records(spark: SparkSession, path: str, header: Sequence[str] = ()) -> DataFrame:
-    """Every record as ``(line_id, file_name, line_text)``, under the id of its first line.
+# Unless told what escapes an escape, the parser takes U+0000 for that and drops it.
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "maxColumns": str(2**20),
+}
 
-    Ids are unique, ascend in file order, and don't depend on how files are cut into blocks. For
-    them the lines are counted first; nothing is copied. If a file starts with the names in
-    ``header``, that line is dropped.
-    """
-    lines = _lines(spark, path)
-    blocks, has_open_quotes = _block_offsets(lines)
-    records = lines.join(broadcast_if_small(blocks, 48), ["file", "block"])
-    records = records.withColumn("line_id", F.col("counter") + F.col("shift"))
-    if has_open_quotes:
-        records = _joined_across_lines(records)
-    text = F.col("line_text")
-    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    if header:
-        records = records.where((F.col("line_id") % IDS_PER_FILE > 1) | (text != ",".join(header)))
-    return records.select("line_id", "file_name", text.alias("line_text"))
+_QUOTED = r'(?<![^,])"(?:[^"]++|"")*+'
 
 
-def fields_of(record: Column) -> Column:
-    """A record's fields, without their quoting. A badly quoted field stays as it is."""
+def read_csv(
+    spark: SparkSession, path: str, names: Sequence[str], header: bool = False, in_order: bool = True
+) -> DataFrame:
+    """Each record that isn't blank: ``line_id``, ``file_name``, ``n_fields`` and the named fields.
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf'\A"{_CONTENT}"\z'), inner).otherwise(field)
+    Empty and absent fields are null. In a record with too many fields nobody can say which is
+    which, so all are null. A field with text after its closing quote keeps its quotes, and a quote
+    that is never closed takes the rest of its file. With ``header``, the parts of ``write_csv`` lose
+    their first record, and other files every record that consists of the names.
 
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(plain)
+    Ids ascend in file order however the files are cut, for which the records are counted first.
+    Without ``in_order`` nothing is counted, and ids are merely unique.
+    """
+    _keep_block_size(spark)
+    if header and exists(spark, f"{path}/{_WRITTEN_MARKER}"):
+        records = _records(spark, path, names, multiLine=True, header=True)
+    else:
+        records = _records(spark, path, names, multiLine=True)
+        if plain := _large_files_of_single_lines(spark, path):
+            is_plain, in_blocks = F.col("file_name").isin(plain), _records(spark, path, names)
+            records = records.where(~is_plain).union(in_blocks.where(is_plain))
+        if header:
+            records = records.where(F.array(*names) != F.lit(list(names)))
+    records = records.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    return (_in_file_order(records) if in_order else records).drop("block")
+
+
+def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``n_fields`` and the named fields of each ``line_text``, as ``read_csv`` gives them."""
+    text = F.col("line_text")
+    parsed = F.from_csv(text, _as_text(names), _DIALECT)
+    unquoted = F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
+    fields = F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
+    counted = lines.withColumn("n_fields", _n_fields(text))
+    cut = counted.withColumn("fields", F.when(F.col("n_fields") <= len(names), fields))
+    columns = (f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(names))
+    return computed_once(cut, "fields").selectExpr("*", *columns).drop("fields")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV part files with a header, keeping the spaces around values."""
-    rows.write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    """Write a new folder of bounded part files with a header, keeping the spaces around values."""
+    kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.options(maxRecordsPerFile=RECORDS_PER_PART, **_DIALECT, **kept).csv(path, header=True)
+    touch(rows.sparkSession, f"{path}/{_WRITTEN_MARKER}")
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The typed rows that ``write_csv`` was given. An empty text stays apart from a missing one."""
+    # With a non-character standing for null, a quoted empty field is no longer taken for it.
+    reader = spark.read.options(header=True, multiLine=True, nullValue="￿", **_DIALECT)
+    return reader.csv(path, schema)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines with their ``file`` and ``block``, and a ``counter`` that steps by 1 in a block."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("counter"),
-        F.col("value").alias("line_text"),
+def _records(spark: SparkSession, path: str, names: Sequence[str], **mode: bool) -> DataFrame:
+    """The records of all files, with the ``block`` that each was read from.
+
+    Spark hands over the text of a record that doesn't fill the schema exactly. That text tells the
+    number of fields, and whether a last carriage return was quoted or part of the line's end. A
+    spare column makes Spark do so for complete records too.
+    """
+    reader = spark.read.options(columnNameOfCorruptRecord="_text", columnPruning=False, **_DIALECT)
+    parsed = reader.csv(path, _as_text([*names, "_spare", "_text"]), **mode)
+    text, file = F.col("_text"), F.col("_metadata")
+    is_blank = text.isNotNull() & F.concat_ws("", names[0], text).rlike(r"\A[\x00-\x20]*+\z")
+    counted = parsed.where(~is_blank).select(
+        file.file_path.alias("file_name"),
+        file.file_block_start.alias("block"),
+        F.coalesce(_n_fields(text), F.lit(len(names) + 1)).alias("n_fields"),
+        text.endswith('\r"').alias("_is_quoted"),
+        *names,
     )
-    # Spark cuts files anew for every action, by the executors it has then. This fixes the cuts.
-    pinned = spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema())
-    return DataFrame(pinned, spark).withColumn("file", F.xxhash64("file_name"))
+    fields = (
+        f"CASE WHEN n_fields > {len(names)} THEN NULL "
+        f"WHEN n_fields = {place} AND NOT _is_quoted AND endswith({name}, '\\r') "
+        f"THEN nullif(left({name}, length({name}) - 1), '') ELSE {name} END AS {name}"
+        for place, name in enumerate(names, start=1)
+    )
+    return counted.selectExpr("file_name", "block", "n_fields", *fields)
 
 
-def _is_edge() -> Column:
-    """Whether a line is the first or the last of a record that has several."""
-    text = F.col("line_text")
-    unbalanced = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
-    return unbalanced & text.rlike(f"{_CLOSES_QUOTE}|{_OPENS_QUOTE}")
+def _n_fields(text: Column) -> Column:
+    bare = F.when(text.contains('"'), F.regexp_replace(text, f'{_QUOTED}"?', "")).otherwise(text)
+    return F.regexp_count(bare, F.lit(",")) + 1
 
 
-def _block_offsets(lines: DataFrame) -> tuple[DataFrame, bool]:
-    """Per block: what turns its counters into ids, and its file's edges before it.
+def _large_files_of_single_lines(spark: SparkSession, path: str) -> list[str]:
+    """The files above ``WHOLE_FILE_BYTES`` in which no line leaves a quote open."""
+    line, file = F.col("value"), F.col("_metadata")
+    is_open = line.contains('"') & F.regexp_replace(line, f'{_QUOTED}"', "").rlike(_QUOTED)
+    large = spark.read.text(path, lineSep="\n").where(file.file_size > WHOLE_FILE_BYTES)
+    verdicts = large.groupBy(file.file_path).agg(F.bool_or(is_open).alias("spans_lines"))
+    return [name for name, _ in verdicts.where("NOT spans_lines").collect()]
 
-    Only one row per block is fetched, which is as much as Spark holds to plan the scan.
-    """
-    blocks = (
-        lines.groupBy("file_name", "file", "block")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.max("counter").alias("last"),
-            F.count_if(_is_edge()).alias("n_edges"),
-        )
-        .toArrow()
-        .to_pandas()
-        .sort_values(["file_name", "block"])
-    )
-    files = blocks.groupby("file_name")
-    shifts = files.ngroup() * IDS_PER_FILE + files["n_lines"].cumsum() - blocks["last"]
-    edges_before = files["n_edges"].cumsum() - blocks["n_edges"]
-    rows = zip(blocks["file"], blocks["block"], shifts, edges_before, strict=True)
-    schema = "file long, block long, shift long, edges_before long"
-    return local_table(lines.sparkSession, rows, schema), bool(blocks["n_edges"].any())
-
-
-def _joined_across_lines(lines: DataFrame) -> DataFrame:
-    """Pair up each file's edges in order, and make one record of the lines that a pair spans."""
-    place = F.row_number().over(Window.partitionBy("file", "block").orderBy("line_id"))
-    spanned = (
-        lines.where(_is_edge())
-        .withColumn("opens", F.col("line_text").rlike(_OPENS_QUOTE))
-        .withColumn("pair", F.shiftright(F.col("edges_before") + place - 1, 1))
-        .groupBy("file", "pair")
-        .agg(F.min(F.struct("line_id", "opens")).alias("first"), F.max("line_id").alias("last"))
-        .where(f"first.opens AND last - first.line_id < {MAX_RECORD_LINES}")
-        .selectExpr("first.line_id AS record", "explode(sequence(first.line_id, last)) AS line_id")
+
+def _in_file_order(records: DataFrame) -> DataFrame:
+    """Shift the ids, which step by 1 within a block, by what the blocks before it hold."""
+    earlier_files = F.dense_rank().over(Window.orderBy("file_name")) - 1
+    so_far = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = (
+        records.groupBy("file_name", "block")
+        .agg(F.count("*").alias("n"), F.max("line_id").alias("last"))
+        .withColumn("shift", earlier_files * IDS_PER_FILE + so_far - F.col("last"))
+        .drop("n", "last")
     )
-    marked = lines.select("line_id", "file_name", "line_text").join(spanned, "line_id", "left")
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
-    joined = marked.dropna(subset=["record"]).groupBy("record", "file_name")
-    single = marked.where("record IS NULL").drop("record")
-    return single.union(joined.agg(F.array_join(in_order, "\n")))
+    shifted = records.join(broadcast_if_small(checkpointed(shifts), 160), ["file_name", "block"])
+    return shifted.withColumn("line_id", F.expr("line_id + shift")).select(records.columns)
+
+
+def _keep_block_size(spark: SparkSession) -> None:
+    """Ids need every action to cut files alike, yet by default Spark goes by its current cores."""
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+
+
+def _as_text(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in names)

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neuraltable.errors import MissingInputError
-from neuraltable.functions.columns import computed_once
 from neuraltable.schema import SAMPLE_COLUMNS, TABLES
-from neuraltable.sources.csv_files import fields_of, read_records, write_csv
+from neuraltable.sources.csv_files import parse_lines, read_csv, write_csv
 from neuraltable.sources.files import exists, require
 from neuraltable.sources.tables import read_table, side_by_side, table_path
 from neuraltable.sources.versions import Versions
@@ -22,42 +21,28 @@ log = logging.getLogger(__name__)
 SPLIT_FILES = {"train": "train_data", "val": "val_data"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every record once, as ``(line_id, file_name, line_text)``.
-
-    ``path`` is a CSV file, a folder or glob of them, or a ``.parquet`` table of lines that a
-    loader has numbered already and may have delivered twice.
-    """
-    require(spark, path, "Sample data")
-    if path.rstrip("/").endswith(".parquet"):
-        lines = spark.read.schema(TABLES["sample_lines"]).parquet(path)
-        return lines.drop("received_at").dropDuplicates(["line_id"])
-    return read_records(spark, path)
-
-
 def is_blank() -> Column:
     """Whether a line is empty or holds only spaces."""
     return F.trim("line_text") == ""
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``n_fields`` and the 32 sample columns as text.
-
-    Empty and absent fields are null. In a line with too many fields nobody can say which is
-    which, so all 32 are null.
-    """
-    width = len(SAMPLE_COLUMNS)
-    cut = computed_once(lines.withColumn("fields", fields_of(F.col("line_text"))), "fields")
-    counted = cut.withColumns(
-        {"n_fields": F.size("fields"), "fields": F.when(F.size("fields") <= width, F.col("fields"))}
-    )
-    columns = (f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(SAMPLE_COLUMNS))
-    return counted.selectExpr("*", *columns).drop("fields")
+    """Add ``n_fields`` and the 32 sample columns of each ``line_text``, as text."""
+    return parse_lines(lines, SAMPLE_COLUMNS)
 
 
 def read_raw_samples(spark: SparkSession, path: str) -> DataFrame:
-    """The lines that aren't blank: ``line_id``, ``file_name``, ``n_fields`` and 32 text columns."""
-    return split_fields(read_lines(spark, path).where(~is_blank())).drop("line_text")
+    """Each record that isn't blank: ``line_id``, ``file_name``, ``n_fields`` and 32 text columns.
+
+    ``path`` is a CSV file, a folder or glob of them, or a ``.parquet`` table of lines that a
+    loader has numbered already and may have delivered twice. Empty and absent fields are null, and
+    so are all 32 of a record that has more.
+    """
+    require(spark, path, "Sample data")
+    if not path.rstrip("/").endswith(".parquet"):
+        return read_csv(spark, path, SAMPLE_COLUMNS)
+    lines = spark.read.schema(TABLES["sample_lines"]).parquet(path).drop("received_at")
+    return split_fields(lines.where(~is_blank()).dropDuplicates(["line_id"])).drop("line_text")
 
 
 def read_sample_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -65,17 +50,18 @@ def read_sample_rows(spark: SparkSession, path: str) -> DataFrame:
     return read_raw_samples(spark, path).where(F.col("n_fields") <= len(SAMPLE_COLUMNS))
 
 
-def read_split(spark: SparkSession, folder: str, split: str) -> DataFrame:
+def read_split(spark: SparkSession, folder: str, split: str, in_order: bool = False) -> DataFrame:
     """One split as ``split``, a unique ``row_id`` and 32 text columns.
 
-    ``folder`` is the output of the split job, or holds the split as CSV or Parquet. The header at
-    the top of a CSV file is dropped. Any other is read as a row; cleaning drops it by its label.
+    ``folder`` is the output of the split job, or holds the split as CSV or Parquet. CSV is read by
+    the rules for raw files, with or without a header. Its ids follow the file's order only with
+    ``in_order``, which costs a counting pass.
     """
     name = SPLIT_FILES[split]
     folder = (Versions(spark, folder).current() or [folder])[-1]
-    if exists(spark, f"{folder}/{name}.csv"):
-        lines = read_records(spark, f"{folder}/{name}.csv", SAMPLE_COLUMNS).where(~is_blank())
-        rows = split_fields(lines).withColumnRenamed("line_id", "row_id")
+    if exists(spark, path := f"{folder}/{name}.csv"):
+        records = read_csv(spark, path, SAMPLE_COLUMNS, header=True, in_order=in_order)
+        rows = records.withColumnRenamed("line_id", "row_id")
     elif exists(spark, table_path(folder, name)):
         rows = read_table(spark, folder, name)
     else:

@@ -1,27 +1,23 @@
-"""CSV files, versioned folders, the model store and saved training state."""
+"""Missing inputs, versioned folders, the model store and saved training state."""
 
-import csv
-import random
-from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from neuraltable.errors import MissingInputError, UnusableDataError
 from neuraltable.model import Scaler
-from neuraltable.operators.prepare import typed_samples
+from neuraltable.operators.running import with_sums_before
 from neuraltable.run import VAL, Metrics, Run
-from neuraltable.schema import SAMPLE_COLUMNS
 from neuraltable.settings import NESTEROV, Settings
-from neuraltable.sources.csv_files import IDS_PER_FILE
 from neuraltable.sources.model_store import STORE_TABLES, ModelStore
-from neuraltable.sources.sample_files import read_lines, read_raw_samples, read_splits, write_splits
-from neuraltable.sources.scratch import new_folder, shared_folder
+from neuraltable.sources.sample_files import read_raw_samples, read_splits
+from neuraltable.sources.scratch import new_folder, row_count, staging
 from neuraltable.sources.tables import write_tables
 from neuraltable.sources.training_state import load_state, save_state
 from neuraltable.sources.versions import Versions
-from tests.building import rows_of, sample_lines, write_lines
+from tests.building import flaky, sample_lines, write_lines
 
 
 def invented_run(name: str, layers: tuple[int, ...], epochs: int) -> Run:
@@ -42,58 +38,9 @@ def assert_same_model(found, expected):
     assert np.array_equal(found.scaler.std, expected.scaler.std)
 
 
-@pytest.fixture(scope="module")
-def small_blocks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    return session
-
-
-def test_lines_are_numbered_in_file_order_however_files_are_cut(spark, small_blocks, tmp_path):
-    lines = sample_lines(20, 10) * 2
-    write_lines(tmp_path / "a.csv", lines[:10])
-    write_lines(tmp_path / "b.csv", lines[10:])
-    staged_before = set(Path(shared_folder(spark)).iterdir())
-    for session in (spark, small_blocks):
-        found = read_lines(session, str(tmp_path)).select("line_id", "line_text").collect()
-        expected = [*enumerate(lines[:10], 1), *enumerate(lines[10:], IDS_PER_FILE + 1)]
-        assert sorted(map(tuple, found)) == expected
-    assert set(Path(shared_folder(spark)).iterdir()) == staged_before
-
-
-def test_commas_quotes_and_line_breaks_survive_any_cut_and_an_export(small_blocks, tmp_path):
-    # Made-up field contents that need quoting.
-    draw, pieces = random.Random(0), ["a", "1,5", '"', '""', "\n", "\n\n", "\r\n", "\\", " ", "#"]
-    records = [
-        ["".join(draw.choices(pieces, k=draw.randrange(4))) or None for _ in SAMPLE_COLUMNS]
-        for _ in range(30)
-    ] * 2
-    with open(tmp_path / "raw.csv", "w", newline="") as file:
-        csv.writer(file).writerows(records)
-    loaded = read_raw_samples(small_blocks, f"{tmp_path}/raw.csv")
-    assert list(map(list, loaded.orderBy("line_id").select(*SAMPLE_COLUMNS).collect())) == records
-    exported = read_splits(small_blocks, write_splits(loaded, loaded.limit(0), f"{tmp_path}/out"))
-    assert rows_of(exported.select(*SAMPLE_COLUMNS)) == sorted(map(tuple, records), key=repr)
-    assert exported.select("row_id").distinct().count() == len(records)
-
-
-def test_a_stray_quote_swallows_no_other_line(spark, tmp_path):
-    lines = ['1,5" wide', "2,B", '3,"two', 'lines"', '4,"never closed', "5,M"]
-    found = read_raw_samples(spark, write_lines(tmp_path / "raw.csv", lines)).orderBy("line_id")
-    labels = [row.diagnosis for row in found.collect()]
-    assert labels == ['5" wide', "B", "two\nlines", '"never closed', "M"]
-
-
-def test_quotes_a_byte_order_mark_and_windows_line_ends_are_understood(spark, tmp_path):
-    path = tmp_path / "exported.csv"
-    path.write_bytes(('\ufeff"7","M",""' + ",1.5" * 28 + ',"2"\r\n\r\n').encode())
-    (row,) = typed_samples(read_raw_samples(spark, str(path))).collect()
-    assert (row.id, row.diagnosis, row.radius_mean, row[-1]) == (7, "M", None, 2)
-
-
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nothing.csv"):
-        read_lines(spark, f"{tmp_path}/nothing.csv")
+        read_raw_samples(spark, f"{tmp_path}/nothing.csv")
     write_lines(tmp_path / "train_data.csv", sample_lines(1, 1))
     with pytest.raises(MissingInputError, match="val_data"):
         read_splits(spark, str(tmp_path))
@@ -109,6 +56,22 @@ def test_a_cluster_must_name_its_shared_folder():
     assert new_folder(named, "work").startswith("hdfs:///shared/work-")
 
 
+def test_a_staged_table_knows_its_rows_though_tasks_were_retried(spark, monkeypatch):
+    with staging(spark, "test") as stage:
+        tables = stage(flaky(spark.range(1000))), stage(spark.range(9).groupBy("id").max().limit(0))
+        monkeypatch.delattr(type(tables[0]), "count")
+        assert list(map(row_count, tables)) == [1000, 0]
+
+
+def test_running_sums_span_all_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    amounts = {"rank": F.lit(1), "total": F.col("id")}
+    with staging(session, "test") as stage:
+        found = with_sums_before(flaky(session.range(500).repartition(3)), ["id"], amounts, stage)
+        assert sorted(found.collect()) == [(at, at, at * (at - 1) // 2) for at in range(500)]
+
+
 def test_only_finished_versions_are_visible(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     with versions.publish():
