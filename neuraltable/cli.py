@@ -12,8 +12,9 @@ from neuraltable.jobs.bundles import merge_bundles
 from neuraltable.jobs.compare import compare_models
 from neuraltable.jobs.diagnose import diagnose_runs, verdicts
 from neuraltable.jobs.explore import explore
-from neuraltable.jobs.predict import SCALINGS, predict_dataset, predict_with_runs
+from neuraltable.jobs.predict import SCALINGS, explain_dataset, predict_dataset, predict_with_runs
 from neuraltable.jobs.predict_batches import backfill_predictions, predict_batches
+from neuraltable.jobs.retrain import DEFAULT_SERIES, retrain_monthly
 from neuraltable.jobs.split import split_dataset
 from neuraltable.jobs.train import read_training_splits, train_model, train_resumably
 from neuraltable.jobs.workflow import split_train_predict
@@ -73,7 +74,7 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> _Tables:
 def _train(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     """Train a model on a folder with both splits, and save it."""
     store, settings = ModelStore(spark, args.store), _settings(args)
-    train, val = read_training_splits(spark, args.splits)
+    train, val = read_training_splits(spark, args.splits, in_order=args.probe)
     probe = EpochProbe(train, "row_id", settings.epochs, keep_weights=True) if args.probe else None
     if args.state:
         run = train_resumably(store, args.state, train, val, settings, args.model, watcher=probe)
@@ -94,6 +95,18 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     return {"model": model} | {name: found[name] for name in found.tables if name != "report"}
 
 
+def _explain(spark: SparkSession, args: argparse.Namespace) -> _Tables:
+    """Tell how much each measurement moved each sample's malignant probability."""
+    return explain_dataset(ModelStore(spark, args.store), args.model, args.data, args.output).tables
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> _Tables:
+    """Score each month of a samples table with a model of all earlier months."""
+    store, samples = ModelStore(spark, args.store), read_table(spark, args.tables, "samples")
+    found = retrain_monthly(store, samples, args.output, _settings(args), args.series)
+    return {name: found[name].orderBy("month_start") for name in ("months", "metrics")}
+
+
 def _predict_runs(spark: SparkSession, args: argparse.Namespace) -> _Tables:
     """Score a samples table with several saved runs."""
     store, samples = ModelStore(spark, args.store), read_table(spark, args.tables, "samples")
@@ -101,7 +114,7 @@ def _predict_runs(spark: SparkSession, args: argparse.Namespace) -> _Tables:
 
 
 def _predict_batches(spark: SparkSession, args: argparse.Namespace) -> _Tables:
-    """Score the batches of a samples table that are new or have grown."""
+    """Score the batches of a samples table that are new or have changed."""
     store, samples = ModelStore(spark, args.store), read_table(spark, args.tables, "samples")
     return {"batches": predict_batches(store, args.model, samples, args.output)["batches"]}
 
@@ -182,6 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     predict = command("predict", _predict, "store", "data", shared=[model])
     predict.add_argument("--preview", type=int, help="predictions to print; by default 10")
     predict.add_argument("--scaling", choices=SCALINGS, help="by default saved, if there is any")
+    command("explain", _explain, "store", "data", shared=[model])
+    retrain = command("retrain", _retrain, "tables", "store", "output", shared=[training])
+    retrain.add_argument("--series", default=DEFAULT_SERIES, help="how the models' names start")
     several = command("predict-runs", _predict_runs, "store", "tables", "output")
     several.add_argument("runs", nargs="*", help="by default all")
     command("backfill", _backfill, "tables", "output", shared=[model])

@@ -29,6 +29,12 @@ def report_total(value: Column | str) -> Column:
     return F.sum(value).over(Window.partitionBy())
 
 
+def rows_digest(*names: str, where: Column | None = None) -> Column:
+    """An aggregate that changes with the content of distinct rows, but not with their order."""
+    content = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in names)})")
+    return F.bit_xor(content if where is None else F.when(where, content))
+
+
 def constant(value: Sequence | Mapping, data_type: str) -> Column:
     """Nested local values as one literal, however many they are."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

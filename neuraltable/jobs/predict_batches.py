@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from neuraltable.functions.columns import rows_digest
 from neuraltable.functions.labels import class_name
 from neuraltable.operators.bundles import current_at, valid_bundles
 from neuraltable.operators.evaluation import accuracy, mean_binary_loss
@@ -42,7 +43,7 @@ BATCHES_PER_SALT = 2000
 _REPORT = f"batch_id bigint, row_id bigint, {REPORT_SCHEMA}"
 _SUMMARY = (
     "batch_id bigint, n_scored bigint, n_predicted_malignant bigint, accuracy double, "
-    "loss double, n_rows bigint, model string"
+    "loss double, n_rows bigint, content bigint, model string"
 )
 
 
@@ -53,23 +54,24 @@ def predict_batches(
     output_folder: str,
     rows_per_commit: int = ROWS_PER_COMMIT,
 ) -> Report:
-    """Score the batches that ``output_folder`` lacks or that have grown since: all it then holds.
+    """Score the batches that ``output_folder`` lacks or that have changed: all it then holds.
 
     That is the ``report`` lines and a summary of the ``batches``. A range of batches is published
-    at a time, with their row counts and a digest of the model. A restart reads only the batch ids
-    of finished rows, and a folder that holds another model's results is refused. Lines are stored
+    at a time, with digests of their rows and of the model. So a batch with late or corrected rows
+    is scored again, and a folder that holds another model's results is refused. Lines are stored
     in batch order, so one batch's report is a cheap filter and needs no folder of its own.
     """
     network, scaler = store.network_and_scaler(name)
     features = scaler.features if scaler else FEATURES
     model = sha256(repr((network.sizes, features)).encode() + network.parameters.tobytes())
     output = Versions(store.spark, output_folder)
-    pending = samples.groupBy("batch_id").agg(F.count("*").alias("n_rows"))
+    content = rows_digest("row_id", "id", "diagnosis", *features).alias("content")
+    pending = samples.groupBy("batch_id").agg(F.count("*").alias("n_rows"), content)
     if is_rerun := bool(output.current()):
         finished = _newest_summaries(output)
         if not finished.where(F.col("model") != model.hexdigest()).isEmpty():
             raise ValueError(f"{output_folder} holds the predictions of another model")
-        pending = pending.join(finished, ["batch_id", "n_rows"], "anti")
+        pending = pending.join(finished, ["batch_id", "n_rows", "content"], "anti")
     with staging(store.spark, "pending") as stage:
         pending = stage(pending.withColumn("model", F.lit(model.hexdigest())))
         for in_range in _batch_ranges(pending, rows_per_commit):
@@ -86,8 +88,8 @@ def predict_batches(
                 summary = _batch_summary(report_as_scored(write_tables(lines, folder)["report"]))
                 write_tables({"batches": summary.join(due, "batch_id", "right")}, folder)
             log.info("Wrote report, batches to %s", folder)
-    summaries = _newest_summaries(output).dropna(subset=["n_scored"])
-    tables = {"report": _newest_lines(output), "batches": summaries.drop("n_rows", "model")}
+    summaries = _newest_summaries(output).drop("n_rows", "content", "model")
+    tables = {"report": _newest_lines(output), "batches": summaries.dropna(subset=["n_scored"])}
     return Report(output_folder, tables)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from neuraltable.functions.labels import class_code
 from neuraltable.functions.losses import categorical_loss
 from neuraltable.functions.numbers import is_finite_vector
-from neuraltable.jobs import train, workflow
+from neuraltable.jobs import retrain, train, workflow
 from neuraltable.jobs.train_batches import train_per_batch
 from neuraltable.model import Network
 from neuraltable.operators import training, tuning
@@ -139,6 +139,15 @@ def continue_training(spark: SparkSession, folder: str) -> DataFrame:
     return local_table(spark, rows, "epoch int, loss double, accuracy double")
 
 
+def retrain_monthly(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Score each month's samples with a momentum model trained on all earlier months."""
+    settings, samples = Settings(optimizer=NESTEROV), read_table(spark, folder, "samples")
+    output, start = output or new_folder(spark, "monthly"), _start(spark, folder, settings)
+    found = retrain.retrain_monthly(_new_store(spark), samples, output, settings, start=start)
+    columns = ("row_id", "month_start", "n_train", "malignant_probability", "predicted_class")
+    return found["predictions"].select(*columns)
+
+
 def fit_top_features(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the ten features that correlate most with the diagnosis."""
     settings, count = Settings(), 10

@@ -43,10 +43,10 @@ TABLES = {
     "train_data": _SPLIT_FILE,
     "val_data": _SPLIT_FILE,
     "embeddings": "vec_id bigint, embedding array<float>, label int",
-    # The last three columns are optional: a table without them reads as null there.
+    # The last four columns are optional: a table without them reads as null there.
     "runs": (
         f"run_id string, sweep string, {_SETTINGS}, saved_at timestamp_ntz, "
-        "best_epoch int, stopped_epoch int, save_id bigint"
+        "best_epoch int, stopped_epoch int, save_id bigint, trained_on string"
     ),
     "run_history": (
         f"run_id string, epoch int, {_typed(METRICS, 'double')}, logged_at timestamp_ntz"

@@ -44,6 +44,10 @@ class ModelStore:
         self.folder = folder
         self._versions = Versions(spark, folder)
 
+    def exists(self) -> bool:
+        """Whether the store's folder is there."""
+        return exists(self.spark, self.folder)
+
     def table(self, name: str, run_ids: Sequence[str] | None = None) -> DataFrame:
         """The current rows of one of ``STORE_TABLES``, for all runs or the named ones."""
         rows, n_versions = self._stored(name, run_ids)
@@ -119,15 +123,24 @@ class ModelStore:
             raise MissingInputError(f"{self.folder} lacks the weights or the scaler of {lacking}")
         return found
 
-    def save(self, runs: Iterable[Run], sweep: str | None = None) -> None:
-        """Save trained runs, all or none, each replacing any run of its name."""
-        now = utc_now()
+    def save(
+        self,
+        runs: Iterable[Run],
+        sweep: str | None = None,
+        trained_on: Mapping[str, str] | None = None,
+    ) -> None:
+        """Save trained runs, all or none, each replacing any run of its name.
+
+        ``trained_on`` may give a run a digest of its inputs, by which a job can tell it is current.
+        """
+        now, digests = utc_now(), trained_on or {}
         rows: dict[str, list[tuple]] = {name: [] for name in STORE_TABLES}
         for run in runs:
             settings, network, scaler = run.settings, run.model.network, run.model.scaler
             wished = (settings.layers, settings.learning_rate, settings.epochs, settings.optimizer)
+            outcome = (now, run.best_epoch, run.stopped_epoch, None, digests.get(run.name))
             parts = {
-                "runs": [(sweep, *wished, now, run.best_epoch, run.stopped_epoch, None)],
+                "runs": [(sweep, *wished, *outcome)],
                 "run_history": [(epoch, *entry, now) for epoch, entry in run.history().items()],
                 "weights": zip(*network.positions().values(), network.parameters),
                 "scalers": zip(range(run.model.width), scaler.features, scaler.mean, scaler.std),

@@ -254,6 +254,16 @@ def test_late_rows_rescore_their_batch_once_and_only_by_the_same_model(spark, od
         predict_batches.predict_batches(store, NESTEROV, samples, str(tmp_path))
 
 
+def test_a_corrected_value_rescores_its_batch(spark, odd_tables, tmp_path):
+    store, samples = ModelStore(spark, odd_tables), read_table(spark, odd_tables, "samples")
+    mistyped = F.expr("if(batch_id = -4 AND row_id % 2 = 0, 10, 1) * area_mean")
+    for arrived in (samples.withColumn("area_mean", mistyped), samples):
+        found = predict_batches.predict_batches(store, DEFAULT_MODEL, arrived, str(tmp_path))
+    assert_same_rows(found["batches"], run_sql(odd_tables, prediction_sql.PREDICT_BATCHES))
+    _, rescored = Versions(spark, str(tmp_path)).current()
+    assert spark.read.parquet(f"{rescored}/report.parquet").count() == 7
+
+
 def test_commits_are_cut_by_rows_however_uneven_the_batches_are(spark):
     sizes = "if(id < 100, 30000000, 1 + id % 20000) AS n_rows"
     pending, limit = spark.range(200_000).selectExpr("id AS batch_id", sizes), 200_000_000
@@ -349,6 +359,8 @@ def test_the_command_line_runs_the_workflow_and_reports_errors(spark, data_path,
     [
         ("explore {tables}/sample_lines.parquet --output {output}", "correlations"),
         ("predict-runs {tables} {tables} {output} nesterov", "quality"),
+        ("explain {tables} {tables}/sample_lines.parquet --output {output}", "explanations"),
+        ("retrain {tables} {output}/models {output} --layers 3 --epochs 2", "metrics"),
         ("backfill {tables} {output}", "predictions"),
         ("diagnose {tables} --output {output}", "recommendations"),
     ],
