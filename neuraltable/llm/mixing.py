@@ -1,72 +1,82 @@
 """Mix sources to target weights, and deal the mix into shards that are fair samples of it.
 
-Each source is a stream of words: its documents in a seeded order, repeated as often as its quota
-needs, and cut into blocks. A binary tree over the shards splits the sources' block quotas at every
-node by a multivariate hypergeometric draw. That is the distribution a global shuffle of all blocks
-would give, yet quotas are met exactly and each shard finds its share alone, from the root down.
-A share is a range of draws, which a permutation turns into blocks that no other shard gets.
+Each source is a stream of words, its documents in a seeded order, cut into blocks. Its target
+becomes an exact quota of draws, which ``splitting_tree`` shares out among the shards. A seeded
+permutation per source and epoch turns a shard's draws into blocks that no other shard gets in that
+epoch. The mix consists of the *pieces* of documents that lie in the drawn blocks.
+
+Sources, their weights and their quotas are tables, so there may be any number of them.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neuraltable.errors import UnusableDataError
-from neuraltable.llm.words import first_words, word_count
-from neuraltable.sources.scratch import checkpointed
+from neuraltable.functions.columns import constant
+from neuraltable.llm.splitting_tree import deal_section, permuted
+from neuraltable.llm.words import Words, text_slices, word_count
+from neuraltable.operators.running import with_sums_before
+from neuraltable.operators.skew import hot_keys, join_group_table, salted_join
+from neuraltable.sources.scratch import Stage, checkpointed, staging
 from neuraltable.sources.tables import local_table
 
-# Weights are settings, and so are held locally.
-MAX_SOURCES = 100_000
-
-# Blocks grow beyond their nominal size to stay below this number, which NumPy's sampler can take.
-MAX_BLOCKS = 2**29
+# One task deals this many draws.
+SECTION_DRAWS = 2**20
 
-# A prime above any number of blocks, so that multiplying by it permutes them.
-_PRIME = 2**31 - 1
-
-type Weights = Mapping[str | None, float]
+type Weights = Mapping[str | None, float] | DataFrame
 
 
 @dataclass(frozen=True)
 class Mixture:
     """What a mix takes, without the texts.
 
-    ``sizes`` has a row per input row: ``row_key``, ``size``, ``source_size`` and ``target``.
-    ``picks`` has one per distinct row and use: ``row_key``, ``epoch``, ``shard``, and the words
-    ``taken`` of its ``size``.
+    ``uses`` has a row per input row: its ``row_key``, ``size``, ``source_size``, ``target``, and its
+    ``pieces``, each with the ``shard`` and ``draw`` that took it, its ``first`` word and ``words``.
     """
 
     docs: DataFrame
-    sizes: DataFrame
-    picks: DataFrame
+    uses: DataFrame
     n_shards: int
+    block_words: int
     seed: int
 
     def report(self) -> DataFrame:
-        """Per input row: its size, its source's size and target, and the words taken in all."""
-        taken = self.picks.groupBy("row_key").agg(F.sum("taken").alias("taken"))
-        return self.sizes.join(taken, "row_key", "left").selectExpr(
-            "row_key.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken"
+        """Per input row: its sizes and target, the words ``taken``, and the ``shards`` they go to."""
+        return self.uses.selectExpr(
+            "row_key.doc_id",
+            "size",
+            "source_size",
+            "target",
+            "aggregate(pieces.words, 0L, (total, more) -> total + more) AS taken",
+            "size(pieces) AS n_pieces",
+            "sort_array(array_distinct(pieces.shard)) AS shards",
+            f"{self.block_words} AS block_words",
         )
 
     def documents(self) -> DataFrame:
-        """The mix itself, with the input's columns: a partition per shard, each shuffled."""
-        rows = self.docs.select(_row_key(self.seed), F.struct("*").alias("row"))
-        is_cut = F.col("taken") < F.col("size")
-        text = F.when(is_cut, first_words("row.text", F.col("taken"))).otherwise(F.col("row.text"))
+        """The mix itself: a row per piece with the input's columns, in a shuffled partition per shard.
+
+        Pieces keep the spacing after their words, so those of a whole document add up to its text.
+        """
+        rows, hot = self.docs.select(_row_key(self.seed), F.struct("*").alias("row")), None
+        copies = self.uses.groupBy("row_key").count().where("count > 1")
+        if not copies.isEmpty():
+            rows, hot = rows.dropDuplicates(["row_key"]), hot_keys(copies, "row_key", "count")
+        is_cut = F.array_min("pieces.words") < F.col("size")
+        cut = _word_ranges(F.when(is_cut, F.col("row.text")), "pieces.first", "pieces.words")
+        texts = F.coalesce(cut, F.array_repeat("row.text", F.size("pieces"))).alias("text")
         return (
-            rows.join(self.picks, "row_key")
-            .repartitionById(self.n_shards, "shard")
-            .sortWithinPartitions(F.xxhash64("epoch", "row_key"))
-            .select(F.col("row").withField("text", text).alias("row"))
+            salted_join(self.uses.where("size(pieces) > 0"), rows, ["row_key"], hot, "number")
+            .select("row_key", "pieces", texts, F.col("row").withField("text", F.lit("")).alias("row"))
+            .select("row_key", "row", F.inline(F.arrays_zip("pieces", "text")))
+            .repartitionById(self.n_shards, "pieces.shard")
+            .sortWithinPartitions(F.xxhash64("pieces", "row_key.draw"), "row_key")
+            .select(F.col("row").withField("text", F.col("text")).alias("row"))
             .select("row.*")
         )
 
@@ -78,131 +88,171 @@ def mix_sources(
     max_epochs: int = 3,
     block_words: int = 2048,
     shard_words: int = 4_000_000,
+    min_shards: int = 16,
     seed: int = 0,
 ) -> Mixture:
     """Plan a mix of ``share`` times the words in ``docs(doc_id, source, text)``.
 
-    Each source gives its target rounded to whole words, so at most one of its documents is cut
-    short. No document is used a second time before all of its source have been used once.
+    ``weights`` is a mapping, or a table of ``source`` and ``weight``. Each source gives its target
+    rounded to whole words, and no word is used again before all of its source have been used.
 
     Null is a source like any other, and a source without a weight gives nothing. Null and empty
-    texts have size 0 and are never taken. Rows equal in id, source and text are taken alike, which
-    may leave their source less than a word per copy short. Other columns pass through, and an empty
-    table gives an empty mix. The seed alone decides the outcome.
+    texts have size 0 and are never taken, and a text of any length is just more blocks. Repeated
+    rows count each time. Other columns pass through, and an empty table gives an empty mix. The
+    seed alone decides the outcome, ties included.
     """
-    spark = docs.sparkSession
-    sized = checkpointed(docs.select(_row_key(seed), "source", word_count("text").alias("size")))
-    totals = _per_source(sized.groupBy("source").agg(F.sum("size"), F.count("*")))
-    targets = capped_targets({row[0]: row[1] for row in totals}, weights, share, max_epochs)
-    quotas = np.array([round(targets[name]) for name, _, _ in totals], np.int64)
-    sources = local_table(
-        spark,
-        (
-            (name, place, size, targets[name], quotas[place], math.isqrt(n_rows))
-            for place, (name, size, n_rows) in enumerate(totals)
-        ),
-        "name string, source_id int, source_size long, target double, quota long, n_groups long",
-    )
-    sizes = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    block_words = max(block_words, math.ceil(quotas.sum() / MAX_BLOCKS))
-    n_shards = max(1, math.ceil(quotas.sum() / shard_words))
-    picks = (
-        _in_stream_order(sizes.where("size > 0"))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("position", F.expr("epoch * source_size + words_before"))
-        .withColumn("taken", F.expr("least(size, (quota - position) div copies)"))
-        .where("taken > 0")
-        .withColumn("block", F.expr(f"position div {block_words}"))
-        .join(deal_blocks(spark, -(-quotas // block_words), n_shards, seed), ["source_id", "block"])
-        .select("row_key", "epoch", "shard", "taken", "size")
-    )
-    sizes = sizes.select("row_key", "size", "source_size", "target")
-    return Mixture(docs, sizes, picks, n_shards, seed)
+    if min(max_epochs, block_words, shard_words, min_shards) < 1 or not 0 <= share < math.inf:
+        raise ValueError("Epochs, blocks and shards must be positive, and the share not negative")
+    origin = F.struct("source").alias("origin")
+    sized = docs.select(_row_key(seed), origin, word_count("text").alias("size"))
+    with staging(docs.sparkSession, "mixing") as stage:
+        sized = stage(sized.withColumn("number", F.monotonically_increasing_id()))
+        sizes = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+        targets = with_targets(stage(_weighted(sizes, weights)), share, max_epochs)
+        sources = stage(_with_quotas(targets, block_words, stage))
+        n_words, n_draws = (total or 0 for total in sources.agg(F.sum("quota"), F.sum("draws")).first())
+        n_shards = max(min_shards, math.ceil(n_words / shard_words))
+        drawn = draw_blocks(sources, n_draws, n_shards, block_words, seed)
+        in_line = with_sums_before(sized, ["origin", "row_key", "number"], {"at": F.col("size")}, stage)
+        placed = join_group_table(in_line, sources, "origin", "number", 256)
+        uses = checkpointed(_with_pieces(placed, drawn, block_words))
+    return Mixture(docs, uses, n_shards, block_words, seed)
+
+
+def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
+    """Weights that repeat a pattern over the sources, by code point and with null last."""
+    with staging(docs.sparkSession, "weights") as stage:
+        names, order = docs.select("source").distinct(), [F.asc_nulls_last("source")]
+        ranked = with_sums_before(names, order, {"place": F.lit(1)}, stage)
+        weight = constant(list(pattern), "array<double>")[F.col("place") % len(pattern)]
+        return checkpointed(ranked.select("source", weight.alias("weight")))
 
 
-def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> Weights:
-    """Weights that repeat a pattern over the sources, by code point and with null last."""
-    names = [row.source for row in _per_source(docs.select("source").distinct())]
-    return dict(zip(names, cycle(pattern)))
-
-
-def capped_targets(
-    sizes: Mapping[str | None, int], weights: Weights, share: float, max_epochs: int
-) -> dict[str | None, float]:
-    """Share out the words by weight. What a source can't give goes to the others, by weight."""
-    if any(not 0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Weights must be finite and not negative")
-    wanted = {name: Fraction(weights[name]) for name in sizes if weights.get(name)}
-    words_left, weight_left = Fraction(share) * sum(sizes.values()), sum(wanted.values())
-    targets = dict.fromkeys(sizes, 0.0)
-    for name in sorted(wanted, key=lambda name: sizes[name] / wanted[name]):
-        target = min(words_left * wanted[name] / weight_left, max_epochs * sizes[name])
-        targets[name] = float(target)
-        words_left, weight_left = words_left - target, weight_left - wanted[name]
-    return targets
-
-
-def deal_blocks(spark: SparkSession, quotas: np.ndarray, n_shards: int, seed: int) -> DataFrame:
-    """The ``shard`` of every ``block`` of every ``source_id``, given the blocks per source."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            firsts, counts = shard_share(quotas, n_shards, shard, seed)
-            sources = np.repeat(np.arange(len(quotas), dtype=np.int32), counts)
-            draws = np.arange(len(sources)) + (firsts - counts.cumsum() + counts)[sources]
-            blocks = (draws + 1) * _PRIME % quotas[sources]
-            shards = np.full(len(sources), shard, np.int32)
-            yield pa.record_batch({"source_id": sources, "block": blocks, "shard": shards})
-
-    dealt = spark.range(n_shards).mapInArrow(deal, "source_id int, block long, shard int")
-    # Spark takes this table to be as small as the list of shards, and would broadcast it.
-    return dealt.hint("merge")
-
-
-def shard_share(
-    quotas: np.ndarray, n_shards: int, shard: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Walk from the root to a shard's leaf: per source, its first draw and its number of draws."""
-    firsts, counts, low, high = np.zeros_like(quotas), quotas, 0, n_shards
-    while high - low > 1:
-        middle = (low + high) // 2
-        n_left = int(counts.sum()) * (middle - low) // (high - low)
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(counts, n_left)
-        if shard < middle:
-            counts, high = left, middle
-        else:
-            firsts, counts, low = firsts + left, counts - left, middle
-    return firsts, counts
-
-
-def _in_stream_order(sizes: DataFrame) -> DataFrame:
-    """Each distinct row with its ``copies`` and the ``words_before`` it in its source's stream.
-
-    The running sum has two levels, each over about the square root of a source's rows.
+def with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Add each source's ``target``, given its ``source_size`` and ``weight``.
+
+    Words are shared out by weight. What a source can't give in ``max_epochs`` goes to the others,
+    again by weight, which raises the words per unit of weight until no further source runs out.
     """
-    group = ["source_id", "group"]
-    rows = (
-        sizes.withColumn("group", F.pmod("row_key.draw", "n_groups"))
-        .groupBy(*group, "row_key", "size", "source_size", "quota")
-        .agg(F.count("*").alias("copies"), F.sum("size").alias("words"))
+    weight, most, level = F.col("weight"), max_epochs * F.col("source_size"), 0.0
+    while True:
+        is_full = most <= level * weight
+        total, given, free_weight, is_unusable = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, most).otherwise(0)),
+            F.sum(F.when(~is_full, weight)),
+            F.bool_or((weight < 0) | (weight >= math.inf)),
+        ).first()
+        if is_unusable:
+            raise ValueError("Weights must be finite and not negative")
+        if not free_weight or (raised := (share * total - given) / free_weight) <= level:
+            return sources.withColumn("target", F.least(level * weight, most.cast("double")))
+        level = raised
+
+
+def draw_blocks(
+    sources: DataFrame, n_draws: int, n_shards: int, block_words: int, seed: int
+) -> DataFrame:
+    """Per ``draw``: its ``shard``, its ``block``, and how many of that block's words are ``wanted``.
+
+    In each epoch a source's full blocks are drawn in a new order, and its short last one after
+    them. Only the source's very last draw may want less than its whole block.
+    """
+    length = SECTION_DRAWS
+
+    def deal(own: pa.Table) -> pa.Table:
+        own = own.sort_by("first_draw")
+        source = {name: own[name].to_numpy() for name in own.column_names}
+        section, ends = int(source["section"][0]), source["first_draw"] + source["draws"]
+        quotas = np.diff(ends.clip(max=(section + 1) * length), prepend=section * length)
+        shards = deal_section(quotas, section, length, n_draws, n_shards, seed)
+        source = {name: np.repeat(values, quotas) for name, values in source.items()}
+        draws = section * length + np.arange(len(shards))
+        epochs, places = np.divmod(draws - source["first_draw"], source["blocks"])
+        blocks = permuted(places, source["source_size"] // block_words, source["key"] + epochs)
+        left = source["quota"] - epochs * source["source_size"] - places * block_words
+        found = draws, shards.astype(np.int32), source["first_block"] + blocks, left.clip(max=block_words)
+        return pa.table(found, ["draw", "shard", "block", "wanted"])
+
+    sections = f"sequence(first_draw div {length}, (first_draw + draws - 1) div {length})"
+    return (
+        sources.where("draws > 0")
+        .withColumns({"key": F.xxhash64(F.lit(seed), "origin"), "section": F.explode(F.expr(sections))})
+        .select("section", "key", "source_size", "quota", "blocks", "draws", "first_block", "first_draw")
+        .groupBy("section")
+        .applyInArrow(deal, "draw long, shard int, block long, wanted long")
+        # Spark takes this table to be as small as that of the sources, and would broadcast it.
+        .hint("merge")
     )
 
-    def before(within: list[str], order: str) -> Column:
-        return F.sum("words").over(Window.partitionBy(*within).orderBy(order)) - F.col("words")
 
-    groups = rows.groupBy(*group).agg(F.sum("words").alias("words"))
-    starts = groups.select(*group, before(["source_id"], "group").alias("group_start"))
-    placed = F.col("group_start") + before(group, "row_key")
-    return rows.join(starts, group).withColumn("words_before", placed)
+def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        weights = local_table(sizes.sparkSession, weights.items(), "source string, weight double")
+    by_origin = weights.groupBy(F.struct("source").alias("origin"))
+    known = by_origin.agg(F.max("weight").cast("double").alias("weight"))
+    return sizes.join(known, "origin", "left").withColumn("weight", F.expr("coalesce(weight, 0)"))
+
+
+def _with_quotas(sources: DataFrame, block_words: int, stage: Stage) -> DataFrame:
+    """Add the ``quota`` in words, the ``blocks`` and ``draws``, and where the source's start."""
+
+    def in_blocks(words: str) -> str:
+        return f"({words} + {block_words - 1}) div {block_words}"
+
+    draws = f"if(quota > 0, quota div source_size * blocks + {in_blocks('quota % source_size')}, 0)"
+    counted = sources.selectExpr(
+        "*", "bigint(bround(target)) AS quota", f"{in_blocks('source_size')} AS blocks"
+    ).withColumn("draws", F.expr(draws))
+    firsts = {"first_word": "source_size", "first_block": "blocks", "first_draw": "draws"}
+    return with_sums_before(counted, ["origin"], {new: F.col(of) for new, of in firsts.items()}, stage)
+
+
+def _with_pieces(rows: DataFrame, drawn: DataFrame, block_words: int) -> DataFrame:
+    """Cut each row at the borders of its blocks, and gather the parts that draws want."""
+    own = ["number", "row_key", "size", "source_size", "target"]
+    touched = f"sequence(at div {block_words}, (at + greatest(size - 1, 0)) div {block_words})"
+    piece = F.when(F.col("words") > 0, F.struct("shard", "draw", "first", "words"))
+    return (
+        rows.withColumn("at", F.expr("at - first_word"))
+        .withColumn("place", F.explode(F.expr(touched)))
+        # Rows without words would crowd into one block, so each gets one that doesn't exist.
+        .selectExpr(
+            *own,
+            "if(size > 0, first_block + place, -1 - number) AS block",
+            f"place * {block_words} - at AS border",
+        )
+        .join(drawn, "block", "left")
+        .withColumn("first", F.expr("greatest(border, 0)"))
+        .withColumn("words", F.expr("least(border + coalesce(wanted, 0), size) - first"))
+        .groupBy(*own)
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    )
 
 
-def _row_key(seed: int) -> Column:
-    draw = F.xxhash64(F.lit(seed), "doc_id", F.isnull("source"), "source", "text")
-    return F.struct(draw.alias("draw"), "doc_id").alias("row_key")
+def _word_ranges(text: Column, firsts: str, counts: str) -> Column:
+    """Ranges of a text's words, each with the spacing after it. A null text gives null."""
 
+    def of_text(words: Words, row: int, firsts: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        start, end = words.text_offsets[row : row + 2]
+        borders = np.r_[start, words.starts[words.bounds[row] + 1 : words.bounds[row + 1]], end]
+        return [words.data[a:b].tobytes() for a, b in zip(borders[firsts], borders[firsts + counts])]
 
-def _per_source(table: DataFrame) -> list[Row]:
-    rows = table.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise UnusableDataError(f"A mix can weigh at most {MAX_SOURCES:,} sources; group them")
-    return rows
+    @F.arrow_udf("array<string>")
+    def word_ranges(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
+        found = []
+        for rows in text_slices([pa.record_batch([texts, firsts, counts], ["text", "at", "count"])]):
+            words = Words.of(rows["text"])
+            for row, (text, *ranges) in enumerate(zip(*rows.columns)):
+                ranges = (values.values.to_numpy() for values in ranges)
+                found.append(of_text(words, row, *ranges) if text.is_valid else None)
+        return pa.array(found, pa.list_(pa.string()))
+
+    return word_ranges(text, firsts, counts)
+
+
+def _row_key(seed: int) -> Column:
+    """What orders a source's rows, and tells apart all that differ in any column."""
+    draw = F.xxhash64(F.lit(seed), "doc_id", F.isnull("text"), "text")
+    others = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
+    return F.struct(draw.alias("draw"), "doc_id", others.alias("others")).alias("row_key")

@@ -33,11 +33,6 @@ def single_spaced(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
 
 
-def first_words(text: Column | str, count: Column) -> Column:
-    """A text up to the end of its ``count``-th word, spacing unchanged."""
-    return F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, count.cast("int")), "")
-
-
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

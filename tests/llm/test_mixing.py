@@ -1,73 +1,145 @@
-"""Targets by hand, the splitting tree's laws, and mixes that meet their targets."""
+"""Targets and draws against plain Python, and the laws of the splitting tree."""
 
+import random
 from collections import Counter
+from itertools import permutations
+from math import comb, prod
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from neuraltable.llm import mixing
-from tests.building import rows_of
+from neuraltable.llm.splitting_tree import deal_section, hypergeometric, permuted
+from neuraltable.operators import skew
+from neuraltable.sources.tables import local_table
+from tests.building import flaky, rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
+from tests.llm.plain_corpus import reshared_targets
 
+SOURCES = ["b"] * 8 + ["a", "Z", "Z", None]
+SMALL = {"block_words": 64, "shard_words": 7000, "min_shards": 1}
 
-def test_what_a_source_cannot_give_is_shared_again():
-    sizes = {"tiny": 10, "small": 150, "large": 840, "empty": 0, "unwanted": 0}
-    weights = {"tiny": 5, "small": 2, "large": 1, "empty": 5}
-    targets = {"tiny": 30, "small": 450, "large": 520, "empty": 0, "unwanted": 0}
-    assert mixing.capped_targets(sizes, weights, 1.0, 3) == targets
 
+@pytest.fixture(scope="module")
+def docs(spark):
+    """Each word names its document and its place."""
+    texts = ([f"{doc_id}:{place}" for place in range(doc_id % 90)] for doc_id in range(600))
+    return documents(spark, [(at, text, "en", SOURCES[at % 12]) for at, text in enumerate(texts)])
 
-def test_shares_are_exact_disjoint_and_hypergeometric():
-    quotas = np.array([600, 0, 399, 1])
-    firsts, counts = map(np.array, zip(*(mixing.shard_share(quotas, 7, at, 0) for at in range(7))))
-    assert (counts.sum(axis=0) == quotas).all() and (firsts == counts.cumsum(0) - counts).all()
-    assert set(counts.sum(axis=1)) <= {142, 143}
-    drawn = [mixing.shard_share(quotas, 4, 2, seed)[1][0] for seed in range(2000)]
-    assert np.mean(drawn) == pytest.approx(150, rel=0.01)
-    assert np.var(drawn) == pytest.approx(250 * 0.6 * 0.4 * 750 / 999, rel=0.1)
 
+def test_what_a_source_cannot_give_is_shared_again(spark):
+    draw, fields = random.Random(0), "source string, source_size long, weight double"
+    by_hand = [("tiny", 10, 5), ("small", 150, 2), ("large", 840, 1), ("none", 0, 5), ("no", 0, 0)]
+    found = mixing.with_targets(local_table(spark, by_hand, fields), 1.0, 3)
+    assert [row.target for row in found.collect()] == [30, 450, 520, 0, 0]
+    rows = [(str(at), int(1.3**at), draw.choice([5, 2, 1])) for at in range(60)]
+    sizes, weights = ({row[0]: row[at] for row in rows} for at in (1, 2))
+    found = mixing.with_targets(local_table(spark, rows, fields), 1.0, 3).select("source", "target")
+    assert dict(found.collect()) == pytest.approx(reshared_targets(sizes, weights))
+    with pytest.raises(ValueError, match="finite"):
+        mixing.with_targets(local_table(spark, [("a", 1, np.nan)], fields), 1.0, 3)
 
-def test_every_block_is_dealt_once(spark):
-    dealt = mixing.deal_blocks(spark, np.array([12, 0, 35]), 5, 0).select("source_id", "block")
-    assert sorted(dealt.collect()) == [(s, at) for s, n in ((0, 12), (2, 35)) for at in range(n)]
 
+def test_draws_follow_the_hypergeometric_law_in_urns_of_any_size():
+    generator, urns = np.random.default_rng(0), np.arange(60_000) // 3
+    drawn = hypergeometric(np.tile([4, 2, 3], 20_000), urns, [4] * 20_000, generator)
+    for outcome, count in Counter(map(tuple, drawn.reshape(-1, 3))).items():
+        chance = prod(map(comb, (4, 2, 3), outcome)) / comb(9, 4)
+        assert sum(outcome) == 4 and count / 20_000 == pytest.approx(chance, abs=0.01)
+    counts = np.tile([6 * 10**12, 0, 4 * 10**12], 20_000)
+    drawn = hypergeometric(counts, urns, [5 * 10**12] * 20_000, generator).reshape(-1, 3)
+    assert set(drawn.sum(axis=1)) == {5 * 10**12}
+    assert drawn[:, 0].var() == pytest.approx(5e12 * 0.6 * 0.4 / 2, rel=0.05)
 
-def test_the_mix_holds_each_target_in_even_shuffled_shards(spark):
-    sources = ["b"] * 8 + ["a", "Z", "Z", None]
-    docs = documents(spark, [(at, prose(at, at % 90), "en", sources[at % 12]) for at in range(600)])
-    weights = mixing.cycled_weights(docs, (5, 2, 1))
+
+@pytest.mark.parametrize("section_draws", [1000, 400])
+def test_shards_are_even_and_hypergeometric_with_any_number_of_sections(section_draws):
+    sources, drawn = np.repeat([0, 1, 2], [600, 399, 1]), []
+    sections = np.split(sources, range(section_draws, 1000, section_draws))
+    for seed in range(600):
+        dealt = [
+            deal_section(np.bincount(own), at, section_draws, 1000, 3, seed)
+            for at, own in enumerate(sections)
+        ]
+        shards = np.concatenate(dealt)
+        assert np.bincount(shards).tolist() == [334, 333, 333]
+        drawn.append(np.count_nonzero(shards[:600] == 2))
+    assert np.mean(drawn) == pytest.approx(333 * 0.6, rel=0.01)
+    assert np.var(drawn) == pytest.approx(333 * 0.6 * 0.4 * 667 / 999, rel=0.15)
+
+
+def test_the_key_chooses_among_all_permutations():
+    for size in (1, 2, 5, 64, 1000):
+        found = permuted(np.arange(size + 1), np.full(size + 1, size), np.full(size + 1, -7))
+        assert sorted(found[:-1]) == list(range(size)) and found[-1] == size
+    found = permuted(np.arange(9600) % 4, np.full(9600, 4), np.arange(9600) // 4).reshape(-1, 4)
+    orders = Counter(map(tuple, found))
+    assert orders.keys() == set(permutations(range(4))) and max(orders.values()) < 150
+
+
+def test_shards_hold_the_words_of_the_blocks_that_they_drew(spark, docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SECTION_DRAWS", 100)
+    weights = dict(mixing.cycled_weights(docs, (5, 2, 1)).collect())
     assert weights == {"Z": 5, "a": 2, "b": 1, None: 5}
-    mix = mixing.mix_sources(docs, weights, block_words=64, shard_words=7000)
-    report = mix.report().join(docs, "doc_id").toPandas().fillna({"source": "none"})
-    by_source = report.groupby("source")
-    assert (by_source.taken.sum() == by_source.target.first().round()).all()
-    epochs = (report.taken / report["size"]).groupby(report.source)
-    assert epochs.max().max() <= 3 and (epochs.max() - epochs.min()).max() <= 1
+    mix = mixing.mix_sources(flaky(docs), weights, seed=3, **SMALL)
+
+    streams, keys = {source: [] for source in (None, "Z", "a", "b")}, {}
+    keyed = docs.withColumn("key", F.xxhash64(F.lit(3), "source"))
+    for row in keyed.orderBy(F.xxhash64(F.lit(3), "doc_id", F.lit(False), "text")).collect():
+        streams[row.source] += words_of(row.text)
+        keys[row.source] = row.key
+    targets, line = reshared_targets({name: len(own) for name, own in streams.items()}, weights), []
+    for number, (source, stream) in enumerate(streams.items()):
+        left, n_full = round(targets[source]), len(stream) // 64
+        for epoch in range(3):
+            places = np.arange(n_full + 1)
+            for block in permuted(places, 0 * places + n_full, 0 * places + keys[source] + epoch):
+                if words := stream[64 * block : 64 * block + 64][:left]:
+                    line.append((number, words))
+                    left -= len(words)
+    expected = Counter()
+    for first in range(0, len(line), 100):
+        numbers, blocks = zip(*line[first : first + 100])
+        shards = deal_section(np.bincount(numbers), first // 100, 100, len(line), 4, 3)
+        expected.update((shard, word) for shard, words in zip(shards, blocks) for word in words)
 
     rows = mix.documents().withColumn("shard", F.spark_partition_id()).collect()
-    taken, per_shard = Counter(), Counter()
-    for row in rows:
-        taken[row.doc_id] += len(words_of(row.text))
-        per_shard[row.shard] += len(words_of(row.text))
-    assert taken == Counter(dict(zip(report.doc_id, report.taken)))
-    assert len(per_shard) == 4 and max(per_shard.values()) < 1.2 * min(per_shard.values())
+    assert Counter((row.shard, word) for row in rows for word in words_of(row.text)) == expected
     assert len({row.source for row in rows[:30]}) > 2
+    per_doc = Counter((int(word.split(":")[0]), shard) for shard, word in expected.elements())
+    for row in mix.report().collect():
+        counts = [per_doc[row.doc_id, shard] for shard in range(4)]
+        assert (row.taken, row.shards) == (sum(counts), np.flatnonzero(counts).tolist())
+        assert row.target == pytest.approx(targets[SOURCES[row.doc_id % 12]])
+        assert row.taken <= 3 * row.size
+
+
+def test_the_seed_alone_decides(docs, monkeypatch):
+    def mixed(rows, seed):
+        return mixing.mix_sources(rows, {"a": 1, "b": 1}, 0.5, seed=seed, **SMALL).documents()
+
+    first, other = (mixed(docs, seed).collect() for seed in (0, 1))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert mixed(docs.repartition(5), 0).collect() == first and set(other) != set(first)
+
 
-    again = mixing.mix_sources(docs.repartition(5), weights, block_words=64, shard_words=7000)
-    assert [row.doc_id for row in again.documents().collect()] == [row.doc_id for row in rows]
+def test_there_may_be_a_source_per_document(spark):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "string(id) AS source", "'a b c d' text")
+    report = mixing.mix_sources(docs, mixing.cycled_weights(docs, (3, 1)), **SMALL).report()
+    assert rows_of(report.groupBy("target", "taken").count()) == [(2, 2, 60_000), (6, 6, 60_000)]
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (3, "c"), (None, ["la"] * 200_000)]
-    docs = with_clashing_columns(documents(spark, rows), "taken", "epoch")
+    long = "\n " + "  \n".join(map(str, range(200_000))) + "\t"
+    rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (3, "a b", "de", "web"), (None, long)]
+    docs = with_clashing_columns(documents(spark, rows), "taken", "pieces", "number")
     mix = mixing.mix_sources(docs, {"web": 1}, share=2)
-    assert rows_of(mix.report().select("doc_id", "taken")) == [
-        (1, 0),
-        (2, 0),
-        (3, 2),
-        (3, 4),
-        (3, 4),
-        (None, 400_000),
-    ]
-    assert mix.documents().columns == docs.columns and mix.documents().count() == 8
+    taken = [(1, 0), (2, 0), (3, 4), (3, 4), (3, 4), (None, 400_000)]
+    assert rows_of(mix.report().select("doc_id", "taken")) == taken
+    pieces = mix.documents()
+    assert pieces.columns == docs.columns
+    pieces = pieces.collect()
+    assert sorted(row.lang for row in pieces if row.doc_id == 3) == ["de"] * 2 + ["en"] * 4
+    cut = sorted((row.text for row in pieces if row.doc_id is None), key=lambda x: int(x.split()[0]))
+    assert "".join(cut[::2]) == "".join(cut[1::2]) == long

@@ -4,16 +4,8 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
-
-from neuraltable.llm.words import (
-    Words,
-    first_words,
-    single_spaced,
-    text_slices,
-    window_hashes,
-    word_count,
-)
+
+from neuraltable.llm.words import Words, single_spaced, text_slices, window_hashes, word_count
 from tests.llm.corpus import documents, words_of
 
 
@@ -43,5 +35,5 @@ def test_slices_cover_all_rows():
 
 def test_column_expressions_use_the_same_words(spark):
     docs = documents(spark, [(1, " a\xa0b \x0b\nc\td  "), (2, None)]).orderBy("doc_id")
-    found = docs.select(word_count("text"), single_spaced("text"), first_words("text", F.lit(2)))
-    assert found.collect() == [(3, "a\xa0b c d", " a\xa0b \x0b\nc"), (0, "", None)]
+    found = docs.select(word_count("text"), single_spaced("text"))
+    assert found.collect() == [(3, "a\xa0b c d"), (0, "")]
