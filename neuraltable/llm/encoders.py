@@ -2,18 +2,19 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from neuraltable.llm.words import flat_bytes
+from neuraltable.llm.words import as_binary, flat_bytes
 
-# A task remembers the ids of at most so many words, of at most so many characters.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 500_000, 64
+# A task remembers the ids of about this many bytes of words.
+REMEMBERED_BYTES = 2**23
 
 # New words are encoded this many to a text, each followed by a word that shows where it ends.
 _WORDS_PER_TEXT, _END_MARK = 1000, " \x01"
@@ -26,6 +27,9 @@ _VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2,
 _SPACES = " ▁"
 _ENDS_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
 
+# A word that has a cut on both sides wherever it stands.
+_INNER_WORD = rf"(?s)\A [^\x00-\x20\x85\pZ{_SPACES}](.*[^{_SPACES}])?\z"
+
 type EncodeTexts = Callable[[list[str]], list[list[int]]]
 
 
@@ -95,51 +99,51 @@ class RunningEncoder:
     def __init__(self, encoder: Encoder) -> None:
         self._encode, self._by_words = encoder.load(), encoder.by_words
         self._id_type = encoder.id_type
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's. A null is empty."""
         if self._by_words:
             words, bounds = _cut_into_words(texts)
-            coded = words.dictionary_encode()
-            packed = self._of_words(coded.dictionary.to_numpy(False).tolist()).take(coded.indices)
+            packed = self._of_words(words)
         else:
-            packed = pa.array(self._one_by_one(texts.fill_null("").to_pylist()), pa.large_binary())
-            bounds = np.arange(len(texts) + 1)
+            packed, bounds = self._one_by_one(texts.fill_null("")), np.arange(len(texts) + 1)
         content, offsets = flat_bytes(packed)
         return np.frombuffer(content, self._id_type), offsets[bounds] // self._id_type.itemsize
 
-    def _of_words(self, words: list[str]) -> pa.Array:
-        known = self._remembered
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        inner, outer = [], []
-        for word in words:
-            if word not in known:
-                is_inner = word[0] == " " and word[-1] not in _SPACES and not word[1].isspace()
-                (inner if is_inner and _END_MARK[-1] not in word else outer).append(word)
-        known.update(zip(outer, self._one_by_one(outer), strict=True))
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """Behind the remembered words, a dictionary of all words lists just the new ones."""
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        n_known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = coded.dictionary[n_known:]
+        is_inner = pc.match_substring_regex(new, _INNER_WORD)
+        inner, found = new.filter(is_inner), [self._one_by_one(new.filter(pc.invert(is_inner)))]
         for first in range(0, len(inner), _WORDS_PER_TEXT):
-            some = inner[first : first + _WORDS_PER_TEXT]
-            known.update(zip(some, self._together(some), strict=True))
-        found = pa.array([known[word] for word in words], pa.large_binary())
-        for word in chain(inner, outer):
-            if len(word) > REMEMBERED_CHARS:
-                del known[word]
-        return found
-
-    def _one_by_one(self, texts: Sequence[str]) -> list[bytes]:
-        return [np.array(ids, self._id_type).tobytes() for ids in self._encode(texts)]
-
-    def _together(self, words: list[str]) -> list[bytes]:
+            found.append(self._together(inner[first : first + _WORDS_PER_TEXT]))
+        places = np.argsort(np.argsort(is_inner.to_numpy(False), kind="stable"))
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, pa.concat_arrays(found).take(places)])
+        return self._ids.take(coded.indices[n_known:])
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        found = self._encode(texts.to_pylist())
+        return pa.array([np.array(ids, self._id_type).tobytes() for ids in found], pa.binary())
+
+    def _together(self, words: pa.Array) -> pa.Array:
         """Most of a call's time doesn't depend on its text, so many words share one."""
-        mark, ids = self._encode([_END_MARK, _END_MARK.join([*words, ""])])
-        ids, width = np.array(ids, self._id_type), self._id_type.itemsize
-        ends = width * (np.flatnonzero(np.isin(ids, mark[-1:])) + 1)
-        if len(ends) != len(words):
+        mark, ids = self._encode([_END_MARK, _END_MARK.join([*words.to_numpy(False), ""])])
+        ids = np.array(ids, self._id_type)
+        lasts = np.flatnonzero(np.isin(ids, mark[-1:]))
+        if len(lasts) != len(words):
             return self._one_by_one(words)
-        content, marked = ids.tobytes(), width * len(mark)
-        return [content[start : end - marked] for start, end in pairwise([0, *ends.tolist()])]
+        ends = lasts + 1 - len(mark) * np.arange(1, len(words) + 1)
+        unmarked = np.delete(ids, lasts[:, None] - np.arange(len(mark)))
+        return as_binary(unmarked, ids.itemsize * np.append(0, ends))
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -151,8 +155,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[spaces] = ~_ENDS_SPACE[data[spaces - 1]] & _VISIBLE[data[spaces + 1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = pa.py_buffer(cuts), pa.py_buffer(content)
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers), np.searchsorted(cuts, offsets)
+    return as_binary(content, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
 def _byte_level_alphabet() -> dict[str, bytes]:

@@ -40,7 +40,7 @@ def test_ids_are_those_of_the_libraries(running, texts):
 
 
 def test_forgetting_words_changes_nothing(running, monkeypatch):
-    monkeypatch.setattr(encoders, "REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(encoders, "REMEMBERED_BYTES", 100)
     for seed in range(3):
         text = " ".join([*prose(seed, 3000), "long" * 50])
         assert split(running[0], [text, None]) == [plain_tokens.word_ids(text), []]
