@@ -1,8 +1,9 @@
 """Quality rules whose limits adapt to each language and source.
 
 What is a normal word length or share of symbols differs between languages and between prose and
-code. So each group's measures go into quantile sketches, and a document fails if it lies far
-outside its group's quartiles. Unlike a cut at a percentile, that drops nothing from a clean group.
+code. So each group's measures go into quantile sketches, and a document fails if it lies far beyond
+its group's tail. Unlike a cut at a percentile, that drops nothing from a clean group, and unlike
+quartiles, a tail also describes measures that are mostly zero.
 
 The sketch is a histogram with logarithmic bins (Masson, Rim and Lee, "DDSketch", 2019). It is an
 ordinary table: sketches merge by adding their counts, whatever the order.
@@ -11,6 +12,7 @@ ordinary table: sketches merge by adding their counts, whatever the order.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pandas as pd
@@ -22,27 +24,28 @@ from pyspark.sql.types import StructType
 
 from neuraltable.llm.words import GOLDEN, Words, covered, text_slices, window_hashes
 from neuraltable.operators.skew import broadcast_if_small, join_group_table
-from neuraltable.sources.scratch import checkpointed
+from neuraltable.sources.scratch import Stage, checkpointed, staging
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 
-# Neighbouring bins differ by this factor, so a quantile is off by at most one percent.
-BIN_GROWTH = 1.02
+# Neighbouring bins differ by this factor, so a quantile is off by a quarter percent at most.
+BIN_GROWTH = 1.005
+
+# Counts per word lie between 2**-31 and 2**31, which bounds the bytes of one measure's sketch.
+_SKETCH_BYTES = 48 * math.ceil(62 / math.log2(BIN_GROWTH))
+
+_GROUPS = ("lang", "source")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A count per word that may lie so many spreads above, or also below, the quartiles.
-
-    The spread is the distance between the quartiles, but at least ``min_spread``: most clean
-    documents have no symbols or repeats at all, and a few don't make one bad.
-    """
+    """A count per word that may be too high, or also too low. One occurrence adds ``step``."""
 
     name: str
     count: str
-    min_spread: float
+    step: int = 1
     two_sided: bool = False
 
     @property
@@ -51,13 +54,29 @@ class Rule:
 
 
 RULES = (
-    Rule("word_length", "word_chars", 0.6, two_sided=True),
-    Rule("symbols", "n_symbols", 0.03),
-    Rule("duplicate_lines", "n_dup_lines", 0.004),
-    Rule("repeated_words", "n_repeat_words", 0.08),
+    Rule("word_length", "word_chars", two_sided=True),
+    Rule("symbols", "n_symbols"),
+    Rule("duplicate_lines", "n_dup_lines"),
+    Rule("repeated_words", "n_repeat_words", step=REPEAT_WINDOW),
 )
 
 
+@dataclass(frozen=True)
+class Fences:
+    """How limits follow from a group's quantiles.
+
+    A limit lies so many ``spreads`` beyond the ``tail`` quantile. A spread is the distance from the
+    median to that quantile, plus what one occurrence adds in a text as short as the group's tail of
+    lengths. Each group is blended with ``prior_docs`` documents' worth of its language, and each
+    language with as many of the whole corpus, so a group's own say grows smoothly with its size.
+    """
+
+    spreads: float = 3.0
+    tail: float = 0.9
+    prior_docs: float = 100.0
+    rules: tuple[Rule, ...] = RULES
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """Replace ``text`` with five counts, all 0 for a null or empty text.
 
@@ -89,99 +108,106 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def sketch(measures: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Per ``lang``, ``source``, ``rule`` and ``bin``: the number ``n`` of documents with words.
+    """Per ``lang``, ``source``, ``measure`` and ``bin``: the number ``n`` of documents with words.
 
-    The bin of the value 0 is null. A union of such tables is the sketch of all their documents.
+    The measures are numbered as the rules are, and a last one is the inverse of the length. The bin
+    of the value 0 is null. A union of such tables is the sketch of all their documents.
     """
-    bins = F.array(*(F.ceil(F.log(rule.value) / math.log(BIN_GROWTH)) for rule in rules))
+    values = (*(rule.value for rule in rules), 1 / F.col("n_words"))
+    bins = F.array(*(F.ceil(F.log(value) / math.log(BIN_GROWTH)) for value in values))
     return (
         measures.where("n_words > 0")
-        .select("lang", "source", F.posexplode(bins).alias("rule", "bin"))
-        .groupBy("lang", "source", "rule", "bin")
+        .select(*_GROUPS, F.posexplode(bins).alias("measure", "bin"))
+        .groupBy(*_GROUPS, "measure", "bin")
         .agg(F.count("*").alias("n"))
     )
 
 
-def quartiles(sketches: DataFrame, by: Column, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Merge sketches into one per ``group``: its ``n_docs``, and each rule's ``q1`` and ``q3``."""
-    within = Window.partitionBy("group", "rule")
+def quality_limits(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
+    """Per ``group``, a language and source: the ``low`` and ``high`` of each rule in ``limits``."""
+    so_far = F.sum("share").over(Window.partitionBy("group", "measure").orderBy("bin"))
     middle = F.coalesce(F.pow(F.lit(BIN_GROWTH), F.col("bin") - 0.5), F.lit(0.0))
-    merged = (
-        sketches.groupBy(by.alias("group"), "rule", "bin")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("up_to", F.sum("n").over(within.orderBy("bin")))
-        .withColumn("n_docs", F.sum("n").over(within))
-    )
 
-    def quantile(place: int, share: float) -> Column:
-        reached = (F.col("rule") == place) & (F.col("up_to") >= share * F.col("n_docs"))
+    def quantile(measure: int, share: float) -> Column:
+        reached = (F.col("measure") == measure) & (F.col("so_far") >= share - 1e-9)
         return F.min(F.when(reached, middle))
 
-    per_rule = (
-        F.struct(quantile(place, 0.25).alias("q1"), quantile(place, 0.75).alias("q3")).alias(name)
-        for place, name in enumerate(rule.name for rule in rules)
-    )
-    return merged.groupBy("group").agg(
-        F.max("n_docs").alias("n_docs"), F.struct(*per_rule).alias("quartiles")
-    )
+    def limits(measure: int, rule: Rule) -> Column:
+        low, median, high = (quantile(measure, at) for at in (1 - fences.tail, 0.5, fences.tail))
+        grain = rule.step * quantile(len(fences.rules), fences.tail)
+        low = low - fences.spreads * (median - low + grain) if rule.two_sided else F.lit(0.0)
+        high = high + fences.spreads * (high - median + grain)
+        return F.struct(low.alias("low"), high.alias("high")).alias(rule.name)
+
+    with staging(sketches.sparkSession, "quality") as stage:
+        blended = _blended(stage(sketches), len(_GROUPS), fences, stage)
+        per_rule = F.struct(*starmap(limits, enumerate(fences.rules))).alias("limits")
+        return checkpointed(blended.withColumn("so_far", so_far).groupBy("group").agg(per_rule))
 
 
-def judge_quality(
-    docs: DataFrame, spreads: float = 3.0, min_docs: int = 100, rules: tuple[Rule, ...] = RULES
-) -> DataFrame:
+def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """Per input row: ``doc_id``, its measures, ``base_failed``, ``kept`` and ``failed_rules``.
 
     The base rules fail texts under 50 words, so all null and empty ones, and texts that are over
-    half repeats. The others are judged within their language and source, or within their language
-    if that group has fewer than ``min_docs`` documents. Null is a language or source like any
-    other, repeated rows count each time, a value on a limit passes, and other columns are ignored.
-    Texts of any length are measured whole, and an empty table gives no rows.
+    half repeats. The others are judged by the limits of their language and source. Null is a
+    language or source like any other, repeated rows count each time, a value on a limit passes, and
+    other columns are ignored. Texts of any length are measured whole, and an empty table gives no
+    rows.
     """
-    return _judged(docs.select("doc_id", "lang", "source", "text"), spreads, min_docs, rules)
+    return _judged(docs.select("doc_id", *_GROUPS, "text"), fences)
 
 
-def drop_low_quality(
-    docs: DataFrame, spreads: float = 3.0, min_docs: int = 100, rules: tuple[Rule, ...] = RULES
-) -> DataFrame:
+def drop_low_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    content = F.xxhash64(F.isnull("lang"), "lang", "source", "text")
+    content = F.xxhash64(F.isnull("lang"), *_GROUPS, "text")
     row_key = F.struct("doc_id", content.alias("content")).alias("row_key")
-    keyed = docs.select(row_key, "lang", "source", "text")
-    failed = _judged(keyed, spreads, min_docs, rules).where("NOT kept").select("row_key")
+    failed = _judged(docs.select(row_key, *_GROUPS, "text"), fences).where("NOT kept")
     rows = docs.select(row_key, F.struct("*").alias("row"))
-    return rows.join(broadcast_if_small(failed, 64), "row_key", "anti").select("row.*")
+    kept = rows.join(broadcast_if_small(failed.select("row_key"), 64), "row_key", "anti")
+    return kept.select("row.*")
 
 
-def _judged(docs: DataFrame, spreads: float, min_docs: int, rules: tuple[Rule, ...]) -> DataFrame:
+def _judged(docs: DataFrame, fences: Fences) -> DataFrame:
     measures = checkpointed(text_measures(docs))
-    sketches, group = sketch(measures, rules), F.struct("lang", "source")
-    languages = quartiles(sketches, F.col("lang"), rules).selectExpr(
-        "group AS lang", "quartiles AS pooled"
-    )
-    limits = checkpointed(
-        quartiles(sketches, group, rules)
-        .join(languages, F.col("group.lang").eqNullSafe(F.col("lang")))
-        .selectExpr("group", f"if(n_docs >= {min_docs}, quartiles, pooled) AS quartiles")
-    )
+    limits = quality_limits(sketch(measures, fences.rules), fences)
 
     def name_if_failed(rule: Rule) -> Column:
-        q1, q3 = (F.col("quartiles")[rule.name][name] for name in ("q1", "q3"))
-        reach = spreads * F.greatest(q3 - q1, F.lit(rule.min_spread))
-        too_low = rule.value < q1 - reach if rule.two_sided else F.lit(False)
-        return F.when(too_low | (rule.value > q3 + reach), rule.name)
+        own = F.col("limits")[rule.name]
+        return F.when(~rule.value.between(own.low, own.high), rule.name)
 
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    failed_rules = F.array_compact(F.array(*map(name_if_failed, rules)))
-    grouped = measures.withColumn("group", group)
+    failed_rules = F.array_compact(F.array(*map(name_if_failed, fences.rules)))
+    grouped = measures.withColumn("group", _group(len(_GROUPS)))
     return (
         join_group_table(grouped, limits, "group", measures.columns[0], 512, "left")
         .withColumn("base_failed", F.expr(base_failed))
         .withColumn("kept", ~F.col("base_failed") & (F.size(failed_rules) == 0))
         .withColumn("failed_rules", failed_rules)
-        .drop("group", "quartiles", "lang", "source")
+        .drop("group", "limits", *_GROUPS)
     )
 
 
+def _group(depth: int) -> Column:
+    """A row's group: the whole corpus, its language, or its language and source."""
+    return F.array(*(F.col(name).cast("string") for name in _GROUPS[:depth])).cast("array<string>")
+
+
+def _blended(sketches: DataFrame, depth: int, fences: Fences, stage: Stage) -> DataFrame:
+    """Each bin's ``share`` of its group, once that is merged with a scaled copy of its parent."""
+    cell = ["group", "measure", "bin"]
+    counts = sketches.withColumn("group", _group(depth)).select(*cell, "n")
+    if depth:
+        scaled = F.struct("measure", "bin", fences.prior_docs * F.col("share"))
+        bins, size = F.collect_list(scaled).alias("bins"), (len(fences.rules) + 1) * _SKETCH_BYTES
+        parents = _blended(sketches, depth - 1, fences, stage)
+        parents = stage(parents.groupBy(F.col("group").alias("parent")).agg(bins))
+        groups = sketches.select(_group(depth), _group(depth - 1)).toDF("group", "parent").distinct()
+        borrowed = join_group_table(groups, parents, "parent", "group", size)
+        counts = counts.union(borrowed.select("group", F.inline("bins")))
+    total = F.sum("n").over(Window.partitionBy("group", "measure"))
+    return counts.groupBy(*cell).agg(F.sum("n").alias("n")).withColumn("share", F.col("n") / total)
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

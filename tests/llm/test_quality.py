@@ -1,12 +1,22 @@
-"""Quality measures by hand, and limits that follow each group."""
+"""Quality measures by hand, and limits against exact quantiles."""
+
+from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from neuraltable.llm import quality
+from neuraltable.operators import skew
+from neuraltable.sources.tables import local_table
 from tests.building import rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.plain_corpus import quality_limits
+
+MEASURES = (
+    "lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    "n_repeat_words long"
+)
 
 
 def with_symbols(seed: int) -> list[str]:
@@ -26,27 +36,53 @@ def test_measures_of_odd_rows(spark):
     ]
 
 
-def test_the_same_text_passes_in_one_source_and_fails_in_another(spark):
-    rows = [(seed, prose(seed, 80), "en", None) for seed in range(200)]
-    rows += [(seed, with_symbols(seed), "en", "code") for seed in range(200, 230)]
+@pytest.mark.parametrize("max_broadcast", [0, skew.MAX_BROADCAST_BYTES])
+def test_the_same_text_passes_in_one_source_and_fails_in_another(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast)
+    rows = [(seed, prose(seed, 80), "en", None) for seed in range(400)]
+    rows += [(seed, with_symbols(seed), "en", "code") for seed in range(400, 430)]
     rows += [(900, with_symbols(0), "en", source) for source in (None, "code", "too small")]
     docs = with_clashing_columns(documents(spark, rows))
-    kept = quality.drop_low_quality(docs, min_docs=20)
-    assert kept.columns == docs.columns and kept.count() == 231
+    kept = quality.drop_low_quality(docs)
+    assert kept.columns == docs.columns and kept.count() == 431
     assert [row.source for row in kept.where("doc_id = 900").collect()] == ["code"]
 
 
-def test_merged_sketches_give_the_quartiles_of_all_rows(spark):
-    chars = np.random.default_rng(0).integers(300, 3000, 400)
-    measures = spark.range(400).select(
-        F.lit("en").alias("lang"),
-        F.col("id").alias("source"),
-        F.lit(chars.tolist())[F.col("id")].alias("word_chars"),
-        F.lit(100).alias("n_words"),
-        *(F.lit(0).alias(name) for name in ("n_symbols", "n_dup_lines", "n_repeat_words")),
-    )
-    halves = [quality.sketch(measures.where(f"source % 2 = {half}")) for half in (0, 1)]
-    found = quality.quartiles(halves[0].union(halves[1]), F.col("lang")).first()
-    assert found.n_docs == 400 and found.quartiles.symbols == (0, 0)
-    expected = np.quantile(chars / 100, [0.25, 0.75], method="inverted_cdf")
-    assert list(found.quartiles.word_length) == pytest.approx(expected, rel=0.01)
+def test_merged_sketches_give_the_limits_of_exact_quantiles(spark):
+    draw, sizes = np.random.default_rng(0), {"few": 600, "many": 600, "a": 3, "b": 99, "c": 101}
+    table = pd.DataFrame({"source": np.repeat(list(sizes), list(sizes.values()))})
+    table["lang"] = draw.choice(["de", "en"], len(table), p=[0.2, 0.8])
+    table["n_words"] = draw.integers(50, 900, len(table))
+    table["word_chars"] = (table["n_words"] * draw.normal(5, 0.4, len(table))).astype(int)
+    for name in ("n_symbols", "n_dup_lines", "n_repeat_words"):
+        most = np.where(table["source"] == "many", 200, 10)
+        table[name] = draw.integers(1, most) * (draw.random(len(table)) < 0.2)
+    halves = [quality.sketch(spark.createDataFrame(table[half::2])) for half in (0, 1)]
+    found = quality.quality_limits(halves[0].union(halves[1])).collect()
+    found, expected = {tuple(row.group): row.limits for row in found}, quality_limits(table)
+    assert found.keys() == expected.keys()
+    for group, rule in product(found, quality.RULES):
+        exact = np.maximum(expected[group][rule.count], 0)
+        assert list(found[group][rule.name]) == pytest.approx(exact, rel=0.03)
+    assert not table.groupby("source")["n_symbols"].quantile(0.75)[["few", "many"]].any()
+    assert found["en", "many"].symbols.high > 5 * found["en", "few"].symbols.high
+
+
+def test_a_group_s_say_grows_smoothly_with_its_size(spark):
+    sizes = {"usual": 20_000, **{f"{size:04}": size for size in (20, 98, 100, 102, 2000)}}
+    rows = [
+        ("en", source, 1000, 5000, 0 if source == "usual" else 1000 * (at + 1) // size, 0, 0)
+        for source, size in sizes.items()
+        for at in range(size)
+    ]
+    sketches = quality.sketch(local_table(spark, rows, MEASURES))
+    found = quality.quality_limits(sketches, quality.Fences(spreads=0))
+    *limits, usual = (row.limits.symbols.high for row in found.orderBy("group").collect())
+    assert usual < limits[0] < limits[1] < limits[-1] and max(limits[1:4]) < 1.02 * min(limits[1:4])
+
+
+def test_a_value_on_a_limit_passes(spark):
+    rows = [(at, prose(at, 50)) for at in range(20)] + [(20, [*prose(0, 49), "#"])]
+    fences = quality.Fences(spreads=0, rules=quality.RULES[1:])
+    found = quality.judge_quality(documents(spark, rows), fences).where("NOT kept")
+    assert rows_of(found.select("doc_id", "failed_rules")) == [(20, ["symbols"])]
