@@ -12,12 +12,12 @@ from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from neuraltable.llm.binary_files import Batches, read_files, write_files
 from neuraltable.llm.warc_format import (
     DICTIONARY_FRAME,
     SKIPPABLE_FRAMES,
@@ -29,7 +29,7 @@ from neuraltable.llm.warc_format import (
 )
 from neuraltable.llm.words import text_slices
 from neuraltable.operators.skew import join_group_table
-from neuraltable.sources.files import locate, names_in, require
+from neuraltable.sources.files import require
 from neuraltable.sources.scratch import checkpointed, staging
 
 SUFFIX = ".warc.zst"
@@ -37,12 +37,9 @@ SUFFIX = ".warc.zst"
 # A smaller payload takes less room than the headers that would refer to it.
 MIN_REVISIT_BYTES = 100
 
-# Each archive's dictionary is trained on its first batch of records.
+# A task trains its archives' dictionary on its first batch of records.
 DICTIONARY_BYTES, BATCH_BYTES = 2**15, 2**21
 
-# Spark hands over archives up to this size whole. Tasks stream larger ones from the storage.
-MAX_LOADED_BYTES = 2**26
-
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD = (
@@ -52,28 +49,31 @@ RECORD = (
 )
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None = None) -> None:
-    """Write a record per row of ``(page_id, url, html)`` into a new folder, a file per partition.
+def write_archives(
+    pages: DataFrame, folder: str, captured_at: datetime | None = None, archive_bytes: int = 2**25
+) -> None:
+    """Write a record per row of ``(page_id, url, html)`` into a new folder of numbered archives.
 
     The payload is the HTML in UTF-8, and empty for null. Of pages with equal payloads of at least
     100 bytes, those with the smallest id are responses and the others revisit them. Repeated rows
     give repeated records, rows without an id are always responses, and other columns are ignored. A
-    null URL becomes ``about:blank``; spacing and control characters in one are percent-encoded. A
-    record may have up to 1 GB, and an empty table gives an empty archive.
+    null URL becomes ``about:blank``; spacing and control characters in one are percent-encoded.
 
-    Files go through Spark's own writer, so a retried task leaves no partial or doubled archive.
+    An archive is closed by the record that fills ``archive_bytes``. A record may have up to 1 GB,
+    and an empty table gives no archive.
     """
-    spark = pages.sparkSession
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))
     rows = rows.withColumn("digest", F.sha2("text", 256))
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (page for part in text_slices(batches) for page in part.to_pylist())
-        for frames in _archive(_record(page, date) for page in found):
-            yield pa.record_batch({"frames": [frames]})
+    def build(batches: Batches) -> Iterator[tuple[str, bytes]]:
+        records = (_record(page, date) for part in text_slices(batches) for page in part.to_pylist())
+        return (("", archive) for archive in _archives(records, archive_bytes))
+
+    def name(notes: list[str]) -> Iterator[str]:
+        return (f"pages-{number:08d}{SUFFIX}" for number in range(len(notes)))
 
-    with staging(spark, "payloads") as stage:
+    with staging(pages.sparkSession, "payloads") as stage:
         repeated = stage(
             rows.where(F.octet_length("text") >= MIN_REVISIT_BYTES)
             .groupBy("digest")
@@ -81,17 +81,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None =
             .where("n > 1")
         )
         marked = join_group_table(rows, repeated, "digest", "page_id", 160, "left")
-        # The text writer copies bytes as they are. Its separator is an empty skippable frame.
-        frames = marked.mapInArrow(compress, "frames binary").selectExpr("string(frames)")
-        frames.write.option("maxRecordsPerFile", 0).text(
-            folder, compression="none", lineSep=skippable_frame(SKIPPABLE_FRAMES[0]).decode()
-        )
-    for name in names_in(spark, folder):
-        if name.endswith(".txt"):
-            file_system, written = locate(spark, f"{folder}/{name}")
-            final = locate(spark, f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")[1]
-            if not file_system.rename(written, final):
-                raise OSError(f"Could not give {written} its final name")
+        write_files(marked, folder, build, name)
 
 
 def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -101,23 +91,17 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     the job, naming the file and offset; without ``strict`` it gives a row with an ``error``.
     ``payload_digest`` is the SHA-256 of the record's own payload. An empty file has no records.
 
-    Archives over 64 MB must lie in a storage that PyArrow can open too: local, HDFS, S3 or GCS.
+    A task holds one compressed archive at a time, and Spark refuses one of over 2 GB.
     """
     schema = StructType.fromDDL(RECORD)
     arrow_schema = to_arrow_schema(schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, content in chain.from_iterable(zip(*batch.columns) for batch in batches):
-            with _open(name.as_py(), content.as_py()) as stream:
-                records = _records(name.as_py(), stream, strict)
-                for rows in _batched(records, lambda row: 500 + len(row.get("payload", b""))):
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+    def parse(name: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+        records = _records(name, io.BufferedReader(pa.BufferReader(content)), strict)
+        for rows in _batched(records, lambda row: 500 + len(row.get("payload", b""))):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
-    files = reader.load(require(spark, path, "Archives"))
-    small = files.where(F.col("length") <= MAX_LOADED_BYTES).select("path", "content")
-    large = files.where(F.col("length") > MAX_LOADED_BYTES).select("path")
-    return small.unionByName(large, allowMissingColumns=True).mapInArrow(read, schema)
+    return read_files(spark, require(spark, path, "Archives"), SUFFIX, parse, schema)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -175,19 +159,20 @@ def _record(page: dict, date: str) -> bytes:
     return build_record(headers, http.encode() + (b"" if is_revisit else payload))
 
 
-def _archive(records: Iterable[bytes]) -> Iterator[bytes]:
-    """An archive in pieces of whole frames. It has a dictionary if there is enough to train on."""
-    compressor = None
-    for batch in _batched(records, len):
-        head = b""
-        if compressor is None:
-            try:
-                dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, batch, k=512, d=8)
-                head = skippable_frame(DICTIONARY_FRAME, zstandard.compress(dictionary.as_bytes()))
-            except zstandard.ZstdError:
-                dictionary = None
-            compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-        yield head + b"".join(map(compressor.compress, batch))
+def _archives(records: Iterator[bytes], archive_bytes: int) -> Iterator[bytes]:
+    """Whole archives. They have a dictionary if there is enough to train one on."""
+    if not (first := next(_batched(records, len), [])):
+        return
+    try:
+        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, first, k=512, d=8)
+        head = skippable_frame(DICTIONARY_FRAME, zstandard.compress(dictionary.as_bytes()))
+    except zstandard.ZstdError:
+        dictionary, head = None, b""
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress
+    # An empty frame, which readers skip, gives the file the zero byte that it must end with.
+    end = skippable_frame(SKIPPABLE_FRAMES[0])
+    for frames in _batched(map(compress, chain(first, records)), len, archive_bytes):
+        yield b"".join([head, *frames, end])
 
 
 def _records(archive: str, stream: BinaryIO, strict: bool) -> Iterator[dict]:
@@ -216,20 +201,13 @@ def _records(archive: str, stream: BinaryIO, strict: bool) -> Iterator[dict]:
         }
 
 
-def _open(uri: str, content: bytes | None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=":/@")))
-    return io.BufferedReader(file_system.open_input_file(path), BATCH_BYTES)
-
-
-def _batched(items: Iterable, size_of: Callable[..., int]) -> Iterator[list]:
-    """Lists of items that add up to about ``BATCH_BYTES``."""
+def _batched(items: Iterable, size_of: Callable[..., int], total: int = BATCH_BYTES) -> Iterator[list]:
+    """Lists of items, each closed by the item that fills ``total``."""
     batch, size = [], 0
     for item in items:
         batch.append(item)
         size += size_of(item)
-        if size >= BATCH_BYTES:
+        if size >= total:
             yield batch
             batch, size = [], 0
     if batch:

@@ -1,6 +1,7 @@
 """Archives round trip, and damage is found. All pages and all damage are made up for the test."""
 
 import io
+import random
 from hashlib import sha256
 
 import pytest
@@ -15,6 +16,7 @@ from neuraltable.llm.warc_format import (
     read_frames,
     skippable_frame,
 )
+from neuraltable.operators import skew
 from neuraltable.sources.tables import local_table
 from tests.building import flaky, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
@@ -24,7 +26,9 @@ HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2
 RECORD = build_record(HEADERS, b"hello")
 
 
-def test_odd_pages_come_back(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [0, skew.MAX_BROADCAST_BYTES])
+def test_odd_pages_come_back(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast)
     shared, long = "é" * 50, "WARC/1.1\r\n\r\n" * 500_000
     rows = [(5, "http://a/x y\r\nEvil: 1", shared), (3, None, shared), (None, "b", shared)]
     rows += [(7, "c", "x" * 99), (8, "c", "x" * 99), (9, "", None), (4, "d", long), (4, "d", long)]
@@ -41,7 +45,7 @@ def test_odd_pages_come_back(spark, tmp_path):
     assert (revisit.url, revisit.payload) == ("http://a/x%20y%0D%0AEvil:%201", b"")
 
 
-def test_an_archive_is_a_dictionary_and_a_frame_per_record(spark, tmp_path, monkeypatch):
+def test_an_archive_is_a_dictionary_and_a_frame_per_record(spark, tmp_path):
     rows = [(at, f"http://a/{at}", f"<p>{' '.join(prose(at, 200))}</p>") for at in range(300)]
     warc.write_archives(local_table(spark, rows, PAGES).coalesce(1), f"{tmp_path}/a b")
     (content,) = (path.read_bytes() for path in tmp_path.glob("a b/*.warc.zst"))
@@ -50,14 +54,29 @@ def test_an_archive_is_a_dictionary_and_a_frame_per_record(spark, tmp_path, monk
     decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     whole = decoder.stream_reader(content, read_across_frames=True).read()
     assert whole.startswith(b"WARC/1.1\r\n") and whole.count(b"WARC/1.1\r\n") == 300
-    monkeypatch.setattr(warc, "MAX_LOADED_BYTES", 0)
-    streamed = warc.read_archives(spark, f"{tmp_path}/a b").collect()
-    assert sorted((row.page_id, row.url, row.payload.decode()) for row in streamed) == rows
-    last = streamed[-1]
+    found = warc.read_archives(spark, f"{tmp_path}/a b").collect()
+    assert sorted((row.page_id, row.url, row.payload.decode()) for row in found) == rows
+    last = found[-1]
     frame = content[last.offset : last.offset + last.compressed_bytes]
     assert parse_record(decoder.decompress(frame))[1] == last.payload
 
 
+def test_rolled_and_large_archives_are_read_alike_where_only_hadoop_reaches(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set(
+        "fs.viewfs.mounttable.crawls.link./all", tmp_path.as_uri()
+    )
+    rows = [(at, f"http://a/{at}", " ".join(prose(at, 200))) for at in range(300)]
+    folder, pages = "viewfs://crawls/all/a", local_table(spark, rows, PAGES).coalesce(1)
+    warc.write_archives(pages, folder, archive_bytes=20_000)
+    noise = build_record(HEADERS, random.Random(0).randbytes(2**20))
+    (tmp_path / "a" / "large.warc.zst").write_bytes(zstandard.compress(noise) * 70)
+    records = warc.read_archives(spark, folder)
+    found = records.where("page_id IS NOT NULL").selectExpr("page_id", "url", "string(payload)")
+    assert sorted(found.collect()) == rows
+    large, *rolled = sorted(records.groupBy("archive").sum("compressed_bytes").collect())
+    assert large[1] > 70 * 2**20 and len(rolled) > 5 and max(row[1] for row in rolled) < 21_000
+
+
 def test_a_plain_dictionary_and_frames_without_sizes_are_read():
     dictionary = zstandard.ZstdCompressionDict(RECORD * 3)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
