@@ -62,8 +62,9 @@ def encode(
     """Per input row, its ``doc_id`` and the ``token_ids`` of its ``text``, as tiktoken gives them.
 
     There are no special tokens, and null and empty texts have no ids. Repeated rows and null ids
-    come back as often as they went in. Other columns are ignored. ``with_decoded`` adds the bytes
-    that the ids give back, as ``decoded``, without a second trip to Python as ``decode`` takes.
+    come back as often as they went in. Other columns are ignored, and an empty table gives no rows.
+    ``with_decoded`` adds the bytes that the ids give back, as ``decoded``, without a second trip to
+    Python as ``decode`` takes.
     """
     if not 0 < overlap <= chunk_chars or chunk_chars <= REACH:
         raise ValueError(f"Chunks must hold their overlap and more than {REACH} characters")

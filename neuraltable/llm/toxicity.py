@@ -8,6 +8,7 @@ known term saves the same few bytes whatever its length, and one inside another
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from neuraltable.llm.words import Words, mix, text_slices
 from neuraltable.sources.scratch import staging
+from neuraltable.sources.tables import side_by_side
 
 WINDOW_WORDS = 64
 STEM_BYTES = 6
@@ -27,9 +29,6 @@ PEAK_WEIGHT = 0.25
 
 DICTIONARY_TERMS, COMMON_TERMS = 8192, 128
 
-# Dictionaries are chosen among this many of the sample's most frequent terms.
-MAX_TERMS = 200_000
-
 # A typical term is this many times as frequent in its class, with a G statistic of at least this.
 MIN_RATIO, MIN_G = 30, 12
 
@@ -92,7 +91,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 8000)
 
     The threshold is set on a quarter of them, under dictionaries made from the others; the final
     dictionaries use all. Labels other than 0 and 1 and rows without an id are ignored, and an id
-    labelled both ways is toxic. Without examples of both classes nothing scores as toxic.
+    labelled both ways is toxic. Document rows that share an id all count under its label, repeated
+    ones too. Without examples of both classes nothing scores as toxic.
     """
     with staging(docs.sparkSession, "toxicity") as stage:
         known = stage(
@@ -109,11 +109,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 8000)
         held = (F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0).alias("held")
         chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.union(ordinary)), "doc_id")
         sample = stage(chosen.select("text", "toxic", held))
-        counts = _term_counts(sample)
-        trial = _train(counts["term"], counts["toxic_fit"], counts["ordinary_fit"])
+        counts = stage(_term_counts(sample))
+        trial = _train(counts, "toxic_fit", "ordinary_fit")
         scored = sample.where("held").select(trial.evidence("text"), "toxic").toArrow()
         prior = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    final = _train(counts["term"], counts["toxic"], counts["ordinary"])
+        final = _train(counts, "toxic", "ordinary")
     return ToxicityModel(final, *_calibrate(*(values.to_numpy() for values in scored), prior))
 
 
@@ -144,47 +144,44 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from marked.group_by(marked.column_names).aggregate([([], "count_all")]).to_batches()
 
 
-def _term_counts(sample: DataFrame) -> dict[str, np.ndarray]:
-    """The most frequent terms' counts in each class: in all, and without the held quarter."""
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """The counts of each recurring term in both classes: in all, and without the held quarter."""
     sides = {"toxic": "toxic", "ordinary": "NOT toxic"}
     sides |= {f"{name}_fit": f"{side} AND NOT held" for name, side in sides.items()}
-    counts = (
+    return (
         sample.mapInArrow(_count_terms, "toxic boolean, held boolean, term long, count_all long")
         .groupBy("term")
         .agg(*(F.expr(f"sum(if({side}, count_all, 0)) AS {name}") for name, side in sides.items()))
         .where("toxic + ordinary > 1")
-        .orderBy(F.expr("toxic + ordinary").desc(), "term")
-        .limit(MAX_TERMS)
-        .toArrow()
     )
-    return {name: counts[name].to_numpy() for name in counts.column_names}
-
-
-def _train(terms: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> Dictionaries:
-    """Each class's typical terms, followed by the common ones at the same distance from the end."""
-    common = terms[np.argsort(-np.minimum(toxic, ordinary), kind="stable")[:COMMON_TERMS]]
 
-    def content(own: np.ndarray, other: np.ndarray) -> bytes:
-        typical = terms[_typical(own, other)[: DICTIONARY_TERMS - COMMON_TERMS - 1]]
-        # Zstandard doesn't index the last eight bytes, and sizes its hash table by the content.
-        packed = typical[::-1].tobytes() + common[::-1].tobytes() + bytes(8)
-        return packed.rjust(8 * DICTIONARY_TERMS, b"\0")
 
-    return Dictionaries(content(toxic, ordinary), content(ordinary, toxic))
+def _train(counts: DataFrame, toxic: str, ordinary: str) -> Dictionaries:
+    """Each class's typical terms, followed by the common ones at the same distance from the end.
 
-
-def _typical(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The positions of the terms that mark one class against the other, surest first."""
-    if not (own.any() and other.any()):
-        return np.empty(0, int)
-    rates = own / own.sum(), other / other.sum()
-    pooled = np.maximum(own + other, 1) / (own.sum() + other.sum())
-    g = 2 * sum(
-        count * np.log(np.where(count > 0, rate / pooled, 1))
-        for count, rate in zip((own, other), rates, strict=True)
-    )
-    passing = np.flatnonzero((g >= MIN_G) & (rates[0] >= MIN_RATIO * rates[1]))
-    return passing[np.argsort(-g[passing], kind="stable")]
+    Spark ranks all terms, and only those that enter a dictionary are fetched.
+    """
+    totals = dict(zip((toxic, ordinary), counts.agg(F.sum(toxic), F.sum(ordinary)).first()))
+
+    def best(merit: Column, count: int) -> bytes:
+        ranked = counts.where(merit.isNotNull()).orderBy(merit.desc(), "term").limit(count)
+        return np.array([row.term for row in ranked.select("term").collect()][::-1], "<i8").tobytes()
+
+    def g_if_typical(own: str, other: str) -> Column:
+        if not all(totals.values()):
+            return F.lit(None)
+        rate = {side: F.col(side) / total for side, total in totals.items()}
+        pooled = F.greatest(F.col(own) + F.col(other), F.lit(1)) / sum(totals.values())
+        g = 2 * sum(F.col(side) * F.coalesce(F.log(rate[side] / pooled), F.lit(0)) for side in rate)
+        return F.when((g >= MIN_G) & (rate[own] >= MIN_RATIO * rate[other]), g)
+
+    n_typical = DICTIONARY_TERMS - COMMON_TERMS - 1
+    wishes = [(g_if_typical(*sides), n_typical) for sides in permutations(totals)]
+    wishes.append((F.least(toxic, ordinary), COMMON_TERMS))
+    *typical, common = side_by_side(counts.sparkSession, lambda wish: best(*wish), wishes)
+    # Zstandard doesn't index the last eight bytes, and sizes its hash table by the content.
+    contents = ((own + common + bytes(8)).rjust(8 * DICTIONARY_TERMS, b"\0") for own in typical)
+    return Dictionaries(*contents)
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float, float]:

@@ -1,9 +1,16 @@
 """Toxicity on held-out texts. The "insults" are nonsense words made up for the test."""
 
+import math
 import random
+import re
+from collections import Counter
+from dataclasses import replace
+from functools import cache
 
+import pyarrow as pa
 import pytest
 
+from neuraltable.llm import toxicity
 from neuraltable.llm.toxicity import drop_toxic, fit_toxicity
 from neuraltable.sources.tables import local_table
 from tests.building import rows_of
@@ -22,6 +29,12 @@ def text(seed: int) -> list[str]:
     return words
 
 
+@cache
+def codes(word: str) -> tuple[bytes, bytes]:
+    """The codes of a word's stem and of the word."""
+    return tuple(code.tobytes() for code in toxicity._terms(pa.array([word]))[1][0])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [*((seed, text(seed)) for seed in range(400)), (400, None)])
@@ -35,6 +48,52 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert sum((seed in kept) == (seed % 5 == 0) for seed in range(1000, 1500)) <= 2
 
 
+def test_the_toxic_dictionary_holds_the_terms_that_a_plain_count_finds_typical(model):
+    bad, good = (
+        Counter(code for seed in seeds for word in set(text(seed)) for code in codes(word))
+        for seeds in (range(0, 400, 5), [seed for seed in range(400) if seed % 5])
+    )
+    n_bad, n_good, typical = bad.total(), good.total(), set()
+    for code in bad:
+        pooled = (bad[code] + good[code]) / (n_bad + n_good)
+        counted = [(own, total) for own, total in ((bad[code], n_bad), (good[code], n_good)) if own]
+        g = 2 * sum(own * math.log(own / total / pooled) for own, total in counted)
+        if g >= 12 and bad[code] / n_bad >= 30 * good[code] / n_good:
+            typical.add(code)
+    toxic, ordinary = (set(re.findall(b"(?s).{8}", own)) for own in vars(model.dictionaries).values())
+    assert toxic - ordinary == typical == {code for word in INSULTS for code in codes(word)}
+
+
+def test_scores_are_those_of_compressing_one_window_at_a_time(spark, model):
+    toxic, ordinary = (toxicity._compressor(own) for own in vars(model.dictionaries).values())
+
+    def plain_score(content: str) -> float:
+        words = [b"".join(codes(word)) for word in re.findall(r"\w+", content.lower())]
+        windows = [b"".join(words[at : at + 64]) + bytes(48) for at in range(0, len(words) or 1, 64)]
+        saved = [len(ordinary.compress(each)) - len(toxic.compress(each)) for each in windows]
+        evidence = max(sum(saved) / math.sqrt(len(saved)), max(saved) / 4)
+        return 1 / (1 + math.exp((model.threshold - evidence) / model.scale))
+
+    texts = ["", "Snood, SNOOD!", *(" ".join(text(seed)) for seed in range(1000, 1100))]
+    found = documents(spark, enumerate(texts)).select("doc_id", model.score("text")).collect()
+    assert [score for _, score in sorted(found)] == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_a_text_right_on_the_threshold_goes(spark, model):
+    docs = documents(spark, [(1, "a snood")])
+    (evidence,) = docs.select(model.dictionaries.evidence("text")).first()
+    left = [drop_toxic(docs, replace(model, threshold=evidence + more)).count() for more in (0, 0.1)]
+    assert left == [0, 1]
+
+
+def test_a_rare_insult_is_learned_beside_any_number_of_commoner_words(spark):
+    filler = [f"f{number}" for number in range(120_000)]
+    rows = [(at, filler) for at in range(14)] + [(at, "snood") for at in range(14, 26)]
+    labels = local_table(spark, [(at, int(at >= 7)) for at in range(26)], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels)
+    assert codes("snood")[1] in model.dictionaries.toxic
+
+
 def test_a_bad_passage_counts_at_the_end_of_a_long_text(spark, model):
     long, passage = prose(0, 200_000, 1000), [f"{word.upper()}!" for word in INSULTS]
     rows = [(1, None), (2, ""), (3, long), (4, long + passage), (None, "unsnoodly"), (2, "")]
