@@ -1,15 +1,15 @@
 """Near-duplicate detection by Order MinHash, with candidates verified by banded alignment.
 
-Every pair that shares a bucket and passes verification ends in one class, but those pairs are never
-listed. Exact copies collapse first. Each document is then aligned with just the most central one in
-its buckets, which settles a group of near copies of any size. Buckets that still hold several
-classes are thinned by two exact bounds. A document goes if too few of its shingles occur in other
-classes, as when it merely shares boilerplate. The rest meet only where they share one of their
-rarest shingles. There a few *pivots* at a time meet all other members and leave, until one class is
-left, so no link is lost to a cap.
+Exact copies collapse first. Texts that share a bucket of five-word shingles are candidates, but
+their pairs are never listed. Each is aligned with just the most central text in its buckets, which
+settles a group of near copies of any size.
+
+Buckets that still hold several classes mostly do so through shared boilerplate. Their texts are
+sketched again, by single words, which tells that from an edit. In the new buckets a few *pivots* at
+a time meet all other members and leave, until one class is left, so no link is lost to a cap.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from itertools import chain, repeat
 
@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from neuraltable.functions.arrow import to_lists
 from neuraltable.llm.components import connected_components
-from neuraltable.llm.order_minhash import OrderMinHash, are_similar, labelled
+from neuraltable.llm.order_minhash import BITMAP_LONGS, BY_WORDS, OrderMinHash, are_similar, bitmap
 from neuraltable.llm.words import text_slices
 from neuraltable.operators.skew import broadcast_if_small, hot_keys, join_group_table, salted_join
-from neuraltable.sources.scratch import Stage, checkpointed, staging
+from neuraltable.sources.scratch import Stage, checkpointed, row_count, staging
 
 # The pivots per bucket in each round, the last number for all further ones. Up to a thousand, Spark
 # picks them in the map tasks, so that no bucket has to meet in one place.
@@ -32,38 +33,39 @@ PIVOTS = (8, 125, 1000)
 # A pivot with more partners than this has its alignments spread over several tasks.
 PAIRS_PER_SALT = 500
 
-DOCUMENTS_PER_TASK = 20_000
-
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = 0.8, sketch: OrderMinHash = OrderMinHash()
 ) -> DataFrame:
-    """Per ``doc_id``: ``class_id``, the smallest id that it is linked to, and its ``n_rows``.
+    """Per ``doc_id``: ``class_id``, the smallest id that it reaches, ``n_links`` and ``n_rows``.
+
+    Two texts are linked if the edit similarity of their words is at least ``similarity``; the
+    sketches are tuned to 0.8 and more. ``n_links`` counts the documents that one was found to equal
+    or to align with. Those links span its class, so its other pairs aren't tried.
 
-    Two texts are linked if their edit similarity is at least ``similarity``. Case and spacing don't
-    count. Texts shorter than a shingle match only their equals, and null and empty texts form one
-    class. Rows that share an id are one document, linked through any of its texts. Rows without an
-    id take no part, and other columns are ignored. Texts of any length are compared whole, and an
-    empty table gives no rows.
+    Case and spacing don't count. Texts shorter than a shingle match only their equals, and null and
+    empty texts form one class. Rows that share an id are one document, linked through any of its
+    texts. Rows without an id take no part, and other columns are ignored. Texts of any length are
+    compared whole, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    with staging(docs.sparkSession, "near-duplicates", docs.count() // DOCUMENTS_PER_TASK) as stage:
-        sketches = stage(_sketches(texts, sketch))
+    with staging(docs.sparkSession, "near-duplicates") as stage:
+        sketches = stage(_sketches(texts, sketch, "content binary", _digests))
         copies = stage(_repeated(sketches, "content", F.min("doc_id").alias("first")))
         marked = join_group_table(sketches, copies, "content", "doc_id", 64, "left")
-        links = marked.where("doc_id > first").select("doc_id", "first")
-        entries = marked.where("first IS NULL OR doc_id = first").select(
-            F.explode("buckets").alias("bucket"), "doc_id", "size"
-        )
+        entries = _per_bucket(marked.where("first IS NULL OR doc_id = first"), "doc_id")
         shared = stage(_repeated(entries, "bucket", F.count("*").alias("crowd")))
         members = stage(join_group_table(entries, shared, "bucket", "doc_id", 32))
-        roots = _Linker(texts, similarity, sketch, stage).roots(members, links)
-        return checkpointed(
-            sketches.groupBy("doc_id")
-            .agg(F.count("*").alias("n_rows"))
-            .join(broadcast_if_small(roots.toDF("doc_id", "root"), 32), "doc_id", "left")
-            .select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "n_rows")
+        linker = _Linker(texts, marked.where("doc_id > first").select("doc_id", "first"), stage)
+        linker.settle(members, similarity)
+        ends = linker.links.select(F.sort_array(F.array("*")).alias("ends")).distinct()
+        facts = (
+            sketches.selectExpr("doc_id", "doc_id AS class_id", "0 AS n_links", "1 AS n_rows")
+            .union(linker.roots.selectExpr("node", "root", "0", "0"))
+            .union(ends.select(F.explode("ends"), F.lit(None), F.lit(1), F.lit(0)))
         )
+        sums = (F.sum(name).alias(name) for name in ("n_links", "n_rows"))
+        return checkpointed(facts.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), *sums))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -85,29 +87,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 class _Linker:
-    """Settles buckets in rounds. ``texts`` shrinks to those of the documents still in play."""
-
-    def __init__(self, texts: DataFrame, similarity: float, sketch: OrderMinHash, stage: Stage):
-        self.texts, self.similarity, self.sketch, self.stage = texts, similarity, sketch, stage
-        # A little below the threshold, so that rounding can't rule out a pair right on it.
-        self.least_share = similarity - 1e-9
-
-    def roots(self, members: DataFrame, links: DataFrame) -> DataFrame:
-        """The components of the given links and of all that verification adds."""
-        links, members = self._settled(self._with_central_partners(members), members, links)
-        if not members.isEmpty():
-            members = self._by_rare_shingles(members)
+    """Collects ``links`` and their ``roots``. ``texts`` shrinks to the documents still in play."""
+
+    def __init__(self, texts: DataFrame, links: DataFrame, stage: Stage) -> None:
+        self.texts, self.links, self.stage = texts, links, stage
+        self.roots: DataFrame | None = None
+
+    def settle(self, members: DataFrame, similarity: float) -> None:
+        """Link what is similar among the members of shared buckets."""
+        found = self._verified(self.stage(self._with_central_partners(members)), similarity)
+        self.links = self.links.union(found)
+        self.roots = connected_components(self.links, self.stage)
+        members = self._sketched_by_words(members)
         for n_pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
-            if members.isEmpty():
-                return links
-            links, members = self._settled(*self._with_pivots(members, n_pivots), links)
-
-    def _settled(
-        self, pairs: DataFrame, members: DataFrame, links: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The roots once these pairs are verified, and the members of buckets that stay mixed."""
-        roots = connected_components(links.union(self._verified(pairs)), self.stage)
-        return roots, self._in_mixed_buckets(self._with_classes(members, roots))
+            mixed = self.stage(_in_several_classes(members))
+            if not row_count(mixed):
+                return
+            members = self.stage(join_group_table(members, mixed, "bucket", "doc_id", 32))
+            pairs, members = self._with_pivots(members, n_pivots, similarity)
+            if row_count(pairs) and row_count(found := self._verified(pairs, similarity)):
+                members = self._merged(members, found)
 
     def _with_central_partners(self, members: DataFrame) -> DataFrame:
         """Each document with the one in its buckets whose own buckets are the most crowded.
@@ -126,136 +125,122 @@ class _Linker:
             .where("pivot_id != doc_id")
         )
 
-    def _with_pivots(self, members: DataFrame, n_pivots: int) -> tuple[DataFrame, DataFrame]:
+    def _sketched_by_words(self, members: DataFrame) -> DataFrame:
+        """The documents that share a bucket with another class, in their buckets of single words."""
+        roots = broadcast_if_small(self.roots, 32).toDF("doc_id", "root")
+        members = members.join(roots, "doc_id", "left")
+        members = members.withColumn("class_id", F.coalesce("root", "doc_id"))
+        mixed = self.stage(_in_several_classes(members))
+        unsettled = join_group_table(members, mixed, "bucket", "doc_id", 32)
+        unsettled = self.stage(unsettled.select("doc_id", "class_id").distinct())
+        sizes = self.stage(unsettled.groupBy("class_id").agg(F.count("*").alias("class_size")))
+        texts = self.texts.join(broadcast_if_small(unsettled, 32), "doc_id")
+        sketches = _sketches(texts, BY_WORDS, "bag struct<size: long, bits: array<long>>", _bags)
+        sketches = self.stage(join_group_table(sketches, sizes, "class_id", "doc_id", 32))
+        return _per_bucket(sketches, "doc_id", "class_id", "class_size", "bag")
+
+    def _with_pivots(
+        self, members: DataFrame, n_pivots: int, similarity: float
+    ) -> tuple[DataFrame, DataFrame]:
         """The pairs of each bucket's next pivots with other classes, and the members that remain.
 
-        Pivots come from the smallest classes, which soonest leaves only one.
+        Pivots come from the smallest classes, which soonest leaves only one. A pair is ruled out if
+        its bitmaps prove that more words differ than the similarity allows.
         """
         order = Window.partitionBy("bucket").orderBy("class_size", "doc_id")
         pivots = self.stage(
-            members.withColumn("place", F.row_number().over(order))
+            members.withColumn("place", F.dense_rank().over(order))
             .where(F.col("place") <= n_pivots)
             .groupBy("bucket")
-            .agg(F.collect_list(F.struct("doc_id", "size", "class_id", "reach")).alias("pivots"))
+            .agg(F.collect_set(F.struct("doc_id", "class_id", "bag")).alias("pivots"))
         )
-        met = join_group_table(members, pivots, "bucket", "doc_id", 56 * (n_pivots + 1))
-        is_pivot = F.array_contains("pivots.doc_id", F.col("doc_id"))
+        met = join_group_table(members, pivots, "bucket", "doc_id", 256 * n_pivots)
+        is_pivot, own = F.array_contains("pivots.doc_id", F.col("doc_id")), F.col("bag")
 
         def is_partner(pivot: Column) -> Column:
-            needed = self.least_share * F.greatest("size", pivot["size"])
-            fits = F.least("reach", pivot.reach) >= needed
+            sizes, bits = (own["size"], pivot.bag["size"]), (own.bits, pivot.bag.bits)
+            spare = 2 * (1 - similarity + 1e-9) * F.greatest(*sizes) - F.abs(sizes[0] - sizes[1])
+            flips = (F.bit_count(bits[0][at].bitwiseXOR(bits[1][at])) for at in range(BITMAP_LONGS))
             once = ~F.col("is_pivot") | (pivot.doc_id < F.col("doc_id"))
-            return (pivot.class_id != F.col("class_id")) & fits & once
+            return (pivot.class_id != F.col("class_id")) & once & (sum(flips) <= spare)
 
-        partners = F.explode(F.filter("pivots", is_partner)["doc_id"]).alias("pivot_id")
-        pairs = met.withColumn("is_pivot", is_pivot).select("doc_id", partners).distinct()
-        return pairs, met.where(~is_pivot).drop("pivots")
+        pairs = (
+            met.withColumn("is_pivot", is_pivot)
+            .select("doc_id", "class_id", F.explode(F.filter("pivots", is_partner)).alias("pivot"))
+            .selectExpr("doc_id", "pivot.doc_id AS pivot_id", "class_id", "pivot.class_id AS other")
+        )
+        return self.stage(pairs.distinct()), met.where(~is_pivot).drop("pivots")
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of ``doc_id`` and ``pivot_id`` whose texts align well enough."""
-        pairs = self.stage(pairs)
+    def _verified(self, pairs: DataFrame, similarity: float) -> DataFrame:
+        """The rows of ``pairs`` whose ``doc_id`` and ``pivot_id`` have texts that align."""
         pivots = self.stage(pairs.groupBy("pivot_id").count())
         pivot_texts = self.texts.toDF("pivot_id", "pivot_text")
         both = salted_join(
-            self.texts.join(broadcast_if_small(pairs, 32), "doc_id"),
+            self.texts.join(broadcast_if_small(pairs, 48), "doc_id"),
             pivot_texts.join(broadcast_if_small(pivots, 32), "pivot_id", "semi"),
             ["pivot_id"],
             hot_keys(pivots, "pivot_id", "count", PAIRS_PER_SALT),
             spread_by="doc_id",
         )
-        sketch, similarity = self.sketch, self.similarity
+        names = pairs.columns
 
         def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in text_slices(batches):
-                sides = zip(sketch.shingles(rows["text"]), sketch.shingles(rows["pivot_text"]))
+                sides = zip(BY_WORDS.shingles(rows["text"]), BY_WORDS.shingles(rows["pivot_text"]))
                 passed = [are_similar(one, other, similarity) for one, other in sides]
-                yield rows.select(["doc_id", "pivot_id"]).filter(passed)
+                yield rows.select(names).filter(passed)
 
-        return both.mapInArrow(align, "doc_id long, pivot_id long")
+        return self.stage(both.mapInArrow(align, pairs.schema))
 
-    def _with_classes(self, members: DataFrame, roots: DataFrame) -> DataFrame:
-        sizes = self.stage(roots.groupBy("root").count()).toDF("class_id", "others")
-        roots = broadcast_if_small(roots.toDF("doc_id", "root"), 32)
-        classed = members.join(roots, "doc_id", "left")
-        classed = classed.withColumn("class_id", F.coalesce("root", "doc_id"))
-        return (
-            join_group_table(classed, sizes, "class_id", "doc_id", 32, "left")
-            .withColumn("class_size", F.expr("1 + coalesce(others, 0)"))
-            .drop("root", "others")
-        )
+    def _merged(self, members: DataFrame, found: DataFrame) -> DataFrame:
+        """Take in new links. Each settled class is one node, so only those links are walked."""
+        joined = connected_components(found.select("class_id", "other"), self.stage)
+        joined = self.stage(joined.toDF("class_id", "merged"))
 
-    def _in_mixed_buckets(self, members: DataFrame) -> DataFrame:
-        mixed = self.stage(_in_several_classes(members))
-        return self.stage(join_group_table(members, mixed, "bucket", "doc_id", 32))
+        def renamed(rows: DataFrame) -> DataFrame:
+            known = join_group_table(rows, joined, "class_id", "doc_id", 32, "left")
+            return known.withColumn("class_id", F.coalesce("merged", "class_id")).select(rows.columns)
 
-    def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
-        """The members that could still join another class, in buckets of their rarest shingles.
+        self.links = self.links.union(found.select("doc_id", "pivot_id"))
+        roots = renamed(self.roots.toDF("doc_id", "class_id")).union(joined)
+        self.roots = self.stage(roots.toDF("node", "root"))
+        return renamed(members)
 
-        Two texts have no more in common than the shingles from their rarest common one on, its
-        ``reach`` (Xiao, Wang, Lin and Yu, "Efficient similarity joins", 2008).
-        """
-        texts = self._texts_of(members)
-        frequency = F.count("*").alias("frequency")
-        common = self.stage(_in_several_classes(_shingles(texts, self.sketch), frequency))
-        hot = hot_keys(common, "bucket", "n")
-
-        def in_common(texts: DataFrame) -> DataFrame:
-            shingles = _shingles(texts, self.sketch).hint("merge")
-            return salted_join(shingles, common.drop("n"), ["bucket"], hot, "doc_id")
-
-        reaches_far_enough = F.col("reach") >= self.least_share * F.col("size")
-        totals = self.stage(in_common(texts).groupBy("doc_id").agg(F.count("*").alias("reach")))
-        linkable = members.join(broadcast_if_small(totals, 32), "doc_id").where(reaches_far_enough)
-        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket")
-        ranked = in_common(self._texts_of(self._in_mixed_buckets(linkable)))
-        ranked = ranked.withColumn("reach", F.row_number().over(commonest_first))
-        return self._in_mixed_buckets(self.stage(ranked.where(reaches_far_enough)))
-
-    def _texts_of(self, members: DataFrame) -> DataFrame:
-        """The members' texts with their classes. No other text is needed from here on."""
-        classes = self.stage(members.select("doc_id", "class_id", "class_size").distinct())
-        texts = self.stage(self.texts.join(broadcast_if_small(classes, 40), "doc_id"))
-        self.texts = texts.select("doc_id", "text")
-        return texts
-
-
-def _shingles(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """A row for each labelled shingle of each text, with the shingle as its ``bucket``."""
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            found = [labelled(shingles) for shingles in sketch.shingles(rows["text"])]
-            sizes = [len(shingles) for shingles in found]
-            owners = rows.drop_columns("text").append_column("size", pa.array(sizes))
-            owners = owners.take(np.repeat(np.arange(len(found)), sizes))
-            yield owners.append_column("bucket", pa.array(np.concatenate(found).view(np.int64)))
-
-    schema = "doc_id long, class_id long, class_size long, size long, bucket long"
-    return texts.mapInArrow(list_shingles, schema)
 
-
-def _sketches(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """Per row: a 128-bit digest of its ``content``, its ``size`` in shingles, and its buckets."""
+def _sketches(
+    texts: DataFrame, sketch: OrderMinHash, field: str, summarize: Callable[[list], pa.Array]
+) -> DataFrame:
+    """Replace ``text`` with its ``buckets`` and one more field that is made of its shingles."""
+    added = StructType.fromDDL(f"buckets array<long>, {field}")
+    schema = StructType([*texts.drop("text").schema, *added])
+    names = schema.names
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             sequences = list(sketch.shingles(rows["text"]))
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "content": [blake2b(found, digest_size=16).digest() for found in sequences],
-                    "size": [len(found) for found in sequences],
-                    "buckets": to_lists(sketch.buckets(sequences)),
-                }
-            )
+            found = to_lists(sketch.buckets(sequences)), summarize(sequences)
+            yield pa.record_batch([*rows.drop_columns("text").columns, *found], names)
+
+    return texts.mapInArrow(compute, schema)
+
+
+def _digests(sequences: list[np.ndarray]) -> pa.Array:
+    return pa.array([blake2b(shingles, digest_size=16).digest() for shingles in sequences])
+
+
+def _bags(sequences: list[np.ndarray]) -> pa.Array:
+    sizes, bits = pa.array(map(len, sequences)), to_lists(np.stack(list(map(bitmap, sequences))))
+    return pa.StructArray.from_arrays([sizes, bits], ["size", "bits"])
+
 
-    return texts.mapInArrow(compute, "doc_id long, content binary, size long, buckets array<long>")
+def _per_bucket(sketches: DataFrame, *kept: str) -> DataFrame:
+    return sketches.select(F.explode("buckets").alias("bucket"), *kept)
 
 
 def _repeated(rows: DataFrame, key: str, *summaries: Column) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("n"), *summaries).where("n > 1")
 
 
-def _in_several_classes(members: DataFrame, *summaries: Column) -> DataFrame:
+def _in_several_classes(members: DataFrame) -> DataFrame:
     mixed = (F.min("class_id") < F.max("class_id")).alias("mixed")
-    return _repeated(members, "bucket", mixed, *summaries).where("mixed").drop("mixed")
+    return _repeated(members, "bucket", mixed).where("mixed").drop("mixed")

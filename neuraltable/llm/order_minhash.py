@@ -1,7 +1,7 @@
 """What near-duplicate detection computes on single texts and pairs of texts, inside tasks.
 
-A text is the sequence of its *shingles*, the overlapping runs of a few lower-cased words. The edit
-similarity of two texts is one minus the edit distance of those sequences over the longer length.
+The edit similarity of two texts is one minus the edit distance of their lower-cased words over the
+longer length. Sketches are made of *shingles*, the overlapping runs of a few such words.
 
 The sketch follows Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for the
 edit distance" (2019).
@@ -20,18 +20,21 @@ from neuraltable.llm.words import Words, mix, run_starts, window_hashes
 # So many permuted values are held at once, however long a text is.
 _RANKS_AT_ONCE = 2**16
 
+BITMAP_LONGS = 16
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """Under each of ``permutations`` orders, the ``picks`` first shingles in their text order.
 
-    Two texts at edit similarity 0.8 share about two thirds of their joint shingles. By default one
-    permutation then agrees with probability 0.3, and all 32 miss about once in 75,000 pairs.
+    If a fifth of a text's words are changed at random, a third of its five-word shingles survive.
+    By default one permutation then agrees with probability 0.04, and some does with 0.92. With a
+    tenth changed, or with the changes close together, all miss less than once in 100,000 pairs.
     """
 
     shingle_words: int = 5
-    picks: int = 3
-    permutations: int = 32
+    picks: int = 2
+    permutations: int = 64
 
     def shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's shingle hashes. A text that is too short, even empty, is a single shingle."""
@@ -66,6 +69,18 @@ class OrderMinHash:
         return shingles[places]
 
 
+# Single words, of which texts at similarity 0.8 always share two thirds. So this sketch can ask for
+# many picks, and texts that have half their words in common agree about once in 7,000 permutations.
+BY_WORDS = OrderMinHash(shingle_words=1, picks=8, permutations=128)
+
+
+def bitmap(words: np.ndarray) -> np.ndarray:
+    """A bit flipped for each labelled word. Two texts differ in no more bits than words."""
+    n_bits = 64 * BITMAP_LONGS
+    flips = np.bincount((labelled(words) % n_bits).astype(np.intp), minlength=n_bits)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 def labelled(shingles: np.ndarray) -> np.ndarray:
     """Make repeated shingles distinct by adding how often each has occurred before."""
     ascending = np.sort(shingles)
@@ -80,7 +95,7 @@ def labelled(shingles: np.ndarray) -> np.ndarray:
 
 
 def are_similar(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
-    """Whether two shingle sequences reach an edit similarity. The answer is exact.
+    """Whether two sequences reach an edit similarity. The answer is exact.
 
     Alignment starts in a narrow band, which widens until it either finds few enough edits or holds
     every alignment that could.

@@ -1,34 +1,33 @@
-"""Near-duplicate classes against all pairs compared by a full edit distance."""
+"""Near-duplicate classes against all pairs compared by a full edit distance over their words."""
 
 import random
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from neuraltable.llm import near_duplicates
 from neuraltable.llm.components import connected_components
 from neuraltable.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from neuraltable.llm.order_minhash import OrderMinHash, are_similar, banded_distance, labelled
+from neuraltable.llm.order_minhash import (
+    OrderMinHash,
+    are_similar,
+    banded_distance,
+    bitmap,
+    labelled,
+)
+from neuraltable.operators import skew
 from neuraltable.sources.scratch import staging
 from neuraltable.sources.tables import local_table
 from tests.building import flaky, rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.plain_corpus import edit_distance, similar_pairs, smallest_reached
 
 SEQUENCES = st.lists(st.integers(1, 3), min_size=1, max_size=60)
 
 
-def edit_distance(one, other) -> int:
-    row = list(range(len(other) + 1))
-    for item in one:
-        above, row = row, [row[0] + 1]
-        for at, counterpart in enumerate(other):
-            row.append(min(above[at] + (item != counterpart), above[at + 1] + 1, row[at] + 1))
-    return row[-1]
-
-
 def edited(words: list[str], n_edits: int, seed: int) -> list[str]:
     draw, words = random.Random(seed), list(words)
     for _ in range(n_edits):
@@ -37,14 +36,6 @@ def edited(words: list[str], n_edits: int, seed: int) -> list[str]:
     return words
 
 
-def smallest_reached(nodes, links) -> dict:
-    classes = {node: node for node in nodes}
-    for link in links:
-        low, high = sorted(classes[node] for node in link)
-        classes = {node: low if own == high else own for node, own in classes.items()}
-    return classes
-
-
 @settings(deadline=None, max_examples=300)
 @given(SEQUENCES, SEQUENCES, st.sampled_from([0.0, 0.25, 0.5, 0.75, 1.0]))
 def test_banded_alignment_decides_as_the_full_one_does(one, other, similarity):
@@ -60,7 +51,7 @@ def test_repeated_shingles_are_labelled_by_occurrence():
 
 
 def test_the_sketch_is_sensitive_to_order():
-    words, sketch = prose(0, 2000), OrderMinHash(permutations=256)
+    words, sketch = prose(0, 2000), OrderMinHash(picks=3, permutations=256)
     reordered = [word for start in range(1800, -1, -200) for word in words[start : start + 200]]
     texts = pa.array(map(" ".join, (words, edited(words, 8, 1), reordered)))
     original, near, moved = sketch.buckets(list(sketch.shingles(texts)))
@@ -77,26 +68,55 @@ def test_components_of_long_chains_and_hubs(spark):
     assert found == {node: root for node, root in expected.items() if node != root}
 
 
-def test_classes_are_those_of_all_pairs(spark, monkeypatch):
+@given(SEQUENCES, SEQUENCES)
+def test_bitmaps_never_overstate_the_edit_distance(one, other):
+    flips = np.unpackbits((bitmap(np.uint64(one)) ^ bitmap(np.uint64(other))).view(np.uint8)).sum()
+    assert flips + abs(len(one) - len(other)) <= 2 * edit_distance(one, other)
+
+
+@pytest.mark.parametrize("max_broadcast", [0, skew.MAX_BROADCAST_BYTES])
+def test_classes_are_those_of_all_pairs(spark, monkeypatch, max_broadcast):
     monkeypatch.setattr(near_duplicates, "PIVOTS", (1, 30))
-    texts = [edited(prose(family, 70), copy % 4, copy) for family in range(3) for copy in range(12)]
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast)
+    texts = []
+    for family in range(3):
+        words = prose(family, 70)
+        for step in range(12):
+            words = edited(words, 30 if step == 7 else 8, step)
+            texts.append(" ".join(words))
     random.Random(2).shuffle(texts)
-    shingles = [list(zip(*(words[at:] for at in range(5)))) for words in texts]
-    links = [
-        (a, b)
-        for (a, one), (b, other) in combinations(enumerate(shingles), 2)
-        if 5 * edit_distance(one, other) <= max(len(one), len(other))
-    ]
-    found = near_duplicate_classes(flaky(documents(spark, enumerate(texts)))).drop("n_rows")
-    assert dict(found.collect()) == smallest_reached(range(len(texts)), links)
-
-
-def test_a_crowd_of_near_copies_or_of_boilerplate_takes_one_round(spark, monkeypatch):
-    monkeypatch.delattr(near_duplicates._Linker, "_with_pivots")
+    links = similar_pairs(dict(enumerate(texts)))
+    found = near_duplicate_classes(flaky(documents(spark, enumerate(texts)))).collect()
+    assert {row.doc_id: row.class_id for row in found} == smallest_reached(range(36), links)
+    assert len({row.class_id for row in found}) == 6
+    assert all(1 <= row.n_links <= sum(row.doc_id in link for link in links) for row in found)
+
+
+def test_scattered_edits_are_found_down_to_the_threshold_and_no_further(spark):
+    texts = []
+    for seed in range(1000):
+        changed = set(random.Random(seed).sample(range(200), (8, 20, 30, 40, 41)[seed % 5]))
+        words = prose(seed, 200)
+        texts += [words, ["new" if at in changed else word for at, word in enumerate(words)]]
+    found = near_duplicate_classes(documents(spark, enumerate(texts))).where("class_id < doc_id")
+    assert all(row[1:3] == (row.doc_id - 1, 1) for row in found.collect())
+    recall = np.bincount([row.doc_id // 2 % 5 for row in found.collect()], minlength=5) / 200
+    assert recall[:3].min() >= 0.99 and recall[3] >= 0.85 and recall[4] == 0
+
+
+def test_a_crowd_of_near_copies_or_of_boilerplate_takes_one_alignment_each(spark, monkeypatch):
+    verify, aligned = near_duplicates._Linker._verified, []
+
+    def counted(linker, pairs, similarity):
+        aligned.append(pairs.count())
+        return verify(linker, pairs, similarity)
+
+    monkeypatch.setattr(near_duplicates._Linker, "_verified", counted)
     copies = [edited(prose(0, 200), 1, seed) for seed in range(600)]
     templated = [prose(1, 140) + prose(seed, 60) for seed in range(2, 602)]
-    found = near_duplicate_classes(documents(spark, enumerate(copies + templated))).drop("n_rows")
-    assert dict(found.collect()) == {at: at if at >= 600 else 0 for at in range(1200)}
+    found = near_duplicate_classes(documents(spark, enumerate(copies + templated))).collect()
+    assert {row[0]: row[1] for row in found} == {at: at if at >= 600 else 0 for at in range(1200)}
+    assert sum(aligned) < 1200
 
 
 def test_odd_rows_leave_one_row_of_each_class(spark):
