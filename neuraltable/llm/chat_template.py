@@ -40,7 +40,11 @@ def read_turns(formatted: Column | str) -> Column:
 
 
 def read_spans(formatted: Column | str, spans: Column | str) -> Column:
-    """The original text under each span of a formatted conversation."""
-    return F.transform(
-        spans, lambda span: unescape(F.substring(formatted, span.start + 1, span["length"]))
-    )
+    """The original text under each span of a formatted conversation's bytes."""
+
+    def cut(content: Column) -> Column:
+        pieces = F.transform(spans, lambda at: F.substring(content, at.start + 1, at["length"]))
+        return F.transform(pieces.cast("array<string>"), unescape)
+
+    # As the argument of a function the bytes are fetched once, and not anew for every span.
+    return F.transform(F.array(formatted).cast("array<binary>"), cut)[0]

@@ -1,164 +1,287 @@
-"""Approximate nearest neighbours by inner product, over learned partitions.
+"""Approximate nearest neighbours by inner product, over a tree of learned partitions.
 
-A router sends every vector to one partition and every query to its most probable ones, where the
-candidates are scored exactly. How many partitions a query must visit depends on how clustered the
-vectors are, so that number is measured against a brute-force search instead of being guessed.
+Each partition that is too large gets a router of its own and is split by it, so the partitions keep
+their size and grow in number with the table. Routers are rows of a table, and are never gathered. A
+partition is named by its path, such as ``64.7.12``, which starts with the width of its vectors.
 
-Tasks work on *tiles*: a bounded block of one partition against a bounded block of the queries that
-visit it. A partition that holds a third of all rows is just more blocks.
+A query's *chance* in a partition is the product of the routers' probabilities on that path. It
+visits all partitions above a least chance, and their rows are scored exactly. Which chance gives a
+wanted recall depends on the data, so that is measured against a brute-force search.
 """
 
-import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neuraltable.functions.arrow import to_matrix
-from neuraltable.functions.columns import constant
 from neuraltable.llm.router import Router, fit_router
 from neuraltable.llm.words import run_starts
-from neuraltable.sources.scratch import checkpointed
+from neuraltable.operators.skew import hot_keys, join_group_table, salted, with_salts
+from neuraltable.sources.scratch import Stage, checkpointed, row_count, staging
 
-# Each side of a tile holds at most about this many numbers, and scores this many pairs at once.
-BLOCK_VALUES, SCORES_AT_ONCE = 2**21, 2**20
+# A task holds about this many rows and queries of a partition, and scores so many pairs at once.
+BLOCK_ROWS, SCORES_AT_ONCE = 4096, 2**20
 
-# Fewer partitions are made if the sample has fewer vectors than this for each.
-MIN_SAMPLE_PER_PARTITION = 32
+# A router has at most so many parts, and at least so many vectors of its sample for each.
+MAX_PARTS, MIN_SAMPLE_PER_PART = 64, 16
+
+_FOUND = "query_id long, vec_id long, score double, partition string"
+
+
+class Measured(NamedTuple):
+    """The share of the true neighbours that a search found, and of the rows that it scored."""
+
+    recall: float
+    scored_share: float
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable ``rows`` (``vec_id``, ``vector``, ``partition``) and each partition's size."""
+    """All usable ``rows`` (``vec_id``, ``vector``, ``partition``), and each level's routers."""
 
-    router: Router
     rows: DataFrame
-    sizes: np.ndarray
+    levels: list[DataFrame]
 
-    def search(self, queries: DataFrame, k: int, n_probes: int | None = None) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, least_chance: float) -> DataFrame:
         """The ``k`` best found for each ``(vec_id, vector)``, other than the row of its own id.
 
-        Gives ``query_id``, ``rank`` from 1, ``vec_id``, the exact inner product as ``score``, and
-        the ``probe`` from 0 that found it. Ties go to the smaller id. A query visits ``n_probes``
-        partitions, and more if those hold too few rows; None visits all, which is brute force.
-        Queries are cleaned as ``build_index`` cleans vectors.
+        Gives ``query_id``, ``rank`` from 1, ``vec_id``, and the exact inner product as ``score``.
+        Ties go to the smaller id. Whatever ``least_chance`` is, a query visits its most probable
+        partitions until they hold enough rows; at 0 it visits all. Queries are cleaned as
+        ``build_index`` cleans vectors.
         """
-        width = len(self.router.weights)
-        queries = _usable(queries, "vector", width)
-        max_rows = max(1, BLOCK_VALUES // width)
-        block_rows = min(max_rows, max(2 * self.sizes.mean(), 1))
-        row_blocks = constant(np.ceil(self.sizes / block_rows).astype(int).tolist(), "array<int>")
-        n_row_blocks = row_blocks[F.col("partition")]
-        n_query_blocks = F.lit(max(1, math.ceil(queries.count() / max_rows)))
-        route = _route(self.router, self.sizes, n_probes or self.router.n_partitions, k + 1)
-        tile = ["partition", "row_block", "query_block"]
-        visits = (
-            queries.select("*", F.posexplode(route).alias("probe", "partition"))
-            .where(n_row_blocks > 0)
-            .withColumn("row_block", _each_below(n_row_blocks))
-            .withColumn("query_block", F.pmod(F.hash("vec_id"), n_query_blocks))
-            .toDF("query_id", "query", "probe", *tile)
-        )
-        stored = self.rows.withColumn("row_block", F.pmod(F.hash("vec_id"), n_row_blocks))
-        stored = stored.withColumn("query_block", _each_below(n_query_blocks))
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            visits.groupBy(*tile)
-            .cogroup(stored.groupBy(*tile))
-            .applyInArrow(
-                lambda asked, rows: _best_in_tile(asked, rows, width, k),
-                "query_id long, probe int, vec_id long, score double",
-            )
-            .withColumn("rank", F.row_number().over(nearest_first))
-            .where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score", "probe")
-        )
-
-    def recall_by_probes(self, queries: DataFrame, k: int, max_queries: int = 400) -> np.ndarray:
-        """The share of true neighbours found with 1, 2, ... probes.
-
-        Up to ``max_queries`` queries, drawn by hash, are searched by brute force over all rows.
+        with staging(self.rows.sparkSession, "search") as stage:
+            visits = self._descended(_usable(queries, "vector"), k + 1, least_chance, stage)
+            rows, crowded = self._candidates(k + 1, stage)
+            popular = hot_keys(visits, "partition", rows_per_salt=BLOCK_ROWS)
+            sides = salted(rows, visits.select(rows.columns), "partition", crowded, "vec_id")
+            rows, visits = (side.withColumnRenamed("salt", "row_block") for side in sides)
+            visits, rows = salted(visits, rows, "partition", popular, "vec_id")
+            tile = ["partition", "row_block", "salt"]
+            tiles = visits.groupBy(*tile).cogroup(rows.groupBy(*tile))
+            found = tiles.applyInArrow(lambda asked, held: _best_in_tile(asked, held, k), _FOUND)
+            return checkpointed(_nearest(found, k).drop("partition"))
+
+    def least_chance(
+        self, queries: DataFrame, k: int, recall: float = 0.95, max_queries: int = 400
+    ) -> float:
+        """The chance above which this share of true neighbours lies, for some of the queries."""
+        with staging(self.rows.sparkSession, "tuning") as stage:
+            drawn = stage(_drawn(queries, max_queries))
+            goals = self._exact(drawn, k).selectExpr("query_id AS vec_id", "partition AS goal")
+            chances = self._descended(drawn.join(goals, "vec_id"), 0, 0, stage).select("chance")
+            chances = chances.toArrow()["chance"].to_numpy()
+        return float(np.quantile(chances, 1 - recall, method="lower")) if len(chances) else 0.0
+
+    def measure(
+        self, queries: DataFrame, k: int, least_chance: float, max_queries: int = 1000
+    ) -> Measured:
+        """Compare a search with brute force, on up to ``max_queries`` of the queries."""
+        with staging(self.rows.sparkSession, "recall") as stage:
+            drawn, pair = stage(_drawn(queries, max_queries)), ["query_id", "vec_id"]
+            true = stage(self._exact(drawn, k))
+            n_found = true.join(self.search(drawn, k, least_chance), pair, "semi").count()
+            visits = self._descended(drawn, k + 1, least_chance, stage)
+            sizes = self.rows.groupBy("partition").count()
+            (n_scored,) = visits.join(sizes, "partition").agg(F.sum("count")).first()
+            n_true, n_pairs = row_count(true), row_count(drawn) * self.rows.count()
+        return Measured(n_found / n_true, n_scored / n_pairs) if n_true else Measured(1.0, 0.0)
+
+    def _descended(self, queries: DataFrame, needed: int, least: float, stage: Stage) -> DataFrame:
+        """Each query in the partitions that it visits, or in its ``goal`` if it has that column."""
+        start = {"partition": _root(), "chance": F.lit(1.0), "needed": F.lit(needed).cast("long")}
+        visits = stage(queries.withColumns(start))
+        for routers in self.levels:
+            visits = stage(_with_routers(visits, routers, partial(_routed, least_chance=least)))
+        return visits
+
+    def _candidates(self, count: int, stage: Stage) -> tuple[DataFrame, DataFrame | None]:
+        """The rows that can be among the ``count`` best, and the partitions that need blocks.
+
+        No router splits the copies of one vector, but all except the first few lose every tie.
         """
-        drawn = queries.orderBy(F.xxhash64("vec_id", F.lit("query")), "vec_id").limit(max_queries)
-        found = np.zeros(self.router.n_partitions)
-        for probe, count in self.search(drawn, k).groupBy("probe").count().collect():
-            found[probe] = count
-        return found.cumsum() / found.sum() if found.any() else np.ones(len(found))
-
-    def probes_for(self, queries: DataFrame, k: int, recall: float = 0.95) -> int:
-        """The fewest probes whose measured recall is at least ``recall``."""
-        return int(np.searchsorted(self.recall_by_probes(queries, k), recall)) + 1
-
-
-def build_index(vectors: DataFrame, n_partitions: int = 64, max_sample: int = 8192) -> VectorIndex:
-    """Index every usable row of ``(vec_id, embedding)``; the router sees ``max_sample`` of them.
-
-    Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite
-    value, or differ from the most common length. Of rows that share an id, the greatest vector
-    counts. Other columns are ignored, and an empty index finds nothing.
+        crowded = hot_keys(self.rows, "partition", rows_per_salt=BLOCK_ROWS)
+        if crowded is None:
+            return self.rows, None
+        rows = with_salts(self.rows, "partition", crowded)
+        copy = F.row_number().over(Window.partitionBy("partition", "vector").orderBy("vec_id"))
+        firsts = rows.where("salts > 1").withColumn("copy", copy).where(F.col("copy") <= count)
+        firsts = stage(firsts.select(self.rows.columns))
+        kept = rows.where("salts = 1").select(self.rows.columns).union(firsts)
+        return kept, hot_keys(firsts, "partition", rows_per_salt=BLOCK_ROWS)
+
+    def _exact(self, drawn: DataFrame, k: int) -> DataFrame:
+        """The true neighbours of a bounded set of queries, from one pass over all rows."""
+        asked = drawn.toArrow()
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            widths = pc.list_value_length(pc.field("vector"))
+            for batch in batches:
+                for width in batch["vector"].value_lengths().unique():
+                    sides = (side.filter(widths == width) for side in (asked, pa.table(batch)))
+                    yield from _best_in_tile(*sides, k).to_batches()
+
+        return _nearest(self.rows.mapInArrow(scan, _FOUND), k)
+
+
+def build_index(vectors: DataFrame, partition_rows: int = 1024, max_sample: int = 8192) -> VectorIndex:
+    """Index every usable row of ``(vec_id, embedding)``. Each router sees ``max_sample`` rows.
+
+    Partitions get about ``partition_rows`` rows, or a sixteenth of a table that is too small for
+    that. Vectors of each width form a tree of their own, and meet only queries of that width.
+
+    Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite
+    value. Of rows that share an id, the greatest vector counts. Other columns are ignored, and an
+    empty index finds nothing.
     """
-    lengths = _sound(vectors, "embedding").groupBy(F.size("vector").alias("width")).count()
-    commonest = lengths.orderBy(F.desc("count"), "width").first()
-    width = commonest.width if commonest else 1
-    usable = _usable(vectors, "embedding", width)
-    drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).toArrow()
-    sample = to_matrix(drawn["vector"], width) if commonest else np.ones((1, 1))
-    n_partitions = max(1, min(n_partitions, len(sample) // MIN_SAMPLE_PER_PARTITION))
-    router, sizes = fit_router(sample, n_partitions), np.zeros(n_partitions, np.int64)
-    rows = checkpointed(usable.withColumn("partition", _route(router, sizes, 1, 0)[0]))
-    for partition, count in rows.groupBy("partition").count().collect():
-        sizes[partition] = count
-    return VectorIndex(router, rows, sizes)
-
-
-def _sound(rows: DataFrame, column: str) -> DataFrame:
-    vector = F.col(column).cast("array<double>").alias("vector")
+    with staging(vectors.sparkSession, "index") as stage:
+        rows, levels = stage(_usable(vectors, "embedding").withColumn("partition", _root())), []
+        wanted = max(MIN_SAMPLE_PER_PART, min(partition_rows, row_count(rows) // 16))
+        is_large = F.col("size") > 2 * wanted
+        sizes = stage(_sizes(rows))
+        while not sizes.where(is_large).isEmpty():
+            sized = join_group_table(rows, sizes, "partition", "vec_id", 64)
+            draw = F.pmod(F.xxhash64("partition", "vec_id"), F.col("size")).alias("draw")
+            sample = sized.where(is_large & (draw < max_sample)).select("*", draw)
+            routers = stage(
+                sample.groupBy("partition").applyInArrow(
+                    lambda own: _fitted(own, wanted, max_sample), "partition string, router binary"
+                )
+            )
+            if not row_count(routers):
+                break
+            placed = _with_routers(sized.where(is_large).select(rows.columns), routers, _placed)
+            rows = stage(sized.where(~is_large).select(rows.columns).union(placed))
+            sizes = stage(_sizes(rows))
+            levels.append(checkpointed(routers.join(_parts(sizes), "partition")))
+        return VectorIndex(checkpointed(rows), levels)
+
+
+def _usable(rows: DataFrame, column: str) -> DataFrame:
+    """Single precision is kept for the shuffles, since tasks can widen it exactly."""
+    is_single = rows.select(column).dtypes[0][1] == "array<float>"
+    vector = F.col(column).cast("array<float>" if is_single else "array<double>").alias("vector")
     return (
         rows.select(F.col("vec_id").cast("long"), vector)
         .where("vec_id IS NOT NULL")
-        .where(F.forall("vector", lambda value: F.abs(value) < math.inf))
+        .where(F.forall("vector", lambda value: F.abs(value) < np.inf))
         .where(F.exists("vector", lambda value: value != 0))
+        .groupBy("vec_id")
+        .agg(F.max("vector").alias("vector"))
     )
 
 
-def _usable(rows: DataFrame, column: str, width: int) -> DataFrame:
-    fitting = _sound(rows, column).where(F.size("vector") == width)
-    return fitting.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+def _root() -> Column:
+    return F.size("vector").cast("string")
+
+
+def _drawn(queries: DataFrame, count: int) -> DataFrame:
+    return _usable(queries, "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(count)
+
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("partition").agg(F.count("*").alias("n")).withColumn("size", F.col("n"))
+
+
+def _parts(sizes: DataFrame) -> DataFrame:
+    """For each parent, the number and size of all its ``parts`` that have rows."""
+    parent, part = (F.regexp_extract("partition", r"(.+)\.(.+)", group) for group in (1, 2))
+    entry = F.struct(part.try_cast("int").alias("part"), "size")
+    return sizes.groupBy(parent.alias("partition")).agg(F.sort_array(F.collect_list(entry)).alias("parts"))
+
+
+def _with_routers(rows: DataFrame, routers: DataFrame, step: Callable) -> DataFrame:
+    """Let each block of a partition's rows meet its router. Rows without one stay as they are."""
+
+    def meet(members: pa.Table, own: pa.Table) -> pa.Table:
+        members = members.drop_columns("salt")
+        if not (len(members) and len(own)):
+            return members
+        vectors, (entry,) = _matrix(members), own.to_pylist()
+        router = Router.from_bytes(entry["router"], vectors.shape[1])
+        moved, parts = step(members, vectors, router, entry)
+        names = pa.array(f"{entry['partition']}.{part}" for part in range(MAX_PARTS)).take(parts)
+        return _replaced(moved, partition=names)
+
+    hot = hot_keys(rows, "partition", rows_per_salt=BLOCK_ROWS)
+    spread, copies = salted(rows, routers, "partition", hot, "vec_id")
+    blocks = spread.groupBy("partition", "salt").cogroup(copies.groupBy("partition", "salt"))
+    return blocks.applyInArrow(meet, rows.schema)
+
+
+def _fitted(sample: pa.Table, wanted: int, max_sample: int) -> pa.Table:
+    """A partition's router, or no row if it has too few distinct vectors or can't be split."""
+    sample = sample.sort_by([("draw", "ascending"), ("vec_id", "ascending")])[:max_sample]
+    distinct, found = np.unique(_matrix(sample), axis=0), []
+    n_parts = round(sample["size"][0].as_py() * len(distinct) / len(sample) / wanted)
+    if (n_parts := min(n_parts, MAX_PARTS, len(distinct) // MIN_SAMPLE_PER_PART)) > 1:
+        router = fit_router(distinct, n_parts)
+        if np.ptp(router.place(distinct)):
+            found.append(router.to_bytes())
+    columns = [sample["partition"][: len(found)], pa.array(found, pa.binary())]
+    return pa.table(columns, ["partition", "router"])
+
+
+def _placed(
+    rows: pa.Table, vectors: np.ndarray, router: Router, _: dict
+) -> tuple[pa.Table, np.ndarray]:
+    return rows, router.place(vectors)
+
+
+def _routed(
+    visits: pa.Table, vectors: np.ndarray, router: Router, entry: dict, least_chance: float
+) -> tuple[pa.Table, np.ndarray]:
+    """The visits to the parts of a partition. Each is told how many rows are ``needed`` of it."""
+    parts, sizes = (np.array([part[name] for part in entry["parts"]]) for name in ("part", "size"))
+    chances = router.chances(vectors)[:, parts] * visits["chance"].to_numpy()[:, None]
+    order = np.argsort(-chances, axis=1, kind="stable")
+    rows_before = np.take_along_axis(sizes[order].cumsum(axis=1), order.argsort(axis=1), 1) - sizes
+    needed = (visits["needed"].to_numpy()[:, None] - rows_before).clip(0)
+    if "goal" in visits.column_names:
+        depth = entry["partition"].count(".") + 1
+        goals = [int(goal.split(".")[depth]) for goal in visits["goal"].to_pylist()]
+        chosen = np.nonzero(np.equal.outer(goals, parts))
+    else:
+        chosen = np.nonzero((chances >= least_chance) | (needed > 0))
+    moved = _replaced(visits.take(chosen[0]), chance=chances[chosen], needed=needed[chosen])
+    return moved, parts[chosen[1]]
 
 
-def _route(router: Router, sizes: np.ndarray, n_probes: int, min_rows: int) -> Column:
-    """The most probable partitions of ``vector``: ``n_probes``, or enough to hold ``min_rows``."""
+def _replaced(table: pa.Table, **columns: pa.Array | np.ndarray) -> pa.Table:
+    return pa.table(dict(zip(table.column_names, table.columns, strict=True)) | columns)
 
-    @F.arrow_udf("array<int>")
-    def likeliest_partitions(vectors: pa.Array) -> pa.Array:
-        ranked = router.ranked(to_matrix(vectors, len(router.weights)))
-        rows_before = sizes[ranked].cumsum(axis=1) - sizes[ranked]
-        visited = (np.arange(router.n_partitions) < n_probes) | (rows_before < min_rows)
-        return pa.ListArray.from_arrays(np.append(0, visited.sum(axis=1).cumsum()), ranked[visited])
 
-    return likeliest_partitions("vector")
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return to_matrix(rows["vector"], len(rows["vector"][0])).astype(float)
 
 
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "partition")
+    return ranked.where(F.col("rank") <= k)
 
 
-def _best_in_tile(asked: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Table:
-    """Each query's ``k`` best rows of a tile."""
-    ids, query_ids = rows["vec_id"].to_numpy(), asked["query_id"].to_numpy()
+def _best_in_tile(asked: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best rows of a block."""
+    ids, query_ids = rows["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
     found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
     if len(ids) and len(query_ids):
-        stored, queries = to_matrix(rows["vector"], width), to_matrix(asked["query"], width)
+        stored, queries = _matrix(rows), _matrix(asked)
         step = max(1, SCORES_AT_ONCE // len(ids))
         for first in range(0, len(queries), step):
             some = slice(first, first + step)
             query, row, score = _rerank(queries[some], query_ids[some], stored, ids, k)
             found.append((query + first, row, score))
     query, row, score = map(np.concatenate, zip(*found, strict=True))
-    best = asked.select(["query_id", "probe"]).take(query)
-    return best.append_column("vec_id", pa.array(ids[row])).append_column("score", pa.array(score))
+    columns = [query_ids[query], ids[row], score, rows["partition"].take(row)]
+    return pa.table(columns, ["query_id", "vec_id", "score", "partition"])
 
 
 def _rerank(

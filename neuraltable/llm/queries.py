@@ -26,7 +26,7 @@ from neuraltable.llm.near_duplicates import near_duplicate_classes
 from neuraltable.llm.neighbours import build_index
 from neuraltable.llm.quality import judge_quality
 from neuraltable.llm.repeats import remove_repeats
-from neuraltable.llm.reply_trees import as_reply_chains, format_reply_trees
+from neuraltable.llm.reply_trees import format_conversations
 from neuraltable.llm.token_alignment import align_tokens, score_links
 from neuraltable.llm.token_files import Layout, read_token_documents, write_token_files
 from neuraltable.llm.toxicity import fit_toxicity
@@ -67,7 +67,7 @@ def default_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format each conversation, and digest the turns and the trained text read back from that."""
-    parsed = format_reply_trees(as_reply_chains(turns)).select(
+    parsed = format_conversations(turns).select(
         F.col("tree_id").alias("conv_id"),
         "formatted",
         read_turns("formatted").alias("turns"),
@@ -85,9 +85,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's class of near duplicates, and whether it is the one to keep."""
+    """Every document's class of near duplicates, its links, and whether it is the one to keep."""
     classes = near_duplicate_classes(read_corpus_table(spark, folder, "documents"))
-    return classes.selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
+    return classes.selectExpr("doc_id", "class_id", "n_links", "doc_id = class_id AS kept")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +139,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, at a measured recall of 0.95."""
     index = build_index(read_corpus_table(spark, folder, "embeddings"))
     queries = index.rows.where(F.col("vec_id") % QUERY_EVERY == 0)
-    n_probes = index.probes_for(queries, N_NEIGHBOURS)
-    return index.search(queries, N_NEIGHBOURS, n_probes).drop("probe")
+    return index.search(queries, N_NEIGHBOURS, index.least_chance(queries, N_NEIGHBOURS))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Self-joins double the distance that each message looks up its tree, so a depth of ``d`` takes about
 ``log2 d`` rounds. They give every root-to-leaf path its length and score. The same jumps, replayed
-from the chosen leaves, then list those paths' messages. Texts join in only at that point, and no
-task ever holds more of a tree than one conversation.
+from the chosen leaves, then list those paths' messages. All that is done on ids. A text is shuffled
+twice, to meet its paths and to be formatted, and no task holds more than one conversation's at once.
 """
 
 from collections.abc import Sequence
@@ -15,25 +15,9 @@ from neuraltable.llm.chat_template import END, escape, turn_head
 from neuraltable.operators.skew import hot_keys, join_group_table, salted_join
 from neuraltable.sources.scratch import Stage, checkpointed, staging
 
-MESSAGES_PER_TASK = 100_000
-
 _BYTES_PER_JUMP = 160
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Messages from ``(conv_id, turn, role, text)``, each a reply to the one before it.
-
-    Rows go by turn, then role, then text, with nulls last. Gaps close and repeated rows all stay.
-    """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    return turns.select(
-        F.col("conv_id").alias("tree_id"),
-        F.row_number().over(order).alias("message_id"),
-        "role",
-        "text",
-    ).selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
-
-
 def format_reply_trees(
     messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
@@ -43,49 +27,58 @@ def format_reply_trees(
     other columns are ignored. Paths rank by the mean score of their messages, then longest first,
     then by their leaf's id. The result has ``tree_id``, ``leaf_id``, ``rank`` (from 1), ``score``,
     ``formatted``, and ``loss_spans``: where the texts of ``trained_roles`` lie in ``formatted``, as
-    ``start`` (from 0) and ``length`` in code points.
+    ``start`` (from 0) and ``length`` in bytes of UTF-8.
 
     A message whose parent is null or absent is a root. Messages on or below a cycle, and those
     without an id, are on no path. Null is a tree id like any other, null roles and texts are empty,
     and null and NaN scores are 0. Of rows with the same ids, the best scored one counts. Texts of
     any length are kept whole, and an empty table gives no rows.
     """
-    n_tasks = messages.count() // MESSAGES_PER_TASK
-    with staging(messages.sparkSession, "reply-trees", n_tasks) as stage:
-        nodes = stage(_distinct_messages(messages))
+    id_type = messages.select("message_id").schema[0].dataType
+    node, parent = (
+        F.struct("tree_id", F.col(name).cast(id_type).alias("id"))
+        for name in ("message_id", "parent_id")
+    )
+    score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+
+    def best_rows(*more: str) -> DataFrame:
+        best = F.max(F.struct(score.alias("score"), parent.alias("parent"), *more)).alias("best")
+        by_node = messages.where("message_id IS NOT NULL").groupBy(node.alias("node"))
+        return by_node.agg(best).select("node", "best.*")
+
+    texts = best_rows("role", "text").select("node", "role", "text")
+    return _formatted(_best_paths(best_rows(), branches), texts, trained_roles)
+
+
+def format_conversations(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """``format_reply_trees`` for ``(conv_id, turn, role, text)``: each turn replies to the last.
+
+    Rows go by turn, then role, then text, with nulls last. Gaps close and repeated rows all stay.
+    """
+    node = F.struct(F.col("conv_id").alias("tree_id"), F.col("turn").alias("id")).alias("node")
+    before = F.lag("node").over(Window.partitionBy("node.tree_id").orderBy(F.asc_nulls_last("node.id")))
+    nodes = turns.select(node).distinct().withColumns({"parent": before, "score": F.lit(0.0)})
+    return _formatted(_best_paths(nodes, 1), turns.select(node, "role", "text"), trained_roles)
+
+
+def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
+    """Each ``node``, a pair of tree and message id, with its ``depth`` on each chosen ``path``."""
+    with staging(nodes.sparkSession, "reply-trees") as stage:
+        nodes = stage(nodes)
         paths, jumps = _paths_to_roots(nodes, stage)
         parents = nodes.select(F.col("parent").alias("node")).distinct()
         best_first = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("depth"), "node")
-        chosen = (
+        path = F.struct("tree_id", F.col("node.id").alias("leaf_id"), "rank", "score")
+        steps = (
             paths.join(parents, "node", "anti")
             .selectExpr("node", "node.tree_id", "total / depth AS score", "depth")
             .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= branches)
+            .select(path.alias("path"), "node", "depth")
         )
-        path = F.struct("tree_id", F.col("node.id").alias("leaf_id"), "rank", "score")
-        steps = stage(chosen.select(path.alias("path"), "node", "depth"))
         for level, jump in reversed(list(enumerate(jumps))):
-            steps = stage(_with_ancestors(steps, jump, 2**level))
-        texts = nodes.select("node", "role", "text")
-        turns = salted_join(steps, texts, ["node"], hot_keys(steps, "node"), spread_by="path")
-        return checkpointed(_formatted(turns, trained_roles))
-
-
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``node``, which like its ``parent`` is a pair of tree and message id."""
-    id_type = messages.select("message_id").schema[0].dataType
-    node, parent = (
-        F.struct("tree_id", F.col(name).cast(id_type).alias("id"))
-        for name in ("message_id", "parent_id")
-    )
-    score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.struct(score.alias("score"), parent.alias("parent"), "role", "text")
-    return (
-        messages.where("message_id IS NOT NULL")
-        .groupBy(node.alias("node"))
-        .agg(F.max(content).alias("content"))
-        .select("node", "content.*")
-    )
+            steps = _with_ancestors(stage(steps), jump, 2**level)
+        return checkpointed(steps)
 
 
 def _paths_to_roots(nodes: DataFrame, stage: Stage) -> tuple[DataFrame, list[DataFrame]]:
@@ -120,19 +113,23 @@ def _with_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFra
     )
 
 
-def _formatted(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
-    turn_end = F.sum(F.length("turn")).over(Window.partitionBy("path").orderBy("depth"))
-    span = F.struct((turn_end - len(END) - F.col("length")).cast("int").alias("start"), "length")
-    in_order = F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"]
+def _formatted(steps: DataFrame, texts: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    # The texts may look small enough to broadcast, because they compress well.
+    turns = salted_join(steps, texts.hint("merge"), ["node"], hot_keys(steps, "node"), "path")
+    path, order = steps.select("path.*").columns, map(F.asc_nulls_last, ("depth", "role", "text"))
+    along = Window.partitionBy("tree_id", "rank").orderBy(*order)
+    along = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    head, body = turn_head("role"), escape("text")
+    ends = F.sum(F.octet_length(head) + F.col("length") + len(END)).over(along) - len(END)
+    span = F.struct((ends - F.col("length")).cast("int").alias("start"), "length")
+    turn = F.struct(F.row_number().over(along), F.concat(head, body, F.lit(END)).alias("text"))
     return (
-        turns.withColumn("escaped", escape("text"))
-        .withColumn("turn", F.concat(turn_head("role"), "escaped", F.lit(END)))
-        .select("path", "depth", "turn", "role", F.length("escaped").alias("length"))
-        .withColumn("span", F.when(F.col("role").isin(*trained_roles), span))
-        .groupBy("path")
+        turns.select("path.*", "depth", "role", "text", F.octet_length(body).alias("length"))
+        .select(*path, turn, F.when(F.col("role").isin(*trained_roles), span))
+        .toDF(*path, "turn", "span")
+        .groupBy(*path)
         .agg(
-            F.array_join(in_order, "").alias("formatted"),
+            F.array_join(F.sort_array(F.collect_list("turn"))["text"], "").alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
-        .select("path.*", "formatted", "loss_spans")
     )

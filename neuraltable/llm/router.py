@@ -1,8 +1,12 @@
 """A learned partition of a vector space, fitted on a bounded sample.
 
-The sample's neighbour graph is cut into equal parts that keep neighbours together, and a small
-classifier learns to tell, from a vector alone, in which parts its neighbours lie. See Dong, Indyk,
-Razenshteyn and Wagner, "Learning space partitions for nearest neighbor search" (2020).
+The sample's neighbour graph is cut into equal parts that keep neighbours together. One small
+classifier learns in which part a vector belongs, and another in which parts its largest inner
+products lie. See Dong, Indyk, Razenshteyn and Wagner, "Learning space partitions for nearest
+neighbor search" (2020).
+
+Long vectors win most inner products. So length counts as a coordinate of the graph, which gives
+short vectors parts of their own, and queries learn to leave those out.
 """
 
 from dataclasses import dataclass
@@ -12,57 +16,60 @@ import numpy as np
 GRAPH_NEIGHBOURS = 15
 SMOOTHING_STEPS = 12
 TRAINING_STEPS, MOMENTUM = 80, 0.9
+BALANCING_STEPS = 30
+
+# A vector that is e times as long is this far away in the graph; the opposite one is 2 away.
+LENGTH_WEIGHT = 2
 
 
 @dataclass(frozen=True)
 class Router:
-    """A softmax classifier from a vector's direction to the partitions."""
-
-    weights: np.ndarray
-    biases: np.ndarray
+    """Two softmax classifiers over the same parts, as matrices with the biases in the last row."""
 
-    @property
-    def n_partitions(self) -> int:
-        return len(self.biases)
+    placing: np.ndarray
+    routing: np.ndarray
 
-    def ranked(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector all partitions, the most probable first."""
-        logits = _directions(vectors) @ self.weights + self.biases
-        return np.argsort(-logits, axis=1, kind="stable").astype(np.int32)
+    @classmethod
+    def from_bytes(cls, content: bytes, width: int) -> "Router":
+        """The router that ``to_bytes`` stored, for vectors of this width."""
+        matrices = np.frombuffer(content).reshape(2 * width + 3, -1)
+        return cls(*np.split(matrices, [width + 2]))
 
+    def to_bytes(self) -> bytes:
+        """Both matrices, for a cell of a table."""
+        return np.vstack([self.placing, self.routing]).tobytes()
 
-def fit_router(sample: np.ndarray, n_partitions: int) -> Router:
-    """Partition the sample's graph, and train on the share of each vector's neighbours per part."""
-    directions = _directions(sample).astype(np.float32)
-    graph = neighbour_graph(directions)
-    parts = balanced_parts(directions, graph, n_partitions)
-    shares = np.zeros((len(sample), n_partitions), np.float32)
-    np.add.at(shares, (np.arange(len(sample))[:, None], parts[graph]), 1 / graph.shape[1])
-
-    centre = directions.mean(axis=0)
-    # With no direction's variance above 1, one step size suits any data.
-    spread = np.float32(max(np.linalg.norm(directions - centre, 2) / len(sample) ** 0.5, 1e-6))
-    inputs = np.column_stack([(directions - centre) / spread, np.ones(len(sample), np.float32)])
-    weights = velocity = np.zeros((inputs.shape[1], n_partitions), np.float32)
-    for _ in range(TRAINING_STEPS):
-        logits = inputs @ weights
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        errors = odds / odds.sum(axis=1, keepdims=True) - shares
-        velocity = MOMENTUM * velocity - 4 * inputs.T @ errors / len(sample)
-        weights = weights + velocity
-    slopes = weights[:-1].astype(float) / spread
-    return Router(slopes, weights[-1] - centre @ slopes)
-
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        """The part in which each vector is stored."""
+        return (_points(vectors) @ self.placing[:-1] + self.placing[-1]).argmax(axis=1)
 
-def neighbour_graph(directions: np.ndarray) -> np.ndarray:
-    """For each unit vector, the positions of the nearest ones, itself included."""
-    count = min(GRAPH_NEIGHBOURS + 1, len(directions))
-    blocks = (directions[first : first + 128] for first in range(0, len(directions), 128))
-    nearest = (np.argpartition(block @ directions.T, -count)[:, -count:].copy() for block in blocks)
-    return np.concatenate(list(nearest))
+    def chances(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, the share of its neighbours that is expected in each part."""
+        return _softmax(_points(queries)[:, :-1] @ self.routing[:-1] + self.routing[-1])
 
 
-def balanced_parts(directions: np.ndarray, graph: np.ndarray, n_parts: int) -> np.ndarray:
+def fit_router(sample: np.ndarray, n_parts: int) -> Router:
+    """Partition the sample's graph, and train on the share of each vector's neighbours per part."""
+    points = _points(sample)
+    centred = _standardized(points)[0]
+    graph = neighbour_graph(centred)
+    placing = _regress(points, balanced_parts(centred, graph, n_parts)[graph], n_parts)
+    logits = points @ placing[:-1]
+    # The classifier blurs the even parts, so its biases are moved until they are even again.
+    for step in range(BALANCING_STEPS):
+        sizes = np.bincount((logits + placing[-1]).argmax(axis=1), minlength=n_parts)
+        placing[-1] -= np.log((sizes + 1) / (sizes.mean() + 1)) / (3 + step / 3)
+    parts = (logits + placing[-1]).argmax(axis=1)
+    directions, scaled = points[:, :-1], sample / np.abs(sample).max()
+    return Router(placing, _regress(directions, parts[_best(directions, scaled, 0)], n_parts))
+
+
+def neighbour_graph(points: np.ndarray) -> np.ndarray:
+    """For each point, the positions of the nearest ones, itself included."""
+    return _best(points, points, -(points**2).sum(axis=1) / 2)
+
+
+def balanced_parts(points: np.ndarray, graph: np.ndarray, n_parts: int) -> np.ndarray:
     """Each vector's part, by recursive spectral bisection. Sizes differ by at most one or two."""
     parts = np.zeros(len(graph), np.intp)
 
@@ -70,7 +77,7 @@ def balanced_parts(directions: np.ndarray, graph: np.ndarray, n_parts: int) -> n
         if count == 1:
             parts[members] = first
             return
-        ordered = members[np.argsort(_sides(directions, graph, members), kind="stable")]
+        ordered = members[np.argsort(_sides(points, graph, members), kind="stable")]
         left = count // 2
         bisect(ordered[: len(members) * left // count], first, left)
         bisect(ordered[len(members) * left // count :], first + left, count - left)
@@ -79,7 +86,7 @@ def balanced_parts(directions: np.ndarray, graph: np.ndarray, n_parts: int) -> n
     return parts
 
 
-def _sides(directions: np.ndarray, graph: np.ndarray, members: np.ndarray) -> np.ndarray:
+def _sides(points: np.ndarray, graph: np.ndarray, members: np.ndarray) -> np.ndarray:
     """A value per member that changes little along edges, so that few cross any cut of them.
 
     It starts as the place along the members' main axis and is then averaged over neighbours, which
@@ -91,13 +98,50 @@ def _sides(directions: np.ndarray, graph: np.ndarray, members: np.ndarray) -> np
     one, other = np.nonzero(neighbours >= 0)[0], neighbours[neighbours >= 0]
     starts, ends = np.concatenate([one, other]), np.concatenate([other, one])
     degrees = 1 + np.bincount(starts, minlength=len(members))
-    centred = directions[members] - directions[members].mean(axis=0)
+    centred = points[members] - points[members].mean(axis=0)
     values = centred @ np.linalg.svd(centred, full_matrices=False).Vh[0]
     for _ in range(SMOOTHING_STEPS):
         values = (values + np.bincount(starts, values[ends], len(members))) / degrees
     return values
 
 
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+def _best(queries: np.ndarray, points: np.ndarray, offsets: np.ndarray | float) -> np.ndarray:
+    """For each query, the points with the largest inner product plus offset."""
+    count = min(GRAPH_NEIGHBOURS + 1, len(points))
+    blocks = (queries[at : at + 128] @ points.T + offsets for at in range(0, len(queries), 128))
+    return np.concatenate([np.argpartition(block, -count)[:, -count:].copy() for block in blocks])
+
+
+def _regress(points: np.ndarray, neighbour_parts: np.ndarray, n_parts: int) -> np.ndarray:
+    """A softmax regression from each point to the shares of the parts among its neighbours."""
+    shares = np.zeros((len(points), n_parts), np.float32)
+    np.add.at(shares, (np.arange(len(points))[:, None], neighbour_parts), 1)
+    shares /= neighbour_parts.shape[1]
+    inputs, centre, spread = _standardized(points)
+    inputs = np.column_stack([inputs, np.ones(len(points), np.float32)])
+    weights = velocity = np.zeros((inputs.shape[1], n_parts), np.float32)
+    for _ in range(TRAINING_STEPS):
+        errors = _softmax(inputs @ weights) - shares
+        velocity = MOMENTUM * velocity - 4 * inputs.T @ errors / len(points)
+        weights = weights + velocity
+    slopes = weights[:-1].astype(float) / spread
+    return np.vstack([slopes, weights[-1] - centre @ slopes])
+
+
+def _standardized(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The points with no direction's variance above 1, so that one step size suits any data."""
+    centre = points.mean(axis=0)
+    spread = max(np.linalg.norm(points - centre, 2) / len(points) ** 0.5, 1e-9)
+    return ((points - centre) / spread).astype(np.float32), centre, spread
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def _points(vectors: np.ndarray) -> np.ndarray:
+    """Each vector's direction, followed by its weighted logarithmic length."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    norms = np.linalg.norm(vectors / largest, axis=1, keepdims=True)
+    return np.hstack([vectors / largest / norms, LENGTH_WEIGHT * (np.log(largest) + np.log(norms))])

@@ -1,20 +1,33 @@
 """The neighbour search against brute force in NumPy."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from neuraltable.functions.arrow import to_lists
 from neuraltable.llm import neighbours, router
 from neuraltable.sources.tables import local_table
+from tests.building import flaky
 from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
 
 
+def clusters(n_rows: int, n_clusters: int, noise: float) -> np.ndarray:
+    draw = np.random.default_rng(0)
+    points = draw.normal(size=(n_clusters, 16))[draw.integers(n_clusters, size=n_rows)]
+    points += noise * draw.normal(size=points.shape)
+    return points * draw.uniform(0.5, 2, (n_rows, 1))
+
+
+def table_of(spark, vectors: np.ndarray):
+    columns = {"vec_id": np.arange(len(vectors)), "embedding": to_lists(vectors)}
+    return spark.createDataFrame(pa.table(columns))
+
+
 @pytest.fixture(scope="module")
 def clustered() -> np.ndarray:
-    draw = np.random.default_rng(0)
-    points = draw.normal(size=(40, 16))[draw.integers(40, size=3000)]
-    return (points + 0.7 * draw.normal(size=points.shape)) * draw.uniform(0.5, 2, (3000, 1))
+    return clusters(3000, 40, 0.7)
 
 
 def test_graph_parts_are_even_and_keep_neighbours_together(clustered):
@@ -25,33 +38,62 @@ def test_graph_parts_are_even_and_keep_neighbours_together(clustered):
     assert (parts[graph] == parts[:, None]).mean() > 0.65
 
 
-def test_few_probes_reach_the_wanted_recall_with_exact_scores(spark, clustered):
-    table = local_table(spark, enumerate(clustered.tolist()), VECTORS)
-    index = neighbours.build_index(table, n_partitions=32, max_sample=1500)
+def test_few_partitions_reach_the_wanted_recall_with_exact_scores(spark, clustered, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_PARTS", 8)
+    index = neighbours.build_index(flaky(table_of(spark, clustered)), 94, max_sample=1500)
+    least = index.least_chance(index.rows.where("vec_id % 5 = 1"), 10)
     queries = index.rows.where("vec_id % 5 = 0")
-    n_probes = index.probes_for(queries, 10)
-    found = index.search(queries, 10, n_probes).toPandas()
+    found = index.search(queries, 10, least).toPandas()
     scores = clustered @ clustered.T
     np.fill_diagonal(scores, -np.inf)
-    tenth_best = np.sort(scores, axis=1)[:, -10]
-    assert index.sizes.sum() == 3000 and n_probes <= 10 and len(found) == 6000
+    recall = (found.score >= np.sort(scores, axis=1)[found.query_id, -10] - 1e-9).mean()
+    assert index.rows.count() == 3000 and len(index.levels) >= 2 and len(found) == 6000
     assert found.score.to_numpy() == pytest.approx(scores[found.query_id, found.vec_id])
-    assert (found.score >= tenth_best[found.query_id] - 1e-9).mean() >= 0.9
+    measured = index.measure(queries, 10, least)
+    assert measured.recall == recall >= 0.9 and measured.scored_share < 0.2
+
+
+def test_the_share_of_rows_scored_falls_as_the_table_grows(spark):
+    measured, n_partitions = [], []
+    for n_rows in (4000, 64_000):
+        index = neighbours.build_index(table_of(spark, clusters(n_rows, n_rows // 100, 0.3)), 100)
+        least = index.least_chance(index.rows.where("vec_id % 2 = 1"), 10)
+        measured.append(index.measure(index.rows.where("vec_id % 2 = 0"), 10, least))
+        n_partitions.append(index.rows.select("partition").distinct().count())
+    small, large = measured
+    assert min(small.recall, large.recall) >= 0.9 and large.scored_share < small.scored_share / 2
+    assert n_partitions[1] > 10 * n_partitions[0] > 300
+
+
+def test_queries_leave_out_the_parts_of_short_vectors():
+    vectors = clusters(3000, 1, 100) * np.tile([1, 0.1, 0.1], 1000)[:, None]
+    fitted = router.fit_router(vectors, 12)
+    parts = fitted.place(vectors)
+    is_visited = fitted.chances(vectors) > 0.01
+    assert np.bincount(parts).max() < 400 and is_visited[:, parts[1::3]].mean() < 0.05
 
 
 def test_ties_among_many_copies_go_to_the_smallest_ids_across_tiles(spark, clustered, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 16 * 40)
-    vectors = [100 * clustered[0] if at % 3 == 0 else clustered[at] for at in range(600)]
-    index = neighbours.build_index(local_table(spark, enumerate(map(list, vectors)), VECTORS))
-    found = index.search(index.rows.where("vec_id % 3 = 0"), 3, 1).orderBy("query_id", "rank")
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 20)
+    vectors = np.array([100 * clustered[0] if at % 3 == 0 else clustered[at] for at in range(600)])
+    index = neighbours.build_index(table_of(spark, vectors))
+    found = index.search(index.rows.where("vec_id % 3 = 0"), 3, 0).orderBy("query_id", "rank")
     ids = [row.vec_id for row in found.collect()]
     assert ids == [3, 6, 9, 0, 6, 9, 0, 3, 9] + [0, 3, 6] * 197
 
 
-def test_unusable_vectors_take_no_part(spark):
-    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0, 2.0, 3.0]]
+def test_unusable_vectors_take_no_part_and_each_width_is_searched_apart(spark):
+    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]]
     rows = [*enumerate(odd, 10), (None, [1.0, 1.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0])]
-    table = local_table(spark, [*rows, (2, [-2.0, 1.0]), (3, [0.0, 5.0])], VECTORS)
-    index = neighbours.build_index(with_clashing_columns(table, "vector", "partition"))
-    found = index.search(index.rows.where("vec_id = 1"), 20, 1).drop("probe")
-    assert found.collect() == [(1, 1, 3, 0.0), (1, 2, 2, -2.0)]
+    rows += [(2, [-2.0, 1.0]), (3, [0.0, 5.0]), (4, [1.0, 2.0, 3.0]), (5, [1.0, 1.0, 1.0])]
+    table = with_clashing_columns(local_table(spark, rows, VECTORS), "vector", "partition")
+    index = neighbours.build_index(table)
+    queries = index.rows.where("vec_id IN (1, 4)")
+    found = index.search(queries, 20, index.least_chance(queries, 20))
+    assert sorted(found.collect()) == [(1, 1, 3, 0.0), (1, 2, 2, -2.0), (4, 1, 5, 6.0)]
+
+
+def test_a_query_gets_all_its_neighbours_however_high_the_least_chance(spark, clustered):
+    index = neighbours.build_index(table_of(spark, clustered[:300]))
+    found = index.search(index.rows, 70, 1.0).groupBy("query_id").count()
+    assert found.where("count = 70").count() == 300

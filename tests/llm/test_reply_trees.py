@@ -1,11 +1,16 @@
 """Reply trees against a recursive walk. All chat turns are made up for the test."""
 
 import random
+import re
+import time
 from hashlib import sha256
 
+import pytest
+
 from neuraltable.llm.chat_template import read_spans, read_turns
 from neuraltable.llm.queries import conversation_digests
-from neuraltable.llm.reply_trees import format_reply_trees
+from neuraltable.llm.reply_trees import format_conversations, format_reply_trees
+from neuraltable.operators import skew
 from neuraltable.sources.tables import local_table
 from tests.building import rows_of
 from tests.llm.corpus import with_clashing_columns
@@ -14,7 +19,9 @@ MESSAGES = "tree_id long, message_id long, parent_id long, role string, text str
 TURNS = "conv_id long, turn long, role string, text string"
 
 
-def test_the_best_paths_are_those_of_a_walk_from_every_leaf(spark):
+@pytest.mark.parametrize("max_broadcast", [0, skew.MAX_BROADCAST_BYTES])
+def test_the_best_paths_are_those_of_a_walk_from_every_leaf(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast)
     draw, rows, expected = random.Random(0), [], []
     for tree, size in enumerate((1, 2, 30, 70)):
         parents = [None, *(draw.randrange(max(0, node - 4), node) for node in range(1, size))]
@@ -64,5 +71,27 @@ def test_any_text_is_read_back_and_only_the_assistant_s_is_trained(spark):
     )
 
 
+def test_a_hundred_thousand_turns_are_read_back_in_linear_time(spark):
+    text = "string(id) || repeat('é', 100) AS text"
+    turns = spark.range(100_000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' role", text)
+    digests, started = conversation_digests(turns), time.monotonic()
+    (found,) = digests.collect()
+    # Scanning the 24 MB from their start for each span would take over half an hour.
+    assert time.monotonic() - started < 60
+    trained = "".join(f"{turn}{'é' * 100}" for turn in range(100_000))
+    assert (found.n_turns, found.loss_sha256) == (100_000, sha256(trained.encode()).hexdigest())
+
+
+def test_texts_cross_two_shuffles(spark, capsys):
+    rows = [(1, at, at - 1, "user", "hi", 0.0) for at in range(3)]
+    messages = local_table(spark, rows, MESSAGES)
+    turns = messages.selectExpr("tree_id AS conv_id", "message_id AS turn", "role", "text")
+    for formatted in format_reply_trees(messages), format_conversations(turns):
+        formatted.explain("formatted")
+        moved = re.findall(r"\(\d+\) \w*Exchange\nInput (.*)", capsys.readouterr().out)
+        of_ids_alone = [columns for columns in moved if re.match(r"\[3\]: \[path#", columns)]
+        assert len(moved) - len(of_ids_alone) == 2
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(local_table(spark, [], TURNS)).collect() == []
