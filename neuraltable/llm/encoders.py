@@ -1,7 +1,9 @@
 """Trained tokenizers in a form that can be sent to tasks, and their use on Arrow columns there."""
 
-from collections.abc import Callable, Sequence
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -10,10 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 from neuraltable.llm.words import as_binary, flat_bytes
 
-# A task remembers the ids of about this many bytes of words.
+# A worker remembers the ids of about this many bytes of words.
 REMEMBERED_BYTES = 2**23
 
 # New words are encoded this many to a text, each followed by a word that shows where it ends.
@@ -87,6 +91,11 @@ class Encoder:
         )
         return cls(load, pa.array(decoded, pa.large_binary()), by_words)
 
+    @cached_property
+    def running(self) -> "RunningEncoder":
+        """The tokenizer, built once. With ``per_worker`` it serves one task after another."""
+        return RunningEncoder(self)
+
     @property
     def id_type(self) -> np.dtype:
         """The narrowest of 16 and 32 bits that holds every id."""
@@ -94,12 +103,12 @@ class Encoder:
 
 
 class RunningEncoder:
-    """An encoder at work in one task."""
+    """An encoder at work in one Python worker."""
 
     def __init__(self, encoder: Encoder) -> None:
         self._encode, self._by_words = encoder.load(), encoder.by_words
         self._id_type = encoder.id_type
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's. A null is empty."""
@@ -111,13 +120,11 @@ class RunningEncoder:
         content, offsets = flat_bytes(packed)
         return np.frombuffer(content, self._id_type), offsets[bounds] // self._id_type.itemsize
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-
     def _of_words(self, words: pa.Array) -> pa.Array:
         """Behind the remembered words, a dictionary of all words lists just the new ones."""
-        if self._words.nbytes > REMEMBERED_BYTES:
-            self._forget()
+        while self._words.nbytes > REMEMBERED_BYTES:
+            # The words that were met first are the commonest.
+            self._words, self._ids = (own[: len(own) * 3 // 4] for own in (self._words, self._ids))
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         new = coded.dictionary[n_known:]
@@ -146,6 +153,16 @@ class RunningEncoder:
         return as_binary(unmarked, ids.itemsize * np.append(0, ends))
 
 
+def per_worker(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object with its code. A Python worker keeps its copy from task to task."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each space that follows no other and precedes something visible."""
     content, offsets = flat_bytes(texts)

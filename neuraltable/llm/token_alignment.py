@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from neuraltable.llm.binary_files import Batches
-from neuraltable.llm.encoders import Encoder, RunningEncoder
+from neuraltable.llm.encoders import Encoder, per_worker
 from neuraltable.llm.lockstep import Side, links, merge_in_lockstep
 from neuraltable.llm.words import as_binary, flat_bytes, run_starts, slices_of, text_slices
 from neuraltable.sources.scratch import checkpointed, staging
@@ -44,12 +44,12 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder, with_text: bool = Fals
     other columns are ignored, and an empty table gives no rows. ``with_text`` adds ``groups``, the
     ids written as ``a1,a2|b1;a3|b2,b3``.
     """
+    aligner = per_worker(docs.sparkSession, _Aligner(a, b, with_text))
 
     def align(batches: Batches) -> Batches:
-        aligner = None
         for rows in text_slices(batches, SLICE_BYTES):
-            aligner = aligner or _Aligner(a, b, with_text)
-            yield pa.record_batch({"doc_id": rows["doc_id"], **aligner.columns(rows["text"])})
+            found = aligner.value.columns(rows["text"])
+            yield pa.record_batch({"doc_id": rows["doc_id"], **found})
 
     packed = (f"{name} binary" for name in PACKED)
     schema = ", ".join([_SIZES, *packed, *["groups string"] * with_text])
@@ -139,11 +139,10 @@ def score_links(aligned: DataFrame, shipped_pairs: int = SHIPPED_PAIRS) -> DataF
 
 
 class _Aligner:
-    """Both tokenizers at work in one task."""
+    """Both tokenizers at work in one Python worker."""
 
     def __init__(self, a: Encoder, b: Encoder, with_text: bool) -> None:
-        self._encoders = [(RunningEncoder(side), side.token_bytes) for side in (a, b)]
-        self._n_a_ids = len(a.token_bytes)
+        self._encoders, self._n_a_ids = (a, b), len(a.token_bytes)
         self._numerals = _numerals(len(a.token_bytes), len(b.token_bytes)) if with_text else None
 
     def columns(self, texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
@@ -167,9 +166,9 @@ class _Aligner:
         """Per side, of the texts that both sides spell: the ids, their bounds and their ends."""
         spaced = pc.utf8_replace_slice(texts.fill_null(""), 0, 0, " ")
         usable, sides = pc.binary_length(spaced).to_numpy() > 1, []
-        for encode, token_bytes in self._encoders:
-            ids, bounds = encode(spaced)
-            content, offsets = flat_bytes(token_bytes.take(ids))
+        for encoder in self._encoders:
+            ids, bounds = encoder.running(spaced)
+            content, offsets = flat_bytes(encoder.token_bytes.take(ids))
             spelled = as_binary(content, offsets[bounds])
             usable &= pc.equal(spelled, spaced.cast(pa.binary())).to_numpy(False)
             sides.append((ids, np.diff(bounds), np.diff(offsets)))

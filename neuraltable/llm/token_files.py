@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from neuraltable.errors import MissingInputError, UnusableDataError
 from neuraltable.llm.binary_files import FINISHED_MARKER, Batches, read_files, write_files
-from neuraltable.llm.encoders import Encoder, RunningEncoder
+from neuraltable.llm.encoders import Encoder, per_worker
 from neuraltable.llm.words import as_binary, slices_of, text_slices
 from neuraltable.sources.files import require
 
@@ -73,12 +73,11 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, layout: La
     where one file ends and the next starts does.
     """
     id_type = np.promote_types(encoder.id_type, np.min_scalar_type(layout.end_id | layout.pad_id))
+    shared = per_worker(docs.sparkSession, encoder)
 
     def encoded(batches: Batches) -> Iterator[tuple[int | None, np.ndarray]]:
-        encode = None
         for rows in text_slices(batches, SLICE_BYTES):
-            encode = encode or RunningEncoder(encoder)
-            ids, bounds = encode(rows["text"])
+            ids, bounds = shared.value.running(rows["text"])
             ended = np.insert(ids.astype(id_type), bounds[1:], layout.end_id)
             borders = bounds[1:-1] + np.arange(1, len(rows))
             yield from zip(rows["doc_id"].to_pylist(), np.split(ended, borders), strict=True)
