@@ -1,112 +1,253 @@
-"""What the licence classifier learns from."""
-
-# The standard notices, opening grants and short statements of widely used licences, by family.
-NOTICES = {
-    "mit": (
-        "Licensed under the MIT License.",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, "
-        "merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    ),
-    "apache": (
-        "Licensed under the Apache License.",
-        "Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
-        "file except in compliance with the License.",
-    ),
-    "bsd": (
-        "Licensed under the BSD License.",
-        "BSD 2-Clause License",
-        "BSD 3-Clause License",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
-    "isc": (
-        "Licensed under the ISC License.",
-        "SPDX-License-Identifier: ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies.",
-    ),
-    "mpl": (
-        "Licensed under the Mozilla Public License.",
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
-    "gpl": (
-        "Licensed under the GNU General Public License.",
-        "Licensed under the GNU GPL.",
-        "SPDX-License-Identifier: GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
-    ),
-    "lgpl": (
-        "Licensed under the GNU Lesser General Public License.",
-        "SPDX-License-Identifier: LGPL-3.0",
-        "This library is free software; you can redistribute it and/or modify it under the terms "
-        "of the GNU Lesser General Public License as published by the Free Software Foundation; "
-        "either version 2.1 of the License, or (at your option) any later version.",
-    ),
-    "agpl": (
-        "Licensed under the GNU Affero General Public License.",
-        "SPDX-License-Identifier: AGPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU Affero General Public License as published by the Free Software Foundation, "
-        "either version 3 of the License, or (at your option) any later version.",
-    ),
-    "cc-by": (
-        "Licensed under CC BY 4.0.",
-        "Creative Commons Attribution 4.0 International License",
-    ),
-    "cc-by-sa": (
-        "Licensed under CC BY-SA 4.0.",
-        "Creative Commons Attribution-ShareAlike License",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "cc-by-nd": (
-        "Licensed under CC BY-ND 4.0.",
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "cc-by-nc": (
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
-        "Licensed under CC BY-NC-ND 4.0.",
-        "Creative Commons Attribution-NonCommercial License",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "public-domain": (
-        "CC0 1.0 Universal",
-        "Dedicated to the public domain.",
-        "This is free and unencumbered software released into the public domain.",
-    ),
-    "proprietary": (
-        "All rights reserved.",
-        "No part of this publication may be reproduced, distributed, or transmitted in any form "
-        "or by any means without the prior written permission of the publisher.",
+"""What the licence classifier learns from, and what its predictions are compared with."""
+
+from typing import NamedTuple
+
+
+class Family(NamedTuple):
+    """What a licence is called, and the standard wordings that grant it."""
+
+    names: tuple[str, ...]
+    grants: tuple[str, ...] = ()
+
+
+def _gnu_notice(work: str, name: str) -> str:
+    return (
+        f"This {work} is free software; you can redistribute it and/or modify it under the terms "
+        f"of the {name} as published by the Free Software Foundation; either version 3 of the "
+        "License, or (at your option) any later version."
+    )
+
+
+# A reservation of rights, which often opens the notice of another family.
+RESERVED = "proprietary"
+
+# The names, standard notices and opening grants of widely used licences. All version numbers count
+# as one word, so one of them stands for all.
+FAMILIES = {
+    "mit": Family(
+        ("MIT", "MIT License", "Expat License"),
+        (
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+            'software and associated documentation files (the "Software"), to deal in the Software '
+            "without restriction, including without limitation the rights to use, copy, modify, "
+            "merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        ),
+    ),
+    "apache": Family(
+        ("Apache", "Apache-2.0", "Apache License", "Apache Software License"),
+        (
+            'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+            "file except in compliance with the License.",
+        ),
+    ),
+    "bsd": Family(
+        ("BSD", "BSD-3-Clause", "BSD License", "3-Clause BSD License", "New BSD License"),
+        (
+            "Redistribution and use in source and binary forms, with or without modification, are "
+            "permitted provided that the following conditions are met",
+        ),
+    ),
+    "isc": Family(
+        ("ISC", "ISC License"),
+        (
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies.",
+        ),
+    ),
+    "mpl": Family(
+        ("MPL", "MPL-2.0", "Mozilla Public License"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    ),
+    "gpl": Family(
+        ("GPL", "GPL-3.0", "GNU GPL", "GNU General Public License"),
+        (_gnu_notice("program", "GNU General Public License"),),
+    ),
+    "lgpl": Family(
+        (
+            "LGPL",
+            "LGPL-3.0",
+            "GNU LGPL",
+            "GNU Lesser General Public License",
+            "GNU Library General Public License",
+        ),
+        (
+            _gnu_notice("library", "GNU Lesser General Public License"),
+            _gnu_notice("library", "GNU Library General Public License"),
+        ),
+    ),
+    "agpl": Family(
+        ("AGPL", "AGPL-3.0", "GNU AGPL", "GNU Affero General Public License"),
+        (_gnu_notice("program", "GNU Affero General Public License"),),
+    ),
+    "cc-by": Family(
+        (
+            "CC BY 4.0",
+            "CC BY License",
+            "Creative Commons Attribution 4.0",
+            "Creative Commons Attribution License",
+        )
+    ),
+    "cc-by-sa": Family(
+        (
+            "CC BY-SA",
+            "CC BY-SA 4.0",
+            "Creative Commons Attribution-ShareAlike",
+            "Creative Commons Attribution-Share Alike",
+        )
+    ),
+    "cc-by-nd": Family(
+        (
+            "CC BY-ND",
+            "CC BY-ND 4.0",
+            "Creative Commons Attribution-NoDerivatives",
+            "Creative Commons Attribution-NoDerivs",
+        )
+    ),
+    "cc-by-nc": Family(
+        (
+            "CC BY-NC",
+            "CC BY-NC 4.0",
+            "CC BY-NC-SA 4.0",
+            "CC BY-NC-ND 4.0",
+            "Creative Commons Attribution-NonCommercial",
+            "Creative Commons Attribution-Non-Commercial",
+            "Creative Commons Attribution-NonCommercial-ShareAlike",
+        )
+    ),
+    "public-domain": Family(
+        ("CC0", "CC0 1.0", "Creative Commons Zero", "Unlicense", "Public Domain"),
+        (
+            "This work has been dedicated to the public domain.",
+            "This is free and unencumbered software released into the public domain.",
+        ),
+    ),
+    RESERVED: Family(
+        (),
+        (
+            "All rights reserved.",
+            "No part of this publication may be reproduced, distributed, or transmitted in any "
+            "form or by any means without the prior written permission of the publisher.",
+        ),
     ),
 }
 
-# Sentences that sound like a notice but name none of the families.
+# Licences of none of these families. They teach the classifier what ``unknown`` looks like.
+OTHER_FAMILIES = (
+    Family(("AFL-3.0", "Academic Free License")),
+    Family(("Artistic-2.0", "Artistic License")),
+    Family(
+        ("BSL-1.0", "Boost Software License"),
+        (
+            "Permission is hereby granted, free of charge, to any person or organization obtaining "
+            "a copy of the software and accompanying documentation covered by this license (the "
+            '"Software") to use, reproduce, display, distribute, execute, and transmit the Software',
+        ),
+    ),
+    Family(("CDDL", "Common Development and Distribution License")),
+    Family(("EUPL-1.2", "European Union Public License")),
+    Family(("LicenseRef-Custom", "Community License", "End User License Agreement")),
+    Family(("ODbL", "Open Data Commons Open Database License")),
+    Family(("OFL-1.1", "SIL Open Font License")),
+    Family(
+        ("Zlib", "zlib License"),
+        (
+            "Permission is granted to anyone to use this software for any purpose, including "
+            "commercial applications, and to alter it and redistribute it freely",
+        ),
+    ),
+)
+
+# Ways to state a licence by its name.
+STATEMENTS = (
+    "Licensed under the {}.",
+    "Released under {}.",
+    "License: {}",
+    "Made available under a {} license.",
+    "SPDX-License-Identifier: {}",
+    "This project is licensed under the terms of the {}; see the LICENSE file for details.",
+    "Distributed under the {}, version 2 or later.",
+    "The content is published under the {} unless otherwise noted.",
+    "Use of this source code is governed by a {} style license that can be found in the LICENSE file.",
+    "This file is subject to the terms and conditions of the {}.",
+    "The code is {} licensed.",
+    "You may use it under the terms of {}.",
+    "Text is available under the {}; additional terms may apply.",
+    "This work is licensed under a {} International License.",
+    "These files are covered by the {}.",
+    "Copyright (c) 2020 the authors. License {}, version 3.",
+    "It is free software, provided under {} without any warranty.",
+)
+
+# What may stand between two names in those.
+CONJUNCTIONS = (" or ", " and ", " or the ", " and the ")
+
+# Ways to state one by a name of several words alone.
+HEADINGS = (
+    "{}",
+    "The {}",
+    "{} Version 2, June 1991",
+    "{} (see LICENSE)",
+    "{} Copyright (c) 2020 the authors",
+    "{} 2.0",
+)
+
+# Ways to speak of a licence, or of its namesake, without granting it.
+MENTIONS = (
+    "The {} is a popular choice, and was written long ago.",
+    "She read about the {} in the news.",
+    "He studied at {} and worked there for years.",
+    "We compare the {} with other options.",
+    "Consider alternatives such as the {} instead.",
+    "It is not compatible with the {}, which differs.",
+    "{} researchers said so on Monday.",
+    "Many people have heard of {}, but few know its history.",
+    "Is it Oxford or {}, they asked.",
+    "What does the {} mean?",
+    '"{}" means the license of that name, as well as future versions published by its steward.',
+    "Someone may combine or republish it with other works under {} at any time, if eligible.",
+    "Use with the {}",
+)
+
+# Sentences that sound like a notice but name no licence.
 LOOKALIKES = (
     "Licensed under the terms of a separate license agreement.",
-    "This work is licensed under the Community License, Version 2.0.",
     "See the file LICENSE for the terms of use.",
-    "SPDX-License-Identifier: LicenseRef-Custom",
     "A driving license is required, and the general public may apply free of charge.",
     "All seats are reserved, and human rights are the subject of this program.",
     "Version 4.0 of the software was released with its source code and documentation files.",
 )
 
 # What often stands before a notice without changing its family.
-COPYRIGHT_LINE = "Copyright (c) the authors. All rights reserved."
+COPYRIGHT_LINE = "Copyright (c) 2020 the authors."
+
+# The words that must stand with a name to confirm it. A few others may take the place of the dots.
+CUES = (
+    "licensed under ... {}",
+    "released under ... {}",
+    "distributed under ... {}",
+    "published under ... {}",
+    "available under ... {}",
+    "under the terms ... {}",
+    "license identifier ... {}",
+)
+
+# These confirm it only in a short paragraph; in a long one they may be a passing mention. The last
+# two are for names of several words, and ^ is the start of the paragraph.
+WEAK_CUES = (
+    "under ... {}",
+    "subject to ... {}",
+    "governed by ... {}",
+    "covered by ... {}",
+    "license {}",
+    "licensed {}",
+    "{} licensed",
+    "or {}",
+)
+HEADING_CUES = ("^ {}", "^ the {}")
 
 # An n-gram made of nothing but these words says nothing about a licence.
-STOP_WORDS = tuple(
-    "a an and any are as at be by for in is it not of or that the this to under with you".split()
+STOP_WORDS = frozenset(
+    "a an and any are as at be by for he in is it not of on or she so that the this to was we with "
+    "you".split()
 )

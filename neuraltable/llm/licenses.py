@@ -1,10 +1,11 @@
 """Find licence notices with a paragraph classifier, using DataFrame operations only.
 
-A multinomial logistic regression over sparse word n-grams names each paragraph's licence family,
-or ``unknown``. It learns from damaged copies of known notices and from ordinary paragraphs. On
-held-out examples, a temperature and a bias towards ``unknown`` are then set so that its
-probabilities can be trusted. A prediction counts only if the paragraph also holds most of one of
-that family's notices.
+A logistic regression over sparse word n-grams gives, for every family, the probability that a
+paragraph states it. So a paragraph may state several, and is ``unknown`` if it states none. The
+probabilities are calibrated on wordings and on whole families that a trial model never saw.
+
+A prediction counts only if the paragraph also follows one of that family's templates: it must hold
+the template's distinctive n-grams, and most of its others, in their order.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,248 +14,309 @@ from itertools import product
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from neuraltable.functions.columns import computed_once, constant, name_at
-from neuraltable.llm.license_notices import COPYRIGHT_LINE, LOOKALIKES, NOTICES, STOP_WORDS
-from neuraltable.sources.scratch import staging
+from neuraltable.llm.license_examples import (
+    ANY_NUMBER,
+    END,
+    HELD_EVERY,
+    NUMBER,
+    START,
+    Vocabulary,
+    is_held,
+    template_ngrams,
+    training_examples,
+    vocabulary,
+)
+from neuraltable.llm.license_notices import FAMILIES, RESERVED, Family
+from neuraltable.sources.scratch import cached, staging
+from neuraltable.sources.tables import local_table, side_by_side
 
 UNKNOWN = "unknown"
-LONGEST_NGRAM = 3
 
 # A paragraph ends at a blank line, or at a line break after the end of a sentence.
 PARAGRAPH_BREAK = r"\n(?:[ \t\r]*+\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
 
-# Each notice is copied this often, each copy losing this share of its words.
-COPIES, LOST_WORDS = 40, 0.08
-CALIBRATION_FOLDS = 4
+# A family is predicted from this probability on. That is low because a template must still confirm.
+MIN_PROBABILITY = 0.1
+
+MIN_LIKENESS = 0.6
+
+# A paragraph of more words than this is too long for a weak cue.
+SHORT_WORDS = 30
+
+# Between two n-grams of a template, a paragraph may have this many words more or fewer.
+MAX_DRIFT = 6
+
+# A reservation of rights belongs to a grant that follows within so many paragraphs.
+PREAMBLE_PARAGRAPHS = 2
+
+_PARAGRAPH = ["doc_id", "version", "paragraph"]
+_TEMPLATES = (
+    "label int, feature int, template int, offset int, weight double, required boolean, "
+    "n_required int, is_weak boolean, is_heading boolean"
+)
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """The classifier, with its calibration folded into the weights. Class 0 is ``unknown``.
+    """The classifier, with its calibration folded in, and the rows of ``template_ngrams``.
 
-    ``weights`` has a row per n-gram. ``templates`` has, per class, its notices' n-gram numbers.
+    ``weights`` has a row per n-gram and a column per family.
     """
 
     families: list[str]
     ngrams: list[str]
     weights: np.ndarray
     biases: np.ndarray
-    templates: list[list[list[int]]]
+    templates: list[dict]
 
 
 def fit_license_model(
-    docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, max_ordinary: int = 2000
+    docs: DataFrame, families: Mapping[str, Family] = FAMILIES, max_ordinary: int = 2000
 ) -> LicenseModel:
-    """Train on the notices, and on one paragraph each of up to ``max_ordinary`` documents.
+    """Train on the families' notices, and on one paragraph each of up to ``max_ordinary`` documents.
 
-    Those paragraphs stand for ``unknown``, unless they resemble a notice. There need be none.
+    Those paragraphs stand for ``unknown``, unless they follow a template. There need be none.
     """
-    spark, families = docs.sparkSession, [UNKNOWN, *notices]
-    labelled = [
-        {"label": label, "text": text}
-        for label, texts in enumerate([LOOKALIKES, *notices.values()])
-        for text in texts
-    ]
-    known = _table(spark, labelled, "label int, text string")
-    per_notice = known.where("label > 0").select("label", _telling_ngrams("text")).collect()
-    ngrams = sorted({ngram for _, found in per_notice for ngram in found})
-    numbers = {ngram: number for number, ngram in enumerate(ngrams)}
-    templates = [[] for _ in families]
-    for label, found in per_notice:
-        templates[label].append([numbers[ngram] for ngram in found])
-
-    examples = _damaged_copies(known).union(_ordinary_paragraphs(docs, max_ordinary))
+    spark, known = docs.sparkSession, list(families.values())
+    terms, labels = vocabulary(known), range(len(known))
+    ngrams = terms.ngrams
+    templates = template_ngrams(known, {ngram: number for number, ngram in enumerate(ngrams)})
+    made = ((number, *example) for number, example in enumerate(training_examples(known)))
+    made = local_table(spark, made, "example long, text string, labels array<int>, held boolean")
+    seen = [label for label in labels if not is_held(label)]
     with staging(spark, "licenses") as stage:
-        examples = stage(examples)
-        like_a_notice = _likeness(F.flatten(constant(templates, "array<array<array<int>>>"))) > 0.5
+        texts = stage(made.union(_ordinary_paragraphs(docs, max_ordinary)))
+        hits = stage(_hits(texts, ["example"], ngrams))
+        suspects = hits.where("example < 0").withColumn("label", F.explode(F.lit(list(labels))))
+        real_notices = _compared(suspects, ["example"], templates).where("follows")
         examples = stage(
-            examples.join(_features(examples, ["example"], ngrams), "example", "left")
-            .withColumn("features", F.coalesce("features", F.array()))
-            .where(F.col("is_copy") | ~like_a_notice)
-            .select("example", "label", "features")
+            texts.join(real_notices, "example", "anti")
+            .join(hits, "example", "left")
+            .groupBy("labels", "held", F.coalesce(_features(), F.array()).alias("features"))
+            .count()
             .repartition(1)
-            .sortWithinPartitions("example")
+            .sortWithinPartitions("labels", "held", "features")
         )
-        is_held = F.pmod("example", CALIBRATION_FOLDS) == 0
-        weights, biases = _regress(examples.where(~is_held), len(ngrams))
-        held = examples.where(is_held).collect()
-    logits = np.array([biases + weights[row.features].sum(axis=0) for row in held])
-    sharpness, shifts = _calibrate(logits, np.array([row.label for row in held]))
-    biases = sharpness * biases + shifts
-    return LicenseModel(families, ngrams, sharpness * weights, biases, templates)
-
-
-def classify_paragraphs(
-    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_likeness: float = 0.6
-) -> DataFrame:
-    """Every paragraph that has an n-gram of the model; all others are ``unknown``.
-
-    Gives ``doc_id``, the ``paragraph`` number from 0, the likeliest ``family``, its
-    ``probability``, the ``likeness`` to the closest of its notices (the share of that notice's
-    n-grams found), and whether both are high enough for the family to be ``confirmed``.
+        plans = [(examples.where("NOT held"), seen), (examples, labels)]
+        trial, final = side_by_side(spark, lambda plan: _regress(*plan, terms), plans)
+        held = examples.where("held").collect()
+    slope, shift = _calibrate(
+        np.array([trial[[*row.features, -1]].sum(axis=0) for row in held]),
+        np.array([[label in row.labels for label in seen] for row in held]),
+        np.array([row["count"] for row in held]),
+    )
+    weights, biases = (slope * final[:-1]).round(4), (slope * final[-1] + shift).round(4)
+    return LicenseModel(list(families), ngrams, weights, biases, templates)
+
+
+def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
+    """What the classifier says of every paragraph that has an n-gram of the model.
+
+    Gives ``doc_id``, the ``version`` of its text, the ``paragraph`` number from 0, its ``n_words``
+    and ``hits``, the ``probabilities`` of the families, and that of stating none, ``unknown``.
     """
     paragraphs = docs.select(
         "doc_id",
         F.xxhash64("text").alias("version"),
         F.split("text", PARAGRAPH_BREAK).alias("paragraphs"),
     ).select("doc_id", "version", F.posexplode("paragraphs").alias("paragraph", "text"))
-    keys = ["doc_id", "version", "paragraph"]
-    found = _features(paragraphs.withColumn("words", _words("text")), keys, model.ngrams)
-    weights = constant(model.weights.round(6).tolist(), "array<array<double>>")
+    weights = constant(model.weights.tolist(), "array<array<double>>")
     logits = F.aggregate(
-        "features",
-        constant(model.biases.round(6).tolist(), "array<double>"),
+        _features(),
+        constant(model.biases.tolist(), "array<double>"),
         lambda sums, feature: F.zip_with(sums, weights[feature], lambda one, other: one + other),
     )
-    top = F.array_max("logits")
-    label = (F.array_position("logits", top) - 1).cast("int")
-    odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-    judged = computed_once(found.withColumn("logits", logits), "logits").select(
-        "doc_id",
-        "paragraph",
-        name_at(model.families, label).alias("family"),
-        (1 / odds).alias("probability"),
-        _likeness(constant(model.templates, "array<array<array<int>>>")[label]).alias("likeness"),
+    probabilities = F.transform(logits, lambda logit: 1 / (1 + F.exp(-logit)))
+    judged = _hits(paragraphs, _PARAGRAPH, model.ngrams).withColumn("probabilities", probabilities)
+    none = F.aggregate("probabilities", F.lit(1.0), lambda rest, chance: rest * (1 - chance))
+    return computed_once(judged, "probabilities").withColumn(UNKNOWN, none)
+
+
+def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
+    """A row per paragraph and family that the classifier predicts and a template confirms.
+
+    Beside its ``probability`` stand the ``likeness`` to the template, which is the weight of the
+    n-grams found in order, and their number as ``evidence``.
+    """
+    predicted = (
+        classify_paragraphs(docs, model)
+        .select("*", F.posexplode("probabilities").alias("label", "probability"))
+        .where(F.col("probability") >= MIN_PROBABILITY)
+    )
+    family = name_at(model.families, "label").alias("family")
+    return (
+        _compared(predicted, [*_PARAGRAPH, "probability"], model.templates)
+        .where("follows")
+        .groupBy(*_PARAGRAPH, "label", "probability")
+        .agg(F.max(F.struct("evidence", "likeness")).alias("best"))
+        .select(*_PARAGRAPH, family, "probability", "best.likeness", "best.evidence")
     )
-    sure = (F.col("probability") >= min_probability) & (F.col("likeness") >= min_likeness)
-    return judged.withColumn("confirmed", sure & (F.col("family") != UNKNOWN))
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Per ``doc_id``: all confirmed ``licenses``, their ``n_notices``, and the surest of them.
+    """Per ``doc_id``: all confirmed ``licenses``, their ``n_notices``, and the main ``license``.
 
-    That one is given as ``license``, ``probability`` and ``likeness``; a tie goes to the earlier
-    paragraph. A document without a notice, such as a null or empty one, is ``unknown`` with null
-    figures. Rows that share an id, or have none, are one document, in which equal texts count once.
-    Other columns are ignored. Texts of any length are scanned whole, and an empty table gives no
-    rows.
+    That is the family with the most ``evidence`` over all its notices, given with their highest
+    ``probability`` and ``likeness``. A tie goes to the earlier paragraph, then to the earlier name.
+    "All rights reserved" is no notice of its own if a grant follows it closely.
+
+    A document without a notice, such as a null or empty one, is ``unknown`` with null figures. Rows
+    that share an id, or have none, are one document, in which equal texts count once. Other columns
+    are ignored. Texts of any length are scanned whole, and an empty table gives no rows.
     """
-    surest = F.struct("probability", (-F.col("paragraph")).alias("earlier"), "family", "likeness")
+    ahead = Window.partitionBy("doc_id", "version").orderBy("paragraph")
+    is_grant = F.col("family") != RESERVED
+    counts = is_grant | ~F.bool_or(is_grant).over(ahead.rangeBetween(0, PREAMBLE_PARAGRAPHS))
+    figures = F.struct("family", "probability", "likeness", "evidence")
     found = (
-        classify_paragraphs(docs, model)
-        .where("confirmed")
-        .groupBy(F.col("doc_id").alias("found_in"))
+        find_notices(docs, model)
+        .withColumn("counts", counts)
+        .where("counts")
+        .groupBy("doc_id", "family")
         .agg(
-            F.max(surest).alias("surest"),
-            F.sort_array(F.collect_set("family")).alias("licenses"),
+            *(F.max(name).alias(name) for name in ("probability", "likeness")),
+            F.sum("evidence").alias("evidence"),
+            F.min("paragraph").alias("first"),
             F.count("*").alias("n_notices"),
         )
+        .groupBy(F.col("doc_id").alias("found_in"))
+        .agg(
+            F.min_by(figures, F.struct(-F.col("evidence"), "first", "family")).alias("main"),
+            F.sort_array(F.collect_list("family")).alias("licenses"),
+            F.sum("n_notices").alias("n_notices"),
+        )
     )
     ids = docs.select("doc_id").distinct()
     return ids.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select(
         "doc_id",
-        F.coalesce("surest.family", F.lit(UNKNOWN)).alias("license"),
-        "surest.probability",
-        "surest.likeness",
+        F.coalesce("main.family", F.lit(UNKNOWN)).alias("license"),
+        "main.probability",
+        "main.likeness",
+        "main.evidence",
         F.coalesce("licenses", F.array()).alias("licenses"),
         F.coalesce("n_notices", F.lit(0)).alias("n_notices"),
     )
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-
+def _hits(rows: DataFrame, keys: list[str], ngrams: list[str]) -> DataFrame:
+    """The ``place`` and ``feature`` of all known n-grams in each ``text``, for rows that have any.
 
-def _telling_ngrams(text: str) -> Column:
-    """The distinct n-grams of a short text that have a word other than a stop word."""
-    words = _words(text)
-
-    def starting_at(_: Column, place: Column) -> Column:
-        return F.array(*(F.slice(words, place + 1, n + 1) for n in range(LONGEST_NGRAM)))
+    Each word is looked up alone and with the next one, so the text's own n-grams are never built.
+    """
+    entries = [dict(zip(("feature", "word", "next"), (at, *x.split()))) for at, x in enumerate(ngrams)]
+    known = _table(rows.sparkSession, entries, "feature int, word string, next string")
+    singles = known.where("next IS NULL").selectExpr("word", "feature AS single")
+    pairs = known.where("next IS NOT NULL").withColumnRenamed("feature", "pair")
+    plain = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
+    plain = F.regexp_replace(plain, NUMBER, f" {ANY_NUMBER} ")
+    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
+    own = [*keys, "n_words"]
+    neighbours = F.arrays_zip(
+        F.concat(F.lit([START]), "words").alias("word"), F.concat("words", F.lit([END])).alias("next")
+    )
+    return (
+        rows.select(*keys, words)
+        .withColumn("n_words", F.size("words"))
+        .select(*own, F.posexplode_outer(neighbours).alias("place", "both"))
+        .select(*own, "place", "both.*")
+        .join(F.broadcast(singles), "word", "left")
+        .join(F.broadcast(pairs), ["word", "next"], "left")
+        .where("single IS NOT NULL OR pair IS NOT NULL")
+        .select(*own, "place", F.explode(F.array("single", "pair")).alias("feature"))
+        .where("feature IS NOT NULL")
+        .groupBy(*own)
+        .agg(F.collect_set(F.struct("place", "feature")).alias("hits"))
+    )
 
-    def is_telling(ngram: Column) -> Column:
-        return F.exists(ngram, lambda word: ~word.isin(*STOP_WORDS))
 
-    telling = F.filter(F.flatten(F.transform(words, starting_at)), is_telling)
-    return F.array_distinct(F.transform(telling, lambda ngram: F.array_join(ngram, " ")))
+def _features() -> Column:
+    return F.sort_array(F.array_distinct("hits.feature"))
 
 
-def _features(rows: DataFrame, keys: list[str], ngrams: list[str]) -> DataFrame:
-    """The numbers of the n-grams among each row's ``words``, for the rows that have any.
+def _compared(candidates: DataFrame, keys: list[str], templates: list[dict]) -> DataFrame:
+    """Each run of ``hits`` that keeps to the order and spacing of a template of its ``label``.
 
-    Words are joined to the n-grams that they start, and the following words compared in place, so
-    the text's own n-grams are never built.
+    It ``follows`` the template if it has all required n-grams and enough ``likeness``.
     """
-    entries = [
-        {"feature": number, "word": ngram.split()[0], "following": ngram.split()[1:]}
-        for number, ngram in enumerate(ngrams)
-    ]
-    fields = "feature int, word string, following array<string>"
-    words = rows.select(*keys, "words", F.posexplode_outer("words").alias("place", "word"))
-    matched = words.join(F.broadcast(_table(rows.sparkSession, entries, fields)), "word")
-    for step in range(LONGEST_NGRAM - 1):
-        expected, actual = F.get("following", step), F.get("words", F.col("place") + step + 1)
-        matched = matched.where(expected.isNull() | (expected == actual))
-    return matched.groupBy(*keys).agg(F.sort_array(F.collect_set("feature")).alias("features"))
-
-
-def _likeness(templates: Column) -> Column:
-    """The largest share of a template's n-grams that are among ``features``; 0 without any."""
-
-    def share(template: Column) -> Column:
-        return F.try_divide(F.size(F.array_intersect(template, "features")), F.size(template))
-
-    return F.coalesce(F.array_max(F.transform(templates, share)), F.lit(0.0))
-
-
-def _damaged_copies(known: DataFrame) -> DataFrame:
-    """Copies of each labelled text that lack random words. Some follow a copyright line."""
-    example = F.xxhash64("label", "text", "copy")
-    follows_copyright = (F.col("label") > 0) & (F.col("copy") % 5 == 0)
-    text = F.concat_ws(" ", F.when(follows_copyright, COPYRIGHT_LINE), "text")
-
-    def survives(_: Column, place: Column) -> Column:
-        return F.pmod(F.xxhash64(example, place), 1000) >= 1000 * LOST_WORDS
-
-    return known.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES)))).select(
-        example.alias("example"),
-        "label",
-        F.filter(_words(text), survives).alias("words"),
-        F.lit(True).alias("is_copy"),
+    own = [*keys, "label", "template", "n_required"]
+    along = Window.partitionBy(*own).orderBy("place", "offset")
+    moved, ahead = (F.col(name) - F.lag(name).over(along) for name in ("place", "offset"))
+    known = _table(candidates.sparkSession, templates, _TEMPLATES)
+    return (
+        candidates.select(*keys, "label", "n_words", F.inline("hits"))
+        .join(F.broadcast(known), ["label", "feature"])
+        .where("place = offset OR NOT is_heading")
+        .where(f"n_words <= {SHORT_WORDS} OR NOT is_weak")
+        .withColumn("breaks", (ahead <= 0) | (F.abs(moved - ahead) > MAX_DRIFT))
+        .withColumn("run", F.count_if("breaks").over(along))
+        .groupBy(*own, "run")
+        .agg(
+            F.round(F.sum("weight"), 6).alias("likeness"),
+            F.count("*").alias("evidence"),
+            (F.count_if("required") == F.col("n_required")).alias("is_complete"),
+        )
+        .withColumn("follows", F.col("is_complete") & (F.col("likeness") >= MIN_LIKENESS))
     )
 
 
 def _ordinary_paragraphs(docs: DataFrame, limit: int) -> DataFrame:
+    """Examples without a label, under negative numbers."""
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(limit)
-    paragraphs = F.split("text", PARAGRAPH_BREAK)
-    example = F.xxhash64("doc_id", "text")
-    one = paragraphs[F.pmod(F.hash(example), F.size(paragraphs))]
+    paragraphs, draw = F.split("text", PARAGRAPH_BREAK), F.xxhash64("doc_id", "text")
     return (
         docs.select("doc_id", "text")
         .dropna()
         .join(F.broadcast(ids), "doc_id", "semi")
-        .select(example.alias("example"), F.lit(0), _words(one), F.lit(False))
+        .select(
+            draw.bitwiseOR(-(2**63)).alias("example"),
+            paragraphs[F.pmod(F.hash(draw), F.size(paragraphs))],
+            F.array(),
+            F.pmod(draw, HELD_EVERY) == 0,
+        )
         .orderBy("example")
         .limit(limit)
     )
 
 
-def _regress(examples: DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The weights per feature and class, and the biases per class."""
-    names = [str(number) for number in range(n_features)]
-    named = examples.withColumn("names", F.col("features").cast("array<string>"))
-    vectors = CountVectorizerModel.from_vocabulary(names, "names", "vector").transform(named)
-    fitted = LogisticRegression(
-        featuresCol="vector", family="multinomial", regParam=1e-4, standardization=False, maxIter=40
-    ).fit(vectors)
-    return fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
+def _regress(examples: DataFrame, labels: Sequence[int], terms: Vocabulary) -> np.ndarray:
+    """The weights per n-gram and label, with the biases as a last row.
 
-
-def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The factor on all logits and the shift of ``unknown`` that make the labels likeliest."""
-    only_unknown = np.eye(logits.shape[1])[0]
+    One regression is asked of each example and family whether the one states the other. Weights
+    that all families share learn the wordings, and each family's own weights learn the names.
+    """
+    shared = len(labels)
+
+    def cells(count: int, column: Column | int) -> Column:
+        weighed = F.filter("features", lambda feature: feature < count)
+        return F.transform(weighed, lambda feature: feature * (shared + 1) + column)
+
+    asked = examples.select("*", F.posexplode(F.lit(list(labels))).alias("column", "family"))
+    both = F.concat(cells(terms.n_own, F.col("column")), cells(terms.n_shared, shared))
+    stated = F.array_contains("labels", F.col("family")).cast("int")
+    regression = LogisticRegression(weightCol="count", regParam=1e-6, standardization=False, maxIter=60)
+    with cached(asked.select(stated, both.cast("array<string>"), "count")) as asked:
+        asked = asked.toDF("label", "cells", "count")
+        counter = CountVectorizer(inputCol="cells", outputCol="features").fit(asked)
+        fitted = regression.fit(counter.transform(asked))
+    weights = np.zeros((len(terms.ngrams) + 1, shared + 1))
+    weights.flat[list(map(int, counter.vocabulary))] = fitted.coefficients.toArray()
+    weights[-1, shared] = fitted.intercept
+    return weights[:, :shared] + weights[:, shared:]
+
+
+def _calibrate(logits: np.ndarray, stated: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """The factor on all logits and their shift under which the held-out answers are likeliest."""
+    signs = np.where(stated, -1, 1)
 
     def loss(setting: tuple[float, float]) -> float:
-        adjusted = setting[0] * logits + setting[1] * only_unknown
-        own = adjusted[np.arange(len(labels)), labels]
-        return (np.logaddexp.reduce(adjusted, axis=1) - own).mean()
+        return counts @ np.logaddexp(0, signs * (setting[0] * logits + setting[1])).sum(axis=1)
 
-    sharpness, shift = min(product(np.geomspace(0.25, 4, 17), np.linspace(-3, 3, 13)), key=loss)
-    return sharpness, shift * only_unknown
+    return min(product(np.geomspace(0.125, 2, 17), np.linspace(-3, 3, 13)), key=loss)
 
 
 def _table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:

@@ -18,9 +18,6 @@ SMOOTHING_STEPS = 12
 TRAINING_STEPS, MOMENTUM = 80, 0.9
 BALANCING_STEPS = 30
 
-# A vector that is e times as long is this far away in the graph; the opposite one is 2 away.
-LENGTH_WEIGHT = 2
-
 
 @dataclass(frozen=True)
 class Router:
@@ -141,7 +138,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _points(vectors: np.ndarray) -> np.ndarray:
-    """Each vector's direction, followed by its weighted logarithmic length."""
+    """Each vector's direction, followed by the logarithm of its length."""
     largest = np.abs(vectors).max(axis=1, keepdims=True)
     norms = np.linalg.norm(vectors / largest, axis=1, keepdims=True)
-    return np.hstack([vectors / largest / norms, LENGTH_WEIGHT * (np.log(largest) + np.log(norms))])
+    return np.hstack([vectors / largest / norms, np.log(largest) + np.log(norms)])

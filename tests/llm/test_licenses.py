@@ -2,31 +2,59 @@
 
 import pytest
 
-from neuraltable.llm.license_notices import NOTICES
-from neuraltable.llm.licenses import classify_paragraphs, fit_license_model, scan_licenses
+from neuraltable.llm.license_notices import FAMILIES
+from neuraltable.llm.licenses import (
+    MIN_PROBABILITY,
+    classify_paragraphs,
+    find_notices,
+    fit_license_model,
+    scan_licenses,
+)
 from tests.building import rows_of
 from tests.comparing import physical_plan
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.plain_licenses import PlainScanner
 
 WORDINGS = {
     "Released under the MIT License.": "mit",
+    "MIT License": "mit",
+    "The MIT License (MIT)": "mit",
     "this project is LICENSED under the mit license, see the file": "mit",
     "# Licensed under the Apache License,\n# Version 2.0": "apache",
     "Copyright 2020 Example. All rights reserved. Licensed under the Apache License.": "apache",
     "Available under a BSD 3-Clause License.": "bsd",
+    f"Copyright (c) Example.\nAll rights reserved.\n\n{FAMILIES['bsd'].grants[0]}:": "bsd",
     "This work is licensed under the GNU General Public License, version 3.": "gpl",
+    "License: GPLv3": "gpl",
+    "Licence: GPL-2.0-or-later": "gpl",
     "Distributed under the GNU Lesser General Public License.": "lgpl",
+    "  GNU LIBRARY GENERAL PUBLIC LICENSE\n   Version 2, June 1991": "lgpl",
     "It is provided under the GNU Affero General Public License v3.": "agpl",
     "// SPDX-License-Identifier: MPL-2.0": "mpl",
+    "SPDX-License-Identifier: MIT OR Apache-2.0": "apache mit",
+    "Dual-licensed under the ISC License and the GNU GPL.": "gpl isc",
     "Photo licensed under CC BY 4.0": "cc-by",
     "Text is available under the Creative Commons Attribution-ShareAlike License.": "cc-by-sa",
     "Figures are licensed under CC BY-NC 4.0.": "cc-by-nc",
     "(c) 1999 Example Press, all rights reserved": "proprietary",
-    "Licensed under the Teapot License.": "unknown",
-    "They studied at MIT and flew an Apache.": "unknown",
-    "The general public needs a license to fish.": "unknown",
+    "Licensed under the Teapot License.": "",
+    "Licensed under the GNU Free Documentation License.": "",
+    "SPDX-License-Identifier: EPL-2.0": "",
+    "Licensed under the Eclipse Public License, Version 2.0.": "",
+    "They studied at MIT and flew an Apache.": "",
+    "The general public needs a license to fish.": "",
+    "It complements the GNU General Public License, which is a copyleft license.": "",
+    f"A site may move its pages under CC-BY-SA {'if this and that holds, ' * 6}or not.": "",
 }
 
+FRESH_WORDINGS = (
+    "Our dataset is offered under the {}, so please cite us.",
+    "* @license {}",
+    "Everything in this repository falls under {} terms.",
+    "Contributions are accepted subject to the {}!",
+    "Acme Widgets is open-source software licenced under the {}.",
+)
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -34,28 +62,77 @@ def model(spark):
     return fit_license_model(documents(spark, enumerate(texts)))
 
 
-def test_unseen_wordings_get_their_family(spark, model):
-    texts = [f"First paragraph.\n{wording}\n\nLast one" for wording in WORDINGS]
+def licenses_of(spark, model, texts) -> list[str]:
     found = scan_licenses(documents(spark, enumerate(texts)), model).orderBy("doc_id")
-    assert dict(zip(WORDINGS, (row.license for row in found.collect()))) == WORDINGS
     assert "Python" not in physical_plan(found) and "Arrow" not in physical_plan(found)
+    return [" ".join(row.licenses) for row in found.collect()]
+
+
+def test_unseen_wordings_get_their_families(spark, model):
+    texts = [f"First paragraph.\n{wording}\n\nLast one" for wording in WORDINGS]
+    assert dict(zip(WORDINGS, licenses_of(spark, model, texts))) == WORDINGS
+    named = [(family, name) for family, own in FAMILIES.items() for name in own.names]
+    fresh = {wording.format(name): family for family, name in named for wording in FRESH_WORDINGS}
+    right = map(str.__eq__, licenses_of(spark, model, fresh), fresh.values())
+    assert sum(right) >= 0.95 * len(fresh)
+
+
+def test_families_left_out_of_training_are_unknown(spark):
+    left_out = ("apache", "isc", "lgpl", "cc-by-nd")
+    known = {name: family for name, family in FAMILIES.items() if name not in left_out}
+    texts = [grant for name in left_out for grant in FAMILIES[name].grants]
+    for wording in ("Licensed under the {}.", "SPDX-License-Identifier: {}", "{}"):
+        texts += [wording.format(each) for name in left_out for each in FAMILIES[name].names]
+    model = fit_license_model(documents(spark, []), known)
+    assert licenses_of(spark, model, [*texts, "License: MIT"]) == [""] * len(texts) + ["mit"]
+
+
+def test_the_classifier_alone_tells_unknown_paragraphs_from_notices(spark, model):
+    texts = {text: own for text, own in WORDINGS.items() if "\n" not in text}
+    found = classify_paragraphs(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    errors = [row.unknown - (not own) for row, own in zip(found.collect(), texts.values(), strict=True)]
+    assert sum(error**2 for error in errors) / len(errors) < 0.05
+
+
+def test_a_plain_scanner_finds_the_same_notices(spark, model):
+    grants = [grant.split() for family in FAMILIES.values() for grant in family.grants]
+    texts = [*WORDINGS, "\n".join(WORDINGS), " ".join(WORDINGS)]
+    texts += [" ".join(words[:at] + ["and so on"] + words[at + 2 :]) for words in grants for at in (3, 9)]
+    found = find_notices(documents(spark, enumerate(texts)), model).drop("version")
+    scanner = PlainScanner(model)
+    expected = [(at, *notice) for at, text in enumerate(texts) for notice in scanner.notices(text)]
+    assert sorted(found.collect()) == [pytest.approx(row) for row in sorted(expected)]
+
+
+def test_a_prediction_needs_most_of_its_template_in_order(spark, model):
+    words = FAMILIES["mit"].grants[0].split()
+    backwards = [word for start in range(40, -1, -10) for word in words[start : start + 10]]
+    docs = documents(spark, [(1, words[:22]), (2, backwards), (3, words)])
+    predicted = classify_paragraphs(docs, model).collect()
+    assert all(max(row.probabilities) == row.probabilities[0] > MIN_PROBABILITY for row in predicted)
+    assert rows_of(find_notices(docs, model).select("doc_id", "family", "likeness")) == [(3, "mit", 1)]
 
 
-def test_a_prediction_needs_its_template(spark, model):
-    first_half = NOTICES["mit"][-1].split()[:28]
-    (found,) = classify_paragraphs(documents(spark, [(1, first_half)]), model).collect()
-    assert (found.family, found.confirmed) == ("mit", False) and found.likeness < 0.6
+def test_evidence_adds_up_and_a_tie_goes_to_the_earlier_notice(spark, model):
+    aside = "Some libraries are covered by the GNU Lesser General Public License instead."
+    texts = [f"{aside}\n{FAMILIES['gpl'].grants[0]}", f"{aside}\n" + "Released under GPLv3.\n" * 4]
+    texts += ["License: MIT.\nLicense: ISC.", "Released under MIT or ISC."]
+    found = scan_licenses(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [row.license for row in found] == ["gpl", "gpl", "mit", "isc"]
+    assert [len(row.licenses) for row in found[2:]] == [2, 2]
 
 
 def test_odd_rows(spark, model):
     both = "Licensed under the ISC License.\nAll rights reserved.\nAll rights reserved."
     long = [*prose(0, 200_000), "Licensed under the BSD License."]
     rows = [(1, None), (2, ""), (3, both), (3, both), (4, long), (None, "All rights reserved.")]
+    rows += [(5, ["Licensed under the MIT License"] * 5000)]
     docs = with_clashing_columns(documents(spark, rows), "paragraph", "license", "features")
     assert rows_of(scan_licenses(docs, model).select("doc_id", "licenses", "n_notices")) == [
         (1, [], 0),
         (2, [], 0),
         (3, ["isc", "proprietary"], 3),
         (4, ["bsd"], 1),
+        (5, ["mit"], 1),
         (None, ["proprietary"], 1),
     ]

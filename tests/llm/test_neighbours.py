@@ -55,8 +55,8 @@ def test_few_partitions_reach_the_wanted_recall_with_exact_scores(spark, cluster
 
 def test_the_share_of_rows_scored_falls_as_the_table_grows(spark):
     measured, n_partitions = [], []
-    for n_rows in (4000, 64_000):
-        index = neighbours.build_index(table_of(spark, clusters(n_rows, n_rows // 100, 0.3)), 100)
+    for n_rows in (4000, 48_000):
+        index = neighbours.build_index(table_of(spark, clusters(n_rows, 40, 0.7)), 100)
         least = index.least_chance(index.rows.where("vec_id % 2 = 1"), 10)
         measured.append(index.measure(index.rows.where("vec_id % 2 = 0"), 10, least))
         n_partitions.append(index.rows.select("partition").distinct().count())
