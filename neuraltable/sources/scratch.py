@@ -7,16 +7,17 @@ from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from neuraltable.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+BYTES_PER_TASK = 64 * 2**20
+
 type Stage = Callable[[DataFrame], DataFrame]
 
-_STAGED_ROWS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_STAGED_ROWS: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,19 +62,35 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
 
     def stage(frame: DataFrame) -> DataFrame:
         path = f"{folder}/{uuid4().hex}"
-        written = Observation()
-        frame.observe(written, F.count("*").alias("rows")).write.parquet(path, compression="zstd")
+        frame.write.parquet(path, compression="zstd")
         stored = spark.read.schema(frame.schema).parquet(path)
-        _STAGED_ROWS[stored] = written.get["rows"]
+        _STAGED_ROWS[stored] = None
         return stored
 
     with temporary_folder(spark, purpose) as folder:
         yield stage
 
 
+def narrowed(stage: Stage, n_bytes: int) -> Stage:
+    """A stage for the many steps of a job on so many bytes, whatever the shuffle partitions are.
+
+    It uses a task per ``BYTES_PER_TASK``, but never fewer than there are cores.
+    """
+
+    def stage_narrowly(frame: DataFrame) -> DataFrame:
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        return stage(frame.coalesce(max(cores, n_bytes // BYTES_PER_TASK)))
+
+    return stage_narrowly
+
+
 def row_count(frame: DataFrame) -> int:
-    """The number of rows. That of a staged table was noted as it was written, and costs no job."""
-    return _STAGED_ROWS[frame] if frame in _STAGED_ROWS else frame.count()
+    """The number of rows. A staged table is counted only once, from the footers of its files."""
+    if frame not in _STAGED_ROWS:
+        return frame.count()
+    if _STAGED_ROWS[frame] is None:
+        _STAGED_ROWS[frame] = frame.count()
+    return _STAGED_ROWS[frame]
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from neuraltable.run import VAL, Metrics, Run
 from neuraltable.settings import NESTEROV, Settings
 from neuraltable.sources.model_store import STORE_TABLES, ModelStore
 from neuraltable.sources.sample_files import read_raw_samples, read_splits
-from neuraltable.sources.scratch import new_folder, row_count, staging
+from neuraltable.sources.scratch import BYTES_PER_TASK, narrowed, new_folder, row_count, staging
 from neuraltable.sources.tables import write_tables
 from neuraltable.sources.training_state import load_state, save_state
 from neuraltable.sources.versions import Versions
@@ -56,11 +56,15 @@ def test_a_cluster_must_name_its_shared_folder():
     assert new_folder(named, "work").startswith("hdfs:///shared/work-")
 
 
-def test_a_staged_table_knows_its_rows_though_tasks_were_retried(spark, monkeypatch):
+def test_a_staged_table_is_sized_by_bytes_and_counted_once(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
     with staging(spark, "test") as stage:
-        tables = stage(flaky(spark.range(1000))), stage(spark.range(9).groupBy("id").max().limit(0))
-        monkeypatch.delattr(type(tables[0]), "count")
-        assert list(map(row_count, tables)) == [1000, 0]
+        rows = spark.range(1000, numPartitions=3 * cores)
+        tables = [narrowed(stage, n_tasks * BYTES_PER_TASK)(rows) for n_tasks in (0, 2 * cores)]
+        assert [len(table.inputFiles()) for table in tables] == [cores, 2 * cores]
+        assert row_count(tables[0]) == 1000
+        monkeypatch.delattr(type(rows), "count")
+        assert row_count(tables[0]) == 1000
 
 
 def test_running_sums_span_all_ranges(spark):
