@@ -201,7 +201,7 @@ def _blended(sketches: DataFrame, depth: int, fences: Fences, stage: Stage) -> D
         bins, size = F.collect_list(scaled).alias("bins"), (len(fences.rules) + 1) * _SKETCH_BYTES
         parents = _blended(sketches, depth - 1, fences, stage)
         parents = stage(parents.groupBy(F.col("group").alias("parent")).agg(bins))
-        groups = sketches.select(_group(depth), _group(depth - 1)).toDF("group", "parent").distinct()
+        groups = counts.select("group", F.slice("group", 1, depth - 1).alias("parent")).distinct()
         borrowed = join_group_table(groups, parents, "parent", "group", size)
         counts = counts.union(borrowed.select("group", F.inline("bins")))
     total = F.sum("n").over(Window.partitionBy("group", "measure"))

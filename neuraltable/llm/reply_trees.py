@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from neuraltable.llm.chat_template import END, escape, turn_head
 from neuraltable.operators.skew import hot_keys, join_group_table, salted_join
-from neuraltable.sources.scratch import Stage, checkpointed, staging
+from neuraltable.sources.scratch import Stage, checkpointed, narrowed, row_count, staging
 
 _BYTES_PER_JUMP = 160
 
@@ -65,6 +65,7 @@ def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
     """Each ``node``, a pair of tree and message id, with its ``depth`` on each chosen ``path``."""
     with staging(nodes.sparkSession, "reply-trees") as stage:
         nodes = stage(nodes)
+        stage = narrowed(stage, row_count(nodes) * _BYTES_PER_JUMP)
         paths, jumps = _paths_to_roots(nodes, stage)
         parents = nodes.select(F.col("parent").alias("node")).distinct()
         best_first = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("depth"), "node")

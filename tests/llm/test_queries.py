@@ -1,20 +1,40 @@
 """The corpus queries and the pipeline on the given tables, with odd rows, and on empty ones."""
 
+import base64
+import zlib
+from collections import Counter
 from hashlib import sha256
+from itertools import cycle
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 
 import corpus_pipeline
 from neuraltable.llm import queries, queries_sql
 from neuraltable.sources.scratch import shared_folder, staging
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import prose, with_clashing_columns, words_of
+from tests.llm import plain_corpus, plain_tokens
+from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
 
-TABLES = ("documents", "labels", "pages", "embeddings")
+TABLES = ("documents", "labels", "pages", "embeddings", "conversations")
+
+# The split pattern of the byte-level vocabulary.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# The licence lines that the test documents hold.
+LICENSE_LINES = {
+    "apache": "Licensed under the Apache License, Version 2.0.",
+    "cc-by-nc": "Licensed under CC BY-NC 4.0.",
+    "gpl": "This work is licensed under the GNU General Public License, version 3.",
+    "mit": "Released under the MIT License.",
+    "proprietary": "All rights reserved.",
+}
 
 PASSAGE = " ".join(prose(0, 60))
 ORIGINAL = " ".join(prose(1, 300))
@@ -49,6 +69,11 @@ def corpus(medium_tables, tmp_path_factory) -> str:
     return write_tables(medium_tables, tmp_path_factory.mktemp("corpus"), extended)
 
 
+@pytest.fixture(scope="module")
+def large_tables(data_folder) -> str:
+    return str(data_folder / "sf0.1")
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(small_tables, tmp_path_factory) -> str:
     return write_tables(small_tables, tmp_path_factory.mktemp("none"), lambda _, table: table[:0])
@@ -63,6 +88,23 @@ def run_sql(folder: str, statement: str, **more: pa.Table) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+@pytest.fixture(scope="module")
+def docs(corpus) -> pd.DataFrame:
+    return pd.read_parquet(f"{corpus}/documents.parquet").sort_values("doc_id").set_index("doc_id")
+
+
+def in_order(result: pa.Table) -> list[tuple]:
+    return sorted(zip(*result.to_pydict().values()))
+
+
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
+def formatted_conversations(spark, folder):
+    return queries.conversation_digests(queries.read_corpus_table(spark, folder, "conversations"))
+
+
 def case(query, *values, tables: str = "corpus"):
     mark = pytest.mark.query(run=query, tables=tables)
     return pytest.param(*values, id=query.__name__, marks=mark)
@@ -74,6 +116,7 @@ def case(query, *values, tables: str = "corpus"):
         case(queries.warc_round_trip, queries_sql.WARC_ROUND_TRIP),
         case(queries.substring_dedup, queries_sql.SUBSTRING_DEDUP),
         case(queries.quality_rules, queries_sql.QUALITY_MEASURES),
+        case(queries.filter_interactions, queries_sql.FILTER_INTERACTIONS),
     ],
 )
 def test_query_matches_its_statement(result, corpus, statement):
@@ -81,17 +124,116 @@ def test_query_matches_its_statement(result, corpus, statement):
     assert_same_rows(result.select(expected.column_names), expected)
 
 
-@pytest.mark.query(run=queries.quality_rules, tables="corpus")
-def test_quality_verdicts_agree_with_the_labels(result, corpus):
-    agreement = "SELECT avg((kept = (quality = 1))::int) FROM found JOIN labels USING (doc_id)"
-    assert run_sql(corpus, f"{agreement} WHERE n_words >= 50", found=result)[0][0].as_py() > 0.98
+@pytest.mark.query(run=formatted_conversations, tables="corpus")
+def test_conversations_are_read_back(result, corpus):
+    expected, turns = [], pd.read_parquet(f"{corpus}/conversations.parquet").sort_values("turn")
+    for conv_id, own in turns.groupby("conv_id"):
+        whole = "".join(own.role + "\n" + own.text + "\n")
+        trained = "".join(own.text[own.role == "assistant"])
+        expected.append((conv_id, len(own), digest(whole), len(trained), digest(trained)))
+    assert [row[:5] for row in in_order(result)] == expected
+
+
+@pytest.mark.query(run=queries.near_duplicates, tables="corpus")
+def test_near_duplicates_are_those_of_all_pairs(result, docs):
+    found = {doc_id: class_id for doc_id, class_id, *_ in in_order(result)}
+    links = plain_corpus.similar_pairs(docs.text.to_dict())
+    unequal = [found[a] == found[b] for a, b in links if docs.text[a] != docs.text[b]]
+    assert len(unequal) > 50 and np.mean(unequal) >= 0.98
+    classes = plain_corpus.smallest_reached(docs.index, links)
+    assert all(classes[doc_id] == classes[found[doc_id]] for doc_id in docs.index)
+
+
+@pytest.mark.query(run=queries.license_scan, tables="corpus")
+def test_every_licence_line_is_named_and_nothing_else(result, docs):
+    stated = [
+        [family for family, line in LICENSE_LINES.items() if line in (text or "")]
+        for text in docs.text
+    ]
+    assert result.sort_by("doc_id")["licenses"].to_pylist() == stated and any(stated)
 
 
 @pytest.mark.query(run=queries.toxicity_scores, tables="corpus")
 def test_toxicity_is_predicted_for_held_out_documents(result, corpus):
+    rates = "SELECT avg(predicted) FROM found JOIN labels USING (doc_id) WHERE held_out"
+    found = run_sql(corpus, f"{rates} GROUP BY toxic ORDER BY toxic", found=result)
+    false_alarms, recall = found[0].to_pylist()
     accuracy = "SELECT avg((predicted = toxic)::int) FROM found JOIN labels USING (doc_id)"
     assert run_sql(corpus, f"{accuracy} WHERE held_out", found=result)[0][0].as_py() > 0.95
-    assert result["score"].null_count == 0
+    # Some 45 toxic examples show only part of the insults of the rarer languages.
+    assert recall >= 0.6 and false_alarms <= 0.01 and result["score"].null_count == 0
+
+
+@pytest.mark.query(run=queries.toxicity_scores, tables="large_tables")
+def test_nine_in_ten_toxic_documents_are_found_with_enough_labels(result, large_tables):
+    rates = "SELECT avg(predicted) FROM found JOIN labels USING (doc_id) WHERE held_out"
+    found = run_sql(large_tables, f"{rates} GROUP BY toxic ORDER BY toxic", found=result)
+    false_alarms, recall = found[0].to_pylist()
+    assert recall >= 0.9 and false_alarms <= 0.01
+
+
+@pytest.mark.query(run=queries.bpe_round_trip, tables="corpus")
+def test_ids_are_those_of_tiktoken(result, docs):
+    lines = map(bytes.split, queries.tokenizer_file(queries.RANK_FILE).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    encoding = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = docs.text.fillna("")
+    assert in_order(result) == [
+        (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(texts[doc_id]))
+        for doc_id, ids in texts.map(encoding.encode_ordinary).items()
+    ]
+
+
+@pytest.mark.query(run=queries.quality_rules, tables="corpus")
+def test_quality_verdicts_agree_with_exact_quantiles_and_the_labels(result, corpus, docs):
+    table = result.to_pandas().join(docs[["lang", "source"]].fillna(""), "doc_id")
+    limits = plain_corpus.quality_limits(table)
+    for row in table[~table.base_failed].itertuples():
+        own = limits[row.lang, row.source].items()
+        assert row.kept == all(low <= getattr(row, n) / row.n_words <= high for n, (low, high) in own)
+    agreement = "SELECT avg((kept = (quality = 1))::int) FROM found JOIN labels USING (doc_id)"
+    assert run_sql(corpus, f"{agreement} WHERE n_words >= 50", found=result)[0][0].as_py() > 0.98
+
+
+@pytest.mark.query(run=queries.nearest_neighbours, tables="corpus")
+def test_neighbours_are_mostly_those_of_brute_force(result, corpus):
+    table = pd.read_parquet(f"{corpus}/embeddings.parquet").set_index("vec_id")
+    vectors = np.stack(table.embedding).astype(float)
+    scores = pd.DataFrame(vectors @ vectors.T, table.index, table.index)
+    found, recalls = result.to_pandas().sort_values("rank").groupby("query_id"), []
+    for query_id in table.index[table.index % 20 == 0]:
+        own, true = found.get_group(query_id), scores[query_id].drop(query_id)
+        assert list(own["rank"]) == list(range(1, 21)) and own.score.is_monotonic_decreasing
+        assert list(own.score) == pytest.approx(list(true[own.vec_id]), abs=1e-12)
+        recalls.append(own.vec_id.isin(true.nlargest(20).index).mean())
+    assert np.mean(recalls) >= 0.9 and len(found) == len(recalls)
+
+
+@pytest.mark.query(run=queries.source_mix, tables="corpus")
+def test_the_mix_meets_its_targets_in_several_shards(result, docs):
+    sizes, sources = docs.text.map(words_of).map(len), docs.source.fillna("~ last")
+    totals = sizes.groupby(sources).sum().to_dict()
+    targets = plain_corpus.reshared_targets(totals, dict(zip(totals, cycle((5, 2, 1)))))
+    found = result.to_pandas().set_index("doc_id").sort_index()
+    assert found["size"].equals(sizes) and found.source_size.equals(sources.map(totals))
+    assert list(found.target) == pytest.approx(list(sources.map(targets)))
+    assert found.taken.groupby(sources).sum().to_dict() == pytest.approx(targets, abs=0.5)
+    assert (found.taken <= 3 * sizes).all() and set(np.concatenate(list(found.shards))) == {*range(16)}
+
+
+@pytest.mark.query(run=queries.token_file_round_trip, tables="corpus")
+def test_token_files_hold_the_ids_of_whole_texts(result, docs):
+    expected, start = [], 0
+    for doc_id, text in docs.text.items():
+        ids = np.array([*plain_tokens.word_ids(text), 2], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert in_order(result) == expected
+
+
+@pytest.mark.query(run=queries.tokenizer_alignment, tables="corpus")
+def test_alignments_are_those_of_one_text_at_a_time(result, docs):
+    assert in_order(result) == sorted(plain_tokens.alignment_rows(list(docs.text.items())))
 
 
 @pytest.mark.parametrize(
@@ -108,6 +250,9 @@ def test_toxicity_is_predicted_for_held_out_documents(result, corpus):
             queries.substring_dedup: "doc_id",
             queries.nearest_neighbours: "query_id",
             queries.source_mix: "doc_id",
+            queries.token_file_round_trip: "doc_id",
+            queries.tokenizer_alignment: "doc_id",
+            queries.filter_interactions: "part",
             corpus_pipeline.run: "doc_id",
         }.items()
     ],
@@ -116,14 +261,19 @@ def test_empty_tables_give_no_rows(result, key):
     assert (result.num_rows, result.column_names[0]) == (0, key)
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, corpus):
-    docs = with_clashing_columns(queries.read_corpus_table(spark, corpus, "documents"))
+def rows_after_each_stage(spark, docs, corpus) -> list[list]:
+    docs = with_clashing_columns(docs)
     columns, seen = docs.columns, []
     with staging(spark, "stages") as stage:
         for _, step in corpus_pipeline.STAGES:
             assert docs.columns == columns
             docs = stage(step(spark, docs, corpus))
             seen.append(docs.collect())
+    return seen
+
+
+def test_each_stage_of_the_pipeline_takes_effect(spark, corpus):
+    seen = rows_after_each_stage(spark, queries.read_corpus_table(spark, corpus, "documents"), corpus)
     assert not list(Path(shared_folder(spark)).glob("stages-*"))
     polite, distinct, cut = ({row.doc_id: row for row in rows} for rows in seen[:3])
     added = [row["doc_id"] for row in ADDED["documents"]]
@@ -137,3 +287,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus):
     assert all(row.n_chars == len(row.text) for row in mixed)
     digests = sorted((row.doc_id, sha256(row.text.encode()).hexdigest()) for row in mixed)
     assert sorted((row.doc_id, row.decoded_sha256) for row in encoded) == digests
+
+
+def test_the_pipeline_takes_long_texts_repeated_rows_and_null_ids(spark, corpus):
+    long = prose(5, 200_000)
+    rows = [(-9, long), (-8, [*long, "copy"]), (-7, [*prose(6, 100), *long[-60:]], None, None)]
+    rows += [(-6, "said twice"), (-6, "said twice"), (None, "no id"), (None, "no id"), (None, None)]
+    polite, distinct, cut, mixed, encoded = rows_after_each_stage(spark, documents(spark, rows), corpus)
+    assert len(polite) == len(rows)
+    assert Counter(row.doc_id for row in distinct) == {-9: 1, -7: 1, -6: 1, None: 3}
+    sizes = {(-9, 200_000), (-7, 100), (-6, 2), (None, 2), (None, 0)}
+    assert {(row.doc_id, len(words_of(row.text))) for row in cut} == sizes and len(cut) == 6
+    words = Counter(row.source for row in mixed for _ in words_of(row.text))
+    assert words == {None: 300, "web": 200_106 - 300}
+    digests = Counter((row.doc_id, digest(row.text)) for row in mixed)
+    assert Counter((row.doc_id, row.decoded_sha256) for row in encoded) == digests
