@@ -33,7 +33,10 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources weigh 5, 2 and 1 in turn. Empty ones go."""
+    """Draw blocks of words so that sources weigh 5, 2 and 1 in turn. Empty texts go.
+
+    A row is the piece of a document in one drawn block, so an id may come several times.
+    """
     return _recounted(mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS)).documents())
 
 
