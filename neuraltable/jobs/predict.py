@@ -153,7 +153,7 @@ def explain_dataset(store: ModelStore, name: str, data_path: str, output_folder:
     """Write the ``explanations`` of a saved model's malignant probability for a sample file."""
     model = store.model(name)
     rows = coerce_numeric(with_integer_id(read_sample_rows(store.spark, data_path)))
-    rows = keep_features(rows, model.scaler.features).select("line_id", "id", "diagnosis", "features")
+    rows = keep_features(rows.drop("file_name", "n_fields"), model.scaler.features)
     return publish_report({"explanations": explain(rows, model).drop("features")}, output_folder)
 
 

@@ -56,12 +56,13 @@ def retrain_monthly(
     and is trained again only if that has changed. All months that are due share each epoch's pass.
 
     Writes the ``predictions`` of all scorable rows, each scored month's ``metrics``, and the
-    ``months`` with their ``status``: ``trained``, ``unchanged`` or ``no_training_rows``. The rows of
+    ``months`` with their ``status``: ``trained``, ``unchanged`` or ``no_training_rows``. Rows of
     the last kind get no prediction.
     """
     spark, number = store.spark, 12 * F.year("received_at") + F.month("received_at") - 1
     rows = scorable_rows(samples).withColumn("part", number)
-    months = _months(rows, series, repr(settings).encode() + (start.parameters.data if start else b""))
+    recipe = repr(settings).encode() + (start.parameters.tobytes() if start else b"")
+    months = _months(rows, series, recipe)
     kept = _unchanged_models(store, months)
     due = [month for month in months if month.n_train and month.number not in kept]
     models = kept | (_trained_models(store, rows, due, settings, series, start) if due else {})
@@ -81,7 +82,8 @@ def retrain_monthly(
         scored = _written_predictions(dated.join(F.broadcast(listed), "part"), models, version)
         measures = (mean_binary_loss().alias("loss"), accuracy(), *confusion_cells())
         metrics = scored.where("n_train > 0").groupBy("month_start", "run_id").agg(*measures)
-        tables = write_tables({"metrics": metrics, "months": listed.drop("part").coalesce(1)}, version)
+        tables = {"metrics": metrics, "months": listed.drop("part").coalesce(1)}
+        tables = write_tables(tables, version)
     log.info("Wrote predictions, metrics, months to %s", version)
     return Report(version, {"predictions": scored, **tables})
 
@@ -108,7 +110,8 @@ def _unchanged_models(store: ModelStore, months: list[_Month]) -> dict[int, Mode
         return {}
     saved = store.table("runs", [month.run_id for month in months])
     digests = dict(saved.select("run_id", "trained_on").collect())
-    numbers = {each.run_id: each.number for each in months if digests.get(each.run_id) == each.trained_on}
+    current = (month for month in months if digests.get(month.run_id) == month.trained_on)
+    numbers = {month.run_id: month.number for month in current}
     return {numbers[run_id]: model for run_id, model in store.each_model(list(numbers))}
 
 

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 def read_training_splits(
     spark: SparkSession, data_folder: str, in_order: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """The usable rows of both splits. ``in_order`` numbers the training rows for repeatable draws."""
+    """The usable rows of both splits. ``in_order`` numbers training rows for repeatable draws."""
     return (
         training_rows(read_split(spark, data_folder, "train", in_order)),
         training_rows(read_split(spark, data_folder, "val")),

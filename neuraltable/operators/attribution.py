@@ -31,7 +31,7 @@ def explain(rows: DataFrame, model: Model, class_index: int = MALIGNANT) -> Data
     """Add how each of the ``features`` moved a row's probability of one class.
 
     That is the ``probability``, the ``base_probability`` of a sample at the scaler's means, the
-    signed ``contributions``, and the ``top_feature`` with the largest of them, the earlier of a tie.
+    signed ``contributions``, and the ``top_feature`` with the largest, the earlier of a tie.
     A row with a non-finite feature gets nulls.
     """
     width, network = shared_width([model]), model.network
@@ -43,7 +43,8 @@ def explain(rows: DataFrame, model: Model, class_index: int = MALIGNANT) -> Data
         raw, found = np.where(missing[:, None], model.scaler.mean, raw), np.empty(raw.shape)
         for some in _few_at_a_time(len(raw)):
             found[some] = contributions(network, model.scaler.inputs(raw[some]), class_index).T
-        values = model.probabilities(raw)[:, class_index], to_lists(found), abs(found).argmax(axis=1)
+        probabilities = model.probabilities(raw)[:, class_index]
+        values = probabilities, to_lists(found), abs(found).argmax(axis=1)
         names = ["probability", "contributions", "top"]
         return pa.StructArray.from_arrays(values, names, mask=pa.array(missing))
 
@@ -80,7 +81,8 @@ def contributions(network: Network, inputs: np.ndarray, class_index: int) -> np.
         np.add.at(totals.T, owners[~is_open], finer.T[~is_open])
         if not is_open.any():
             break
-        owners, whole = np.tile(owners[is_open], 2), np.hstack([lower[:, is_open], upper[:, is_open]])
+        owners = np.tile(owners[is_open], 2)
+        whole = np.hstack([lower[:, is_open], upper[:, is_open]])
         lows = np.append(lows[is_open], middles[is_open])
         highs = np.append(middles[is_open], highs[is_open])
     return totals

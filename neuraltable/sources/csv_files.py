@@ -41,13 +41,17 @@ _QUOTED = r'(?<![^,])"(?:[^"]++|"")*+'
 
 
 def read_csv(
-    spark: SparkSession, path: str, names: Sequence[str], header: bool = False, in_order: bool = True
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str],
+    header: bool = False,
+    in_order: bool = True,
 ) -> DataFrame:
     """Each record that isn't blank: ``line_id``, ``file_name``, ``n_fields`` and the named fields.
 
     Empty and absent fields are null. In a record with too many fields nobody can say which is
     which, so all are null. A field with text after its closing quote keeps its quotes, and a quote
-    that is never closed takes the rest of its file. With ``header``, the parts of ``write_csv`` lose
+    that is never closed takes the rest of its file. With ``header``, parts of ``write_csv`` lose
     their first record, and other files every record that consists of the names.
 
     Ids ascend in file order however the files are cut, for which the records are counted first.
@@ -82,7 +86,8 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of bounded part files with a header, keeping the spaces around values."""
     kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.options(maxRecordsPerFile=RECORDS_PER_PART, **_DIALECT, **kept).csv(path, header=True)
+    writer = rows.write.options(maxRecordsPerFile=RECORDS_PER_PART, **_DIALECT, **kept)
+    writer.csv(path, header=True)
     touch(rows.sparkSession, f"{path}/{_WRITTEN_MARKER}")
 
 

@@ -62,7 +62,7 @@ def small_blocks(spark, monkeypatch):
     return session_with_blocks(spark, 1500)
 
 
-@settings(deadline=None, max_examples=6, phases=["generate"], suppress_health_check=list(HealthCheck))
+@settings(deadline=None, max_examples=6, phases=["generate"], suppress_health_check=[*HealthCheck])
 @given(st.integers(0, 2**32), st.integers(2000, 20_000), st.sampled_from([0, 5000, 10**9]))
 def test_random_files_are_read_as_python_reads_them(
     spark, tmp_path_factory, monkeypatch, seed, block_bytes, whole_file_bytes
@@ -80,7 +80,8 @@ def test_random_files_are_read_as_python_reads_them(
 
 def test_a_table_of_lines_is_parsed_as_files_are(spark):
     content = "".join(random_file(random.Random(seed), ONE_LINE) + "\n" for seed in range(5))
-    lines = local_table(spark, enumerate(re.findall("[^\r\n]+", content)), "n int, line_text string")
+    numbered = enumerate(re.findall("[^\r\n]+", content))
+    lines = local_table(spark, numbered, "n int, line_text string")
     found = parse_lines(lines, NAMES).orderBy("n").drop("n", "line_text")
     assert found.collect() == as_python_reads(content)
 
@@ -93,7 +94,8 @@ def test_records_are_numbered_in_file_order_however_files_are_cut(spark, small_b
     for session, n_tasks in ((spark, 2), (small_blocks, 8)):
         records = read_raw_samples(session, str(tmp_path))
         found = records.select("line_id", F.concat_ws(",", *SAMPLE_COLUMNS)).collect()
-        assert sorted(found) == [*enumerate(lines[:10], 1), *enumerate(lines[10:], IDS_PER_FILE + 1)]
+        expected = [*enumerate(lines[:10], 1), *enumerate(lines[10:], IDS_PER_FILE + 1)]
+        assert sorted(found) == expected
         assert records.select(F.spark_partition_id()).distinct().count() >= n_tasks
     stored = set(Path(shared_folder(spark)).rglob("part-*")) - stored_before
     assert sum(path.stat().st_size for path in stored) < sum(map(len, lines)) / 4
@@ -114,7 +116,8 @@ def test_quotes_a_byte_order_mark_and_windows_line_ends_are_understood(spark, tm
     (tmp_path / "exported.csv").write_bytes(content)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
     rows = typed_samples(read_raw_samples(spark, str(tmp_path))).collect()
-    assert [(row.id, row.diagnosis, row.radius_mean, row[-1]) for row in rows] == [(7, "M", None, 2)] * 2
+    found = [(row.id, row.diagnosis, row.radius_mean, row[-1]) for row in rows]
+    assert found == [(7, "M", None, 2)] * 2
 
 
 def test_any_text_survives_an_export_in_bounded_parts(small_blocks, tmp_path, monkeypatch):

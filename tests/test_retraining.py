@@ -69,7 +69,7 @@ def test_a_rerun_trains_only_what_has_changed(spark, samples, tmp_path, monkeypa
     monkeypatch.setattr(model, "MAX_MODELS", 2)
     again, statuses = run(samples.repartition(3))
     assert statuses[1:] == ["unchanged"] * 3
-    calls = [rows_of(at["predictions"].select("row_id", "predicted_class")) for at in (first, again)]
+    calls = [rows_of(x["predictions"].select("row_id", "predicted_class")) for x in (first, again)]
     assert calls[0] == calls[1]
 
     relabelled = F.expr("if(month(received_at) = 3, translate(diagnosis, 'BM', 'MB'), diagnosis)")
