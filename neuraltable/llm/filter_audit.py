@@ -115,8 +115,8 @@ def audit_filters(
 ) -> FilterAudit:
     """Apply named filters to every whole ``text``, and find the survivors of each subset of them.
 
-    A filter is ``EXACT_COPY``, or the condition on ``text`` and its ``words`` under which a document
-    fails; where that is null, it passes. ``labels`` has ``doc_id``, ``quality`` and ``toxic``, and a
+    A filter is ``EXACT_COPY``, or the condition on ``text`` and its ``words`` under which a row
+    fails; where that is null, it passes. ``labels`` has ``doc_id``, ``quality`` and ``toxic``. A
     document is good or toxic if any of its labels is 1.
 
     A null text is empty, and a null part is the empty string. Repeated rows count each time, but

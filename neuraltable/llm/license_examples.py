@@ -141,7 +141,8 @@ def _plain_examples(families: Sequence[Family]) -> Iterator[Example]:
         yield from (Example(grant, labels, is_held(number)) for grant in family.grants)
         for name in family.names:
             headings = notices.HEADINGS if _can_stand_alone(name) else ()
-            for wordings, own in (notices.STATEMENTS, labels), (headings, labels), (notices.MENTIONS, []):
+            kinds = (notices.STATEMENTS, labels), (headings, labels), (notices.MENTIONS, [])
+            for wordings, own in kinds:
                 for place, wording in enumerate(wordings):
                     yield Example(wording.format(name), own, is_held(number) or is_held(place))
     yield from (Example(text, [], is_held(place)) for place, text in enumerate(notices.LOOKALIKES))

@@ -141,7 +141,8 @@ OTHER_FAMILIES = (
         (
             "Permission is hereby granted, free of charge, to any person or organization obtaining "
             "a copy of the software and accompanying documentation covered by this license (the "
-            '"Software") to use, reproduce, display, distribute, execute, and transmit the Software',
+            '"Software") to use, reproduce, display, distribute, execute, and transmit the '
+            "Software",
         ),
     ),
     Family(("CDDL", "Common Development and Distribution License")),
@@ -168,7 +169,8 @@ STATEMENTS = (
     "This project is licensed under the terms of the {}; see the LICENSE file for details.",
     "Distributed under the {}, version 2 or later.",
     "The content is published under the {} unless otherwise noted.",
-    "Use of this source code is governed by a {} style license that can be found in the LICENSE file.",
+    "Use of this source code is governed by a {} style license that can be found in the LICENSE "
+    "file.",
     "This file is subject to the terms and conditions of the {}.",
     "The code is {} licensed.",
     "You may use it under the terms of {}.",

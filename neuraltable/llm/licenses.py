@@ -78,7 +78,7 @@ class LicenseModel:
 def fit_license_model(
     docs: DataFrame, families: Mapping[str, Family] = FAMILIES, max_ordinary: int = 2000
 ) -> LicenseModel:
-    """Train on the families' notices, and on one paragraph each of up to ``max_ordinary`` documents.
+    """Train on the families' notices, and on a paragraph each of up to ``max_ordinary`` documents.
 
     Those paragraphs stand for ``unknown``, unless they follow a template. There need be none.
     """
@@ -208,7 +208,8 @@ def _hits(rows: DataFrame, keys: list[str], ngrams: list[str]) -> DataFrame:
 
     Each word is looked up alone and with the next one, so the text's own n-grams are never built.
     """
-    entries = [dict(zip(("feature", "word", "next"), (at, *x.split()))) for at, x in enumerate(ngrams)]
+    fields = ("feature", "word", "next")
+    entries = [dict(zip(fields, (number, *ngram.split()))) for number, ngram in enumerate(ngrams)]
     known = _table(rows.sparkSession, entries, "feature int, word string, next string")
     singles = known.where("next IS NULL").selectExpr("word", "feature AS single")
     pairs = known.where("next IS NOT NULL").withColumnRenamed("feature", "pair")
@@ -217,7 +218,8 @@ def _hits(rows: DataFrame, keys: list[str], ngrams: list[str]) -> DataFrame:
     words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
     own = [*keys, "n_words"]
     neighbours = F.arrays_zip(
-        F.concat(F.lit([START]), "words").alias("word"), F.concat("words", F.lit([END])).alias("next")
+        F.concat(F.lit([START]), "words").alias("word"),
+        F.concat("words", F.lit([END])).alias("next"),
     )
     return (
         rows.select(*keys, words)
@@ -298,7 +300,9 @@ def _regress(examples: DataFrame, labels: Sequence[int], terms: Vocabulary) -> n
     asked = examples.select("*", F.posexplode(F.lit(list(labels))).alias("column", "family"))
     both = F.concat(cells(terms.n_own, F.col("column")), cells(terms.n_shared, shared))
     stated = F.array_contains("labels", F.col("family")).cast("int")
-    regression = LogisticRegression(weightCol="count", regParam=1e-6, standardization=False, maxIter=60)
+    regression = LogisticRegression(
+        weightCol="count", regParam=1e-6, standardization=False, maxIter=60
+    )
     with cached(asked.select(stated, both.cast("array<string>"), "count")) as asked:
         asked = asked.toDF("label", "cells", "count")
         counter = CountVectorizer(inputCol="cells", outputCol="features").fit(asked)

@@ -35,7 +35,7 @@ type Weights = Mapping[str | None, float] | DataFrame
 class Mixture:
     """What a mix takes, without the texts.
 
-    ``uses`` has a row per input row: its ``row_key``, ``size``, ``source_size``, ``target``, and its
+    ``uses`` has a row per input row: its ``row_key``, ``size``, ``source_size``, ``target`` and
     ``pieces``, each with the ``shard`` and ``draw`` that took it, its ``first`` word and ``words``.
     """
 
@@ -46,7 +46,7 @@ class Mixture:
     seed: int
 
     def report(self) -> DataFrame:
-        """Per input row: its sizes and target, the words ``taken``, and the ``shards`` they go to."""
+        """Per input row: its sizes and target, the words ``taken``, and their ``shards``."""
         return self.uses.selectExpr(
             "row_key.doc_id",
             "size",
@@ -59,7 +59,7 @@ class Mixture:
         )
 
     def documents(self) -> DataFrame:
-        """The mix itself: a row per piece with the input's columns, in a shuffled partition per shard.
+        """The mix itself: a row per piece with the input's columns, each shard shuffled.
 
         Pieces keep the spacing after their words, so those of a whole document add up to its text.
         """
@@ -72,7 +72,8 @@ class Mixture:
         texts = F.coalesce(cut, F.array_repeat("row.text", F.size("pieces"))).alias("text")
         return (
             salted_join(self.uses.where("size(pieces) > 0"), rows, ["row_key"], hot, "number")
-            .select("row_key", "pieces", texts, F.col("row").withField("text", F.lit("")).alias("row"))
+            .select("row_key", "pieces", "row", texts)
+            .withColumn("row", F.col("row").withField("text", F.lit("")))
             .select("row_key", "row", F.inline(F.arrays_zip("pieces", "text")))
             .repartitionById(self.n_shards, "pieces.shard")
             .sortWithinPartitions(F.xxhash64("pieces", "row_key.draw"), "row_key")
@@ -107,13 +108,15 @@ def mix_sources(
     sized = docs.select(_row_key(seed), origin, word_count("text").alias("size"))
     with staging(docs.sparkSession, "mixing") as stage:
         sized = stage(sized.withColumn("number", F.monotonically_increasing_id()))
-        sizes = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+        totals = F.sum("size").alias("source_size"), F.count("*").alias("n")
+        sizes = sized.groupBy("origin").agg(*totals)
         targets = with_targets(stage(_weighted(sizes, weights)), share, max_epochs)
         sources = stage(_with_quotas(targets, block_words, stage))
-        n_words, n_draws = (total or 0 for total in sources.agg(F.sum("quota"), F.sum("draws")).first())
+        n_words, n_draws = sources.agg(F.sum("quota"), F.sum("draws")).fillna(0).first()
         n_shards = max(min_shards, math.ceil(n_words / shard_words))
         drawn = draw_blocks(sources, n_draws, n_shards, block_words, seed)
-        in_line = with_sums_before(sized, ["origin", "row_key", "number"], {"at": F.col("size")}, stage)
+        order = ["origin", "row_key", "number"]
+        in_line = with_sums_before(sized, order, {"at": F.col("size")}, stage)
         placed = join_group_table(in_line, sources, "origin", "number", 256)
         uses = checkpointed(_with_pieces(placed, drawn, block_words))
     return Mixture(docs, uses, n_shards, block_words, seed)
@@ -153,7 +156,7 @@ def with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame
 def draw_blocks(
     sources: DataFrame, n_draws: int, n_shards: int, block_words: int, seed: int
 ) -> DataFrame:
-    """Per ``draw``: its ``shard``, its ``block``, and how many of that block's words are ``wanted``.
+    """Per ``draw``: its ``shard``, its ``block``, and how many of the block's words are ``wanted``.
 
     In each epoch a source's full blocks are drawn in a new order, and its short last one after
     them. Only the source's very last draw may want less than its whole block.
@@ -171,14 +174,16 @@ def draw_blocks(
         epochs, places = np.divmod(draws - source["first_draw"], source["blocks"])
         blocks = permuted(places, source["source_size"] // block_words, source["key"] + epochs)
         left = source["quota"] - epochs * source["source_size"] - places * block_words
-        found = draws, shards.astype(np.int32), source["first_block"] + blocks, left.clip(max=block_words)
+        wanted = left.clip(max=block_words)
+        found = draws, shards.astype(np.int32), source["first_block"] + blocks, wanted
         return pa.table(found, ["draw", "shard", "block", "wanted"])
 
     sections = f"sequence(first_draw div {length}, (first_draw + draws - 1) div {length})"
     return (
         sources.where("draws > 0")
-        .withColumns({"key": F.xxhash64(F.lit(seed), "origin"), "section": F.explode(F.expr(sections))})
-        .select("section", "key", "source_size", "quota", "blocks", "draws", "first_block", "first_draw")
+        .withColumn("key", F.xxhash64(F.lit(seed), "origin"))
+        .withColumn("section", F.explode(F.expr(sections)))
+        .drop("origin")
         .groupBy("section")
         .applyInArrow(deal, "draw long, shard int, block long, wanted long")
         # Spark takes this table to be as small as that of the sources, and would broadcast it.
@@ -205,7 +210,8 @@ def _with_quotas(sources: DataFrame, block_words: int, stage: Stage) -> DataFram
         "*", "bigint(bround(target)) AS quota", f"{in_blocks('source_size')} AS blocks"
     ).withColumn("draws", F.expr(draws))
     firsts = {"first_word": "source_size", "first_block": "blocks", "first_draw": "draws"}
-    return with_sums_before(counted, ["origin"], {new: F.col(of) for new, of in firsts.items()}, stage)
+    amounts = {name: F.col(amount) for name, amount in firsts.items()}
+    return with_sums_before(counted, ["origin"], amounts, stage)
 
 
 def _with_pieces(rows: DataFrame, drawn: DataFrame, block_words: int) -> DataFrame:
@@ -236,12 +242,13 @@ def _word_ranges(text: Column, firsts: str, counts: str) -> Column:
     def of_text(words: Words, row: int, firsts: np.ndarray, counts: np.ndarray) -> list[bytes]:
         start, end = words.text_offsets[row : row + 2]
         borders = np.r_[start, words.starts[words.bounds[row] + 1 : words.bounds[row + 1]], end]
-        return [words.data[a:b].tobytes() for a, b in zip(borders[firsts], borders[firsts + counts])]
+        ranges = map(slice, borders[firsts], borders[firsts + counts])
+        return [words.data[some].tobytes() for some in ranges]
 
     @F.arrow_udf("array<string>")
     def word_ranges(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
         found = []
-        for rows in text_slices([pa.record_batch([texts, firsts, counts], ["text", "at", "count"])]):
+        for rows in text_slices([pa.record_batch({"text": texts, "at": firsts, "count": counts})]):
             words = Words.of(rows["text"])
             for row, (text, *ranges) in enumerate(zip(*rows.columns)):
                 ranges = (values.values.to_numpy() for values in ranges)

@@ -131,13 +131,15 @@ class VectorIndex:
         return _nearest(self.rows.mapInArrow(scan, _FOUND), k)
 
 
-def build_index(vectors: DataFrame, partition_rows: int = 1024, max_sample: int = 8192) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, partition_rows: int = 1024, max_sample: int = 8192
+) -> VectorIndex:
     """Index every usable row of ``(vec_id, embedding)``. Each router sees ``max_sample`` rows.
 
     Partitions get about ``partition_rows`` rows, or a sixteenth of a table that is too small for
     that. Vectors of each width form a tree of their own, and meet only queries of that width.
 
-    Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite
+    Rows without an id take no part, nor do vectors that are null, zero or hold a null or non-finite
     value. Of rows that share an id, the greatest vector counts. Other columns are ignored, and an
     empty index finds nothing.
     """
@@ -194,7 +196,8 @@ def _parts(sizes: DataFrame) -> DataFrame:
     """For each parent, the number and size of all its ``parts`` that have rows."""
     parent, part = (F.regexp_extract("partition", r"(.+)\.(.+)", group) for group in (1, 2))
     entry = F.struct(part.try_cast("int").alias("part"), "size")
-    return sizes.groupBy(parent.alias("partition")).agg(F.sort_array(F.collect_list(entry)).alias("parts"))
+    parts = F.sort_array(F.collect_list(entry)).alias("parts")
+    return sizes.groupBy(parent.alias("partition")).agg(parts)
 
 
 def _with_routers(rows: DataFrame, routers: DataFrame, step: Callable) -> DataFrame:

@@ -3,7 +3,7 @@
 Self-joins double the distance that each message looks up its tree, so a depth of ``d`` takes about
 ``log2 d`` rounds. They give every root-to-leaf path its length and score. The same jumps, replayed
 from the chosen leaves, then list those paths' messages. All that is done on ids. A text is shuffled
-twice, to meet its paths and to be formatted, and no task holds more than one conversation's at once.
+twice, to meet its paths and to be formatted, and no group is ever larger than one conversation.
 """
 
 from collections.abc import Sequence
@@ -50,13 +50,16 @@ def format_reply_trees(
     return _formatted(_best_paths(best_rows(), branches), texts, trained_roles)
 
 
-def format_conversations(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
     """``format_reply_trees`` for ``(conv_id, turn, role, text)``: each turn replies to the last.
 
     Rows go by turn, then role, then text, with nulls last. Gaps close and repeated rows all stay.
     """
     node = F.struct(F.col("conv_id").alias("tree_id"), F.col("turn").alias("id")).alias("node")
-    before = F.lag("node").over(Window.partitionBy("node.tree_id").orderBy(F.asc_nulls_last("node.id")))
+    by_turn = Window.partitionBy("node.tree_id").orderBy(F.asc_nulls_last("node.id"))
+    before = F.lag("node").over(by_turn)
     nodes = turns.select(node).distinct().withColumns({"parent": before, "score": F.lit(0.0)})
     return _formatted(_best_paths(nodes, 1), turns.select(node, "role", "text"), trained_roles)
 

@@ -9,6 +9,7 @@ comes from a tree of the same kind, so the law doesn't depend on the number of s
 """
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from neuraltable.llm.words import GOLDEN, mix
 
@@ -49,7 +50,7 @@ def split_quotas(
 
 
 def hypergeometric(
-    counts: np.ndarray, urns: np.ndarray, wanted: np.ndarray | list[int], random: np.random.Generator
+    counts: np.ndarray, urns: np.ndarray, wanted: ArrayLike, random: np.random.Generator
 ) -> np.ndarray:
     """How many of each colour are among the ``wanted`` items drawn from its urn, for many urns.
 

@@ -57,7 +57,7 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder, with_text: bool = Fals
 
 
 def list_groups(aligned: DataFrame) -> DataFrame:
-    """A row per group of ``align_tokens``: ``doc_id``, ``group`` from 0, ``a_ids`` and ``b_ids``."""
+    """Each group of ``align_tokens``: its ``doc_id``, ``group`` from 0, ``a_ids`` and ``b_ids``."""
 
     def as_lists(side: Side) -> pa.Array:
         offsets = np.append(0, side.group_sizes.cumsum())

@@ -65,7 +65,7 @@ class TrainingSequence(NamedTuple):
 
 
 def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout) -> None:
-    """Encode each row's whole ``text``, add the end id, and write all by ``doc_id`` to a new folder.
+    """Encode each whole ``text``, add the end id, and write all by ``doc_id`` to a new folder.
 
     A null or empty text is just the end id. Repeated rows are written each time, rows that share an
     id go by a hash of their texts, and those without an id come last. Other columns are ignored,

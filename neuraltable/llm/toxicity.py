@@ -165,7 +165,8 @@ def _train(counts: DataFrame, toxic: str, ordinary: str) -> Dictionaries:
 
     def best(merit: Column, count: int) -> bytes:
         ranked = counts.where(merit.isNotNull()).orderBy(merit.desc(), "term").limit(count)
-        return np.array([row.term for row in ranked.select("term").collect()][::-1], "<i8").tobytes()
+        terms = [row.term for row in ranked.select("term").collect()]
+        return np.array(terms[::-1], "<i8").tobytes()
 
     def g_if_typical(own: str, other: str) -> Column:
         if not all(totals.values()):

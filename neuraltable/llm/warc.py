@@ -67,7 +67,8 @@ def write_archives(
     rows = rows.withColumn("digest", F.sha2("text", 256))
 
     def build(batches: Batches) -> Iterator[tuple[str, bytes]]:
-        records = (_record(page, date) for part in text_slices(batches) for page in part.to_pylist())
+        found = (page for part in text_slices(batches) for page in part.to_pylist())
+        records = (_record(page, date) for page in found)
         return (("", archive) for archive in _archives(records, archive_bytes))
 
     def name(notes: list[str]) -> Iterator[str]:
@@ -201,7 +202,7 @@ def _records(archive: str, stream: BinaryIO, strict: bool) -> Iterator[dict]:
         }
 
 
-def _batched(items: Iterable, size_of: Callable[..., int], total: int = BATCH_BYTES) -> Iterator[list]:
+def _batched(items: Iterable, size_of: Callable, total: int = BATCH_BYTES) -> Iterator[list]:
     """Lists of items, each closed by the item that fills ``total``."""
     batch, size = [], 0
     for item in items:

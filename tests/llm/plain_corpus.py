@@ -1,12 +1,13 @@
 """Plain in-memory versions of corpus operators, written without the library's code."""
 
-import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 
+from tests.llm.corpus import words_of
+
 
 def reshared_targets(sizes: dict, weights: dict, max_epochs: int = 3) -> dict:
     """Share by weight, cut back whoever is above the cap, and share the excess among the rest."""
@@ -32,7 +33,7 @@ def edit_distance(one, other) -> int:
 
 def similar_pairs(texts: dict, similarity: Fraction = Fraction(4, 5)) -> list[tuple]:
     """All pairs of ids whose lower-cased words reach an edit similarity."""
-    words = {at: re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()) for at, text in texts.items()}
+    words = {at: words_of((text or "").lower()) for at, text in texts.items()}
     bags = {
         at: {(word, copy) for word, count in Counter(own).items() for copy in range(count)}
         for at, own in words.items()
@@ -61,7 +62,8 @@ def smallest_reached(nodes, links) -> dict:
 
 def quality_limits(table: pd.DataFrame, prior_docs: int = 100) -> dict:
     """Per language and source, each rule's lower and upper limit, from exact weighted quantiles."""
-    table, limits = table[table["n_words"] > 0].fillna({"lang": "", "source": ""}), defaultdict(dict)
+    table = table[table["n_words"] > 0].fillna({"lang": "", "source": ""})
+    limits = defaultdict(dict)
     for lang, source in set(zip(table["lang"], table["source"])):
         weights = np.full(len(table), 1 / len(table))
         for own in (table["lang"] == lang, (table["lang"] == lang) & (table["source"] == source)):

@@ -24,10 +24,12 @@ class PlainScanner:
             plain = re.sub(r"v?[1-9][0-9.]*", " 1 ", paragraph.lower().replace("licenc", "licens"))
             words = re.findall(r"[^\W_]+", plain)
             hits = self._hits(["^", *words, "$"])
-            logits = self.model.biases + self.model.weights[list({at for _, at in hits})].sum(axis=0)
+            features = list({feature for _, feature in hits})
+            logits = self.model.biases + self.model.weights[features].sum(axis=0)
             chances = 1 / (1 + np.exp(-logits))
             for label in np.flatnonzero(chances >= 0.1):
-                usable = self.templates[label, False] + self.templates[label, True] * (len(words) <= 30)
+                weak = self.templates[label, True] if len(words) <= 30 else []
+                usable = self.templates[label, False] + weak
                 runs = [run for own in usable for run in self._runs(hits, own)]
                 if runs:
                     figures = chances[label], *max(runs)[::-1]

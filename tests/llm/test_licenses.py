@@ -90,14 +90,16 @@ def test_families_left_out_of_training_are_unknown(spark):
 def test_the_classifier_alone_tells_unknown_paragraphs_from_notices(spark, model):
     texts = {text: own for text, own in WORDINGS.items() if "\n" not in text}
     found = classify_paragraphs(documents(spark, enumerate(texts)), model).orderBy("doc_id")
-    errors = [row.unknown - (not own) for row, own in zip(found.collect(), texts.values(), strict=True)]
+    answers = zip(found.collect(), texts.values(), strict=True)
+    errors = [row.unknown - (not families) for row, families in answers]
     assert sum(error**2 for error in errors) / len(errors) < 0.05
 
 
 def test_a_plain_scanner_finds_the_same_notices(spark, model):
     grants = [grant.split() for family in FAMILIES.values() for grant in family.grants]
     texts = [*WORDINGS, "\n".join(WORDINGS), " ".join(WORDINGS)]
-    texts += [" ".join(words[:at] + ["and so on"] + words[at + 2 :]) for words in grants for at in (3, 9)]
+    for words, at in product(grants, (3, 9)):
+        texts.append(" ".join([*words[:at], "and so on", *words[at + 2 :]]))
     found = find_notices(documents(spark, enumerate(texts)), model).drop("version")
     scanner = PlainScanner(model)
     expected = [(at, *notice) for at, text in enumerate(texts) for notice in scanner.notices(text)]
@@ -109,8 +111,9 @@ def test_a_prediction_needs_most_of_its_template_in_order(spark, model):
     backwards = [word for start in range(40, -1, -10) for word in words[start : start + 10]]
     docs = documents(spark, [(1, words[:22]), (2, backwards), (3, words)])
     predicted = classify_paragraphs(docs, model).collect()
-    assert all(max(row.probabilities) == row.probabilities[0] > MIN_PROBABILITY for row in predicted)
-    assert rows_of(find_notices(docs, model).select("doc_id", "family", "likeness")) == [(3, "mit", 1)]
+    assert all(max(x.probabilities) == x.probabilities[0] > MIN_PROBABILITY for x in predicted)
+    (confirmed,) = find_notices(docs, model).collect()
+    assert (confirmed.doc_id, confirmed.family, confirmed.likeness) == (3, "mit", 1)
 
 
 def test_evidence_adds_up_and_a_tie_goes_to_the_earlier_notice(spark, model):

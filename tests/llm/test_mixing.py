@@ -14,7 +14,7 @@ from neuraltable.llm.splitting_tree import deal_section, hypergeometric, permute
 from neuraltable.operators import skew
 from neuraltable.sources.tables import local_table
 from tests.building import flaky, rows_of
-from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import documents, with_clashing_columns, words_of
 from tests.llm.plain_corpus import reshared_targets
 
 SOURCES = ["b"] * 8 + ["a", "Z", "Z", None]
@@ -141,5 +141,6 @@ def test_odd_rows(spark):
     assert pieces.columns == docs.columns
     pieces = pieces.collect()
     assert sorted(row.lang for row in pieces if row.doc_id == 3) == ["de"] * 2 + ["en"] * 4
-    cut = sorted((row.text for row in pieces if row.doc_id is None), key=lambda x: int(x.split()[0]))
+    cut = [row.text for row in pieces if row.doc_id is None]
+    cut.sort(key=lambda text: int(text.split()[0]))
     assert "".join(cut[::2]) == "".join(cut[1::2]) == long

@@ -190,7 +190,8 @@ def test_quality_verdicts_agree_with_exact_quantiles_and_the_labels(result, corp
     limits = plain_corpus.quality_limits(table)
     for row in table[~table.base_failed].itertuples():
         own = limits[row.lang, row.source].items()
-        assert row.kept == all(low <= getattr(row, n) / row.n_words <= high for n, (low, high) in own)
+        inside = (low <= getattr(row, name) / row.n_words <= high for name, (low, high) in own)
+        assert row.kept == all(inside)
     agreement = "SELECT avg((kept = (quality = 1))::int) FROM found JOIN labels USING (doc_id)"
     assert run_sql(corpus, f"{agreement} WHERE n_words >= 50", found=result)[0][0].as_py() > 0.98
 
@@ -218,7 +219,8 @@ def test_the_mix_meets_its_targets_in_several_shards(result, docs):
     assert found["size"].equals(sizes) and found.source_size.equals(sources.map(totals))
     assert list(found.target) == pytest.approx(list(sources.map(targets)))
     assert found.taken.groupby(sources).sum().to_dict() == pytest.approx(targets, abs=0.5)
-    assert (found.taken <= 3 * sizes).all() and set(np.concatenate(list(found.shards))) == {*range(16)}
+    assert (found.taken <= 3 * sizes).all()
+    assert set(np.concatenate(list(found.shards))) == set(range(16))
 
 
 @pytest.mark.query(run=queries.token_file_round_trip, tables="corpus")
@@ -273,7 +275,8 @@ def rows_after_each_stage(spark, docs, corpus) -> list[list]:
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, corpus):
-    seen = rows_after_each_stage(spark, queries.read_corpus_table(spark, corpus, "documents"), corpus)
+    docs = queries.read_corpus_table(spark, corpus, "documents")
+    seen = rows_after_each_stage(spark, docs, corpus)
     assert not list(Path(shared_folder(spark)).glob("stages-*"))
     polite, distinct, cut = ({row.doc_id: row for row in rows} for rows in seen[:3])
     added = [row["doc_id"] for row in ADDED["documents"]]
@@ -293,7 +296,8 @@ def test_the_pipeline_takes_long_texts_repeated_rows_and_null_ids(spark, corpus)
     long = prose(5, 200_000)
     rows = [(-9, long), (-8, [*long, "copy"]), (-7, [*prose(6, 100), *long[-60:]], None, None)]
     rows += [(-6, "said twice"), (-6, "said twice"), (None, "no id"), (None, "no id"), (None, None)]
-    polite, distinct, cut, mixed, encoded = rows_after_each_stage(spark, documents(spark, rows), corpus)
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    polite, distinct, cut, mixed, encoded = rows_after_each_stage(spark, docs, corpus)
     assert len(polite) == len(rows)
     assert Counter(row.doc_id for row in distinct) == {-9: 1, -7: 1, -6: 1, None: 3}
     sizes = {(-9, 200_000), (-7, 100), (-6, 2), (None, 2), (None, 0)}

@@ -60,7 +60,8 @@ def test_the_toxic_dictionary_holds_the_terms_that_a_plain_count_finds_typical(m
         g = 2 * sum(own * math.log(own / total / pooled) for own, total in counted)
         if g >= 12 and bad[code] / n_bad >= 30 * good[code] / n_good:
             typical.add(code)
-    toxic, ordinary = (set(re.findall(b"(?s).{8}", own)) for own in vars(model.dictionaries).values())
+    contents = vars(model.dictionaries).values()
+    toxic, ordinary = (set(re.findall(b"(?s).{8}", content)) for content in contents)
     assert toxic - ordinary == typical == {code for word in INSULTS for code in codes(word)}
 
 
@@ -69,7 +70,8 @@ def test_scores_are_those_of_compressing_one_window_at_a_time(spark, model):
 
     def plain_score(content: str) -> float:
         words = [b"".join(codes(word)) for word in re.findall(r"\w+", content.lower())]
-        windows = [b"".join(words[at : at + 64]) + bytes(48) for at in range(0, len(words) or 1, 64)]
+        starts = range(0, len(words) or 1, 64)
+        windows = [b"".join(words[at : at + 64]) + bytes(48) for at in starts]
         saved = [len(ordinary.compress(each)) - len(toxic.compress(each)) for each in windows]
         evidence = max(sum(saved) / math.sqrt(len(saved)), max(saved) / 4)
         return 1 / (1 + math.exp((model.threshold - evidence) / model.scale))
@@ -82,7 +84,8 @@ def test_scores_are_those_of_compressing_one_window_at_a_time(spark, model):
 def test_a_text_right_on_the_threshold_goes(spark, model):
     docs = documents(spark, [(1, "a snood")])
     (evidence,) = docs.select(model.dictionaries.evidence("text")).first()
-    left = [drop_toxic(docs, replace(model, threshold=evidence + more)).count() for more in (0, 0.1)]
+    models = (replace(model, threshold=evidence + more) for more in (0, 0.1))
+    left = [drop_toxic(docs, each).count() for each in models]
     assert left == [0, 1]
 
 
