@@ -66,8 +66,8 @@ def read_csv(
             is_plain, in_blocks = F.col("file_name").isin(plain), _records(spark, path, names)
             records = records.where(~is_plain).union(in_blocks.where(is_plain))
         if header:
-            records = records.where(F.array(*names) != F.lit(list(names)))
-    records = records.select(F.monotonically_increasing_id().alias("line_id"), "*")
+            records = records.where(~F.translate("_text", '"', "").eqNullSafe(",".join(names)))
+    records = records.select(F.monotonically_increasing_id().alias("line_id"), "*").drop("_text")
     return (_in_file_order(records) if in_order else records).drop("block")
 
 
@@ -99,7 +99,7 @@ def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, path: str, names: Sequence[str], **mode: bool) -> DataFrame:
-    """The records of all files, with the ``block`` that each was read from.
+    """The records of all files, with their ``_text`` and the ``block`` that each was read from.
 
     Spark hands over the text of a record that doesn't fill the schema exactly. That text tells the
     number of fields, and whether a last carriage return was quoted or part of the line's end. A
@@ -114,6 +114,7 @@ def _records(spark: SparkSession, path: str, names: Sequence[str], **mode: bool)
         file.file_block_start.alias("block"),
         F.coalesce(_n_fields(text), F.lit(len(names) + 1)).alias("n_fields"),
         text.endswith('\r"').alias("_is_quoted"),
+        text,
         *names,
     )
     fields = (
@@ -122,7 +123,7 @@ def _records(spark: SparkSession, path: str, names: Sequence[str], **mode: bool)
         f"THEN nullif(left({name}, length({name}) - 1), '') ELSE {name} END AS {name}"
         for place, name in enumerate(names, start=1)
     )
-    return counted.selectExpr("file_name", "block", "n_fields", *fields)
+    return counted.selectExpr("file_name", "block", "n_fields", *fields, "_text")
 
 
 def _n_fields(text: Column) -> Column:
