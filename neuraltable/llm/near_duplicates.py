@@ -24,7 +24,7 @@ from neuraltable.llm.components import connected_components
 from neuraltable.llm.order_minhash import BITMAP_LONGS, BY_WORDS, OrderMinHash, are_similar, bitmap
 from neuraltable.llm.words import text_slices
 from neuraltable.operators.skew import broadcast_if_small, hot_keys, join_group_table, salted_join
-from neuraltable.sources.scratch import Stage, checkpointed, row_count, staging
+from neuraltable.sources.scratch import Stage, checkpointed, narrowed, row_count, staging
 
 # The pivots per bucket in each round, the last number for all further ones. Up to a thousand, Spark
 # picks them in the map tasks, so that no bucket has to meet in one place.
@@ -50,7 +50,10 @@ def near_duplicate_classes(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     with staging(docs.sparkSession, "near-duplicates") as stage:
-        sketches = stage(_sketches(texts, sketch, "content binary", _digests))
+        sized = texts.withColumn("n_bytes", F.octet_length("text"))
+        sketches = stage(_sketches(sized, sketch, "content binary", _digests))
+        n_bytes, n_rows = sketches.agg(F.sum("n_bytes"), F.count("*")).first()
+        stage = narrowed(stage, (n_bytes or 0) + 24 * sketch.permutations * n_rows)
         copies = stage(_repeated(sketches, "content", F.min("doc_id").alias("first")))
         marked = join_group_table(sketches, copies, "content", "doc_id", 64, "left")
         entries = _per_bucket(marked.where("first IS NULL OR doc_id = first"), "doc_id")
@@ -164,12 +167,15 @@ class _Linker:
             once = ~F.col("is_pivot") | (pivot.doc_id < F.col("doc_id"))
             return (pivot.class_id != F.col("class_id")) & once & (sum(flips) <= spare)
 
+        # Near copies meet in most of their buckets, so each document's partners are merged first.
+        partners = F.transform(F.filter("pivots", is_partner), lambda pivot: pivot.dropFields("bag"))
         pairs = (
             met.withColumn("is_pivot", is_pivot)
-            .select("doc_id", "class_id", F.explode(F.filter("pivots", is_partner)).alias("pivot"))
-            .selectExpr("doc_id", "pivot.doc_id AS pivot_id", "class_id", "pivot.class_id AS other")
+            .groupBy("doc_id", "class_id")
+            .agg(F.array_distinct(F.flatten(F.collect_set(partners))).alias("partners"))
+            .select("doc_id", "class_id", F.inline("partners").alias("pivot_id", "other"))
         )
-        return self.stage(pairs.distinct()), met.where(~is_pivot).drop("pivots")
+        return self.stage(pairs), met.where(~is_pivot).drop("pivots")
 
     def _verified(self, pairs: DataFrame, similarity: float) -> DataFrame:
         """The rows of ``pairs`` whose ``doc_id`` and ``pivot_id`` have texts that align."""
