@@ -179,4 +179,6 @@ def _can_stand_alone(name: str) -> bool:
 
 
 def _is_telling(ngram: str) -> bool:
-    return not set(ngram.split()) <= notices.STOP_WORDS | {START, END, ANY_NUMBER}
+    """A number tells nothing alone, but after "by" it sets CC BY 4.0 apart from its relatives."""
+    words = set(ngram.split()) - {START, END}
+    return not (words <= notices.STOP_WORDS or words == {ANY_NUMBER})
