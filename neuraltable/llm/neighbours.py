@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from neuraltable.functions.arrow import to_matrix
 from neuraltable.llm.router import Router, fit_router
 from neuraltable.llm.words import run_starts
-from neuraltable.operators.skew import hot_keys, join_group_table, salted, with_salts
+from neuraltable.operators.skew import (
+    broadcast_if_small,
+    hot_keys,
+    join_group_table,
+    salted,
+    with_salts,
+)
 from neuraltable.sources.scratch import Stage, checkpointed, row_count, staging
 
 # A task holds about this many rows and queries of a partition, and scores so many pairs at once.
@@ -32,6 +38,9 @@ BLOCK_ROWS, SCORES_AT_ONCE = 4096, 2**20
 # A router has at most so many parts, and at least so many vectors of its sample for each.
 MAX_PARTS, MIN_SAMPLE_PER_PART = 64, 16
 
+# Partitions from this chance on are searched first. The others return only rows that beat those.
+LIKELY_CHANCE = 0.05
+
 _FOUND = "query_id long, vec_id long, score double, partition string"
 
 
@@ -59,14 +68,12 @@ class VectorIndex:
         """
         with staging(self.rows.sparkSession, "search") as stage:
             visits = self._descended(_usable(queries, "vector"), k + 1, least_chance, stage)
-            rows, crowded = self._candidates(k + 1, stage)
-            popular = hot_keys(visits, "partition", rows_per_salt=BLOCK_ROWS)
-            sides = salted(rows, visits.select(rows.columns), "partition", crowded, "vec_id")
-            rows, visits = (side.withColumnRenamed("salt", "row_block") for side in sides)
-            visits, rows = salted(visits, rows, "partition", popular, "vec_id")
-            tile = ["partition", "row_block", "salt"]
-            tiles = visits.groupBy(*tile).cogroup(rows.groupBy(*tile))
-            found = tiles.applyInArrow(lambda asked, held: _best_in_tile(asked, held, k), _FOUND)
+            held = self._candidates(k + 1, stage)
+            is_likely = (F.col("needed") > 0) | (F.col("chance") >= LIKELY_CHANCE)
+            first = stage(_nearest(_scored(visits.where(is_likely), *held, k), k))
+            floors = first.where(F.col("rank") == k).selectExpr("query_id vec_id", "score floor")
+            others = visits.where(~is_likely).join(broadcast_if_small(floors, 32), "vec_id", "left")
+            found = first.drop("rank").union(_scored(others, *held, k))
             return checkpointed(_nearest(found, k).drop("partition"))
 
     def least_chance(
@@ -265,6 +272,17 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return to_matrix(rows["vector"], len(rows["vector"][0])).astype(float)
 
 
+def _scored(visits: DataFrame, rows: DataFrame, crowded: DataFrame | None, k: int) -> DataFrame:
+    """The best rows of each visit, from tiles of a block of queries and a block of rows."""
+    popular = hot_keys(visits, "partition", rows_per_salt=BLOCK_ROWS)
+    sides = salted(rows, visits.drop("chance", "needed"), "partition", crowded, "vec_id")
+    rows, visits = (side.withColumnRenamed("salt", "row_block") for side in sides)
+    visits, rows = salted(visits, rows, "partition", popular, "vec_id")
+    tile = ["partition", "row_block", "salt"]
+    tiles = visits.groupBy(*tile).cogroup(rows.groupBy(*tile))
+    return tiles.applyInArrow(lambda asked, held: _best_in_tile(asked, held, k), _FOUND)
+
+
 def _nearest(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "partition")
@@ -272,15 +290,18 @@ def _nearest(found: DataFrame, k: int) -> DataFrame:
 
 
 def _best_in_tile(asked: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best rows of a block."""
+    """Each query's ``k`` best rows of a block, but none below its ``floor`` if it has one."""
     ids, query_ids = rows["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
     found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
     if len(ids) and len(query_ids):
         stored, queries = _matrix(rows), _matrix(asked)
+        floors = asked["floor"].to_numpy() if "floor" in asked.column_names else np.nan
+        floors = np.broadcast_to(floors, len(queries))
         step = max(1, SCORES_AT_ONCE // len(ids))
         for first in range(0, len(queries), step):
             some = slice(first, first + step)
-            query, row, score = _rerank(queries[some], query_ids[some], stored, ids, k)
+            own = queries[some], query_ids[some], floors[some]
+            query, row, score = _rerank(*own, stored, ids, k)
             found.append((query + first, row, score))
     query, row, score = map(np.concatenate, zip(*found, strict=True))
     columns = [query_ids[query], ids[row], score, rows["partition"].take(row)]
@@ -288,7 +309,12 @@ def _best_in_tile(asked: pa.Table, rows: pa.Table, k: int) -> pa.Table:
 
 
 def _rerank(
-    queries: np.ndarray, query_ids: np.ndarray, stored: np.ndarray, ids: np.ndarray, k: int
+    queries: np.ndarray,
+    query_ids: np.ndarray,
+    floors: np.ndarray,
+    stored: np.ndarray,
+    ids: np.ndarray,
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The positions of the queries and of their best rows, and the scores.
 
@@ -299,7 +325,7 @@ def _rerank(
     rough[~is_other] = -np.inf
     last = len(ids) - min(k, len(ids))
     rounding = 1e-11 * np.abs(queries).sum(axis=1) * np.abs(stored).max()
-    needed = np.partition(rough, last, axis=1)[:, last] - rounding
+    needed = np.fmax(np.partition(rough, last, axis=1)[:, last], floors) - rounding
     query, row = np.nonzero((rough >= needed[:, None]) & is_other)
     score = np.zeros(len(query))
     for asked, held in zip(queries.T, stored.T, strict=True):
