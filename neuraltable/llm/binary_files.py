@@ -19,7 +19,8 @@ FINISHED_MARKER = "_SUCCESS"
 
 _MOVES_AT_ONCE = 16
 
-type Batches = Iterator[pa.RecordBatch]
+# Task functions carry their annotations along, and a ``type`` alias would travel only by name.
+Batches = Iterator[pa.RecordBatch]
 
 
 def write_files(

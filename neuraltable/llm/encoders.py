@@ -34,7 +34,7 @@ _ENDS_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
 # A word that has a cut on both sides wherever it stands.
 _INNER_WORD = rf"(?s)\A [^\x00-\x20\x85\pZ{_SPACES}](.*[^{_SPACES}])?\z"
 
-type EncodeTexts = Callable[[list[str]], list[list[int]]]
+EncodeTexts = Callable[[list[str]], list[list[int]]]
 
 
 @dataclass(frozen=True)
@@ -133,9 +133,9 @@ class RunningEncoder:
         for first in range(0, len(inner), _WORDS_PER_TEXT):
             found.append(self._together(inner[first : first + _WORDS_PER_TEXT]))
         places = np.argsort(np.argsort(is_inner.to_numpy(False), kind="stable"))
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, pa.concat_arrays(found).take(places)])
-        return self._ids.take(coded.indices[n_known:])
+        ids = pa.concat_arrays([self._ids, pa.concat_arrays(found).take(places)])
+        self._words, self._ids = coded.dictionary, ids
+        return ids.take(coded.indices[n_known:])
 
     def _one_by_one(self, texts: pa.Array) -> pa.Array:
         found = self._encode(texts.to_pylist())

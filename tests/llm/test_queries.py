@@ -1,6 +1,9 @@
 """The corpus queries and the pipeline on the given tables, with odd rows, and on empty ones."""
 
 import base64
+import os
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -263,6 +266,20 @@ def test_empty_tables_give_no_rows(result, key):
     assert (result.num_rows, result.column_names[0]) == (0, key)
 
 
+def test_workers_do_not_need_the_package(small_tables, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from neuraltable.llm import queries
+from neuraltable.session import build_session
+spark = build_session("local[2]", **{{"spark.sql.shuffle.partitions": "2"}})
+for query in queries.warc_round_trip, queries.token_file_round_trip, queries.tokenizer_alignment:
+    assert query(spark, {os.path.abspath(small_tables)!r}).count()
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
+
+
 def rows_after_each_stage(spark, docs, corpus) -> list[list]:
     docs = with_clashing_columns(docs)
     columns, seen = docs.columns, []
