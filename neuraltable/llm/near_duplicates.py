@@ -33,6 +33,8 @@ PIVOTS = (8, 125, 1000)
 # A pivot with more partners than this has its alignments spread over several tasks.
 PAIRS_PER_SALT = 500
 
+_BYTES_PER_PIVOT = 8 * BITMAP_LONGS + 128
+
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = 0.8, sketch: OrderMinHash = OrderMinHash()
@@ -129,7 +131,7 @@ class _Linker:
         )
 
     def _sketched_by_words(self, members: DataFrame) -> DataFrame:
-        """The documents that share a bucket with another class, in their buckets of single words."""
+        """The documents that share a bucket with another class, in buckets of single words."""
         roots = broadcast_if_small(self.roots, 32).toDF("doc_id", "root")
         members = members.join(roots, "doc_id", "left")
         members = members.withColumn("class_id", F.coalesce("root", "doc_id"))
@@ -157,7 +159,7 @@ class _Linker:
             .groupBy("bucket")
             .agg(F.collect_set(F.struct("doc_id", "class_id", "bag")).alias("pivots"))
         )
-        met = join_group_table(members, pivots, "bucket", "doc_id", 256 * n_pivots)
+        met = join_group_table(members, pivots, "bucket", "doc_id", _BYTES_PER_PIVOT * n_pivots)
         is_pivot, own = F.array_contains("pivots.doc_id", F.col("doc_id")), F.col("bag")
 
         def is_partner(pivot: Column) -> Column:
@@ -168,7 +170,7 @@ class _Linker:
             return (pivot.class_id != F.col("class_id")) & once & (sum(flips) <= spare)
 
         # Near copies meet in most of their buckets, so each document's partners are merged first.
-        partners = F.transform(F.filter("pivots", is_partner), lambda pivot: pivot.dropFields("bag"))
+        partners = F.transform(F.filter("pivots", is_partner), lambda one: one.dropFields("bag"))
         pairs = (
             met.withColumn("is_pivot", is_pivot)
             .groupBy("doc_id", "class_id")
@@ -205,7 +207,8 @@ class _Linker:
 
         def renamed(rows: DataFrame) -> DataFrame:
             known = join_group_table(rows, joined, "class_id", "doc_id", 32, "left")
-            return known.withColumn("class_id", F.coalesce("merged", "class_id")).select(rows.columns)
+            known = known.withColumn("class_id", F.coalesce("merged", "class_id"))
+            return known.select(rows.columns)
 
         self.links = self.links.union(found.select("doc_id", "pivot_id"))
         roots = renamed(self.roots.toDF("doc_id", "class_id")).union(joined)

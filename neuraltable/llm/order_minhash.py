@@ -20,7 +20,8 @@ from neuraltable.llm.words import Words, mix, run_starts, window_hashes
 # So many permuted values are held at once, however long a text is.
 _RANKS_AT_ONCE = 2**16
 
-BITMAP_LONGS = 16
+# Up to about 1,500 words, few of those in which two similar texts differ share one of these bits.
+BITMAP_LONGS = 64
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def are_similar(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
     in_common = len(np.intersect1d(labelled(short), labelled(long), assume_unique=True))
     if len(long) - in_common > allowed:
         return False
-    widest, slack = (allowed - (len(long) - len(short))) // 2, 8
+    widest, slack = (allowed - (len(long) - len(short))) // 2, 64
     edits = _edits_with_one_gap(short, long)
     while edits > allowed:
         edits = banded_distance(short, long, min(slack, widest))
