@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neuraltable.functions.columns import constant
+from neuraltable.functions.columns import computed_once, constant
+from neuraltable.functions.numbers import quoted
 from neuraltable.llm.splitting_tree import deal_section, permuted
 from neuraltable.llm.words import Words, text_slices, word_count
 from neuraltable.operators.running import with_sums_before
@@ -63,22 +64,21 @@ class Mixture:
 
         Pieces keep the spacing after their words, so those of a whole document add up to its text.
         """
-        rows, hot = self.docs.select(_row_key(self.seed), F.struct("*").alias("row")), None
+        rows, hot = _keyed(self.docs, self.seed), None
         copies = self.uses.groupBy("row_key").count().where("count > 1")
         if not copies.isEmpty():
             rows, hot = rows.dropDuplicates(["row_key"]), hot_keys(copies, "row_key", "count")
         is_cut = F.array_min("pieces.words") < F.col("size")
-        cut = _word_ranges(F.when(is_cut, F.col("row.text")), "pieces.first", "pieces.words")
-        texts = F.coalesce(cut, F.array_repeat("row.text", F.size("pieces"))).alias("text")
+        cut = _word_ranges(F.when(is_cut, F.col("text")), "pieces.first", "pieces.words")
+        texts = F.coalesce(cut, F.array_repeat("text", F.size("pieces"))).alias("text")
         return (
             salted_join(self.uses.where("size(pieces) > 0"), rows, ["row_key"], hot, "number")
             .select("row_key", "pieces", "row", texts)
-            .withColumn("row", F.col("row").withField("text", F.lit("")))
             .select("row_key", "row", F.inline(F.arrays_zip("pieces", "text")))
             .repartitionById(self.n_shards, "pieces.shard")
             .sortWithinPartitions(F.xxhash64("pieces", "row_key.draw"), "row_key")
-            .select(F.col("row").withField("text", F.col("text")).alias("row"))
-            .select("row.*")
+            .select("row.*", "text")
+            .select(*map(quoted, self.docs.columns))
         )
 
 
@@ -104,8 +104,8 @@ def mix_sources(
     """
     if min(max_epochs, block_words, shard_words, min_shards) < 1 or not 0 <= share < math.inf:
         raise ValueError("Epochs, blocks and shards must be positive, and the share not negative")
-    origin = F.struct("source").alias("origin")
-    sized = docs.select(_row_key(seed), origin, word_count("text").alias("size"))
+    origin = F.struct("row.source").alias("origin")
+    sized = _keyed(docs, seed).select("row_key", origin, word_count("text").alias("size"))
     with staging(docs.sparkSession, "mixing") as stage:
         sized = stage(sized.withColumn("number", F.monotonically_increasing_id()))
         totals = F.sum("size").alias("source_size"), F.count("*").alias("n")
@@ -258,8 +258,13 @@ def _word_ranges(text: Column, firsts: str, counts: str) -> Column:
     return word_ranges(text, firsts, counts)
 
 
-def _row_key(seed: int) -> Column:
-    """What orders a source's rows, and tells apart all that differ in any column."""
-    draw = F.xxhash64(F.lit(seed), "doc_id", F.isnull("text"), "text")
-    others = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
-    return F.struct(draw.alias("draw"), "doc_id", others.alias("others")).alias("row_key")
+def _keyed(docs: DataFrame, seed: int) -> DataFrame:
+    """Each ``text``, the rest of its ``row``, and a ``row_key`` that orders a source's rows.
+
+    The key tells apart all rows that differ in any column.
+    """
+    row = F.struct(*map(quoted, docs.drop("text").columns)).alias("row")
+    draw = F.xxhash64(F.lit(seed), "row.doc_id", F.isnull("text"), "text").alias("draw")
+    row_key = F.struct(draw, "row.doc_id", F.xxhash64(F.to_json("row")).alias("rest"))
+    # If Catalyst saw the key as a function of all columns, each would double its planning time.
+    return computed_once(docs.select(row, "text"), "row").withColumn("row_key", row_key)

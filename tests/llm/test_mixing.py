@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from neuraltable.llm import mixing
 from neuraltable.llm.splitting_tree import deal_section, hypergeometric, permuted
 from neuraltable.operators import skew
+from neuraltable.sources.scratch import checkpointed
 from neuraltable.sources.tables import local_table
 from tests.building import flaky, rows_of
 from tests.llm.corpus import documents, with_clashing_columns, words_of
@@ -130,6 +131,12 @@ def test_there_may_be_a_source_per_document(spark):
     assert rows_of(report.groupBy("target", "taken").count()) == [(2, 2, 60_000), (6, 6, 60_000)]
 
 
+def test_a_wide_table_can_be_narrowed_after_the_mix(docs):
+    wide = docs.withColumns({f"extra.{at}": F.col("doc_id") + at for at in range(60)})
+    pieces = mixing.mix_sources(checkpointed(wide), {"a": 1}, 0.01, **SMALL).documents()
+    assert {row["extra.59"] - row.doc_id for row in pieces.drop("extra.0").collect()} == {59}
+
+
 def test_odd_rows(spark):
     long = "\n " + "  \n".join(map(str, range(200_000))) + "\t"
     rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (3, "a b", "de", "web"), (None, long)]
