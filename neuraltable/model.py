@@ -128,10 +128,10 @@ class Scaler:
         divisor = np.where(constant | (std == 0), 1.0, std)
         return cls(tuple(features), np.where(constant, low, mean), divisor)
 
-    def inputs(self, rows: np.ndarray) -> np.ndarray:
+    def inputs(self, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
         """Raw rows as network inputs: standardized, one column per sample."""
         with np.errstate(over="ignore", invalid="ignore"):
-            scores = rows - self.mean
+            scores = np.subtract(rows, self.mean, out=None if out is None else out.T)
             scores /= self.std
         return scores.clip(-_LARGEST_INPUT, _LARGEST_INPUT, out=scores).T
 

@@ -6,9 +6,7 @@ by the row count only at the end, so the result doesn't depend on how the rows a
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +15,8 @@ from pyspark.sql import functions as F
 
 from neuraltable.errors import UnusableDataError
 from neuraltable.functions.arrow import to_matrix
-from neuraltable.functions.losses import loss_and_hits
 from neuraltable.model import Model, Network, check_shippable, in_waves, row_blocks
+from neuraltable.operators.epoch_sums import Request, sum_blocks
 from neuraltable.operators.reduction import KeyedVectors, collect_vectors, total_per_cell
 from neuraltable.operators.training_set import TrainingSet, as_parts, training_set, unpack
 from neuraltable.run import VAL, Metrics, Run
@@ -31,14 +29,6 @@ log = logging.getLogger(__name__)
 Watcher = Callable[[Run], bool | None]
 
 
-class _Request(NamedTuple):
-    """Sums that a pass is to return for one model over some parts."""
-
-    model: Model
-    parts: tuple[int, ...]
-    with_gradient: bool
-
-
 def fit(
     train: DataFrame,
     val: DataFrame | None = None,
@@ -124,42 +114,31 @@ def loss_gradient(rows: DataFrame, model: Model) -> DataFrame:
     return totals.select(*positions, F.try_divide("total", "n").alias("gradient"))
 
 
-def _requests(run: Run, history: bool) -> dict[str, _Request]:
+def _requests(run: Run, history: bool) -> dict[str, Request]:
     """What a run needs next: the metrics that end its last epoch and the gradient for its next."""
     requests = {}
-    last = run.epoch == run.settings.epochs
+    last, plain = run.epoch == run.settings.epochs, not run.settings.momentum
     if not last:
         ahead = Model(run.look_ahead(), run.model.scaler)
-        requests["gradient"] = _Request(ahead, run.train_parts, with_gradient=True)
-    plain = not run.settings.momentum
+        requests["gradient"] = Request(ahead, run.train_parts, with_gradient=True, with_loss=plain)
     if run.epoch not in run.measured and (history or last or plain or run.settings.patience):
         # Without momentum, the gradient's forward pass is already the one to be measured.
         shared = requests.get("gradient") if plain else None
-        requests["train"] = shared or _Request(run.model, run.train_parts, with_gradient=False)
+        requests["train"] = shared or Request(run.model, run.train_parts, with_gradient=False)
         if run.val_parts:
-            requests["val"] = _Request(run.model, run.val_parts, with_gradient=False)
+            requests["val"] = Request(run.model, run.val_parts, with_gradient=False)
     return requests
 
 
 def _one_pass(
-    data: TrainingSet, wishes: Sequence[dict[str, _Request]]
+    data: TrainingSet, wishes: Sequence[dict[str, Request]]
 ) -> list[dict[str, np.ndarray]]:
     """Answer every request with its means per row: loss, accuracy and then any gradient."""
     distinct = dict.fromkeys(request for wish in wishes for request in wish.values())
     keys = {request: key for key, request in enumerate(distinct)}
-    by_part = defaultdict(list)
-    for request, key in keys.items():
-        for part in request.parts:
-            by_part[part].append((key, request.model, request.with_gradient))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> KeyedVectors:
-        for part, labels, rows in unpack(batches):
-            for key, model, with_gradient in by_part[part]:
-                _, activations = model.forward(rows)
-                sums = loss_and_hits(activations[-1], labels)
-                if with_gradient:
-                    sums = np.append(sums, model.network.gradient_sum(activations, labels))
-                yield key, sums
+        return sum_blocks(unpack(batches), keys)
 
     totals = collect_vectors(data.blocks, data.n_partitions, measure)
     return [

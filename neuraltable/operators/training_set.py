@@ -1,7 +1,7 @@
 """Labelled rows, laid out across the cluster in the form that an epoch reads fastest.
 
-The input is read and parsed once. Its rows are packed into blocks of raw bytes, which NumPy can
-use without converting them. The blocks are written to shared storage and cached from there, so a
+The input is read and parsed once. Its rows are packed, feature by feature, into blocks of raw bytes
+that NumPy uses as they are. The blocks are written to shared storage and cached from there, so a
 lost executor costs a re-read of its own blocks, and the plan of an epoch is a plain scan.
 """
 
@@ -106,7 +106,7 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray,
     for batch in batches:
         for part, y, x in zip(batch["part"].to_pylist(), batch["y"], batch["x"]):
             labels = np.frombuffer(y.as_buffer(), np.int32)
-            yield part, labels, np.frombuffer(x.as_buffer()).reshape(len(labels), -1)
+            yield part, labels, np.frombuffer(x.as_buffer()).reshape(-1, len(labels)).T
 
 
 def _pack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -123,7 +123,7 @@ def _pack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
                     "low_label": [labels[block].min() for block in blocks],
                     "high_label": [labels[block].max() for block in blocks],
                     "y": [labels[block].tobytes() for block in blocks],
-                    "x": [rows[block].tobytes() for block in blocks],
+                    "x": [rows[block].T.tobytes() for block in blocks],
                 }
             )
 
