@@ -16,6 +16,10 @@ from neuraltable.model import BLOCK_ROWS, Model, Network, Scaler
 
 _CACHE_LINE = 64
 
+# A model takes inputs on another scale if that is within so many deviations and such a factor of
+# its own. Further off, the conversion would cost digits.
+_MAX_SCALE_GAP = 16
+
 
 class Request(NamedTuple):
     """Sums that a pass is to return for one model over some parts.
@@ -39,9 +43,9 @@ def sum_blocks(
         by_scaler = {}
         for request, key in keys.items():
             if part in request.parts:
-                scaler = request.model.scaler
+                scaler = _scale_for(request.model.scaler, by_scaler)
                 if (key, scaler) not in sums:
-                    sums[key, scaler] = _Sums(request)
+                    sums[key, scaler] = _Sums(request, scaler)
                 by_scaler.setdefault(scaler, []).append(sums[key, scaler])
         return by_scaler
 
@@ -57,6 +61,13 @@ def sum_blocks(
     return ((key, own.total()) for (key, _), own in sums.items())
 
 
+def _scale_for(own: Scaler, in_use: Iterable[Scaler]) -> Scaler:
+    """The first scaler in use if it is close enough to stand in for a model's own."""
+    first = next(iter(in_use), own)
+    gaps = np.abs([first.std / own.std, own.std / first.std, (first.mean - own.mean) / own.std])
+    return first if (gaps <= _MAX_SCALE_GAP).all() else own
+
+
 class _Workspace:
     """Arrays that all models and blocks of a task use in turn."""
 
@@ -84,11 +95,19 @@ class _Workspace:
 
 
 class _Sums:
-    """The running sums of one request."""
+    """The running sums of one request, over inputs that ``scaler`` has standardized.
+
+    If that is not the model's own scaler, the first layer makes up the difference.
+    """
 
-    def __init__(self, request: Request) -> None:
-        self._sizes, self._request = request.model.network.sizes, request
-        layers = request.model.network.layers()
+    def __init__(self, request: Request, scaler: Scaler) -> None:
+        network, own = request.model.network, request.model.scaler
+        self._sizes, self._request, self._gap = network.sizes, request, None
+        layers = [layer.copy() for layer in network.layers()]
+        if scaler is not own:
+            self._gap = stretch, shift = scaler.std / own.std, (scaler.mean - own.mean) / own.std
+            layers[0][:, 0] += layers[0][:, 1:] @ shift
+            layers[0][:, 1:] *= stretch
         *hidden, self._last = layers
         # The sigmoid of z is 1 / (1 + 2 ** (-z / ln 2)).
         self._exponents = [layer / -math.log(2) for layer in hidden]
@@ -99,7 +118,11 @@ class _Sums:
         """The loss, the hits and any gradient, by the model's own weights."""
         if not self._request.with_gradient:
             return self._metrics
-        return np.concatenate([self._metrics, *self._slopes], axis=None)
+        first = self._slopes[0].copy()
+        if self._gap:
+            stretch, shift = self._gap
+            first[:, 1:] = first[:, 1:] * stretch + first[:, :1] * shift
+        return np.concatenate([self._metrics, first, *self._slopes[1:]], axis=None)
 
     def add(self, inputs: np.ndarray, labels: np.ndarray, space: _Workspace) -> None:
         """Take in a block of standardized inputs."""

@@ -53,3 +53,13 @@ def test_a_sweep_standardizes_each_block_once(scalings):
         for wish in [((0,), True, True), ((0, 1), True, False), ((1,), False, True)]
     ]
     assert scalings(requests) == len(BLOCKS)
+
+
+def test_folds_with_scalers_of_their_own_share_one_standardized_block(scalings):
+    models = [model((6, 5), (1e9 + fold / 7, -3 * fold), (1 + fold / 5, 50)) for fold in range(4)]
+    assert scalings([Request(own, (0, 1), True) for own in models]) == len(BLOCKS)
+
+
+def test_a_distant_scale_is_not_shared(scalings):
+    requests = [Request(model((4,), mean=(0, 0)), (0,), True), Request(model((4,)), (0, 1), True)]
+    assert scalings(requests) == len(BLOCKS) + 3
