@@ -22,6 +22,7 @@ from neuraltable.model import BLOCK_ROWS, Scaler, row_blocks
 from neuraltable.operators.reduction import KeyedVectors, collect_vectors, moments_of, pooled
 from neuraltable.run import TRAIN, VAL
 from neuraltable.schema import CLASSES
+from neuraltable.session import small_batches
 from neuraltable.sources.scratch import cached, temporary_folder
 
 # The statistics of every part are collected.
@@ -97,7 +98,7 @@ def training_set(
         if waves <= _MAX_BALANCED_WAVES:
             # Every epoch waits for its slowest task, so all cores should get the same work.
             blocks = _stored(blocks.repartition(n_partitions), f"{folder}/balanced")
-        with cached(blocks.select("part", "y", "x")) as blocks:
+        with cached(blocks.select("part", "y", "x")) as blocks, small_batches(spark):
             yield TrainingSet(blocks, n_partitions, tuple(features), _moments(blocks, n_partitions))
 
 
