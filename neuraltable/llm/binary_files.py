@@ -7,11 +7,13 @@ no partial or doubled file. A task holds a file in memory, so writers keep their
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from neuraltable.llm.words import as_binary
 from neuraltable.sources.files import exists, move, names_in, touch
 from neuraltable.sources.scratch import temporary_folder
 
@@ -44,10 +46,10 @@ def write_files(
             if content[-1]:
                 raise ValueError("A file must end with a zero byte")
             key = f"{TaskContext.get().partitionId():09d}{number:09d}_{note}"
-            body = pa.array([memoryview(content)[:-1]], pa.binary())
+            body = as_binary(content, np.array([0, len(content) - 1]))
             yield pa.record_batch({"file": [key], "content": body})
 
-    files = rows.mapInArrow(as_rows, "file string, content binary")
+    files = rows.mapInArrow(_releasing(as_rows), "file string, content binary")
     with temporary_folder(spark, "_unnamed", folder) as unnamed:
         writer = files.selectExpr("file", "string(content)").write.partitionBy("file")
         writer.text(f"{unnamed}/files", compression="none", lineSep="\0")
@@ -77,4 +79,14 @@ def read_files(
                 yield from parse(name.as_py(), content.as_buffer())
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(path)
-    return files.select("path", "content").mapInArrow(parse_all, schema)
+    return files.select("path", "content").mapInArrow(_releasing(parse_all), schema)
+
+
+def _releasing(task: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """Workers outlive their tasks, and Arrow keeps freed memory until it is asked for it."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run

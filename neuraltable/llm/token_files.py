@@ -25,6 +25,7 @@ from neuraltable.errors import MissingInputError, UnusableDataError
 from neuraltable.llm.binary_files import FINISHED_MARKER, Batches, read_files, write_files
 from neuraltable.llm.encoders import Encoder, per_worker
 from neuraltable.llm.words import as_binary, slices_of, text_slices
+from neuraltable.session import small_batches
 from neuraltable.sources.files import require
 
 SUFFIX = ".arrows"
@@ -76,7 +77,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, layout: La
     shared = per_worker(docs.sparkSession, encoder)
 
     def encoded(batches: Batches) -> Iterator[tuple[int | None, np.ndarray]]:
-        for rows in text_slices(batches, SLICE_BYTES):
+        for rows in _full_slices(batches):
             ids, bounds = shared.value.running(rows["text"])
             ended = np.insert(ids.astype(id_type), bounds[1:], layout.end_id)
             borders = bounds[1:-1] + np.arange(1, len(rows))
@@ -101,7 +102,9 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, layout: La
             tokens_before += n_tokens
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    write_files(texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")), folder, build, name)
+    in_order = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    with small_batches(docs.sparkSession):
+        write_files(in_order, folder, build, name)
 
 
 def read_token_documents(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
@@ -117,7 +120,7 @@ def read_token_documents(spark: SparkSession, folder: str, packed: bool = False)
         bounds = np.append(0, sizes.cumsum())
         for some in slices_of(sizes, IDS_AT_ONCE):
             offsets = bounds[some.start : some.stop + 1] - bounds[some.start]
-            values = ids[bounds[some.start] : bounds[some.stop]].astype("<i4")
+            values = ids[bounds[some.start] : bounds[some.stop]].to_numpy().astype("<i4")
             if packed:
                 token_ids = as_binary(values, 4 * offsets)
             else:
@@ -163,19 +166,36 @@ class TokenSequences(Sequence):
             return list(pa.ipc.open_stream(mapped.read_buffer()))
 
 
+def _full_slices(batches: Batches) -> Batches:
+    """About ``SLICE_BYTES`` of text at a time, however small or large the batches are."""
+    held, n_bytes = [], 0
+    for rows in text_slices(batches):
+        held.append(rows)
+        n_bytes += rows.nbytes
+        if n_bytes >= SLICE_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, n_bytes = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _stream(documents: list[tuple[int | None, np.ndarray]], layout: Layout) -> pa.Buffer:
-    """One file's content."""
+    """One file's content, in a buffer of just its size."""
+    # Arrow would keep the memory that encoding has freed, and the file would come on top of it.
+    pa.default_memory_pool().release_unused()
     doc_ids, parts = zip(*documents, strict=True)
     sizes, length = np.array([len(part) for part in parts]), layout.sequence_length
-    ids = np.concatenate([*parts, np.full(-sizes.sum() % length, layout.pad_id, parts[0].dtype)])
-    mask = np.zeros(len(ids), bool)
-    mask[: sizes.sum()] = True
+    n_tokens, id_type = int(sizes.sum()), parts[0].dtype
+    padding = np.full(-n_tokens % length, layout.pad_id, id_type)
+    ids = np.frombuffer(pa.allocate_buffer((n_tokens + len(padding)) * id_type.itemsize), id_type)
+    np.concatenate([*parts, padding], out=ids)
+    mask = pa.concat_arrays([pa.repeat(True, n_tokens), pa.repeat(False, len(padding))])
     sequences, offsets = np.divmod(sizes.cumsum() - sizes, length)
     fields = (pa.array(doc_ids, pa.int64()), offsets.astype(np.int32), sizes)
     table = pa.table(
         {
             "input_ids": pa.FixedSizeListArray.from_arrays(pa.array(ids), length),
-            "attention_mask": pa.FixedSizeListArray.from_arrays(pa.array(mask), length),
+            "attention_mask": pa.FixedSizeListArray.from_arrays(mask, length),
             "documents": pa.ListArray.from_arrays(
                 np.searchsorted(sequences, np.arange(len(ids) // length + 1)).astype(np.int32),
                 pa.StructArray.from_arrays(fields, fields=list(_DOCUMENT)),
@@ -183,24 +203,36 @@ def _stream(documents: list[tuple[int | None, np.ndarray]], layout: Layout) -> p
         },
         metadata={"end_id": str(layout.end_id), "pad_id": str(layout.pad_id)},
     )
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table, max_chunksize=layout.batch_sequences)
-    return sink.getvalue()
 
+    def write(sink: pa.NativeFile) -> None:
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write_table(table, max_chunksize=layout.batch_sequences)
+
+    write(counted := pa.MockOutputStream())
+    write(pa.FixedSizeBufferWriter(content := pa.allocate_buffer(counted.size())))
+    return content
 
-def _unpacked(path: str, content: pa.Buffer) -> tuple[np.ndarray, pa.StructArray]:
-    """The ids under a file's mask, and its documents, once they have been found to agree."""
+
+def _unpacked(path: str, content: pa.Buffer) -> tuple[pa.ChunkedArray, pa.StructArray]:
+    """The ids under a file's mask, and its documents, once they have been found to agree.
+
+    Only batches with padding are copied.
+    """
     try:
         table = pa.ipc.open_stream(content).read_all()
     except (OSError, pa.ArrowInvalid) as error:
         raise UnusableDataError(f"{path} is no whole Arrow stream: {error}") from error
-    ids, mask, documents = (column.combine_chunks().flatten() for column in table.columns)
-    ids, ends = ids.filter(mask).to_numpy(), documents.field("n_tokens").to_numpy().cumsum()
-    end_id = int(table.schema.metadata[b"end_id"])
-    if ends[-1:].tolist() != [len(ids)] or (ids[ends - 1] != end_id).any():
+    documents = table["documents"].combine_chunks().flatten()
+    lasts = documents.field("n_tokens").to_numpy().cumsum() - 1
+    end_id, parts, n_ids, n_ended = int(table.schema.metadata[b"end_id"]), [], 0, 0
+    for batch in table.to_batches():
+        ids, mask = batch["input_ids"].flatten(), batch["attention_mask"].flatten()
+        parts.append(ids := ids if mask.true_count == len(ids) else ids.filter(mask))
+        own = lasts[(lasts >= n_ids) & (lasts < n_ids + len(ids))] - n_ids
+        n_ids, n_ended = n_ids + len(ids), n_ended + np.count_nonzero(ids.to_numpy()[own] == end_id)
+    if lasts[-1:].tolist() != [n_ids - 1] or n_ended != len(lasts):
         raise UnusableDataError(f"The ids of {path} don't match its list of documents")
-    return ids, documents
+    return pa.chunked_array(parts), documents
 
 
 def _before(path: str) -> tuple[int, int]:

@@ -1,12 +1,14 @@
 """Token files round trip, and can be read without this library and without copying."""
 
 import shutil
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from neuraltable.errors import MissingInputError
+from neuraltable.llm import token_files
 from neuraltable.llm.encoders import Encoder
 from neuraltable.llm.queries import WORD_FILE, tokenizer_file
 from neuraltable.llm.token_files import (
@@ -108,3 +110,24 @@ def test_a_file_that_is_cut_short_is_refused(spark, folder, tmp_path):
     shutil.copy(folder / "_SUCCESS", tmp_path)
     with pytest.raises(Exception, match="no whole Arrow stream"):
         read_token_documents(spark, str(tmp_path)).collect()
+
+
+def test_a_file_is_built_and_read_without_spare_copies():
+    held = [(at, np.full(10_000, 2, np.uint16)) for at in range(420)]
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        content = token_files._stream(held, Layout(end_id=2))
+        _, outside_arrow = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    ids, listed = token_files._unpacked("a file", content)
+    assert (len(ids), len(listed)) == (4_200_000, 420)
+    assert outside_arrow + pa.total_allocated_bytes() - before < 1.2 * len(content)
+
+
+def test_small_batches_are_gathered_into_full_slices(monkeypatch):
+    monkeypatch.setattr(token_files, "SLICE_BYTES", 1000)
+    texts = [f"{at:0100}" for at in range(25)]
+    found = list(token_files._full_slices(pa.record_batch({"text": [text]}) for text in texts))
+    assert [rows["text"].to_pylist() for rows in found] == [texts[:10], texts[10:20], texts[20:]]
