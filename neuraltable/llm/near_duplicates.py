@@ -163,18 +163,21 @@ class _Linker:
         is_pivot, own = F.array_contains("pivots.doc_id", F.col("doc_id")), F.col("bag")
 
         def is_partner(pivot: Column) -> Column:
-            sizes, bits = (own["size"], pivot.bag["size"]), (own.bits, pivot.bag.bits)
+            sizes = own["size"], pivot.bag["size"]
             spare = 2 * (1 - similarity + 1e-9) * F.greatest(*sizes) - F.abs(sizes[0] - sizes[1])
-            flips = (F.bit_count(bits[0][at].bitwiseXOR(bits[1][at])) for at in range(BITMAP_LONGS))
+            flips = F.zip_with(own.bits, pivot.bag.bits, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+            n_flips = F.aggregate(flips, F.lit(0), lambda total, more: total + more)
             once = ~F.col("is_pivot") | (pivot.doc_id < F.col("doc_id"))
-            return (pivot.class_id != F.col("class_id")) & once & (sum(flips) <= spare)
+            return (pivot.class_id != F.col("class_id")) & once & (n_flips <= spare)
 
         # Near copies meet in most of their buckets, so each document's partners are merged first.
         partners = F.transform(F.filter("pivots", is_partner), lambda one: one.dropFields("bag"))
         pairs = (
             met.withColumn("is_pivot", is_pivot)
+            # The aggregation sorts and spills whole rows, so the bitmaps must be gone by then.
+            .select("doc_id", "class_id", partners.alias("partners"))
             .groupBy("doc_id", "class_id")
-            .agg(F.array_distinct(F.flatten(F.collect_set(partners))).alias("partners"))
+            .agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
             .select("doc_id", "class_id", F.inline("partners").alias("pivot_id", "other"))
         )
         return self.stage(pairs), met.where(~is_pivot).drop("pivots")

@@ -14,6 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from neuraltable.llm.words import Words, mix, run_starts, window_hashes
 
@@ -117,17 +118,32 @@ def are_similar(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
 
 
 def banded_distance(short: np.ndarray, long: np.ndarray, slack: int) -> int:
-    """The fewest edits among alignments within ``slack`` diagonals of the two corners' ones."""
+    """The fewest edits among alignments within ``slack`` diagonals of the two corners' ones.
+
+    A row of the band is held as a bit per diagonal, for whether its edits rise or fall there
+    (Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit distances", 2003).
+    """
     gap = len(long) - len(short)
     width = gap + 2 * slack + 1
-    padded = np.pad(long, slack)
-    # Each cell holds its edits minus its diagonal, which turns insertions into a running minimum.
-    row = np.where(np.arange(width) < slack, 2 * len(long) + width, 0)
-    for place, shingle in enumerate(short):
-        step = row + (padded[place : place + width] != shingle)
-        np.minimum(step[:-1], row[1:] + 2, out=step[:-1])
-        row = np.minimum.accumulate(step)
-    return int(row[slack + gap]) + gap
+    band, corner, falls = (1 << width) - 1, 1 << (slack + gap), (1 << slack) - 1
+    rises, edits = band ^ falls, gap
+    for equal in _matches(short, np.pad(long, slack), width):
+        free = (((equal & rises) + rises) ^ rises | equal | falls) & band
+        grown, next_free = falls | band ^ (free | rises), free >> 1
+        rises, falls = free & rises | band ^ (next_free | grown), next_free & grown
+        if not free & corner:
+            edits += 1
+    return edits
+
+
+def _matches(short: np.ndarray, padded: np.ndarray, width: int) -> Iterator[int]:
+    """For each place of ``short``, a bit per diagonal on which ``padded`` has the same shingle."""
+    windows, step = sliding_window_view(padded, width), max(1, _RANKS_AT_ONCE // width)
+    for first in range(0, len(short), step):
+        equal = windows[first : first + step] == short[first : first + step, None]
+        packed = np.packbits(equal, axis=1, bitorder="little")
+        rows = np.frombuffer(packed[:, ::-1].tobytes(), f"V{packed.shape[1]}")
+        yield from map(int.from_bytes, rows.tolist())
 
 
 def _edits_with_one_gap(short: np.ndarray, long: np.ndarray) -> int:

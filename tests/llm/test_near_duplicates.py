@@ -1,6 +1,7 @@
 """Near-duplicate classes against all pairs compared by a full edit distance over their words."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -127,3 +128,15 @@ def test_odd_rows_leave_one_row_of_each_class(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.first().class_id == "class_id"
     assert rows_of(kept.select("doc_id")) == [(1,), (4,), (6,), (7,), (9,), (None,)]
+
+
+def test_no_bitmaps_enter_the_aggregation_that_merges_partners(spark, capsys):
+    rows = [(7, at, at, 1, (50, bitmap(np.arange(50, dtype="u8")).tolist())) for at in range(4)]
+    fields = "bucket long, doc_id long, class_id long, class_size long"
+    members = spark.createDataFrame(rows, f"{fields}, bag struct<size: long, bits: array<long>>")
+    linker = near_duplicates._Linker(None, None, stage=lambda frame: frame)
+    pairs, _ = linker._with_pivots(members, 2, 0.8)
+    assert rows_of(pairs.select("doc_id", "pivot_id")) == [(1, 0), (2, 0), (2, 1), (3, 0), (3, 1)]
+    pairs.explain()
+    merges = re.findall(r"Aggregate\(keys?=\[doc_id.*", capsys.readouterr().out)
+    assert merges and not any(re.search("pivots|bag", merge) for merge in merges)
