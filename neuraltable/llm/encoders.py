@@ -1,6 +1,9 @@
 """Trained tokenizers in a form that can be sent to tasks, and their use on Arrow columns there."""
 
+import json
 import pickle
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,7 +18,7 @@ import tokenizers
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
-from neuraltable.llm.words import as_binary, flat_bytes
+from neuraltable.llm.words import Words, as_binary, flat_bytes
 
 # A worker remembers the ids of about this many bytes of words.
 REMEMBERED_BYTES = 2**23
@@ -34,6 +37,27 @@ _ENDS_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
 # A word that has a cut on both sides wherever it stands.
 _INNER_WORD = rf"(?s)\A [^\x00-\x20\x85\pZ{_SPACES}](.*[^{_SPACES}])?\z"
 
+# The steps of a tokenizer that ignores case and spacing, and keeps letters, digits and signs apart.
+_UNCASED_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_UNCASED_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_UNCASED_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _UNCASED_SPLIT}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_SPECIAL_TOKEN = re.compile(rb"<\|[a-z]+\|>")
+
+# What an ASCII byte is to such a tokenizer. All other bytes are of kind 0.
+_BLANK, _LETTER, _DIGIT, _SIGN = range(1, 5)
+_MEMBERS = (string.whitespace, string.ascii_letters, string.digits, string.punctuation)
+_KINDS = bytes(
+    sum(kind for kind, members in enumerate(_MEMBERS, start=1) if chr(byte) in members)
+    for byte in range(256)
+)
+
 EncodeTexts = Callable[[list[str]], list[list[int]]]
 
 
@@ -43,12 +67,14 @@ class Encoder:
 
     ``by_words`` promises that a text cut before a single space gives the same ids in parts as it
     does whole, as with all vocabularies whose tokens don't span words. Each distinct word is then
-    encoded only once, which is several times faster.
+    encoded only once, which is several times faster. With ``uncased``, which ``from_json`` reads
+    from the tokenizer's steps, that one encoding serves in any case and beside any punctuation.
     """
 
     load: Callable[[], EncodeTexts]
     token_bytes: pa.Array
     by_words: bool
+    uncased: bool = False
 
     @classmethod
     def from_json(
@@ -73,7 +99,8 @@ class Encoder:
         entries = map(known.id_to_token, range(max(known.get_vocab().values()) + 1))
         alphabet = _byte_level_alphabet()
         decoded = (b"".join(alphabet.get(c) or c.encode() for c in each or "") for each in entries)
-        return cls(load, pa.array(decoded, pa.large_binary()), by_words)
+        uncased = _is_uncased(json.loads(definition))
+        return cls(load, pa.array(decoded, pa.large_binary()), by_words, uncased)
 
     @classmethod
     def from_sentencepiece(cls, path: str | Path, by_words: bool = False) -> "Encoder":
@@ -108,34 +135,27 @@ class RunningEncoder:
     def __init__(self, encoder: Encoder) -> None:
         self._encode, self._by_words = encoder.load(), encoder.by_words
         self._id_type = encoder.id_type
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._cut = _cut_into_bare_words if encoder.uncased else _cut_into_words
+        self._memory = _WordMemory()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's. A null is empty."""
         if self._by_words:
-            words, bounds = _cut_into_words(texts)
-            packed = self._of_words(words)
+            words, bounds = self._cut(texts)
+            coded = words.dictionary_encode()
+            packed = self._memory.ids(coded.dictionary, self._of_words).take(coded.indices)
         else:
             packed, bounds = self._one_by_one(texts.fill_null("")), np.arange(len(texts) + 1)
         content, offsets = flat_bytes(packed)
         return np.frombuffer(content, self._id_type), offsets[bounds] // self._id_type.itemsize
 
-    def _of_words(self, words: pa.Array) -> pa.Array:
-        """Behind the remembered words, a dictionary of all words lists just the new ones."""
-        while self._words.nbytes > REMEMBERED_BYTES:
-            # The words that were met first are the commonest.
-            self._words, self._ids = (own[: len(own) * 3 // 4] for own in (self._words, self._ids))
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[n_known:]
+    def _of_words(self, new: pa.Array) -> pa.Array:
         is_inner = pc.match_substring_regex(new, _INNER_WORD)
         inner, found = new.filter(is_inner), [self._one_by_one(new.filter(pc.invert(is_inner)))]
         for first in range(0, len(inner), _WORDS_PER_TEXT):
             found.append(self._together(inner[first : first + _WORDS_PER_TEXT]))
         places = np.argsort(np.argsort(is_inner.to_numpy(False), kind="stable"))
-        ids = pa.concat_arrays([self._ids, pa.concat_arrays(found).take(places)])
-        self._words, self._ids = coded.dictionary, ids
-        return ids.take(coded.indices[n_known:])
+        return pa.concat_arrays(found).take(places)
 
     def _one_by_one(self, texts: pa.Array) -> pa.Array:
         found = self._encode(texts.to_pylist())
@@ -153,6 +173,45 @@ class RunningEncoder:
         return as_binary(unmarked, ids.itemsize * np.append(0, ends))
 
 
+class _WordMemory:
+    """Words and their ids, found by sorted hashes, so that a remembered word is hashed only once.
+
+    A hit is confirmed by its bytes: words that share a hash are at worst encoded again.
+    """
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def ids(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of some distinct words. ``encode`` is given just the new ones."""
+        self._forget()
+        hashes = _hashes(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        places, is_new = np.empty(len(words), np.int32), np.ones(len(words), bool)
+        if len(self._words):
+            places = self._places.take(slots, mode="clip")
+            is_new = pc.not_equal(self._words.take(places), words).to_numpy(False)
+        new = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._ids, self._words, self._hashes, self._places = (
+            pa.concat_arrays([self._ids, encode(new)]),
+            pa.concat_arrays([self._words, new]),
+            np.insert(self._hashes, slots[is_new], hashes[is_new]),
+            np.insert(self._places, slots[is_new], places[is_new]),
+        )
+        return self._ids.take(places[np.argsort(order)])
+
+    def _forget(self) -> None:
+        while self._words.nbytes > REMEMBERED_BYTES:
+            # The words that were met first are the commonest.
+            self._words, self._ids = (own[: len(own) * 3 // 4] for own in (self._words, self._ids))
+            kept = self._places < len(self._words)
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
+
+
 def per_worker(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object with its code. A Python worker keeps its copy from task to task."""
 
@@ -175,6 +234,51 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return as_binary(content, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
+def _cut_into_bare_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut wherever ASCII bytes show that an uncased tokenizer splits them too.
+
+    Each part has one space before it, none after it, and its ASCII letters in lower case.
+    """
+    content, offsets = flat_bytes(texts)
+    data, kinds = (np.frombuffer(own, np.uint8) for own in (content, content.translate(_KINDS)))
+    before, after = kinds[:-1], kinds[1:]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (before == _BLANK) | (before == _DIGIT) | (after == _DIGIT)
+    is_cut[1:-1] &= after != _BLANK
+    is_cut[1:-1] |= (before == _LETTER) & (after == _SIGN)
+    # An apostrophe may open a contraction.
+    is_cut[1:-1] |= (before == _SIGN) & (after == _LETTER) & (data[:-1] != ord("'"))
+    for special in _SPECIAL_TOKEN.finditer(content):
+        is_cut[special.start() + 1 : special.end()] = False
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    # Combining marks start from byte 0xCC, and some compose with one case of a letter only.
+    lowered = np.frombuffer(bytearray(content).lower(), np.uint8)
+    np.copyto(lowered[:-1], data[:-1], where=data[1:] >= 0xCC)
+    words = pc.ascii_rtrim_whitespace(as_binary(lowered, cuts).view(pa.string()))
+    return pc.binary_replace_slice(words, 0, 0, " "), np.searchsorted(cuts, offsets)
+
+
+def _is_uncased(definition: dict) -> bool:
+    """Whether a tokenizer has just the steps and special tokens that bare words allow for."""
+    return (
+        (definition.get("normalizer") or {}).get("normalizers") == _UNCASED_NORMALIZERS
+        and (definition.get("pre_tokenizer") or {}).get("pretokenizers") == _UNCASED_SPLITTERS
+        and all(
+            _SPECIAL_TOKEN.fullmatch(token["content"].encode())
+            and not (token["normalized"] or token["single_word"])
+            for token in definition.get("added_tokens", [])
+        )
+    )
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, spaces included."""
+    content, offsets = flat_bytes(words)
+    data = np.frombuffer(content + bytes(8), np.uint8)
+    return Words(data, offsets, offsets[:-1], offsets[1:], np.arange(len(offsets))).hashes()
+
+
 def _byte_level_alphabet() -> dict[str, bytes]:
     """Visible Latin-1 characters stand for themselves, and those from U+0100 on for the rest."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]

@@ -1,7 +1,13 @@
 """Encoding word by word gives the ids of whole texts. All texts are made up."""
 
+import json
+from dataclasses import replace
+from itertools import product
+
+import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,3 +50,52 @@ def test_forgetting_words_changes_nothing(running, monkeypatch):
     for seed in range(3):
         text = " ".join([*prose(seed, 3000), "long" * 50])
         assert split(running[0], [text, None]) == [plain_tokens.word_ids(text), []]
+
+
+def test_a_word_is_encoded_once_in_any_case_and_beside_any_punctuation():
+    encoder, seen = Encoder.from_json(tokenizer_file(WORD_FILE), by_words=True), []
+    encode = encoder.load()
+
+    def recording(texts: list[str]) -> list[list[int]]:
+        seen.extend(texts)
+        return encode(texts)
+
+    recorded = RunningEncoder(replace(encoder, load=lambda: recording))
+    for text in ("Harbour harbour, HARBOUR!!", "(harbour) a.\nHarbour\tharbour's 7harbour12"):
+        assert split(recorded, [text]) == [plain_tokens.word_ids(text)]
+    assert "".join(seen).lower().count("harbour") == 1
+
+
+def test_bare_words_keep_contractions_accents_and_special_tokens(running):
+    parts = [*" \x0b\x0c\x1f\x01'.<7JIsÉİ²̸̌̇क़K", "", "LL", "'Re"]
+    parts += ["<|endoftext|>", "<|EndOfText|>", "<|", "endoftext|>", "<|other|>"]
+    texts = list(map("".join, product(parts, repeat=3)))
+    assert split(running[0], texts) == list(map(plain_tokens.word_ids, texts))
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda steps: steps["normalizer"]["normalizers"].pop(),
+        lambda steps: steps["pre_tokenizer"]["pretokenizers"][0].update(pattern={"Regex": r"\S+"}),
+        lambda steps: steps["added_tokens"][0].update(content="[MASK]"),
+        lambda steps: steps["added_tokens"][1].update(normalized=True),
+        lambda steps: steps["added_tokens"][1].update(single_word=True),
+    ],
+    ids=["cased", "other split", "other special", "normalized special", "single-word special"],
+)
+def test_tokenizers_with_other_steps_keep_their_ids(change, tmp_path):
+    definition = json.loads(tokenizer_file(WORD_FILE).read_bytes())
+    change(definition)
+    (path := tmp_path / "tokenizer.json").write_text(json.dumps(definition))
+    text = "The end, [MASK] <|EndOfText|> a<|endoftext|>b"
+    expected = tokenizers.Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    assert split(Encoder.from_json(path, by_words=True).running, [text]) == [expected]
+
+
+def test_words_that_share_a_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(encoders, "_hashes", lambda words: np.zeros(len(words), np.uint64))
+    encode = Encoder.from_json(tokenizer_file(WORD_FILE), by_words=True).running
+    for seed in (0, 1, 0):
+        text = " ".join(prose(seed, 200))
+        assert split(encode, [text]) == [plain_tokens.word_ids(text)]
